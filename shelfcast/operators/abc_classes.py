@@ -13,6 +13,7 @@ from shelfcast.session import checkpoint
 # Cumulative shares of revenue up to which a product is class A and class B.
 CLASS_LIMITS = (0.8, 0.95)
 
+_ROUNDING_ERROR = 1e-12
 _HISTOGRAM_RESOLUTION = 256
 
 
@@ -28,12 +29,12 @@ def classify_abc(
     including a product, so the one that crosses a limit takes the later class. A total of 0 counts as 1.
     """
     ranked = with_running_total(table, value, [F.desc(value), "product_id"], by)
-    total = F.coalesce(F.nullif(F.col("group_total").cast("double"), F.lit(0.0)), F.lit(1.0))
-    # Rounding absorbs the last-bit error of the division, so a share that equals a limit never exceeds it.
-    share = F.round(F.col("running_total").cast("double") / total, 15)
+    share = F.coalesce(F.try_divide("running_total", "group_total"), "running_total")
+    # A share that meets a limit must not cross it by the rounding error of the sums, which varies with the blocks.
+    on_limit = [F.when(F.abs(share - limit) < _ROUNDING_ERROR, limit) for limit in limits]
     cum_pct = F.col("cum_pct")
     return (
-        ranked.withColumn("cum_pct", share)
+        ranked.withColumn("cum_pct", F.coalesce(*on_limit, share))
         .withColumn("abc_class", F.when(cum_pct <= limits[0], "A").when(cum_pct <= limits[1], "B").otherwise("C"))
         .drop("running_total", "group_total")
     )

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import or_zero
 from shelfcast.session import checkpoint
 
-# Decimal sums don't depend on the order of addition, and so not on where the blocks were cut.
-_EXACT = "decimal(36, 10)"
-
 
 def top_rows(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """Keep the first ``count`` rows in the given order, numbered from 1 in a leading ``place`` column."""
@@ -26,23 +24,20 @@ def with_running_total(
     shifted by the total of the blocks before it. The cuts come from sampling, so they are fixed by a checkpoint;
     select the columns you need first.
     """
-    blocks = checkpoint(
-        table.repartitionByRange(*by, *order).withColumns(
-            {"_block": F.struct(*by, F.spark_partition_id().alias("number")), "_amount": F.col(amount).cast(_EXACT)}
-        )
-    )
+    block = F.struct(*by, F.spark_partition_id().alias("number"))
+    blocks = checkpoint(table.repartitionByRange(*by, *order).withColumn("_block", block))
     group = Window.partitionBy(*[F.col("_block")[name] for name in by]).orderBy("_block.number")
-    before = F.sum("_amount").over(group.rowsBetween(Window.unboundedPreceding, -1))
-    overall = F.sum("_amount").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    before = F.sum("amount").over(group.rowsBetween(Window.unboundedPreceding, -1))
+    overall = F.sum("amount").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     offsets = (
         blocks.groupBy("_block")
-        .agg(F.sum("_amount").alias("_amount"))
-        .select("_block", F.coalesce(before, F.lit(0)).cast(_EXACT).alias("_offset"), overall.alias("group_total"))
+        .agg(F.sum(amount).alias("amount"))
+        .select("_block", or_zero(before).alias("_offset"), overall.alias("group_total"))
     )
     block_so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocks.withColumn("running_total", F.sum("_amount").over(block_so_far).cast(_EXACT))
+        blocks.withColumn("running_total", F.sum(amount).over(block_so_far))
         .join(offsets, "_block")
-        .withColumn("running_total", F.col("running_total") + F.col("_offset"))
-        .drop("_block", "_amount", "_offset")
+        .withColumn("running_total", F.col("_offset") + F.col("running_total"))
+        .drop("_block", "_offset")
     )

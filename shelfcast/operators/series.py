@@ -13,7 +13,7 @@ from shelfcast.models.series import SeriesBatch
 
 # Rows that a task gathers before grouping series by length, and rows per call, which is sized for the CPU cache.
 _GATHERED_ROWS = 200_000
-_ROWS_PER_CALL = 4096
+_ROWS_PER_CALL = 8192
 
 
 def map_series(

@@ -36,8 +36,9 @@ def read_inbox_folder(spark: SparkSession, folder: Location, kind: str) -> DataF
     # Spark lists files of zero bytes but doesn't scan them, and they too must show up as rejected.
     listed = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in found.inputFiles()], "file_name string")
     empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("file_name").alias("file_id"), F.lit(kind).alias("kind"), "received_at", "content", "file_name"
+        F.xxhash64(name).alias("file_id"), F.lit(kind).alias("kind"), "received_at", "content", name.alias("file_name")
     )
 
 
