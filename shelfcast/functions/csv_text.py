@@ -25,12 +25,11 @@ def ends_inside_quotes(record: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """Split a record into fields, which keep their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    """Split a record into the values of its fields. Text after a closing quote is kept as it is."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """Give the value of a field. Text after the closing quote is kept as it is."""
+def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)

@@ -11,18 +11,13 @@ from shelfcast.functions.text import padded, trimmed
 
 _YEAR = r"(?:2[01]\d\d|22[0-5]\d|226[01]|1[7-9]\d\d|16[89]\d|167[89])"
 _ISO = padded(rf"{_YEAR}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?")
-_DASHED = padded(rf"{_YEAR}-\d\d?-\d\d?")
-_SLASHED = padded(rf"(\d\d?)/(\d\d?)/({_YEAR})")
-
-
-def _to_day(text: Column) -> Column:
-    # The cast skips ASCII padding by itself, so the slower Unicode trim is only a fallback.
-    return F.coalesce(F.try_to_date(text), F.try_to_date(trimmed(text)))
+_SLASHED_OR_DASHED = padded(rf"(\d\d?/\d\d?/{_YEAR}|{_YEAR}-\d\d?-\d\d?)")
 
 
 def parse_iso_day(text: Column) -> Column:
     """Read the calendar day of ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``."""
-    return F.when(text.rlike(_ISO), _to_day(text))
+    # The cast skips ASCII padding by itself, so the slower Unicode trim is only a fallback.
+    return F.when(text.rlike(_ISO), F.coalesce(F.try_to_date(text), F.try_to_date(trimmed(text))))
 
 
 def parse_iso_timestamp(text: Column) -> Column:
@@ -32,9 +27,11 @@ def parse_iso_timestamp(text: Column) -> Column:
 
 def parse_export_day(text: Column) -> Column:
     """Read the first real date among month/day/year, year-month-day and day/month/year."""
-    month_first = F.try_to_date(F.regexp_replace(text, _SLASHED, "$3-$1-$2"))
-    day_first = F.try_to_date(F.regexp_replace(text, _SLASHED, "$3-$2-$1"))
-    return F.when(text.rlike(_SLASHED), F.coalesce(month_first, day_first)).when(text.rlike(_DASHED), _to_day(text))
+    parts = F.split(F.regexp_extract(text, _SLASHED_OR_DASHED, 1), "/")
+    # A dashed date is a single part, which joining leaves as it is.
+    month_first = F.concat_ws("-", F.get(parts, 2), F.get(parts, 0), F.get(parts, 1))
+    day_first = F.concat_ws("-", F.get(parts, 2), F.get(parts, 1), F.get(parts, 0))
+    return F.coalesce(F.try_to_date(month_first), F.try_to_date(day_first))
 
 
 def month_number(day: Column | str) -> Column:

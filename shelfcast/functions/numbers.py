@@ -1,5 +1,7 @@
 """Numbers from text, without errors for dirty values whether or not ANSI mode is on."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def at_least_zero(number: Column | str) -> Column:
     return F.greatest(number, F.lit(0))
 
 
+def literal_matrix(rows: Iterable[Iterable[float]]) -> Column:
+    """Embed a small matrix in a plan as an array of arrays of doubles."""
+    return F.lit([[float(value) for value in row] for row in rows])
+
+
 def magnitude_bucket(number: Column, resolution: int) -> Column:
     """Number buckets that never decrease with ``number`` and span about ``1 / resolution`` of their values.
 

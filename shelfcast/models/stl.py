@@ -25,7 +25,8 @@ def _taper(distance: np.ndarray, scale: np.ndarray, power: int) -> np.ndarray:
 class _Loess:
     """Local linear fits at every point of sequences laid end to end, and ``margin`` points beyond both ends.
 
-    Its matrices have a column per fitted point and a row per neighbour.
+    Its matrices have a column per fitted point and a row per neighbour. They are allocated once and reused, since
+    fresh memory for each of the many passes would cost as much as the arithmetic.
     """
 
     def __init__(self, lengths: np.ndarray, span: int, margin: int = 0):
@@ -36,36 +37,39 @@ class _Loess:
         left = np.clip(point - span // 2, 0, np.maximum(length - span, 0))
         right = np.minimum(left + span, length) - 1
         bandwidth = np.maximum(point - left, right - point) + np.maximum(span - length, 0) // 2
-        neighbour = left + np.arange(span)[:, None]
+        # The farthest neighbour of a full window weighs nothing, so it gets no row.
+        neighbour = left + (point - left == bandwidth) + np.arange(span - 1)[:, None]
+        reach = np.arange(1, 2 * span)
+        tricube = _taper(reach - 1, reach[:, None], 3)
         nearest = np.clip(point, 0, length - 1)
 
         self.neighbours = start + np.minimum(neighbour, right)
         self.offsets = (neighbour - point).astype(float)
-        self.closeness = _taper(np.abs(self.offsets), bandwidth, 3) * (neighbour <= right)
+        self.closeness = tricube[bandwidth - 1, np.abs(neighbour - point)] * (neighbour <= right)
         self.least_spread = (0.001 * (length - 1)) ** 2
         self.own_row = start + nearest
         self.step_inward = nearest - point
+        self.shares, self.scratch = np.empty((2, *neighbour.shape))
         self.reweigh(np.ones(lengths.sum()))
 
     def reweigh(self, robustness: np.ndarray) -> None:
         """Work out the share of each neighbour in each fit, given a weight per input point."""
-        weights = robustness.take(self.neighbours)
+        weights = robustness.take(self.neighbours, out=self.shares, mode="clip")
         weights *= self.closeness
         total = weights.sum(axis=0)
         self.unweighted = np.flatnonzero(total == 0)
         total[self.unweighted] = 1
-        weights /= total
-        centre = np.einsum("ij,ij->j", weights, self.offsets)
-        centred = self.offsets - centre
-        tilt = weights * centred
-        spread = np.einsum("ij,ij->j", tilt, centred)
-        tilt *= np.divide(centre, spread, out=np.zeros_like(spread), where=spread > self.least_spread)
-        weights -= tilt
-        self.shares = weights
+        centre = np.einsum("ij,ij->j", weights, self.offsets) / total
+        lever = np.subtract(centre, self.offsets, out=self.scratch)
+        spread = np.einsum("ij,ij,ij->j", weights, lever, lever)
+        # Where the weight sits on nearly one point there is no slope to speak of, and the fit is a weighted mean.
+        lever *= centre / np.where(spread > self.least_spread * total, spread, np.inf)
+        lever += 1 / total
+        weights *= lever
 
     def smooth(self, values: np.ndarray) -> np.ndarray:
         """Fit the values. Without any weight a point keeps its value, and a margin copies its fitted neighbour."""
-        fits = np.einsum("ij,ij->j", self.shares, values.take(self.neighbours))
+        fits = np.einsum("ij,ij->j", self.shares, values.take(self.neighbours, out=self.scratch, mode="clip"))
         fits[self.unweighted] = values[self.own_row[self.unweighted]]
         fits[self.unweighted] = fits[self.unweighted + self.step_inward[self.unweighted]]
         return fits
@@ -87,7 +91,6 @@ def decompose(values: np.ndarray, lengths: np.ndarray, period: int = 7) -> tuple
     # The spans follow the paper's advice: 15 for the trend and 9 for the low-pass filter of a weekly period.
     trend_fit = _Loess(lengths, math.ceil(1.5 * period / (1 - 1.5 / SEASONAL_SPAN)) | 1)
     low_pass_fit = _Loess(lengths, (period + 1) | 1)
-    moving_averages = np.convolve(np.convolve(np.ones(period), np.ones(period)), np.ones(3)) / (3 * period**2)
 
     # Each phase of the period is smoothed as a sequence of its own, which extends a series by a period each way.
     phase = np.repeat(np.arange(len(lengths)) * period, lengths) + positions(lengths) % period
@@ -106,8 +109,9 @@ def decompose(values: np.ndarray, lengths: np.ndarray, period: int = 7) -> tuple
             phase_fit.reweigh(robustness[by_phase])
             trend_fit.reweigh(robustness)
         for _ in range(INNER_PASSES):
-            cycles = phase_fit.smooth((values - trend)[by_phase])[by_time]
-            drift = low_pass_fit.smooth(np.convolve(cycles, moving_averages, "valid")[inside])
-            seasonal = cycles[inside + period] - drift
+            cycles = drift = phase_fit.smooth((values - trend)[by_phase])[by_time]
+            for width in (period, period, 3):
+                drift = np.convolve(drift, np.full(width, 1 / width), "valid")
+            seasonal = cycles[inside + period] - low_pass_fit.smooth(drift[inside])
             trend = trend_fit.smooth(values - seasonal)
     return trend, seasonal

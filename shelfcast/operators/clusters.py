@@ -8,12 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import literal_matrix
 from shelfcast.operators.demand import weekday_totals
 from shelfcast.session import checkpoint
 
 _DAYS = range(7)
-_SEED_PROFILES = 1024
-_SEED_STARTS = 5
+_SEED_PROFILES = 4096
+_SEED_STARTS = 4
 _MAX_ITERATIONS = 50
 
 
@@ -46,21 +47,21 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, tolerance: float =
         if moved <= tolerance or len(next_means) < len(means):
             break
         centres, means = means, next_means
-    own_centre = F.slice(F.lit(means.ravel()), F.col("cluster") * len(_DAYS) + 1, len(_DAYS))
-    return profiles.withColumn("cluster", _nearest(centres)).withColumn("distance", F.sqrt(_squared_distance(own_centre)))
+    distance = F.sqrt(F.get(_squared_distances(means), F.col("cluster")))
+    return profiles.withColumn("cluster", _nearest(centres)).withColumn("distance", distance)
 
 
-def _squared_distance(centre: Column) -> Column:
-    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+def _squared_distances(centres: np.ndarray) -> Column:
+    def to_centre(centre: Column) -> Column:
+        gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    return F.transform(literal_matrix(centres), to_centre)
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    options = [
-        F.struct(_squared_distance(F.lit(centre)).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))["cluster"]
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _refine(profiles: DataFrame, previous: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:

@@ -48,9 +48,9 @@ def demand_summary(daily: DataFrame, window: int = VELOCITY_WINDOW) -> DataFrame
     The columns are the lifetime ``sales``, ``n_days``, ``last_date``, ``last_sales``, and ``recent_sales`` over
     the ``recent_days`` latest rows, at most ``window``. Spark drops the sort if the last two aren't used.
     """
-    age = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("date")))
+    is_recent = F.lead("date", window).over(product_history()).isNull()
     return lifetime_sales(
-        daily.withColumn("recent", F.when(age <= window, F.col("sales"))),
+        daily.withColumn("recent", F.when(is_recent, F.col("sales"))),
         F.count("*").alias("n_days"),
         F.max("date").alias("last_date"),
         F.max_by("sales", "date").alias("last_sales"),

@@ -109,6 +109,11 @@ def pack_paths(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def with_actual_sales(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add to a forecast table the ``sales`` of each day, null where there is no daily row."""
+    return forecasts.join(daily.select("product_id", F.col("date").alias("ds"), "sales"), ["product_id", "ds"], "left")
+
+
 def forecast_totals(forecasts: DataFrame) -> DataFrame:
     """Total any model's forecast over the horizon. Fitted history is skipped, and negative values count."""
     future = forecasts.where(F.col("step").isNotNull())

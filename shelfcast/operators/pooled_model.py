@@ -1,74 +1,73 @@
 """One linear demand model for all products, which predicts a daily row from the product's earlier rows.
 
-Pooling lets short histories borrow from long ones. Training is a single weighted least-squares pass in MLlib.
+Pooling lets short histories borrow from long ones. Each weekday has its own coefficients for the last value and
+the rolling means. Training is weighted least squares: one aggregation sums up the normal equations.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import at_least_zero
+from shelfcast.functions.numbers import at_least_zero, literal_matrix
 from shelfcast.operators.demand import ROLLING_WINDOWS, demand_features, product_history
 from shelfcast.sources import paths
 from shelfcast.sources.paths import Location
 from shelfcast.sources.tables import read_parquet, write_parquet
 
+_MEANS = tuple(f"rolling_{rows}" for rows in ROLLING_WINDOWS)
+INPUTS = ("intercept", "lag_1", *_MEANS)
+
+# The fit is pulled toward the last-value forecast with the weight of about one example, and is that without any.
+_LAST_VALUE = np.array([name == "lag_1" for name in INPUTS], dtype=float)
 _SAVED_NAME = "pooled_model"
 
 
 def training_examples(daily: DataFrame) -> DataFrame:
     """Give every daily row but a product's first, with ``lag_1`` and the rolling means of the rows before it."""
-    earlier = {f"rolling_{rows}": F.lag(f"rolling_{rows}").over(product_history()) for rows in ROLLING_WINDOWS}
+    earlier = {name: F.lag(name).over(product_history()) for name in _MEANS}
     return demand_features(daily).withColumns(earlier).where(F.col("lag_1").isNotNull()).drop("cumulative")
 
 
-def _inputs() -> dict[str, Column]:
-    """The model's inputs. Weekday effects scale with recent demand, so they suit large and small products."""
-    levels = {name: F.col(name).cast("double") for name in ("lag_1", *[f"rolling_{rows}" for rows in ROLLING_WINDOWS])}
-    weekdays = {
-        f"weekday_{day}": F.when(F.weekday("date") == day, F.col("rolling_14")).otherwise(0.0) for day in range(1, 7)
-    }
-    return levels | weekdays
+def _inputs() -> list[Column]:
+    return [F.lit(1.0), *[F.col(name).cast("double") for name in INPUTS[1:]]]
 
 
 @dataclass(frozen=True)
 class PooledModel:
-    """A trained model: the coefficient of each named input and of the ``intercept``."""
+    """A trained model: one row of coefficients per weekday from Monday, in the order of ``INPUTS``."""
 
-    coefficients: dict[str, float]
+    coefficients: np.ndarray
 
     @classmethod
     def train(cls, examples: DataFrame) -> "PooledModel":
-        """Fit all examples. Without any, the model repeats the last value."""
-        if examples.isEmpty():
-            return cls({"lag_1": 1.0})
-        inputs = _inputs()
-        rows = examples.select(
-            array_to_vector(F.array(*inputs.values())).alias("features"),
-            F.col("sales").cast("double").alias("label"),
-            # Errors grow with demand; weighing them down keeps a few best sellers from deciding the fit.
-            F.pow(1 + F.col("rolling_30"), -2).alias("weight"),
-        )
-        fit = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6).fit(rows)
-        fitted = {"intercept": fit.intercept, **dict(zip(inputs, fit.coefficients))}
-        # Rounding hides the order in which tasks happened to finish, so that a second run predicts the same.
-        return cls({name: round(float(value), 5) for name, value in fitted.items()})
+        """Fit all the given examples."""
+        # Errors grow with demand; weighing them down keeps a few best sellers from deciding the fit.
+        level = 1 + F.col(_MEANS[-1])
+        scaled = [value / level for value in (*_inputs(), F.col("sales"))]
+        equations = F.array(*[F.array(*[F.sum(left * right) for right in scaled]) for left in scaled[:-1]])
+        coefficients = np.tile(_LAST_VALUE, (7, 1))
+        for weekday, sums in examples.groupBy(F.weekday("date")).agg(equations).collect():
+            normal, target = np.array(sums)[:, :-1], np.array(sums)[:, -1]
+            coefficients[weekday] = np.linalg.solve(normal + np.eye(len(INPUTS)), target + _LAST_VALUE)
+        # Rounding hides the order in which the sums were added, so that a second run predicts the same.
+        return cls(coefficients.round(5))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``yhat``, which is never negative."""
-        inputs = {"intercept": F.lit(1.0), **_inputs()}
-        terms = [inputs[name] * weight for name, weight in sorted(self.coefficients.items())]
+        weights = F.get(literal_matrix(self.coefficients), F.weekday("date"))
+        terms = [value * weights[index] for index, value in enumerate(_inputs())]
         return examples.withColumn("yhat", at_least_zero(sum(terms)))
 
     def save(self, spark: SparkSession, folder: Location) -> None:
-        """Write the coefficients as a small table inside ``folder``."""
-        table = spark.createDataFrame(list(self.coefficients.items()), "input string, coefficient double")
-        write_parquet(table, folder, _SAVED_NAME)
+        """Write the coefficients as a seven-row table inside ``folder``."""
+        rows = F.posexplode(literal_matrix(self.coefficients)).alias("weekday", "row")
+        named = [F.col("row")[index].alias(name) for index, name in enumerate(INPUTS)]
+        write_parquet(spark.range(1, numPartitions=1).select(rows).select("weekday", *named), folder, _SAVED_NAME)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> "PooledModel":
         """Read a model that :meth:`save` wrote."""
-        return cls(dict(read_parquet(spark, paths.join(folder, f"{_SAVED_NAME}.parquet")).collect()))
+        saved = read_parquet(spark, paths.join(folder, f"{_SAVED_NAME}.parquet"))
+        return cls(np.array(saved.orderBy("weekday").select(*INPUTS).collect()))

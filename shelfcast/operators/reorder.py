@@ -33,11 +33,27 @@ def demand_over(forecast: Column, days: Column) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda total, yhat: total + at_least_zero(yhat))
 
 
+def lead_time_demand(forecast: Column, lead_time: Column, shelf_life: Column) -> Column:
+    """Give demand over the lead time, or over the days of shelf life left if those are fewer; 0 once expired."""
+    return demand_over(forecast, at_least_zero(F.least(lead_time, shelf_life)))
+
+
 def order_quantity(wanted: Column, stock: Column) -> Column:
     """Give the whole units that bring stock up to what is wanted, rounding halves to even."""
     return at_least_zero(F.rint(wanted - stock)).cast("bigint")
 
 
+def waste_estimate(forecast: Column, stock: Column, shelf_life: Column) -> Column:
+    """Give the stock still unsold at expiry; null if the product doesn't expire or already has."""
+    return F.when(shelf_life > 0, at_least_zero(stock - demand_over(forecast, shelf_life)))
+
+
+def next_order_date(needed_on: Column, lead_time: Column, today: dt.date) -> Column:
+    """Give the day one lead time before a delivery is needed, but not before today; null if none is needed."""
+    days_to_wait = at_least_zero(F.datediff(needed_on, F.lit(today)) - lead_time)
+    return F.when(needed_on.isNotNull(), F.date_add(F.lit(today), days_to_wait.cast("int")))
+
+
 def first_step_at_level(forecast: Column, stock: Column, level: Column) -> Column:
     """Find the first step after which stock is at or below the level; null if the forecast never gets there."""
 
@@ -72,12 +88,10 @@ def with_advice(inventory: DataFrame, today: dt.date, safety_factor: float = SAF
     stock, level = given["current_stock"].cast("double"), given["reorder_level"].cast("double")
     shelf_life = F.datediff(given["expiration_date"], F.lit(today))
     forecast, demand = F.col("forecast"), F.col("projected_demand_lead_time")
-    days_to_order = F.datediff("last_date", F.lit(today)) + F.col("_level_step") - lead_time
-    order_date = F.date_add(F.lit(today), at_least_zero(days_to_order).cast("int"))
     projected = inventory.withColumns(
         {
-            "projected_demand_lead_time": demand_over(forecast, at_least_zero(F.least(lead_time, shelf_life))),
-            "_level_step": first_step_at_level(forecast, stock, level),
+            "projected_demand_lead_time": lead_time_demand(forecast, lead_time, shelf_life),
+            "_level_date": F.date_add("last_date", first_step_at_level(forecast, stock, level)),
         }
     )
     return projected.withColumns(
@@ -87,10 +101,10 @@ def with_advice(inventory: DataFrame, today: dt.date, safety_factor: float = SAF
             "reorder_level": level,
             "recommended_reorder_qty": order_quantity(demand * safety_factor, stock),
             "needs_reorder": stock - demand < level,
-            "next_order_date": F.when(F.col("_level_step").isNotNull(), order_date),
-            "waste_estimate": F.when(shelf_life > 0, at_least_zero(stock - demand_over(forecast, shelf_life))),
+            "next_order_date": next_order_date(F.col("_level_date"), lead_time, today),
+            "waste_estimate": waste_estimate(forecast, stock, shelf_life),
         }
-    ).drop("_level_step")
+    ).drop("_level_date")
 
 
 def recommend_reorders(

@@ -16,6 +16,11 @@ _GATHERED_ROWS = 200_000
 _ROWS_PER_CALL = 8192
 
 
+def in_series_order(daily: DataFrame) -> DataFrame:
+    """Partition daily rows by product and sort them by product and date."""
+    return daily.repartition("product_id").sortWithinPartitions("product_id", "date")
+
+
 def map_series(
     daily: DataFrame, function: Callable[[SeriesBatch], Mapping[str, Any]], schema: str, min_rows: int = 1
 ) -> DataFrame:
@@ -30,8 +35,7 @@ def map_series(
             for series in _by_length(gathered, min_rows):
                 yield pa.RecordBatch.from_pydict(dict(function(series)))
 
-    rows = daily.repartition("product_id").sortWithinPartitions("product_id", "date")
-    rows = rows.select("product_id", F.unix_date("date").alias("day"), F.col("sales").cast("bigint"))
+    rows = in_series_order(daily).select("product_id", F.unix_date("date").alias("day"), F.col("sales").cast("bigint"))
     return rows.mapInArrow(run, schema)
 
 

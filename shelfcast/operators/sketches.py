@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_number
+from shelfcast.session import checkpoint
 
 _ROWS_BETWEEN_TRIMS = 500_000
 
@@ -69,14 +70,15 @@ def approx_best_sellers(sales: DataFrame, share: float = 0.001, error: float = 0
             yield from _trim(pd.concat(waiting), capacity)
 
     rows = sales.select(F.unix_date(_month()).alias("month"), "product_id", F.col("sales").alias("units"))
-    month_units = F.col("month_units")
-    return (
+    counts = checkpoint(
         rows.mapInPandas(summarize, "month int, product_id string, units bigint")
         .groupBy(F.date_from_unix_date("month").alias("month"), "product_id")
         .agg(F.sum("units").alias("units"))
-        .transform(_with_month_units)
-        .where(F.col("product_id").isNotNull() & (month_units > 0) & (F.col("units") >= (share - error) * month_units))
     )
+    # Readable dates span about 7,000 months, which bounds this broadcast.
+    months = F.broadcast(counts.groupBy("month").agg(F.sum("units").alias("month_units")))
+    candidates = counts.where(F.col("product_id").isNotNull()).join(months, "month")
+    return candidates.where(F.col("units") >= (share - error) * F.col("month_units"))
 
 
 def _trim(rows: pd.DataFrame, capacity: int) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -87,7 +89,3 @@ def _trim(rows: pd.DataFrame, capacity: int) -> tuple[pd.DataFrame, pd.DataFrame
     taken = counts["units"].clip(upper=cut)
     counts["units"] -= taken
     return counts[counts["units"] > 0], taken.groupby(counts["month"]).sum().reset_index().assign(product_id=None)
-
-
-def _with_month_units(counts: DataFrame) -> DataFrame:
-    return counts.join(counts.groupBy("month").agg(F.sum("units").alias("month_units")), "month")

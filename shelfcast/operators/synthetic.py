@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.draws import draw_integer, draw_normal, draw_uniform
+from shelfcast.session import spread
 
 # Categories of invented products, and the inclusive ranges of their terms.
 CATEGORIES = ("Electronics", "Apparel", "Home", "Grocery", "Beauty")
@@ -48,15 +49,14 @@ def seasonal_calendar(table: DataFrame, start: dt.date, end: dt.date) -> DataFra
     """Repeat each row for every ``date`` from start to end, with the ``seasonal_factor`` of its category."""
     if end < start:
         raise ValueError(f"The period ends on {end}, before it starts on {start}")
-    days = table.withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end))))
+    days = spread(table, *table.columns).withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end))))
     return days.withColumn("seasonal_factor", seasonal_factor(F.col("category"), F.col("date")))
 
 
 def generate_transactions(products: DataFrame, start: dt.date, end: dt.date, seed: int = 42) -> DataFrame:
     """Invent a ledger for a cleaned catalogue: cheap products sell more, in weekly and yearly waves with noise."""
-    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = F.greatest(F.try_divide(F.lit(800.0), F.col("unit_cost") + 10), F.lit(2.0))
-    sellers = products.select("product_id", "category", base.alias("base")).repartition(tasks, "product_id")
+    sellers = products.select("product_id", "category", base.alias("base"))
     weekly = 1 + WEEKLY_SWING * F.sin(F.datediff("date", F.lit(start)) % 7 * (2 * math.pi / 7))
     noise = 1 + NOISE * draw_normal(seed, "demand", "product_id", "date")
     sales = F.rint(F.col("base") * weekly * F.col("seasonal_factor") * noise).cast("bigint")

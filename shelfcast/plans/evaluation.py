@@ -37,8 +37,7 @@ def evaluate_pooled_model(daily: DataFrame, output_dir: Location, cutoff: dt.dat
     The model is saved too, for ``PooledModel.load(spark, output_dir)``.
     """
     spark = daily.sparkSession
-    with cached(daily.repartition("product_id")) as series:
-        examples = training_examples(series)
+    with cached(training_examples(daily)) as examples:
         model = PooledModel.train(examples.where(F.col("date") <= cutoff))
         held_out = model.predict(examples.where(F.col("date") > cutoff))
         held_out = held_out.select("product_id", "date", "sales", "lag_1", "yhat")

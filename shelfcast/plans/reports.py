@@ -13,6 +13,7 @@ from shelfcast.operators.demand import daily_sales, lifetime_sales, velocity
 from shelfcast.operators.forecast import HORIZON, SeriesModel, check_forecast_options, forecast_demand
 from shelfcast.operators.reorder import SAFETY_FACTOR, recommend_reorders
 from shelfcast.operators.seasonality import seasonality_strength
+from shelfcast.operators.series import in_series_order
 from shelfcast.plans.prepare import read_input
 from shelfcast.session import cached, checkpoint, run_together
 from shelfcast.sources import paths
@@ -77,44 +78,41 @@ def write_inventory_reports(
     Missing columns and repeated catalogue ids raise ``ValueError`` before anything is written. The ledger is read
     once: daily sales are cached by product, which lets every report work on them without another shuffle.
     """
+    spark, charts_dir = products.sparkSession, paths.join(output_dir, "charts")
     sales = clean_transactions(ledger, keep_time=False)
-    catalogue = clean_products(products)
-    require_unique_ids(catalogue, allow_null=True)
-    charts_dir = paths.join(output_dir, "charts")
+    catalogue, _ = run_together(
+        spark, lambda: clean_products(products), lambda: require_unique_ids(products, allow_null=True)
+    )
     written: dict[str, DataFrame] = {}
 
     def write(table: DataFrame, folder: Location, name: str) -> DataFrame:
         written[name] = write_csv(table, folder, name)
         return written[name]
 
-    with cached(daily_sales(sales).repartition("product_id")) as daily:
-        totals = lifetime_sales(daily)
+    with cached(in_series_order(daily_sales(sales))) as daily, cached(lifetime_sales(daily)) as totals:
         position = stock.stock_and_revenue(catalogue, totals)
-
-        def write_classes() -> None:
-            classed = classify_abc(stock.product_revenue(catalogue, totals))
-            write(abc_share(write(classed, output_dir, "abc_classification")), charts_dir, "abc_share")
+        n_leaders = max(settings.focus_products or 0, settings.trend_products)
+        classed, leaders = run_together(
+            spark,
+            lambda: classify_abc(stock.product_revenue(catalogue, totals)),
+            lambda: F.broadcast(checkpoint(stock.focus_products(position, n_leaders))),
+        )
+        whole_catalogue = settings.focus_products is None
+        inventory = position if whole_catalogue else leaders.where(F.col("place") <= settings.focus_products)
 
         def write_advice() -> None:
-            inventory = position
-            if settings.focus_products is not None:
-                inventory = F.broadcast(checkpoint(stock.focus_products(position, settings.focus_products)))
             forecasts = forecast_demand(daily, inventory, settings.model, settings.horizon)
             forecasts = write(forecasts, charts_dir, "forecasts")
             advice = recommend_reorders(inventory, forecasts, settings.today, settings.safety_factor)
             write(advice, output_dir, "reorder_recommendations")
 
-        def write_trends() -> None:
-            leaders = stock.focus_products(position, settings.trend_products)
-            write(stock.monthly_trend(leaders, daily, settings.trend_products), charts_dir, "monthly_trend")
-
         run_together(
-            products.sparkSession,
+            spark,
             write_advice,
-            write_classes,
-            write_trends,
+            lambda: write(abc_share(write(classed, output_dir, "abc_classification")), charts_dir, "abc_share"),
             lambda: write(velocity(daily), output_dir, "velocity_metrics"),
             lambda: write(seasonality_strength(daily), output_dir, "seasonality_strength"),
             lambda: write(stock.stock_vs_sales(position), charts_dir, "stock_vs_sales"),
+            lambda: write(stock.monthly_trend(leaders, daily, settings.trend_products), charts_dir, "monthly_trend"),
         )
     return InventoryReports(**written)

@@ -4,6 +4,8 @@ Each update writes only the rows that change. Repeating one, or restarting it af
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,16 @@ from shelfcast.operators.cleaning import clean_transactions
 from shelfcast.operators.deliveries import read_ledger_files
 from shelfcast.operators.demand import daily_sales, demand_features, product_history
 from shelfcast.session import cached
-from shelfcast.sources.inbox import validate_files
+from shelfcast.sources.inbox import rejected_files, validate_files
 from shelfcast.sources.store import Table, TableStore
 
-DAILY_SALES = Table("daily_sales", "product_id string, date date, sales bigint, added_sales bigint", ("product_id", "date"))
-APPLIED_FILES = Table("applied_files", "file_id bigint, n_records bigint")
+DAILY_SALES = Table(
+    "daily_sales",
+    "product_id string, date date, sales bigint, added_sales bigint",
+    ("product_id", "date"),
+    sort_by="date",
+)
+SEEN_FILES = Table("seen_files", "file_id bigint, n_records bigint, accepted boolean")
 QUARANTINED_FILES = Table("quarantined_files", "file_id bigint, missing_columns array<string>, content string")
 DEMAND_FEATURES = Table(
     "demand_features",
@@ -26,46 +33,38 @@ DEMAND_FEATURES = Table(
 )
 
 
-def added_to_stored(store: TableStore, table: Table, increments: DataFrame, day: str = "date") -> DataFrame:
-    """Add increments, which should be cached, to the stored totals of the same keys; ``day`` is a key column.
-
-    Stored days before the earliest increment are skipped by the scan.
-    """
+@contextmanager
+def added_to_stored(store: TableStore, table: Table, increments: DataFrame) -> Iterator[DataFrame]:
+    """Give, for the length of a block, the rows to upsert: the increments plus the stored totals of their keys."""
     if not store.has_table(table):
-        return increments
-    earliest = increments.agg(F.min(day)).first()[0]
-    stored = store.lookup(table, increments.select(*table.key), F.col(day) >= earliest)
-    totals = [F.sum(name).alias(name) for name in stored.columns if name not in table.key]
-    return stored.unionByName(increments).groupBy(*table.key).agg(*totals)
-
-
-def quarantine(files: DataFrame, checks: DataFrame) -> DataFrame:
-    """Give the rows of ``QUARANTINED_FILES`` for the files that failed their checks."""
-    return checks.where(~F.col("accepted")).join(files.select("file_id", "content"), "file_id")
+        yield increments
+        return
+    with cached(increments):
+        stored = store.lookup(table, increments.select(*table.key))
+        totals = [F.sum(name).alias(name) for name in stored.columns if name not in table.key]
+        yield stored.unionByName(increments).groupBy(*table.key).agg(*totals)
 
 
 def start_daily_sales(store: TableStore, ledger: DataFrame) -> None:
     """Fill ``DAILY_SALES`` from a raw ledger, unless the store already has that table."""
     if not store.has_table(DAILY_SALES):
         daily = daily_sales(clean_transactions(ledger, keep_time=False))
-        store.load("start", {DAILY_SALES: daily.withColumn("added_sales", F.lit(0)).sortWithinPartitions("date")})
+        store.load("start", {DAILY_SALES: daily.withColumn("added_sales", F.lit(0))})
 
 
 def append_ledger_files(store: TableStore, files: DataFrame) -> None:
     """Merge the ledger files of an inbox into ``DAILY_SALES``, taking each ``file_id`` once however often it comes.
 
-    The changed days, the record of applied files and the quarantine of rejected ones are committed together.
+    The changed days, the record of which files were applied and the quarantine are committed together.
     """
-    seen = store.read(APPLIED_FILES).select("file_id").union(store.read(QUARANTINED_FILES).select("file_id"))
-    unseen = files.where(F.col("kind") == "transactions").join(seen, "file_id", "left_anti").dropDuplicates(["file_id"])
-    with cached(unseen) as new_files:
-        checks = validate_files(new_files)
+    offered = files.where(F.col("kind") == "transactions")
+    with cached(offered.join(store.read(SEEN_FILES), "file_id", "left_anti").dropDuplicates(["file_id"])) as new_files:
         sales = clean_transactions(read_ledger_files(new_files), keep_time=False)
-        with cached(daily_sales(sales, F.sum("sales").alias("added_sales"))) as increments:
+        with added_to_stored(store, DAILY_SALES, daily_sales(sales, F.sum("sales").alias("added_sales"))) as days:
             changes = {
-                DAILY_SALES: added_to_stored(store, DAILY_SALES, increments),
-                APPLIED_FILES: checks.where("accepted"),
-                QUARANTINED_FILES: quarantine(new_files, checks),
+                DAILY_SALES: days,
+                SEEN_FILES: validate_files(new_files),
+                QUARANTINED_FILES: rejected_files(new_files, with_content=True),
             }
             store.load(f"files-{uuid.uuid4().hex}", changes)
 

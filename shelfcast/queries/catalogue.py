@@ -8,6 +8,8 @@ from shelfcast.operators import abc_classes, cleaning, demand, stock, synthetic
 from shelfcast.queries import inputs
 from shelfcast.queries.inputs import TODAY
 
+_REHEARSAL = (TODAY, TODAY + dt.timedelta(days=89))
+
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with gaps filled by medians, whole counts and expiry dates."""
@@ -102,6 +104,12 @@ def approx_abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return abc_classes.approx_classify_abc(product_revenue(spark, data_dir).select("product_id", "annual_revenue"))
 
 
-def generate_transactions(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
-    """An invented ledger for the whole catalogue over the coming days, for rehearsing a run."""
-    return synthetic.generate_transactions(inputs.catalogue(spark, data_dir), TODAY, TODAY + dt.timedelta(days - 1))
+def seasonal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product and each of the next 90 days, the seasonal factor that shapes its invented demand."""
+    products = inputs.table(spark, data_dir, "products").select("product_id", "category")
+    return synthetic.seasonal_calendar(products, *_REHEARSAL)
+
+
+def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An invented ledger for the whole catalogue over the next 90 days, for rehearsing a run."""
+    return synthetic.generate_transactions(inputs.catalogue(spark, data_dir), *_REHEARSAL)

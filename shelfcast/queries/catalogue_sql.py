@@ -92,3 +92,10 @@ classed AS ({_classed("SELECT * FROM earned", "PARTITION BY quarter")})
 SELECT c.quarter, p.abc_class AS previous_class, c.abc_class, count(*) AS n_products, sum(c.annual_revenue) AS revenue
 FROM classed c JOIN classed p ON p.product_id = c.product_id AND p.quarter = c.quarter - INTERVAL 3 MONTH
 GROUP BY 1, 2, 3"""
+
+SEASONAL_CALENDAR = f"""
+SELECT *, CAST(CASE WHEN category = 'Electronics' AND month(date) IN (10, 11, 12, 1) THEN 1.6
+                    WHEN category = 'Apparel' AND month(date) IN (3, 4, 5) THEN 1.4
+                    WHEN category = 'Grocery' THEN if(month(date) = 12, 1.3, 1.1)
+                    WHEN category = 'Beauty' AND month(date) = 2 THEN 1.2 ELSE 1 END AS DOUBLE) AS seasonal_factor
+FROM (SELECT product_id, category, {TODAY} + CAST(unnest(range(90)) AS INTEGER) AS date FROM products)"""

@@ -13,11 +13,31 @@ logger = logging.getLogger(__name__)
 _LINE = ("product_id", "product_name", "category", "warehouse_location", "status", "stock_quantity")
 
 
+def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export under the library's column names."""
+    return snapshot.normalize_headers(inputs.table(spark, data_dir, "stock_snapshot"))
+
+
 def type_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's text as money, percent, whole numbers and dates, with every row kept."""
     return inputs.typed_snapshot(spark, data_dir)
 
 
+def fill_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed export with one repair: blank categories filled from the product's name."""
+    return snapshot.fill_category(inputs.typed_snapshot(spark, data_dir))
+
+
+def clamp_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed export with one repair: negative quantities raised to 0 and percentages limited."""
+    return snapshot.clamp_ranges(inputs.typed_snapshot(spark, data_dir))
+
+
+def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed export with one repair: every status spelt as one of the three known ones."""
+    return snapshot.normalize_status(inputs.typed_snapshot(spark, data_dir))
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each repair rule applies to."""
     return snapshot.audit_repairs(inputs.typed_snapshot(spark, data_dir))

@@ -7,6 +7,8 @@ _BARE_PERCENT = "regexp_replace(percentage, '[^0-9.-]', '', 'g')"
 _BLANK_CATEGORY = f"coalesce({trimmed('category')}, '') = ''"
 _QUANTITIES = ("stock_quantity", "reorder_level", "reorder_quantity", "sales_volume")
 
+NORMALIZE_HEADERS = "SELECT * RENAME (catagory AS category) FROM stock_snapshot"
+
 TYPE_SNAPSHOT = f"""
 SELECT product_name, catagory AS category, supplier_name, warehouse_location, status, product_id, supplier_id,
        {export_day("date_received")} AS date_received,
@@ -21,16 +23,23 @@ SELECT product_name, catagory AS category, supplier_name, warehouse_location, st
        least(greatest(coalesce({number(_BARE_PERCENT)}, 0) / 100, -3), 3) AS percentage
 FROM stock_snapshot"""
 
-CLEAN_SNAPSHOT = f"""
-SELECT * REPLACE (
+_FILLED_CATEGORY = f"""
     CASE WHEN NOT {_BLANK_CATEGORY} THEN category
          WHEN lower(product_name) IN ('milk', 'cheese', 'yogurt') THEN 'Dairy'
          WHEN lower(product_name) IN ('apple', 'banana', 'carrot') THEN 'Produce'
-         WHEN lower(product_name) IN ('bread', 'cake') THEN 'Bakery' ELSE 'Grocery' END AS category,
+         WHEN lower(product_name) IN ('bread', 'cake') THEN 'Bakery' ELSE 'Grocery' END AS category"""
+_KNOWN_STATUS = f"""
     CASE lower({trimmed("status")}) WHEN 'backordered' THEN 'Backordered' WHEN 'discontinued' THEN 'Discontinued'
-         ELSE 'Active' END AS status,
-    {", ".join(f"greatest({name}, 0) AS {name}" for name in _QUANTITIES)})
-FROM ({TYPE_SNAPSHOT})"""
+         ELSE 'Active' END AS status"""
+_CLAMPED_QUANTITIES = ", ".join(f"greatest({name}, 0) AS {name}" for name in _QUANTITIES)
+
+FILL_CATEGORY = f"SELECT * REPLACE ({_FILLED_CATEGORY}) FROM ({TYPE_SNAPSHOT})"
+
+CLAMP_RANGES = f"SELECT * REPLACE ({_CLAMPED_QUANTITIES}) FROM ({TYPE_SNAPSHOT})"
+
+NORMALIZE_STATUS = f"SELECT * REPLACE ({_KNOWN_STATUS}) FROM ({TYPE_SNAPSHOT})"
+
+CLEAN_SNAPSHOT = f"SELECT * REPLACE ({_FILLED_CATEGORY}, {_KNOWN_STATUS}, {_CLAMPED_QUANTITIES}) FROM ({TYPE_SNAPSHOT})"
 
 _NEGATIVE_COUNTS = " UNION ALL ".join(
     f"SELECT 'neg_{name}_to_zero', count(*) FROM typed WHERE {name} < 0 HAVING count(*) > 0" for name in _QUANTITIES

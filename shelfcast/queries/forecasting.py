@@ -34,17 +34,27 @@ def forecast_custom_model(spark: SparkSession, data_dir: str, model: forecast.Se
     return forecast.forecast_demand(inputs.daily(spark, data_dir), model=model).drop(*_BAND)
 
 
-def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both built-in models' forecasts for the 20 highest-revenue products: the table behind the forecast charts."""
+def _focus_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = [row.product_id for row in focus_products(spark, data_dir).collect()]
-    daily = demand.daily_sales(inputs.sales(spark, data_dir, listed))
+    return demand.daily_sales(inputs.sales(spark, data_dir, listed))
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both built-in models' forecasts for the 20 highest-revenue products."""
+    daily = _focus_daily(spark, data_dir)
     additive, naive = (
-        forecast.forecast_demand(daily, listed, model).select(F.lit(model).alias("model"), "*")
+        forecast.forecast_demand(daily, model=model).select(F.lit(model).alias("model"), "*")
         for model in forecast.MODEL_NAMES
     )
     return additive.unionByName(naive)
 
 
+def forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a chart of each of those products: the additive fit with its band, over the actual sales."""
+    daily = _focus_daily(spark, data_dir)
+    return forecast.with_actual_sales(forecast.forecast_demand(daily), daily)
+
+
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's last-value demand over the horizon."""
     return forecast.forecast_totals(forecast_naive(spark, data_dir))

@@ -23,6 +23,26 @@ def reorder_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _advise(_position(spark, data_dir)).select(*ADVICE_COLUMNS)
 
 
+def lead_time_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product will sell before a new order can arrive or its stock expires."""
+    return reorder_recommendations(spark, data_dir).select("product_id", "lead_time", "projected_demand_lead_time")
+
+
+def reorder_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many units cover that demand with a safety margin, and whether stock would fall below its level."""
+    return reorder_recommendations(spark, data_dir).select("product_id", "recommended_reorder_qty", "needs_reorder")
+
+
+def next_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day to order, so that the delivery comes as stock reaches its reorder level."""
+    return reorder_recommendations(spark, data_dir).select("product_id", "next_order_date")
+
+
+def waste_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units of each perishable product expected to expire unsold."""
+    return reorder_recommendations(spark, data_dir).select("product_id", "waste_estimate")
+
+
 def reorder_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same advice after a stock-take, from counted stock."""
     return _advise(_position(spark, data_dir, "counted_products")).select(*ADVICE_COLUMNS)

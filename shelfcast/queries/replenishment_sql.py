@@ -40,6 +40,14 @@ def _top_ten(rows: str, order: str) -> str:
 
 REORDER_RECOMMENDATIONS = advice(CURRENT_STOCK, FORECAST_NAIVE)
 
+LEAD_TIME_DEMAND = f"SELECT product_id, lead_time, projected_demand_lead_time FROM ({REORDER_RECOMMENDATIONS})"
+
+REORDER_QUANTITY = f"SELECT product_id, recommended_reorder_qty, needs_reorder FROM ({REORDER_RECOMMENDATIONS})"
+
+NEXT_ORDER_DATE = f"SELECT product_id, next_order_date FROM ({REORDER_RECOMMENDATIONS})"
+
+WASTE_ESTIMATE = f"SELECT product_id, waste_estimate FROM ({REORDER_RECOMMENDATIONS})"
+
 REORDER_COUNTED = advice(COUNTED_STOCK, FORECAST_NAIVE)
 
 LARGEST_ORDERS = _top_ten(REORDER_RECOMMENDATIONS, "recommended_reorder_qty DESC")

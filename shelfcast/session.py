@@ -1,4 +1,4 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the shared folder for intermediate results, and small helpers for running jobs."""
 
 import tempfile
 import uuid
@@ -63,6 +63,11 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def spread(table: DataFrame, *key: str) -> DataFrame:
+    """Deal rows that are about to multiply out to all shuffle partitions, rather than coalescing them by size."""
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_text import ends_inside_quotes, split_fields, split_records, unquote
+from shelfcast.functions.csv_text import ends_inside_quotes, split_fields, split_records
 from shelfcast.functions.text import trimmed
 from shelfcast.sources import paths
 from shelfcast.sources.layouts import CATALOGUE_COLUMNS, LEDGER_COLUMNS, MISSPELT_CATEGORY, REQUIRED_EXPORT_HEADERS
@@ -43,10 +43,13 @@ def read_inbox_folder(spark: SparkSession, folder: Location, kind: str) -> DataF
 
 
 def _open_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` names, data ``records``, ``missing_columns`` and whether it is ``accepted``."""
+    """Add each file's ``header`` names, data ``records``, ``missing_columns`` and whether it is ``accepted``.
+
+    Callers pick files inside a generator. A filter would be pushed below the split and repeat it for every mention.
+    """
     nothing = F.array().cast("array<string>")
     lines, kind = F.col("lines"), F.col("kind")
-    names = F.transform(split_fields(F.get(lines, 0)), unquote)
+    names = split_fields(F.get(lines, 0))
     names = F.when(kind == "snapshot", F.transform(names, trimmed)).otherwise(names)
     required = F.coalesce(
         *[F.when(kind == name, F.lit(sorted(headers))) for name, headers in REQUIRED_HEADERS.items()], nothing
@@ -65,29 +68,32 @@ def _open_files(files: DataFrame) -> DataFrame:
     )
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, with_content: bool = False) -> DataFrame:
     """Give each file's number of data records, its missing columns and whether it can be loaded.
 
     A file that ends inside quotes was cut off in transit and counts as empty. Unknown kinds are never accepted.
     """
-    return _open_files(files).select(
+    checks = _open_files(files).select(
         *[name for name in ("file_id", "file_name", "kind") if name in files.columns],
         F.size("records").cast("bigint").alias("n_records"),
         "missing_columns",
         "accepted",
+        "content",
     )
+    return checks if with_content else checks.drop("content")
 
 
-def rejected_files(files: DataFrame, kind: str | None = None) -> DataFrame:
+def rejected_files(files: DataFrame, kind: str | None = None, with_content: bool = False) -> DataFrame:
     """List the files that can't be loaded, of one kind or of all, with their missing columns."""
     offered = files if kind is None else files.where(F.col("kind") == kind)
-    return validate_files(offered).where(~F.col("accepted")).drop("accepted")
+    rejected = F.when(~F.col("accepted"), F.array(F.struct("*")))
+    return validate_files(offered, with_content).select(F.inline(rejected)).drop("accepted")
 
 
-def _position(header: str) -> Column:
-    """Find the first column of that name in a file, counting from 1; null if there is none."""
-    spellings = (header, MISSPELT_CATEGORY) if header == "Category" else (header,)
-    return F.coalesce(*[F.nullif(F.array_position("header", name), F.lit(0)) for name in spellings]).cast("int")
+def _position(name: Column) -> Column:
+    """Find the first column of that name in a file, counting from 0; -1 if there is none."""
+    misspelt = (name == "Category") & ~F.array_contains("header", name)
+    return (F.array_position("header", F.when(misspelt, MISSPELT_CATEGORY).otherwise(name)) - 1).cast("int")
 
 
 def read_records(files: DataFrame, kind: str, headers: Sequence[str]) -> DataFrame:
@@ -96,19 +102,25 @@ def read_records(files: DataFrame, kind: str, headers: Sequence[str]) -> DataFra
     The columns are ``file_id``, ``received_at``, ``record_no`` (from 1), the headers in lower case, and a
     struct ``file_has`` that tells for each of them whether the record's file has such a column.
     """
-    names = [header.lower() for header in headers]
-    origin = ("file_id", "received_at")
-    records = (
+
+    def value_at(position: Column) -> Column:
+        value = F.get("fields", position)
+        return F.when(~value.isin(*NULL_MARKERS), value)
+
+    origin, names = ("file_id", "received_at"), [header.lower() for header in headers]
+    records = F.posexplode(F.when(F.col("accepted"), F.col("records")))
+    file_has = F.struct(*[(F.col("positions")[index] >= 0).alias(name) for index, name in enumerate(names)])
+    return (
         _open_files(files.where(F.col("kind") == kind))
-        .withColumn("at", F.struct(*[_position(header).alias(header.lower()) for header in headers]))
-        # A filter on "accepted" would be pushed below the split and make Spark split every file again.
-        .select(*origin, "at", F.posexplode(F.when(F.col("accepted"), F.col("records"))).alias("index", "record"))
+        .withColumn("positions", F.transform(F.lit(list(headers)), _position))
+        .select(*origin, "positions", records.alias("index", "record"))
         .withColumn("fields", split_fields(F.col("record")))
+        # Behind a generator, even of one element, the record is split once rather than for each column and filter.
+        .withColumn("values", F.explode(F.array(F.transform("positions", value_at))))
+        .select(
+            *origin,
+            (F.col("index") + 1).cast("bigint").alias("record_no"),
+            *[F.col("values")[index].alias(name) for index, name in enumerate(names)],
+            file_has.alias("file_has"),
+        )
     )
-    values = records.select(
-        *origin,
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        *[unquote(F.try_element_at("fields", F.col("at")[name])).alias(name) for name in names],
-        F.struct(*[F.col("at")[name].isNotNull().alias(name) for name in names]).alias("file_has"),
-    )
-    return values.withColumns({name: F.when(~F.col(name).isin(*NULL_MARKERS), F.col(name)) for name in names})

@@ -26,11 +26,15 @@ _COMPACTED = "_compacted"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key``, a later row replaces an earlier one; without, rows accumulate."""
+    """A stored table. With a ``key``, a later row replaces an earlier one; without, rows accumulate.
+
+    Files are sorted by ``sort_by``, so that lookups of a narrow range of that column skip most of them.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    sort_by: str | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns by name and give them its types."""
@@ -62,7 +66,7 @@ class TableStore:
         self._write(label, changes)
         for table in changes:
             if table.key and len(self._folders(table)) > self.compact_after:
-                self._write(_COMPACTED, {table: self.read(table).sortWithinPartitions(*table.key)})
+                self._write(_COMPACTED, {table: self.read(table)})
 
     def read(self, table: Table) -> DataFrame:
         """Give the table as it stands now; later loads don't change the returned DataFrame."""
@@ -76,15 +80,19 @@ class TableStore:
         )
         return unrevised.drop(_LOAD_NUMBER).unionByName(_latest(table, revisions))
 
-    def lookup(self, table: Table, keys: DataFrame, where: Column | None = None) -> DataFrame:
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """Give the current rows that match a row of ``keys``, which holds all or some of the key columns.
 
-        ``where`` is a condition on key columns that lets the scan skip data.
+        The range of the keys is worked out at once, so that the scan can skip data outside it. ``keys`` should be
+        cached: Spark then knows its true size, and broadcasts it only if that is small.
         """
         folders = self._folders(table)
         stored = self._scan(table, folders)
-        if where is not None:
-            stored = stored.where(where)
+        if not folders:
+            return stored.drop(_LOAD_NUMBER)
+        ranges = keys.agg(*[F.struct(F.min(name), F.max(name)) for name in keys.columns]).first()
+        for name, (low, high) in zip(keys.columns, ranges):
+            stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
         matches = stored.alias("stored").join(keys.alias("other"), _same(keys.columns), "left_semi")
         return _latest(table, matches) if len(folders) > 1 else matches.drop(_LOAD_NUMBER)
 
@@ -113,6 +121,8 @@ class TableStore:
 
         def write(table: Table) -> None:
             rows = table.conform(changes[table]).withColumn(_LOAD_NUMBER, F.lit(number))
+            if table.sort_by:
+                rows = rows.sortWithinPartitions(table.sort_by)
             rows.write.parquet(paths.join(self.folder, table.name, f"{number:09d}-{attempt}"))
 
         run_together(self.spark, *[partial(write, table) for table in changes])

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.operators.conversion import snapshot_to_products
 from shelfcast.operators.reorder import DEFAULT_LEAD_TIME
 from shelfcast.operators.snapshot import DEFAULT_CATEGORY, type_snapshot
-from shelfcast.plans.stored_sales import QUARANTINED_FILES, quarantine
+from shelfcast.plans.stored_sales import QUARANTINED_FILES
 from shelfcast.session import cached
-from shelfcast.sources.inbox import read_records, validate_files
+from shelfcast.sources.inbox import read_records, rejected_files
 from shelfcast.sources.store import Table, TableStore
 
 LIVE_CATALOGUE = Table(
@@ -30,9 +30,8 @@ def update_live_catalogue(
 
     Newest means by time of receipt, then file, then place in the file, so the order of reading doesn't matter.
     """
-    exports = batch.where(F.col("kind") == "snapshot")
     defaults = {"category": DEFAULT_CATEGORY, "lead_time": str(default_lead_time)}
-    records = read_records(exports, "snapshot", _HEADERS).where(F.col("product_id").isNotNull())
+    records = read_records(batch, "snapshot", _HEADERS).where(F.col("product_id").isNotNull())
     records = records.withColumns(
         {name: F.when(F.col("file_has")[name], F.col(name)).otherwise(value) for name, value in defaults.items()}
     )
@@ -40,7 +39,7 @@ def update_live_catalogue(
         stored = store.lookup(LIVE_CATALOGUE, offered.select("product_id"))
         changes = {
             LIVE_CATALOGUE: _newest(stored.unionByName(offered)),
-            QUARANTINED_FILES: quarantine(exports, validate_files(exports)),
+            QUARANTINED_FILES: rejected_files(batch, "snapshot", with_content=True),
         }
         store.load(label, changes)
 

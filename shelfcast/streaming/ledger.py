@@ -7,7 +7,6 @@ from shelfcast.functions.dates import parse_iso_day
 from shelfcast.operators.cleaning import clean_transactions, rejected_transactions
 from shelfcast.operators.demand import daily_sales
 from shelfcast.plans.stored_sales import added_to_stored
-from shelfcast.session import cached
 from shelfcast.sources.layouts import LEDGER_SCHEMA
 from shelfcast.sources.store import Table, TableStore
 
@@ -15,7 +14,9 @@ CLEAN_LEDGER = Table(
     "clean_ledger", "date timestamp_ntz, product_id string, category string, sales bigint, load_date date"
 )
 QUARANTINED_ROWS = Table("quarantined_rows", f"{LEDGER_SCHEMA}, reason string")
-DAILY_TOTALS = Table("daily_totals", "product_id string, date date, sales bigint, n_rows bigint", ("product_id", "date"))
+DAILY_TOTALS = Table(
+    "daily_totals", "product_id string, date date, sales bigint, n_rows bigint", ("product_id", "date"), sort_by="date"
+)
 CATEGORY_DEMAND = Table(
     "category_demand",
     "category string, last_day date, n_rows bigint, units bigint, revenue double",
@@ -48,8 +49,8 @@ def _daily_totals(batch: DataFrame) -> DataFrame:
 
 def update_daily_totals(store: TableStore, batch: DataFrame, label: str) -> None:
     """Upsert into ``DAILY_TOTALS`` the days that a batch changes."""
-    with cached(_daily_totals(batch)) as increments:
-        store.load(label, {DAILY_TOTALS: added_to_stored(store, DAILY_TOTALS, increments).sortWithinPartitions("date")})
+    with added_to_stored(store, DAILY_TOTALS, _daily_totals(batch)) as days:
+        store.load(label, {DAILY_TOTALS: days})
 
 
 def update_category_demand(store: TableStore, batch: DataFrame, label: str, *, products: DataFrame) -> None:
@@ -68,5 +69,5 @@ def update_category_demand(store: TableStore, batch: DataFrame, label: str, *, p
         .groupBy("category", "last_day")
         .agg(*totals)
     )
-    with cached(windows) as increments:
-        store.load(label, {CATEGORY_DEMAND: added_to_stored(store, CATEGORY_DEMAND, increments, "last_day")})
+    with added_to_stored(store, CATEGORY_DEMAND, windows) as changed:
+        store.load(label, {CATEGORY_DEMAND: changed})

@@ -4,6 +4,8 @@ Each stored row carries a compact summary of the product's sales, so a batch nev
 """
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +19,10 @@ from shelfcast.operators.stock import current_stock
 from shelfcast.session import cached
 from shelfcast.sources.store import Table, TableStore
 
-# ``recent`` holds the latest daily totals, newest first. A day that drops out of it can never come back, so older
-# days matter only for whether a late row adds a new one; ``days`` lists them all, bounded by the calendar.
+# ``recent`` holds the latest daily totals. A day that drops out of it can never come back, so older days matter
+# only for whether a late row adds a new one: ``days`` has a bit for each day of sale, in words of 64 days.
 HISTORY = Table(
-    "history",
-    "product_id string, sales bigint, days array<date>, recent array<struct<date: date, sales: bigint>>",
-    ("product_id",),
+    "history", "product_id string, sales bigint, days map<int, bigint>, recent map<date, bigint>", ("product_id",)
 )
 VELOCITY = Table(
     "velocity",
@@ -46,7 +46,7 @@ STOCK_WATCH = Table(
 
 def update_velocity(store: TableStore, batch: DataFrame, label: str) -> None:
     """Upsert into ``VELOCITY`` the fast or slow label of every product that sold in a batch."""
-    with cached(_extended_history(store, batch)) as history:
+    with _extended_history(store, batch) as history:
         store.load(label, {HISTORY: history, VELOCITY: with_velocity(_demand_summary(history))})
 
 
@@ -61,7 +61,7 @@ def update_advice(
     safety_factor: float = SAFETY_FACTOR,
 ) -> None:
     """Upsert into ``ADVICE`` last-value reorder advice for the products of a cleaned catalogue that sold."""
-    with cached(_extended_history(store, batch)) as history:
+    with _extended_history(store, batch) as history:
         inventory = with_last_value_path(current_stock(products, _demand_summary(history)), horizon)
         store.load(label, {HISTORY: history, ADVICE: with_advice(inventory, today or dt.date.today(), safety_factor)})
 
@@ -99,39 +99,63 @@ def stock_alerts(store: TableStore) -> DataFrame:
     return alerted.select("product_id", "alert_date", "stock_at_alert", "reorder_level")
 
 
-def _latest_days(days: Column) -> Column:
-    return F.slice(F.sort_array(days, asc=False), 1, VELOCITY_WINDOW)
+def _latest_days(totals: Column) -> Column:
+    return F.map_from_entries(F.slice(F.sort_array(totals, asc=False), 1, VELOCITY_WINDOW))
 
 
-def _extended_history(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Give the ``HISTORY`` rows of the products that sold in a batch, with the batch merged in."""
-    daily = daily_sales(clean_transactions(batch, keep_time=False)).repartition("product_id")
-    arrived = lifetime_sales(daily, F.collect_list(F.struct("date", "sales")).alias("totals")).select(
-        "product_id", "sales", F.col("totals.date").alias("days"), _latest_days(F.col("totals")).alias("recent")
-    )
-    if not store.has_table(HISTORY):
-        return arrived
-    known = store.read(HISTORY).select("product_id", F.struct("sales", "days", "recent").alias("known"))
-    by_day = F.map_zip_with(
-        F.map_from_entries("recent"), F.map_from_entries("known.recent"), lambda _, new, old: or_zero(new) + or_zero(old)
+def _batch_history(batch: DataFrame) -> DataFrame:
+    """Give the ``HISTORY`` rows that a batch would make on its own."""
+    day = F.unix_date("date")
+    words = (
+        daily_sales(clean_transactions(batch, keep_time=False))
+        .repartition("product_id")
+        .groupBy("product_id", F.shiftright(day, 6).alias("word"))
+        .agg(
+            F.sum("sales").alias("sales"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), day.bitwiseAND(63))).alias("bits"),
+            F.collect_list(F.struct("date", "sales")).alias("totals"),
+        )
     )
-    recent = _latest_days(F.map_entries(by_day).cast("array<struct<date: date, sales: bigint>>"))
-    return arrived.join(known, "product_id", "left").select(
-        "product_id",
-        (F.col("sales") + or_zero("known.sales")).alias("sales"),
-        F.coalesce(F.array_union("known.days", "days"), "days").alias("days"),
-        F.coalesce(recent, "recent").alias("recent"),
+    return lifetime_sales(
+        words,
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("days"),
+        _latest_days(F.flatten(F.collect_list("totals"))).alias("recent"),
     )
 
 
+@contextmanager
+def _extended_history(store: TableStore, batch: DataFrame) -> Iterator[DataFrame]:
+    """Give, for the length of a block, the ``HISTORY`` rows of the products that sold, with the batch merged in."""
+
+    def merged(name: str, combine: Callable[[Column, Column], Column]) -> Column:
+        both = F.map_zip_with(name, f"known.{name}", lambda _, new, old: combine(or_zero(new), or_zero(old)))
+        return F.coalesce(both, name)
+
+    with cached(_batch_history(batch)) as arrived:
+        if not store.has_table(HISTORY):
+            yield arrived
+            return
+        known = store.lookup(HISTORY, arrived.select("product_id"))
+        known = known.select("product_id", F.struct("sales", "days", "recent").alias("known"))
+        extended = arrived.join(known, "product_id", "left").select(
+            "product_id",
+            (F.col("sales") + or_zero("known.sales")).alias("sales"),
+            merged("days", lambda new, old: new.bitwiseOR(old)).alias("days"),
+            _latest_days(F.map_entries(merged("recent", lambda new, old: new + old))).alias("recent"),
+        )
+        with cached(extended):
+            yield extended
+
+
 def _demand_summary(history: DataFrame) -> DataFrame:
     """Give the same columns as the batch demand summary, so that the batch rules apply unchanged."""
+    zero, last_date = F.lit(0).cast("bigint"), F.array_max(F.map_keys("recent"))
     return history.select(
         "product_id",
         "sales",
-        F.size("days").cast("bigint").alias("n_days"),
-        F.col("recent")[0]["date"].alias("last_date"),
-        F.col("recent")[0]["sales"].alias("last_sales"),
-        F.aggregate("recent.sales", F.lit(0).cast("bigint"), lambda total, sales: total + sales).alias("recent_sales"),
+        F.aggregate(F.map_values("days"), zero, lambda count, bits: count + F.bit_count(bits)).alias("n_days"),
+        last_date.alias("last_date"),
+        F.col("recent")[last_date].alias("last_sales"),
+        F.aggregate(F.map_values("recent"), zero, lambda total, sales: total + sales).alias("recent_sales"),
         F.size("recent").alias("recent_days"),
     )

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_text import ends_inside_quotes, split_fields, split_records, unquote
+from shelfcast.functions.csv_text import ends_inside_quotes, split_fields, split_records
 from shelfcast.operators.deliveries import read_catalogue_files, read_ledger_files, read_snapshot_files
 from shelfcast.queries import deliveries
 from shelfcast.sources.inbox import read_inbox_folder, rejected_files
@@ -27,7 +27,7 @@ def test_every_short_text_is_split_like_the_plain_reader_does(spark):
     records = split_records(F.col("text"))
     split = spark.createDataFrame([(text,) for text in texts], "text string").select(
         "text",
-        F.transform(records, lambda record: F.transform(split_fields(record), unquote)),
+        F.transform(records, split_fields),
         ends_inside_quotes(F.try_element_at(records, F.lit(-1))),
     )
     for text, fields, cut_off in split.collect():

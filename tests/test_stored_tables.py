@@ -44,8 +44,8 @@ def test_each_file_counts_once_however_it_is_offered(spark, awkward_dir, tmp_pat
 
     assert_rows(store.read(stored_sales.DAILY_SALES), expected_daily_sales(awkward_dir))
     offered = [(file, *plain.open_file(file)) for file in files.where("kind = 'transactions'").toArrow().to_pylist()]
-    applied = [(file["file_id"], len(records)) for file, missing, records in offered if not missing]
-    assert_rows(store.read(stored_sales.APPLIED_FILES), applied)
+    seen = [(file["file_id"], len(records), not missing) for file, missing, records in offered]
+    assert_rows(store.read(stored_sales.SEEN_FILES), seen)
     rejected = [(file["file_id"], missing, file["content"]) for file, missing, _ in offered if missing]
     assert_rows(store.read(stored_sales.QUARANTINED_FILES), rejected)
 
