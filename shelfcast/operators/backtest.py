@@ -12,13 +12,18 @@ from shelfcast.models.series import SeriesBatch
 from shelfcast.operators.forecast import HORIZON, MIN_DAILY_ROWS
 from shelfcast.operators.series import as_dates, map_series
 
+# The column of ``backtest_additive`` that holds each model's prediction.
+BACKTESTED_MODELS = {"additive": "yhat", "naive": "yhat_naive"}
+
 
 def _error_measures(prediction: str, suffix: str = "") -> list[Column]:
     error = F.col(prediction).cast("double") - F.col("sales")
     return [F.avg(F.abs(error)).alias(f"mae{suffix}"), F.sqrt(F.avg(error * error)).alias(f"rmse{suffix}")]
 
 
-def forecast_errors(scored: DataFrame, predictions: Mapping[str, str], by: Sequence[str] = ("product_id",)) -> DataFrame:
+def forecast_errors(
+    scored: DataFrame, predictions: Mapping[str, str], by: Sequence[str] = ("product_id",)
+) -> DataFrame:
     """Give ``n_days``, ``mae_<model>`` and ``rmse_<model>`` against ``sales``, given each model's column."""
     measures = [measure for model, column in predictions.items() for measure in _error_measures(column, f"_{model}")]
     return scored.groupBy(*by).agg(F.count("*").alias("n_days"), *measures)

@@ -162,7 +162,9 @@ def weekday_profile(products: DataFrame, daily: DataFrame) -> DataFrame:
             F.sum("sales").alias("total"),
         )
     )
-    days = weeks.select("category", "total", F.posexplode(F.arrays_zip("n_product_days", "units")).alias("weekday", "day"))
+    days = weeks.select(
+        "category", "total", F.posexplode(F.arrays_zip("n_product_days", "units")).alias("weekday", "day")
+    )
     return days.select(
         "category", "weekday", "day.*", F.try_divide(F.col("day.units") * 7.0, "total").alias("weekday_index")
     )

@@ -111,7 +111,8 @@ def recommend_reorders(
     inventory: DataFrame, forecasts: DataFrame, today: dt.date, safety_factor: float = SAFETY_FACTOR
 ) -> DataFrame:
     """Give the advice of :func:`with_advice` for each inventory product in any model's forecast table."""
-    return with_advice(inventory.join(pack_paths(forecasts), "product_id"), today, safety_factor).select(*ADVICE_COLUMNS)
+    with_paths = inventory.join(pack_paths(forecasts), "product_id")
+    return with_advice(with_paths, today, safety_factor).select(*ADVICE_COLUMNS)
 
 
 def project_stock(inventory: DataFrame) -> DataFrame:

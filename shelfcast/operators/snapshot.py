@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from shelfcast.functions.dates import parse_export_day
 from shelfcast.functions.numbers import finite, or_zero, parse_money, parse_number, parse_percent, whole
 from shelfcast.functions.text import WHITE_SPACE, is_blank, trimmed
-from shelfcast.session import checkpoint
+from shelfcast.operators.hot_keys import join_by_id
 from shelfcast.sources.layouts import EXPORT_HEADERS, MISSPELT_CATEGORY
 
 QUANTITY_COLUMNS = ("stock_quantity", "reorder_level", "reorder_quantity", "sales_volume")
@@ -150,14 +150,10 @@ def check_keys(export: DataFrame) -> DataFrame:
 
 
 def split_by_key(export: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split an export into rows with a filled, unique id and all others, the latter with a ``reason``.
-
-    The repeated ids are checkpointed, so that Spark can broadcast them if few or split a very frequent one.
-    """
+    """Split an export into rows with a filled, unique id and all others, the latter with a ``reason``."""
     table = normalize_headers(export)
+    repeated = table.groupBy("product_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     missing = F.col("product_id").isNull() | (F.length("product_id") == 0)
-    named = table.where(~missing)
-    repeated = checkpoint(named.groupBy("product_id").count().where(F.col("count") > 1).select("product_id"))
-    without_id = table.where(missing).withColumn("reason", F.lit("missing_id"))
-    sharing_id = named.join(repeated, "product_id", "left_semi").withColumn("reason", F.lit("repeated_id"))
-    return named.join(repeated, "product_id", "left_anti"), without_id.unionByName(sharing_id)
+    reason = F.when(missing, "missing_id").when(F.col("n_rows") > 1, "repeated_id")
+    judged = join_by_id(table, repeated).withColumn("reason", reason).drop("n_rows")
+    return judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())

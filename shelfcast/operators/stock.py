@@ -81,7 +81,8 @@ def stock_depletion(products: DataFrame, daily: DataFrame) -> DataFrame:
 
 def dead_stock(products: DataFrame, sales: DataFrame, today: dt.date, idle_days: int = 90) -> DataFrame:
     """List products that hold stock but last sold more than ``idle_days`` ago, or never, with the stock's value."""
-    totals = lifetime_sales(sales, F.max(F.when(F.col("sales") > 0, F.col("date"))).cast("date").alias("last_sale_date"))
+    last_sale = F.max(F.when(F.col("sales") > 0, F.col("date").cast("date")))
+    totals = lifetime_sales(sales, last_sale.alias("last_sale_date"))
     idle = F.datediff(F.lit(today), "last_sale_date")
     return (
         current_stock(products, totals)

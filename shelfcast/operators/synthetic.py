@@ -31,7 +31,10 @@ def generate_products(spark: SparkSession, count: int, seed: int = 42) -> DataFr
     return spark.range(1, count + 1).select(
         F.format_string("P%04d", "id").alias("product_id"),
         F.get(F.lit(list(CATEGORIES)), draw_integer(len(CATEGORIES), seed, "category", "id")).alias("category"),
-        *[(low + draw_integer(high - low + 1, seed, name, "id")).alias(name) for name, (low, high) in TERM_RANGES.items()],
+        *[
+            (low + draw_integer(high - low + 1, seed, name, "id")).alias(name)
+            for name, (low, high) in TERM_RANGES.items()
+        ],
         F.round(cheapest + (dearest - cheapest) * draw_uniform(seed, "unit_cost", "id"), 2).alias("unit_cost"),
     )
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.backtest import backtest_additive, forecast_errors
+from shelfcast.operators.backtest import BACKTESTED_MODELS, backtest_additive, forecast_errors
 from shelfcast.operators.forecast import HORIZON
 from shelfcast.operators.pooled_model import PooledModel, training_examples
 from shelfcast.session import cached, run_together
@@ -27,7 +27,7 @@ def evaluate_additive_model(
 ) -> Evaluation:
     """Fit each product up to the cut-off and score the following days; errors are per product."""
     predictions = write_parquet(backtest_additive(daily, cutoff, horizon), output_dir, "predictions")
-    errors = forecast_errors(predictions, {"additive": "yhat", "naive": "yhat_naive"})
+    errors = forecast_errors(predictions, BACKTESTED_MODELS)
     return Evaluation(predictions, write_parquet(errors, output_dir, "errors"))
 
 

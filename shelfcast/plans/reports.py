@@ -89,7 +89,8 @@ def write_inventory_reports(
         written[name] = write_csv(table, folder, name)
         return written[name]
 
-    with cached(in_series_order(daily_sales(sales))) as daily, cached(lifetime_sales(daily)) as totals:
+    daily = in_series_order(daily_sales(sales))
+    with cached(daily, keep_partitions=True), cached(lifetime_sales(daily), keep_partitions=True) as totals:
         position = stock.stock_and_revenue(catalogue, totals)
         n_leaders = max(settings.focus_products or 0, settings.trend_products)
         classed, leaders = run_together(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.weekday_mean import weekday_mean
-from shelfcast.operators import backtest, demand, forecast
+from shelfcast.operators import abc_classes, backtest, demand, forecast, sporadic
 from shelfcast.plans.evaluation import evaluate_additive_model, evaluate_pooled_model
 from shelfcast.queries import inputs
-from shelfcast.queries.catalogue import focus_products
+from shelfcast.queries.catalogue import focus_products, product_revenue
 from shelfcast.queries.inputs import TODAY
 from shelfcast.session import new_work_folder
 
@@ -65,6 +65,11 @@ def forecast_window_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.choose_window(inputs.daily(spark, data_dir))
 
 
+def forecast_intermittent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's demand per calendar day from today on, allowing for days without sales."""
+    return sporadic.forecast_intermittent(inputs.daily(spark, data_dir), TODAY)
+
+
 def backtest_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-value forecast's error per product at three past cut-offs."""
     return backtest.backtest_naive(inputs.daily(spark, data_dir), CUTOFFS)
@@ -82,6 +87,13 @@ def backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_additive_model(inputs.daily(spark, data_dir), output_dir, CUTOFFS[0]).errors
 
 
+def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same errors by ABC class, to show where the costlier model earns its keep."""
+    classes = abc_classes.classify_abc(product_revenue(spark, data_dir).select("product_id", "annual_revenue"))
+    scored = backtest.backtest_additive(inputs.daily(spark, data_dir), CUTOFFS[0]).join(classes, "product_id")
+    return backtest.forecast_errors(scored, backtest.BACKTESTED_MODELS, by=["abc_class"])
+
+
 def forecast_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row-ahead predictions for the last 30 days, by one model trained on all products' earlier features."""
     output_dir = new_work_folder(spark, "pooled-model")

@@ -1,6 +1,7 @@
 """The results of the forecasting queries that need no fitting, stated as DuckDB SQL."""
 
 from shelfcast.queries.inputs_sql import DAILY_SALES
+from shelfcast.queries.values_sql import TODAY
 
 FORECAST_NAIVE = f"""
 SELECT product_id, last_date + step AS ds, step, yhat
@@ -37,6 +38,16 @@ near_best AS (
 SELECT product_id, size AS best_window, mae, mae_naive, yhat
 FROM near_best QUALIFY size = min(size) OVER (PARTITION BY product_id)"""
 
+FORECAST_INTERMITTENT = f"""
+WITH sold AS (
+    SELECT *, pow(0.95, row_number() OVER (PARTITION BY product_id ORDER BY date DESC)) AS weight
+    FROM ({DAILY_SALES}) WHERE sales > 0 AND date < {TODAY}),
+calendar AS (
+    SELECT product_id, CAST(unnest(range(min(date), {TODAY}, INTERVAL 1 DAY)) AS DATE) AS date FROM sold GROUP BY 1)
+SELECT product_id, weighted_avg(if(sales IS NULL, 0, 1), pow(0.95, {TODAY} - date)) AS sale_probability,
+       sum(weight * sales) / sum(weight) AS sale_size, sale_probability * sale_size AS yhat
+FROM calendar LEFT JOIN sold USING (product_id, date) GROUP BY product_id"""
+
 BACKTEST_NAIVE = f"""
 WITH trials AS (
     SELECT *, unnest([DATE '2024-12-31', DATE '2025-01-30', DATE '2025-03-01']) AS cutoff FROM ({DAILY_SALES})),

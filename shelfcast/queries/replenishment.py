@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import abc_classes, demand, forecast, purchasing, reorder, stock
+from shelfcast.operators import abc_classes, demand, forecast, purchasing, reorder, sporadic, stock
 from shelfcast.operators.reorder import ADVICE_COLUMNS
 from shelfcast.queries import inputs
 from shelfcast.queries.inputs import TODAY
@@ -95,3 +95,8 @@ def safety_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What different safety margins would cost in orders, by revenue class."""
     position = _position(spark, data_dir).drop("velocity_label", "category")
     return purchasing.safety_factor_sweep(_advise(abc_classes.classify_abc(position)))
+
+
+def reorder_level_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each reorder level covered a lead time's demand in the last year, and the level that covers 95%."""
+    return sporadic.review_reorder_levels(inputs.catalogue(spark, data_dir), inputs.sales(spark, data_dir), TODAY)

@@ -2,7 +2,7 @@
 
 from shelfcast.queries.catalogue_sql import ABC_CLASSIFICATION, COUNTED_STOCK, CURRENT_STOCK
 from shelfcast.queries.forecasting_sql import FORECAST_NAIVE
-from shelfcast.queries.inputs_sql import CLEAN_PRODUCTS
+from shelfcast.queries.inputs_sql import CLEAN_PRODUCTS, DAILY_SALES
 from shelfcast.queries.ledger_sql import VELOCITY
 from shelfcast.queries.values_sql import TODAY
 
@@ -18,7 +18,7 @@ def advice(inventory: str, forecasts: str, today: str = TODAY) -> str:
         FROM ({inventory}) i JOIN ({forecasts}) USING (product_id)),
     totals AS (
         SELECT product_id, lead_time, stock, level,
-               coalesce(sum(demand) FILTER (step <= lead_time AND step <= coalesce(shelf_life, step)), 0) AS lead_demand,
+               coalesce(sum(demand) FILTER (step <= least(lead_time, shelf_life)), 0) AS lead_demand,
                sum(demand) FILTER (step <= shelf_life) AS shelf_demand,
                min(ds) FILTER (stock - demand_so_far <= level) AS level_date
         FROM steps GROUP BY ALL)
@@ -26,8 +26,8 @@ def advice(inventory: str, forecasts: str, today: str = TODAY) -> str:
            level AS reorder_level,
            CAST(greatest(round_even(lead_demand * 1.2::DOUBLE - stock, 0), 0) AS BIGINT) AS recommended_reorder_qty,
            stock - lead_demand < level AS needs_reorder,
-           CASE WHEN level_date IS NOT NULL THEN {today} + CAST(greatest(level_date - {today} - lead_time, 0) AS INTEGER)
-           END AS next_order_date,
+           CASE WHEN level_date IS NOT NULL
+                THEN {today} + CAST(greatest(level_date - {today} - lead_time, 0) AS INTEGER) END AS next_order_date,
            CASE WHEN shelf_demand IS NOT NULL THEN greatest(stock - shelf_demand, 0) END AS waste_estimate
     FROM totals"""
 
@@ -88,3 +88,19 @@ SELECT safety_pct, abc_class, count(*) AS n_products, count(*) FILTER (quantity
 FROM (SELECT *, greatest(round_even(projected_demand_lead_time * safety_pct / 100 - current_stock, 0), 0) AS quantity
       FROM (SELECT *, unnest([100, 120, 125, 150, 200]) AS safety_pct FROM ({REORDER_RECOMMENDATIONS})))
 JOIN ({ABC_CLASSIFICATION}) USING (product_id) GROUP BY safety_pct, abc_class"""
+
+REORDER_LEVEL_REVIEW = f"""
+WITH daily AS ({DAILY_SALES}),
+terms AS (SELECT product_id, greatest(lead_time, 1) AS lead_time, reorder_level FROM ({CLEAN_PRODUCTS})),
+calendar AS (
+    SELECT product_id, CAST(unnest(range(greatest(min(date), {TODAY} - 365), {TODAY}, INTERVAL 1 DAY)) AS DATE) AS date
+    FROM daily GROUP BY product_id),
+stretches AS (
+    SELECT terms.*, coalesce(sum(sales) OVER stretch, 0) AS demand
+    FROM calendar JOIN terms USING (product_id) LEFT JOIN daily USING (product_id, date)
+    WINDOW stretch AS (PARTITION BY product_id ORDER BY date ROWS lead_time - 1 PRECEDING)
+    QUALIFY count(*) OVER stretch = lead_time)
+SELECT product_id, lead_time, reorder_level, count(*) AS n_stretches,
+       count(*) FILTER (demand <= reorder_level) / count(*) AS covered_share,
+       quantile_cont(CAST(demand AS DOUBLE), 0.95) AS suggested_level
+FROM stretches GROUP BY ALL"""

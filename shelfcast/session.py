@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,9 +55,19 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for the length of a block. Lineage is kept, so lost partitions are recomputed."""
-    table.persist()
+def cached(table: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame]:
+    """Cache a table for the length of a block. Lineage is kept, so lost partitions are recomputed.
+
+    Small partitions are merged, so that a small load isn't written as thousands of files, unless later steps rely
+    on the table's partitioning.
+    """
+    settings = table.sparkSession.conf
+    previous = settings.get(_MERGE_CACHED_SETTING)
+    settings.set(_MERGE_CACHED_SETTING, not keep_partitions)
+    try:
+        table.persist()
+    finally:
+        settings.set(_MERGE_CACHED_SETTING, previous)
     try:
         yield table
     finally:

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 NAN, INF = float("nan"), float("inf")
-IDS = [f"P{number:02d}" for number in range(40)] + ["p01", " P01", "", "NA", 'a,"b"\nc', "\xe9", "e\u0301", "\uff5e", "\U0001f600"]
+IDS = [f"P{number:02d}" for number in range(40)] + [
+    "p01", " P01", "", "NA", 'a,"b"\nc', "\xe9", "e\u0301", "\uff5e", "\U0001f600"
+]
 CATEGORIES = ["Dairy", "dairy", "Dairy ", "Herbs, Spices", "", "\xa0", None]
 BAD_NUMBERS = [None, NAN, INF, -INF, 1e19, 2.0**63, -1e19, 0.0, -0.5, -3.0, 7.9]
 BAD_ISO_DATES = [
@@ -21,7 +23,9 @@ NUMBER_TEXTS = [
     None, "", " ", "12", "+7", "-4", "-0.5", "3.9", ".5", "5.", ".", "2e2", "1E-2", "1e", "1e999", "1e19", "1,200",
     "12d", "1f", "0x10", "1_0", "nan", "inf", "Infinity", "\xa015 ", "1 5", "\u0661\u0662", "007", "9999", "9999",
 ]
-MONEY_TEXTS = [None, "", "$", "$4.50", "$1,004.50", "-$2.25", "$ 3", " \xa0$7.10", "\u20ac9", "ask", "1e2", "$1e999", "4$5"]
+MONEY_TEXTS = [
+    None, "", "$", "$4.50", "$1,004.50", "-$2.25", "$ 3", " \xa0$7.10", "\u20ac9", "ask", "1e2", "$1e999", "4$5"
+]
 PERCENT_TEXTS = [None, "", "-", "089%", "-033%", "450%", "-999", "0.5", "1.2.3", "5-6%", "ca 12%", "1e2", "9" * 400]
 EXPORT_DATES = [
     None, "", "TBD", "1/2/2025", "13/2/2025", "02/30/2025", "2025-3-4", "2025-03-22", " 3/15/2025\t", "\xa04/1/2025",
@@ -48,12 +52,6 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         pq.write_table(table, folder / f"{name}.parquet")
 
 
-def write_empty_tables(folder: Path) -> None:
-    write_awkward_tables(folder)
-    for path in folder.glob("*.parquet"):
-        pq.write_table(pq.read_table(path).slice(0, 0), path)
-
-
 def _with_choice(table: pa.Table, name: str, chance: random.Random, values: list) -> pa.Table:
     return table.append_column(name, pa.array(chance.choices(values, k=len(table)), pa.string()))
 
@@ -83,8 +81,12 @@ def _ledger(chance: random.Random) -> pa.Table:
         for back in chance.sample(range(days * chance.choice([1, 1, 2, 8])), days):
             sold = last - dt.timedelta(days=back)
             for _ in range(12 if product_id == "P05" else chance.choice([1, 1, 1, 2])):
-                date = chance.choice(BAD_ISO_DATES) if chance.random() < 0.04 else f"{sold}{chance.choice(['', 'T08:15:00'])}"
-                sales = chance.choice(BAD_NUMBERS) if chance.random() < 0.08 else chance.randint(0, level * (1 + (back < 20) * 2))
+                date = chance.choice(
+                    BAD_ISO_DATES
+                ) if chance.random() < 0.04 else f"{sold}{chance.choice(['', 'T08:15:00'])}"
+                sales = chance.choice(BAD_NUMBERS) if chance.random() < 0.08 else chance.randint(
+                    0, level * (1 + (back < 20) * 2)
+                )
                 loaded = sold + dt.timedelta(days=chance.choice([1] * 12 + [-1, 0, 2, 9, 100]))
                 rows += [(date, product_id, chance.choice(CATEGORIES), sales, loaded)] * chance.choice([1] * 20 + [2])
     chance.shuffle(rows)
@@ -105,7 +107,10 @@ def _snapshot(chance: random.Random, count: int) -> pa.Table:
         *[EXPORT_DATES] * 3, *[counts] * 3, MONEY_TEXTS, counts, counts, PERCENT_TEXTS,
     ]
     table = pa.table(
-        {name.lower(): pa.array(chance.choices(values, k=count), pa.string()) for name, values in zip(EXPORT_HEADERS, choices)}
+        {
+            name.lower(): pa.array(chance.choices(values, k=count), pa.string())
+            for name, values in zip(EXPORT_HEADERS, choices)
+        }
     )
     return pa.concat_tables([table, table.slice(0, count // 20)])
 
@@ -122,7 +127,9 @@ def _csv_file(chance: random.Random, headers: list[str], table: pa.Table) -> str
     chance.shuffle(columns)
 
     def field(value) -> str:
-        text = chance.choice(["", "NA", "N/A", "n/a", "NULL", "null", "NaN", " NA", "None"]) if value is None else str(value)
+        text = chance.choice(
+            ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", " NA", "None"]
+        ) if value is None else str(value)
         quote = any(mark in text for mark in ',"\r\n') or chance.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if quote else text
 
@@ -131,7 +138,9 @@ def _csv_file(chance: random.Random, headers: list[str], table: pa.Table) -> str
         fields = [field(value) for value in record]
         lines.append(",".join(chance.choice([fields] * 8 + [fields[:2], [*fields, 'an 8" pie'], [], [" "], ['""']])))
     ending = chance.choice(["\n", "\r\n"])
-    start, end = chance.choice(["", "", "\ufeff", ending]), chance.choice(["", ending, ending * 2] * 3 + [f'{ending}x,"cut\noff'])
+    start, end = chance.choice(["", "", "\ufeff", ending]), chance.choice(
+        ["", ending, ending * 2] * 3 + [f'{ending}x,"cut\noff']
+    )
     return start + ending.join(lines) + end
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.awkward_tables import write_awkward_tables
 from tests.support import connect, local_session, sample_dir
 
 
@@ -16,13 +16,6 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_empty_tables(folder)
-    return str(folder)
-
-
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def data_dir(request, awkward_dir):
     """Each test that takes this runs on the sample tables and on the awkward ones."""

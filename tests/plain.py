@@ -98,7 +98,9 @@ def export_day(text: str | None) -> dt.date | None:
 def newest_records(files: list[dict]) -> list[tuple]:
     """Give the catalogue row of each product's newest record in the delivered exports."""
     catalogue = {}
-    for file, records in accepted_files(sorted(files, key=lambda file: (file["received_at"], file["file_id"])), "snapshot"):
+    for file, records in accepted_files(
+        sorted(files, key=lambda file: (file["received_at"], file["file_id"])), "snapshot"
+    ):
         for record in records:
             stock = whole(record.get("Stock_Quantity")) or 0
             catalogue[record["Product_ID"]] = (
@@ -152,7 +154,9 @@ def _local_fit(values, robustness, span: int, at: int) -> float | None:
     spread = sum(weight * (point - centre) ** 2 for point, weight in weights.items()) / total
     if math.sqrt(spread) <= 0.001 * (len(values) - 1):
         return level
-    slope = sum(weight * (point - centre) * (values[point] - level) for point, weight in weights.items()) / total / spread
+    slope = sum(
+        weight * (point - centre) * (values[point] - level) for point, weight in weights.items()
+    ) / total / spread
     return level + slope * (at - centre)
 
 
@@ -172,7 +176,9 @@ def weekly_stl(sales: list[float]) -> tuple[list[float], list[float]]:
                 values, weights = [y - t for y, t in zip(sales[phase::7], trend[phase::7])], robustness[phase::7]
                 inner = _smooth(values, weights, 7)
                 before, after = (_local_fit(values, weights, 7, at) for at in (-1, len(values)))
-                cycles[phase::7] = [inner[0] if before is None else before, *inner, inner[-1] if after is None else after]
+                cycles[phase::7] = [
+                    inner[0] if before is None else before, *inner, inner[-1] if after is None else after
+                ]
             drift = cycles
             for width in (7, 7, 3):
                 drift = [sum(drift[at : at + width]) / width for at in range(len(drift) - width + 1)]

@@ -22,7 +22,9 @@ RAW_PRODUCTS_SCHEMA = (
 
 
 def local_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"
+    }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark
@@ -68,7 +70,9 @@ def assert_matches_sql(table: DataFrame, database: duckdb.DuckDBPyConnection, sq
     """Compare names, types and rows with those of a DuckDB query."""
     result = database.sql(sql)
     types = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
-    assert table.dtypes == [(name, types.get(str(kind), str(kind).lower())) for name, kind in zip(result.columns, result.types)]
+    assert table.dtypes == [
+        (name, types.get(str(kind), str(kind).lower())) for name, kind in zip(result.columns, result.types)
+    ]
     assert_rows(table, result.fetchall())
 
 

@@ -40,7 +40,11 @@ def test_classes_do_not_depend_on_the_unit_of_money(spark, scale):
 def test_groups_and_ties_that_span_many_blocks(spark, many_partitions):
     chance = random.Random(5)
     records = [
-        (f"P{number}", chance.choice(["big", "big", None, f"c{number % 40}"]), chance.choice([0.0, 7.5, chance.randint(-99, 999) / 10]))
+        (
+            f"P{number}",
+            chance.choice(["big", "big", None, f"c{number % 40}"]),
+            chance.choice([0.0, 7.5, chance.randint(-99, 999) / 10]),
+        )
         for number in range(4000)
     ]
     expected = {}
@@ -58,7 +62,9 @@ def assert_within_tolerance(classed):
     exact = plain_classes({row.product_id: row.annual_revenue for row in classed})
     for row in classed:
         share, exact_class = exact[row.product_id]
-        assert row.abc_class in ("AB" if abs(share - 0.8) <= 0.005 else "BC" if abs(share - 0.95) <= 0.005 else exact_class)
+        assert row.abc_class in (
+            "AB" if abs(share - 0.8) <= 0.005 else "BC" if abs(share - 0.95) <= 0.005 else exact_class
+        )
     if all(row.annual_revenue >= 0 for row in classed):
         classes = [row.abc_class for row in sorted(classed, key=lambda row: (-row.annual_revenue, row.abc_class))]
         assert classes == sorted(classes)

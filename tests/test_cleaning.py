@@ -11,7 +11,9 @@ LEDGER_SCHEMA = "date string, product_id string, category string, sales double"
 
 
 def test_gaps_take_the_median_before_counts_are_cut(spark):
-    raw = [("a", "x", 5.0, 1.9, -1.9, 2.5), ("b", None, 10.0, 2.0, 0.0, 4.0), ("c", "x", None, float("nan"), 1e30, None)]
+    raw = [
+        ("a", "x", 5.0, 1.9, -1.9, 2.5), ("b", None, 10.0, 2.0, 0.0, 4.0), ("c", "x", None, float("nan"), 1e30, None)
+    ]
     assert_rows(
         clean_products(spark.createDataFrame(raw, RAW_PRODUCTS_SCHEMA)),
         [("a", "x", 5, 1, -1, 2.5), ("b", None, 10, 2, 0, 4.0), ("c", "x", 7, 1, 0, 3.25)],
@@ -45,7 +47,9 @@ def test_each_ledger_row_is_kept_or_rejected_for_its_first_fault(spark):
     )
     midnight = dt.datetime(2024, 1, 1)
     cleaned = clean_transactions(ledger)
-    assert_rows(cleaned, [(midnight.replace(hour=8, minute=30), "a", "x", 3), (midnight, "b", None, 0), (midnight, "c", "x", 0)])
+    assert_rows(
+        cleaned, [(midnight.replace(hour=8, minute=30), "a", "x", 3), (midnight, "b", None, 0), (midnight, "c", "x", 0)]
+    )
     assert_rows(clean_transactions(cleaned), rows(cleaned))
     assert_rows(
         rejected_transactions(ledger).select("date", "product_id", "reason"),

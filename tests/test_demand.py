@@ -15,11 +15,19 @@ def test_filled_days_count_as_zero(spark):
 
 
 def test_velocity_is_fast_from_exactly_the_threshold(spark):
-    series = {"rising": [1, 1, 1, 5, 7], "edge": [7, 7, 13, 13], "thirds": [2, 6, 7], "short": [3, 9], "idle": [0, 0, 0]}
+    series = {
+        "rising": [1, 1, 1, 5, 7], "edge": [7, 7, 13, 13], "thirds": [2, 6, 7], "short": [3, 9], "idle": [0, 0, 0]
+    }
     daily = spark.createDataFrame([row for name in series for row in series_rows(name, series[name])], DAILY_SCHEMA)
     assert_rows(
         demand.velocity(daily, window=2),
-        [("rising", 2.0, "fast"), ("edge", 1.3, "fast"), ("thirds", 1.3, "fast"), ("short", 1.0, "slow"), ("idle", 0.0, "slow")],
+        [
+            ("rising", 2.0, "fast"),
+            ("edge", 1.3, "fast"),
+            ("thirds", 1.3, "fast"),
+            ("short", 1.0, "slow"),
+            ("idle", 0.0, "slow"),
+        ],
     )
 
 

@@ -21,11 +21,20 @@ def test_active_products(spark, data_dir, database):
         "SELECT category, CAST(date_trunc('month', date) AS DATE), sum(sales), list(DISTINCT product_id)"
         f" FROM ({CLEAN_TRANSACTIONS}) WHERE sales > 0 GROUP BY 1, 2"
     ).fetchall()
-    estimates = {(category, month): rest for category, month, *rest in rows(ledger.approx_active_products(spark, data_dir))}
+    estimates = {
+        (category, month): rest for category, month, *rest in rows(ledger.approx_active_products(spark, data_dir))
+    }
     assert len(estimates) == len(months)
     for category, month, units, ids in months:
-        year = {name for c, m, _, sold in months if c == category and month.replace(year=month.year - 1) < m <= month for name in sold}
-        assert estimates[category, month] == [units, *[pytest.approx(len(true), rel=0.05, abs=2) for true in (ids, year)]]
+        year = {
+            name
+            for c, m, _, sold in months
+            if c == category and month.replace(year=month.year - 1) < m <= month
+            for name in sold
+        }
+        assert estimates[category, month] == [
+            units, *[pytest.approx(len(true), rel=0.05, abs=2) for true in (ids, year)]
+        ]
 
 
 def test_active_products_beyond_what_a_sketch_counts_exactly(spark):
@@ -40,14 +49,18 @@ def test_active_products_beyond_what_a_sketch_counts_exactly(spark):
 
 
 def test_demand_quantiles(spark, data_dir, database):
-    sql = f"SELECT category, list(sales ORDER BY sales) FROM ({DAILY_SALES}) JOIN products USING (product_id) GROUP BY 1"
-    sales = dict(database.sql(sql).fetchall())
+    catalogued = f"({DAILY_SALES}) JOIN products USING (product_id)"
+    sales = dict(database.sql(f"SELECT category, list(sales ORDER BY sales) FROM {catalogued} GROUP BY 1").fetchall())
     estimates = rows(ledger.approx_demand_quantiles(spark, data_dir))
     assert len(estimates) == len(sales)
     for category, count, largest, *percentiles in estimates:
         assert (count, largest, percentiles) == (len(sales[category]), sales[category][-1], sorted(percentiles))
         for share, estimate in zip((0.5, 0.9, 0.99), percentiles):
-            near = [value for place, value in enumerate(sales[category], 1) if abs(place - share * count) <= 0.005 * count + 1]
+            near = [
+                value
+                for place, value in enumerate(sales[category], 1)
+                if abs(place - share * count) <= 0.005 * count + 1
+            ]
             assert estimate in near
 
 
@@ -96,7 +109,9 @@ def test_bootstrap_intervals(spark, data_dir, database):
 
 def test_bootstrap_in_many_blocks_is_right_and_repeatable(spark):
     stock = {"skewed": [units**3 for units in range(400)], "spike": [0] * 29 + [9999], "one": [7], "flat": [3] * 40}
-    lines = spark.createDataFrame([(name, units) for name in stock for units in stock[name]], "category string, stock_quantity long")
+    lines = spark.createDataFrame(
+        [(name, units) for name in stock for units in stock[name]], "category string, stock_quantity long"
+    )
     intervals = rows(category_stock_bootstrap(lines, values_per_block=20))
     assert_bootstrap(intervals, stock)
     assert intervals == rows(category_stock_bootstrap(lines.repartition(5), values_per_block=20))

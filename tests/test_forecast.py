@@ -5,14 +5,23 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from shelfcast.operators.backtest import backtest_additive
 from shelfcast.operators.forecast import forecast_demand, forecast_totals
 from shelfcast.operators.pooled_model import PooledModel, training_examples
+from shelfcast.operators.sporadic import forecast_intermittent
 from shelfcast.plans.evaluation import evaluate_pooled_model
-from shelfcast.queries import forecasting, inputs
+from shelfcast.queries import catalogue, forecasting, inputs
 from shelfcast.queries.catalogue_sql import FOCUS_PRODUCTS
 from shelfcast.queries.ledger_sql import DEMAND_FEATURES
-from tests.support import DAILY_SCHEMA, assert_matches_sql, assert_rows, day, rows, sample_dir, series_by_product, series_rows
+from tests.support import (
+    DAILY_SCHEMA,
+    assert_matches_sql,
+    assert_rows,
+    day,
+    rows,
+    sample_dir,
+    series_by_product,
+    series_rows,
+)
 
 CUTOFF = day("2025-03-01")
 
@@ -56,7 +65,9 @@ def test_additive_laws_hold_on_sparse_and_lopsided_series(spark):
     for number in range(400):
         count = random.integers(5, 14)
         offsets = random.choice([1, 1, 2, 7, 7, 14, 365, 9000], count).cumsum()
-        series[f"P{number}"] = series_rows(f"P{number}", random.choice([0, 1, 2, 10**random.integers(1, 12)], count), "1700-01-01", offsets)
+        series[f"P{number}"] = series_rows(
+            f"P{number}", random.choice([0, 1, 2, 10**random.integers(1, 12)], count), "1700-01-01", offsets
+        )
     daily = spark.createDataFrame([row for own in series.values() for row in own], DAILY_SCHEMA)
     for name, fit in forecast_demand(daily).toPandas().sort_values("ds").groupby("product_id"):
         _, dates, sales = zip(*series[name])
@@ -65,7 +76,9 @@ def test_additive_laws_hold_on_sparse_and_lopsided_series(spark):
 
 def test_additive_model_recovers_a_bend_and_both_seasons(spark):
     days = np.arange(930)
-    truth = 200 + 0.3 * days - 0.5 * np.maximum(days - 400, 0) + 30 * (days % 7 >= 5) + 40 * np.sin(days * 2 * np.pi / 365.25)
+    truth = 200 + 0.3 * days - 0.5 * np.maximum(days - 400, 0) + 30 * (days % 7 >= 5) + 40 * np.sin(
+        days * 2 * np.pi / 365.25
+    )
     sales = np.rint(truth + np.random.default_rng(0).normal(0, 5, len(days)))[:900]
     future = forecast_demand(spark.createDataFrame(series_rows("a", sales), DAILY_SCHEMA)).where("step > 0")
     future = future.orderBy("step").toPandas()
@@ -91,7 +104,9 @@ def test_totals_skip_fitted_history_and_keep_negative_values(spark):
     assert forecast_totals(forecast_demand(daily, horizon=3)).first().total_demand == pytest.approx(-30, abs=0.01)
 
 
-@pytest.mark.parametrize("options, message", [({"model": "crystal ball"}, "Unknown model"), ({"horizon": 0}, "horizon")])
+@pytest.mark.parametrize(
+    "options, message", [({"model": "crystal ball"}, "Unknown model"), ({"horizon": 0}, "horizon")]
+)
 def test_bad_options_are_refused_before_any_work(options, message):
     with pytest.raises(ValueError, match=message):
         forecast_demand(None, **options)
@@ -115,7 +130,11 @@ def test_the_backtest_scores_what_a_forecast_at_the_cutoff_would_have_said(spark
     for name, (dates, sales) in series_by_product(database).items():
         known = [units for date, units in zip(dates, sales) if date <= CUTOFF]
         if len(known) >= 5:
-            expected += [(name, date, units, float(known[-1])) for date, units in zip(dates, sales) if 0 < (date - CUTOFF).days <= 30]
+            expected += [
+                (name, date, units, float(known[-1]))
+                for date, units in zip(dates, sales)
+                if 0 < (date - CUTOFF).days <= 30
+            ]
     assert_rows(backtest.select("product_id", "date", "sales", "yhat_naive"), expected)
 
     earlier = forecast_demand(inputs.daily(spark, data_dir).where(F.col("date") <= CUTOFF))
@@ -130,10 +149,39 @@ def test_the_additive_model_beats_the_last_value_for_most_products(spark):
     misses = scored[["yhat", "yhat_naive"]].sub(scored.sales, axis=0).groupby(scored.product_id)
     errors = forecasting.backtest_errors(spark, sample_dir("sf0.01")).toPandas().set_index("product_id").sort_index()
     np.testing.assert_allclose(errors[["mae_additive", "mae_naive"]], misses.agg(lambda miss: miss.abs().mean()))
-    np.testing.assert_allclose(errors[["rmse_additive", "rmse_naive"]], misses.agg(lambda miss: (miss**2).mean() ** 0.5))
+    np.testing.assert_allclose(
+        errors[["rmse_additive", "rmse_naive"]], misses.agg(lambda miss: (miss**2).mean() ** 0.5)
+    )
     assert (errors.mae_additive < errors.mae_naive).mean() > 0.5
 
 
+def test_errors_by_class_add_up_from_those_of_the_products(spark, awkward_dir):
+    classes = catalogue.abc_classification(spark, awkward_dir)
+    per_product = forecasting.backtest_errors(spark, awkward_dir).join(classes, "product_id")
+    measures = [
+        F.expr(measure.format(model))
+        for model in ("additive", "naive")
+        for measure in ("sum(n_days * mae_{}) / sum(n_days)", "sqrt(sum(n_days * pow(rmse_{}, 2)) / sum(n_days))")
+    ]
+    expected = rows(per_product.groupBy("abc_class").agg(F.sum("n_days"), *measures))
+    assert_rows(forecasting.model_performance(spark, awkward_dir), expected)
+
+
+def test_the_band_chart_shows_the_sales_that_were_fitted(spark, awkward_dir):
+    sales = {(name, date): units for name, date, units in rows(inputs.daily(spark, awkward_dir))}
+    fitted = rows(forecasting.forecast_demand(spark, awkward_dir).where("model = 'additive'").drop("model"))
+    assert_rows(forecasting.forecast_band(spark, awkward_dir), [(*row, sales.get(row[:2])) for row in fitted])
+
+
+def test_allowing_for_empty_days_halves_the_error_of_a_held_out_month(spark):
+    daily = inputs.daily(spark, sample_dir("sf0.01"))
+    actual = daily.where(F.col("date") > CUTOFF).groupBy("product_id").agg(F.sum("sales").alias("actual"))
+    naive = forecast_totals(forecast_demand(daily.where(F.col("date") <= CUTOFF), model="naive"))
+    intermittent = forecast_intermittent(daily, CUTOFF + dt.timedelta(1))
+    month = intermittent.join(naive, "product_id").join(actual, "product_id", "left").fillna(0).toPandas()
+    assert (30 * month.yhat - month.actual).abs().mean() < 0.5 * (month.total_demand - month.actual).abs().mean()
+
+
 def test_the_pooled_model_beats_the_last_value_for_most_products(spark):
     scored = forecasting.forecast_from_features(spark, sample_dir("sf0.01")).toPandas()
     errors = scored[["yhat", "lag_1"]].sub(scored.sales, axis=0).abs().groupby(scored.product_id).mean()
@@ -143,7 +191,8 @@ def test_the_pooled_model_beats_the_last_value_for_most_products(spark):
 def test_the_pooled_model_is_saved_and_never_sees_the_day_it_predicts(spark, data_dir, database, tmp_path):
     daily = inputs.daily(spark, data_dir)
     first = evaluate_pooled_model(daily, tmp_path / "first", CUTOFF)
-    examples = f"SELECT product_id, date, sales, lag_1 FROM ({DEMAND_FEATURES}) WHERE date > '{CUTOFF}' AND lag_1 NOT NULL"
+    held_out = f"date > '{CUTOFF}' AND lag_1 IS NOT NULL"
+    examples = f"SELECT product_id, date, sales, lag_1 FROM ({DEMAND_FEATURES}) WHERE {held_out}"
     assert_matches_sql(first.predictions.drop("yhat"), database, examples)
     scored = first.predictions.toPandas()
     assert np.isfinite(scored.yhat).all() and (scored.yhat >= 0).all()

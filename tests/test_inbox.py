@@ -36,7 +36,8 @@ def test_every_short_text_is_split_like_the_plain_reader_does(spark):
 
 def test_huge_fields_and_files_are_read_whole(spark):
     long_id = 'say ""hi"",\r\n' * 200_000
-    content = f'date,product_id,category,sales\n2025-01-01,"{long_id}",x,1{"," * 100_000}\n' + "2025-01-02,a,x,2\n" * 200_000
+    content = f'date,product_id,category,sales\n2025-01-01,"{long_id}",x,1{"," * 100_000}\n'
+    content += "2025-01-02,a,x,2\n" * 200_000
     records = read_ledger_files(spark.createDataFrame([(1, "transactions", None, content)], INBOX_SCHEMA))
     assert_rows(records.groupBy(F.length("product_id"), "sales").count(), [(11 * 200_000, 1.0, 1), (1, 2.0, 200_000)])
 
@@ -45,14 +46,22 @@ def test_validation(spark, data_dir, files):
     expected = []
     for file in files:
         missing, records = plain.open_file(file)
-        expected.append((file["file_id"], file["kind"], len(records), missing, file["kind"] in plain.REQUIRED and not missing))
+        expected.append(
+            (file["file_id"], file["kind"], len(records), missing, file["kind"] in plain.REQUIRED and not missing)
+        )
     assert_rows(deliveries.validate_input_files(spark, data_dir), expected)
     assert_rows(deliveries.rejected_input_files(spark, data_dir), [row[:-1] for row in expected if not row[-1]])
 
 
 def test_ledger_files(spark, data_dir, files):
     expected = [
-        (file["file_id"], plain.timestamp(record["date"]), record["product_id"], record["category"], plain.number(record["sales"]))
+        (
+            file["file_id"],
+            plain.timestamp(record["date"]),
+            record["product_id"],
+            record["category"],
+            plain.number(record["sales"]),
+        )
         for file, records in plain.accepted_files(files, "transactions")
         for record in records
     ]
@@ -91,7 +100,8 @@ def test_snapshot_files(spark, data_dir, files):
 
 
 @pytest.mark.parametrize(
-    "kind, read", [("transactions", read_ledger_files), ("products", read_catalogue_files), ("snapshot", read_snapshot_files)]
+    "kind, read",
+    [("transactions", read_ledger_files), ("products", read_catalogue_files), ("snapshot", read_snapshot_files)],
 )
 def test_a_folder_of_files_reads_like_the_same_files_in_a_table(spark, awkward_dir, tmp_path, kind, read):
     table = spark.read.parquet(f"{awkward_dir}/inbox_files.parquet").where(F.col("kind") == kind)

@@ -10,7 +10,17 @@ from shelfcast.cli import main
 from shelfcast.plans import exports
 from shelfcast.plans.prepare import prepare_datasets
 from shelfcast.plans.reports import ReportSettings, run_inventory_reports
-from shelfcast.queries import catalogue_sql, exports_sql, inputs, inputs_sql, jobs, jobs_sql, ledger, ledger_sql, replenishment
+from shelfcast.queries import (
+    catalogue_sql,
+    exports_sql,
+    inputs,
+    inputs_sql,
+    jobs,
+    jobs_sql,
+    ledger,
+    ledger_sql,
+    replenishment,
+)
 from shelfcast.queries.inputs import TODAY
 from shelfcast.sources.tables import write_csv
 from tests import plain
@@ -66,7 +76,9 @@ def test_reports_and_chart_data_from_csv_files(spark, awkward_dir, awkward_csv_d
 
 def test_additive_advice_for_the_whole_catalogue(spark, awkward_dir, awkward_csv_dir, tmp_path):
     reports = run_inventory_reports(spark, awkward_csv_dir, tmp_path, ReportSettings(today=TODAY, focus_products=None))
-    assert_rows(reports.reorder_recommendations, rows(replenishment.reorder_additive(spark, awkward_dir).drop("forecast")))
+    assert_rows(
+        reports.reorder_recommendations, rows(replenishment.reorder_additive(spark, awkward_dir).drop("forecast"))
+    )
 
 
 def test_an_empty_ledger_replaces_the_reports_with_headers(spark, tmp_path):
@@ -131,13 +143,18 @@ def test_conversion_uses_the_lead_time_column_and_repairs_only_on_request(spark,
     export.write_text(EXPORT_CSV)
     converted = exports.convert_export(spark, export, tmp_path, today=TODAY)
     expiry = dt.date(2025, 4, 9)
-    assert_rows(converted.reconciliation(), [("a", None, 12, 5, -4, 1002.5, expiry, -4, 900), ("b", "Fish", None, 5, 8, 1.0, None, 8, 0)])
+    assert_rows(
+        converted.reconciliation(),
+        [("a", None, 12, 5, -4, 1002.5, expiry, -4, 900), ("b", "Fish", None, 5, 8, 1.0, None, 8, 0)],
+    )
     assert min(record["date"] for record in read_records(tmp_path / "transactions.csv")) == "2025-03-01"
 
     export.write_text(EXPORT_CSV.replace(",900,", ",-900,"))
     repaired = exports.convert_export(spark, export, tmp_path, today=TODAY, repair=True)
     assert ("a", "Dairy", 12, 5, 0, 1002.5, expiry, 0) in rows(repaired.products)
-    assert [path.read_text() for path in tmp_path.glob("transactions.csv/part-*")] == ["date,product_id,category,sales\n"]
+    assert [
+        path.read_text() for path in tmp_path.glob("transactions.csv/part-*")
+    ] == ["date,product_id,category,sales\n"]
 
     export.write_text("Product_ID,Expiration_Date,Date_Received\n")
     with pytest.raises(ValueError, match=r"\['last_order_date', 'unit_price'\]"):
@@ -153,7 +170,8 @@ def test_from_export_to_advice(spark, data_dir, database, tmp_path):
         f" FROM ({exports_sql.SNAPSHOT_KEY_CHECK}) GROUP BY 1",
     )
     leaders = database.sql(
-        f"SELECT product_id, greatest(stock_quantity, 0), reorder_level, expiration_date FROM ({exports_sql.TYPE_SNAPSHOT})"
+        "SELECT product_id, greatest(stock_quantity, 0), reorder_level, expiration_date"
+        f" FROM ({exports_sql.TYPE_SNAPSHOT})"
         " WHERE product_id <> '' QUALIFY count(*) OVER (PARTITION BY product_id) = 1"
         " ORDER BY greatest(sales_volume, 0) * unit_price DESC, product_id LIMIT 20"
     ).fetchall()

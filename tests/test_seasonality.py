@@ -25,11 +25,15 @@ def test_decomposition_and_strength_match_a_point_by_point_version(spark, awkwar
         assert (list(own.date), list(own.sales)) == (dates, sales)
         expected = np.column_stack([trend, seasonal, np.subtract(sales, trend) - seasonal])
         np.testing.assert_allclose(own[["trend", "seasonal", "remainder"]], expected, rtol=0, atol=1e-6)
-        assert strengths[product_id] == pytest.approx(np.var(seasonal) / np.var(sales) if np.var(sales) else 0, abs=1e-8)
+        assert strengths[product_id] == pytest.approx(
+            np.var(seasonal) / np.var(sales) if np.var(sales) else 0, abs=1e-8
+        )
 
 
 def test_scores_of_plain_cases(spark):
-    series = {"weekly": np.tile(WEEK, 5), "two weeks": np.tile(WEEK, 2), "short": np.tile(WEEK, 2)[:13], "flat": [4] * 30}
+    series = {
+        "weekly": np.tile(WEEK, 5), "two weeks": np.tile(WEEK, 2), "short": np.tile(WEEK, 2)[:13], "flat": [4] * 30
+    }
     daily = spark.createDataFrame([row for name in series for row in series_rows(name, series[name])], DAILY_SCHEMA)
     assert_rows(seasonality_strength(daily), [("weekly", 1.0), ("two weeks", 1.0), ("short", 0.0), ("flat", 0.0)])
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import snapshot
 from shelfcast.operators.conversion import disaggregate_sales, snapshot_to_products
+from shelfcast.operators.hot_keys import join_by_id
 from shelfcast.queries import exports, inputs
 from shelfcast.queries.exports_sql import TYPE_SNAPSHOT
 from shelfcast.queries.inputs import TODAY
@@ -15,7 +16,9 @@ LINE_SCHEMA = "product_id string, date_received date, last_order_date date, sale
 
 
 def text_table(spark, headers, *records):
-    return spark.createDataFrame(list(records), ", ".join(f"c{index} string" for index in range(len(headers)))).toDF(*headers)
+    return spark.createDataFrame(
+        list(records), ", ".join(f"c{index} string" for index in range(len(headers)))
+    ).toDF(*headers)
 
 
 def test_headers_are_trimmed_and_the_misspelt_one_gives_way(spark):
@@ -39,12 +42,31 @@ def test_cleaning_a_cleaned_export_changes_nothing(spark, awkward_dir):
 
 
 def test_a_bare_export_becomes_a_catalogue_with_defaults(spark):
-    export = text_table(spark, ["Product_ID", "Unit_Price", "Expiration_Date", "Lead_Time"], ("a", "$2", None, "3.9"), ("b", None, None, "soon"))
+    export = text_table(
+        spark,
+        ["Product_ID", "Unit_Price", "Expiration_Date", "Lead_Time"],
+        ("a", "$2", None, "3.9"),
+        ("b", None, None, "soon"),
+    )
     typed = snapshot.type_snapshot(export)
-    assert_rows(snapshot_to_products(typed), [("a", "Grocery", 3, 0, 0, 2.0, None, 0), ("b", "Grocery", None, 0, 0, 0.0, None, 0)])
+    assert_rows(
+        snapshot_to_products(typed),
+        [("a", "Grocery", 3, 0, 0, 2.0, None, 0), ("b", "Grocery", None, 0, 0, 0.0, None, 0)],
+    )
     assert_rows(snapshot_to_products(typed.drop("lead_time"), default_lead_time=12).select("lead_time"), [(12,), (12,)])
 
 
+def test_frequent_and_rare_ids_are_joined_alike(spark):
+    lines = spark.createDataFrame(
+        [(name,) for name in ["hot"] * 5 + [None] * 2 + ["rare", "unknown"]], "product_id string"
+    )
+    facts = spark.createDataFrame([("hot", 5), (None, 2), ("rare", 1)], "product_id string, n_rows long")
+    for hot_ids in (0, 1, 2, 9):
+        assert_rows(
+            join_by_id(lines, facts, hot_ids), [("hot", 5)] * 5 + [(None, 2)] * 2 + [("rare", 1), ("unknown", None)]
+        )
+
+
 def assert_spread(ledger, lines):
     """Every day gets at least its rounded-down share, no unit lands outside a period, and totals are kept."""
     least, totals = {}, Counter()

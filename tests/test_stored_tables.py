@@ -20,7 +20,9 @@ from tests.support import assert_matches_sql, assert_rows, connect, rows, stoppi
 def expected_daily_sales(data_dir):
     totals = {(name, date): sales for name, date, sales in connect(data_dir).sql(DAILY_SALES).fetchall()}
     added = Counter()
-    for _, records in plain.accepted_files(pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist(), "transactions"):
+    for _, records in plain.accepted_files(
+        pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist(), "transactions"
+    ):
         for record in records:
             sold, units = plain.timestamp(record["date"]), plain.whole(record["sales"]) or 0
             if sold and record["product_id"] is not None and units >= 0:
@@ -58,7 +60,9 @@ def test_features_are_corrected_whichever_rows_come_late(spark, awkward_dir, tmp
         stored_sales.update_demand_features(store, loads["load-1"], "load-1")
     for label, load in loads.items():
         stored_sales.update_demand_features(store, load, label)
-    assert_matches_sql(store.read(stored_sales.DEMAND_FEATURES), connect(awkward_dir), jobs_sql.DEMAND_FEATURES_INCREMENTAL)
+    assert_matches_sql(
+        store.read(stored_sales.DEMAND_FEATURES), connect(awkward_dir), jobs_sql.DEMAND_FEATURES_INCREMENTAL
+    )
 
 
 def test_a_catalogue_revision_applies_whole_or_not_at_all(spark, awkward_dir, tmp_path):

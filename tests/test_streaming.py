@@ -103,7 +103,9 @@ def test_an_alert_covers_its_whole_load_date_and_no_later_one(spark, tmp_path):
     for number, (loaded, units) in enumerate([(1, 60.0), (2, 10.0), (2, 5.0), (3, 20.0)]):
         batch = spark.createDataFrame([("2025-01-01", "a", None, units, day(f"2025-02-0{loaded}"))], LEDGER_SCHEMA)
         products.update_stock_alerts(store, batch, f"batch-{number}", products=terms)
-        alerts.append([(alert.alert_date.day, alert.stock_at_alert) for alert in products.stock_alerts(store).collect()])
+        alerts.append(
+            [(alert.alert_date.day, alert.stock_at_alert) for alert in products.stock_alerts(store).collect()]
+        )
     assert alerts == [[], [(2, 30)], [(2, 25)], [(2, 25)]]
 
 

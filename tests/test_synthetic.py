@@ -19,7 +19,9 @@ def test_invented_products_cover_their_ranges(spark):
 def test_seasons_by_category_and_month(spark):
     categories = spark.createDataFrame([(name,) for name in (*CATEGORIES, None)], "category string")
     calendar = seasonal_calendar(categories, day("2024-01-01"), day("2024-12-31")).where(F.dayofmonth("date") == 1)
-    factors = calendar.groupBy("category").agg(F.sort_array(F.collect_list(F.struct("date", "seasonal_factor")))["seasonal_factor"])
+    factors = calendar.groupBy("category").agg(
+        F.sort_array(F.collect_list(F.struct("date", "seasonal_factor")))["seasonal_factor"]
+    )
     assert dict(factors.collect()) == {
         "Electronics": [1.6] + [1.0] * 8 + [1.6] * 3,
         "Apparel": [1.0] * 2 + [1.4] * 3 + [1.0] * 7,

@@ -10,16 +10,40 @@ from shelfcast.sources.store import Table, TableStore
 from shelfcast.sources.tables import read_csv, read_export, read_table, write_csv, write_parquet
 from tests.support import assert_rows, rows
 
-TEXTS = [None, "", " ", " pad\t", "NA", "#x", 'a,"b"', '"', "a\nb", "a\r\nb", "a\rb", "\n", "\r", "back\\", '\\"', "\x00", "\ufeffx", "\U0001f600", "y" * 50_000]
+TEXTS = [
+    None,
+    "",
+    " ",
+    " pad\t",
+    "NA",
+    "#x",
+    'a,"b"',
+    '"',
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "\n",
+    "\r",
+    "back\\",
+    '\\"',
+    "\x00",
+    "\ufeffx",
+    "\U0001f600",
+    "y" * 50_000,
+]
 STOCK = Table("stock", "id string, units bigint", ("id",))
 EVENTS = Table("events", "id string")
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
-    table = spark.createDataFrame([(left, right) for left in TEXTS for right in TEXTS], "` left` string, `r,ight` string")
+    table = spark.createDataFrame(
+        [(left, right) for left in TEXTS for right in TEXTS], "` left` string, `r,ight` string"
+    )
     assert_rows(write_csv(table, tmp_path, "texts"), rows(table))
     assert read_table(spark, tmp_path / "texts.csv").columns == table.columns
-    assert_rows(read_export(spark, tmp_path / "texts.csv"), [(left or None, right or None) for left, right in rows(table)])
+    assert_rows(
+        read_export(spark, tmp_path / "texts.csv"), [(left or None, right or None) for left, right in rows(table)]
+    )
 
 
 def test_writing_replaces_the_table_and_an_empty_one_keeps_its_header(spark, tmp_path):
@@ -36,7 +60,9 @@ def test_writing_replaces_the_table_and_an_empty_one_keeps_its_header(spark, tmp
 def test_a_file_with_byte_order_mark_and_crlf(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes("\ufeffid,name\r\n1,a\r\n\r\n2\r\n".encode())
     for line_breaks in (True, False):
-        assert_rows(read_csv(spark, tmp_path / "t.csv", line_breaks=line_breaks).select("id", "name"), [("1", "a"), ("2", None)])
+        assert_rows(
+            read_csv(spark, tmp_path / "t.csv", line_breaks=line_breaks).select("id", "name"), [("1", "a"), ("2", None)]
+        )
 
 
 def test_part_files_with_other_headers_are_not_bound_by_position(spark, tmp_path):
@@ -59,7 +85,13 @@ def stock(spark, *records):
 def test_later_rows_replace_earlier_ones_and_labels_count_once(spark, tmp_path, compact_after):
     store = TableStore(spark, tmp_path, compact_after)
     assert not store.has_table(STOCK) and store.read(STOCK).columns == ["id", "units"]
-    loads = [("one", [("a", 1), ("b", 1), (None, 1)]), ("two", [("a", 2), ("c", 2)]), ("three", [("c", None), (None, 3)]), ("four", [("d", 4)]), ("one", [("a", 9)])]
+    loads = [
+        ("one", [("a", 1), ("b", 1), (None, 1)]),
+        ("two", [("a", 2), ("c", 2)]),
+        ("three", [("c", None), (None, 3)]),
+        ("four", [("d", 4)]),
+        ("one", [("a", 9)]),
+    ]
     for label, records in loads:
         store.load(label, {STOCK: stock(spark, *records), EVENTS: stock(spark, *records)})
     reopened = TableStore(spark, tmp_path)
