@@ -30,7 +30,7 @@ def _settings(options: argparse.Namespace) -> ReportSettings:
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the four reports from products.csv and transactions.csv in a data folder."""
-    reports = run_inventory_reports(spark, options.source, options.output, _settings(options), not options.split_ledger)
+    reports = run_inventory_reports(spark, options.source, options.output, _settings(options))
     print(f"Advised on {reports.reorder_recommendations.count()} products")
 
 
@@ -99,7 +99,6 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--trend-products", type=int, default=TREND_PRODUCTS, help="monthly trends to deliver")
     for command in (convert, export_reports):
         command.add_argument("--lead-time", type=int, default=DEFAULT_LEAD_TIME, help="days, if the export has none")
-    reports.add_argument("--split-ledger", action="store_true", help="no value spans lines, so split large files")
     clean.add_argument("--stamp", help="yyyyMMdd_HHmmss to name the copies by; now by default")
     convert.add_argument("--repair", action="store_true", help="repair categories and negative quantities first")
     generate.add_argument("--products", type=int, default=80)

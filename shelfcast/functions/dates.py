@@ -14,15 +14,25 @@ _ISO = padded(rf"{_YEAR}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?")
 _SLASHED_OR_DASHED = padded(rf"(\d\d?/\d\d?/{_YEAR}|{_YEAR}-\d\d?-\d\d?)")
 
 
+def cast_iso_day(text: Column) -> Column:
+    """Give the calendar day of text that is known to be readable, without checking its shape again."""
+    # The cast skips ASCII padding by itself, so the slower Unicode trim is only a fallback.
+    return F.coalesce(F.try_to_date(text), F.try_to_date(trimmed(text)))
+
+
+def cast_iso_timestamp(text: Column) -> Column:
+    """Give the moment of text that is known to be readable; midnight if it has no time."""
+    return F.coalesce(text.try_cast("timestamp_ntz"), trimmed(text).try_cast("timestamp_ntz"))
+
+
 def parse_iso_day(text: Column) -> Column:
     """Read the calendar day of ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``."""
-    # The cast skips ASCII padding by itself, so the slower Unicode trim is only a fallback.
-    return F.when(text.rlike(_ISO), F.coalesce(F.try_to_date(text), F.try_to_date(trimmed(text))))
+    return F.when(text.rlike(_ISO), cast_iso_day(text))
 
 
 def parse_iso_timestamp(text: Column) -> Column:
-    """Read the same texts as :func:`parse_iso_day` with their time of day, midnight if there is none."""
-    return F.when(text.rlike(_ISO), F.coalesce(text.try_cast("timestamp_ntz"), trimmed(text).try_cast("timestamp_ntz")))
+    """Read the same texts as :func:`parse_iso_day` with their time of day."""
+    return F.when(text.rlike(_ISO), cast_iso_timestamp(text))
 
 
 def parse_export_day(text: Column) -> Column:

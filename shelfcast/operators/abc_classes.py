@@ -72,8 +72,11 @@ def approx_classify_abc(
 
 def abc_share(classed: DataFrame) -> DataFrame:
     """Count the products of each class, with their percentage of all products (not of revenue)."""
-    counts = classed.groupBy("abc_class").agg(F.count("*").alias("n_products"))
-    return counts.withColumn("pct", 100.0 * F.col("n_products") / F.sum("n_products").over(Window.partitionBy()))
+    counts = classed.agg(
+        F.count("*").alias("total"), *[F.count_if(F.col("abc_class") == name).alias(name) for name in "ABC"]
+    )
+    classes = counts.unpivot("total", list("ABC"), "abc_class", "n_products").where(F.col("n_products") > 0)
+    return classes.select("abc_class", "n_products", (100.0 * F.col("n_products") / F.col("total")).alias("pct"))
 
 
 def abc_velocity_matrix(classed: DataFrame) -> DataFrame:

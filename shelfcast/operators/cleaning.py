@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfcast.functions.dates import parse_iso_day, parse_iso_timestamp
+from shelfcast.functions.dates import cast_iso_day, cast_iso_timestamp, parse_iso_day
 from shelfcast.functions.numbers import or_zero, parse_number, whole, within_bigint
 from shelfcast.operators.medians import exact_medians
 from shelfcast.sources.layouts import CATALOGUE_COLUMNS, LEDGER_COLUMNS, require_columns
@@ -28,10 +28,6 @@ def _day(table: DataFrame, name: str) -> Column:
     return parse_iso_day(F.col(name)) if _is_text(table, name) else F.col(name).cast("date")
 
 
-def _timestamp(table: DataFrame, name: str) -> Column:
-    return parse_iso_timestamp(F.col(name)) if _is_text(table, name) else F.col(name).cast("timestamp_ntz")
-
-
 def type_products(products: DataFrame) -> DataFrame:
     """Type a raw catalogue without filling it: unusable numbers and expiry dates become null, counts 0."""
     require_columns(products, CATALOGUE_COLUMNS, "catalogue")
@@ -92,7 +88,10 @@ def clean_transactions(ledger: DataFrame, keep_time: bool = True) -> DataFrame:
     kept = ledger
     for applies in _faults(ledger).values():
         kept = kept.where(~applies)
-    date = _timestamp(ledger, "date") if keep_time else _day(ledger, "date")
+    if _is_text(ledger, "date"):
+        date = (cast_iso_timestamp if keep_time else cast_iso_day)(F.col("date"))
+    else:
+        date = F.col("date").cast("timestamp_ntz" if keep_time else "date")
     return kept.withColumns({"date": date, "sales": _units(ledger)})
 
 

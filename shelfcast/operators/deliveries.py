@@ -7,7 +7,7 @@ from shelfcast.functions.dates import parse_iso_timestamp
 from shelfcast.functions.numbers import finite, parse_number
 from shelfcast.operators.cleaning import FILLED_COLUMNS, fill_products, type_products
 from shelfcast.sources.inbox import read_records
-from shelfcast.sources.layouts import CATALOGUE_COLUMNS, EXPORT_HEADERS, LEDGER_COLUMNS
+from shelfcast.sources.layouts import CATALOGUE_COLUMNS, EXPORT_HEADERS, LEDGER_COLUMNS, OPTIONAL_CATALOGUE_COLUMNS
 
 
 def read_ledger_files(files: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def read_catalogue_files(files: DataFrame) -> DataFrame:
     A column without any number in a file stays null, and so does ``current_stock`` in files that lack it. The
     window holds the records of one file, which arrived as a single value and is thus bounded.
     """
-    columns = (*CATALOGUE_COLUMNS, "expiration_date", "current_stock")
+    columns = (*CATALOGUE_COLUMNS, *OPTIONAL_CATALOGUE_COLUMNS)
     typed = type_products(read_records(files, "products", columns))
     typed = typed.withColumn("current_stock", F.when(F.col("file_has.current_stock"), F.col("current_stock")))
     medians = {name: F.median(name).over(Window.partitionBy("file_id")) for name in FILLED_COLUMNS}

@@ -11,7 +11,9 @@ from shelfcast.session import checkpoint
 
 def top_rows(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """Keep the first ``count`` rows in the given order, numbered from 1 in a leading ``place`` column."""
-    return table.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    # Within a single partition, the increasing ids count rows from 0.
+    top = table.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return top.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def with_running_total(
@@ -24,9 +26,9 @@ def with_running_total(
     shifted by the total of the blocks before it. The cuts come from sampling, so they are fixed by a checkpoint;
     select the columns you need first.
     """
-    block = F.struct(*by, F.spark_partition_id().alias("number"))
+    block = F.struct(F.struct(*by).alias("group"), F.spark_partition_id().alias("number"))
     blocks = checkpoint(table.repartitionByRange(*by, *order).withColumn("_block", block))
-    group = Window.partitionBy(*[F.col("_block")[name] for name in by]).orderBy("_block.number")
+    group = Window.partitionBy("_block.group").orderBy("_block.number")
     before = F.sum("amount").over(group.rowsBetween(Window.unboundedPreceding, -1))
     overall = F.sum("amount").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     offsets = (

@@ -15,7 +15,7 @@ def generate_dataset(
     spark: SparkSession, data_dir: Location, products: int, start: dt.date, end: dt.date, seed: int = 42
 ) -> None:
     """Write ``products.csv`` and ``transactions.csv``. Files that are already there may be real, and are kept."""
-    if paths.exists(spark, paths.join(data_dir, "{products,transactions}.{csv,parquet}")):
+    if paths.exists(spark, paths.join(paths.literal(data_dir), "{products,transactions}.{csv,parquet}")):
         raise FileExistsError(f"{data_dir} already holds a catalogue or a ledger")
     catalogue = generate_products(spark, products, seed)
     ledger = generate_transactions(catalogue, start, end, seed)

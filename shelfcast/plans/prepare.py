@@ -36,11 +36,11 @@ class PreparedDatasets:
         )
 
 
-def read_input(spark: SparkSession, data_dir: Location, name: str, line_breaks: bool = True) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     """Read ``name.csv`` from a data folder or, if only that is there, ``name.parquet``."""
-    csv, parquet = paths.join(data_dir, f"{name}.csv"), paths.join(data_dir, f"{name}.parquet")
+    csv, parquet = (paths.join(paths.literal(data_dir), f"{name}.{suffix}") for suffix in ("csv", "parquet"))
     only_parquet = paths.exists(spark, parquet) and not paths.exists(spark, csv)
-    return read_table(spark, parquet if only_parquet else csv, line_breaks=line_breaks)
+    return read_table(spark, parquet if only_parquet else csv)
 
 
 def prepare_datasets(spark: SparkSession, data_dir: Location, output_dir: Location) -> PreparedDatasets:

@@ -17,10 +17,13 @@ from shelfcast.operators.series import in_series_order
 from shelfcast.plans.prepare import read_input
 from shelfcast.session import cached, checkpoint, run_together
 from shelfcast.sources import paths
-from shelfcast.sources.layouts import require_unique_ids
+from shelfcast.sources.layouts import CATALOGUE_COLUMNS, OPTIONAL_CATALOGUE_COLUMNS, require_columns, require_unique_ids
 from shelfcast.sources.paths import Location
 from shelfcast.sources.tables import write_csv
 
+# The leading products are broadcast, so their number has a limit.
+MAX_LEADERS = 100_000
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -38,6 +41,13 @@ class ReportSettings:
 
     def __post_init__(self) -> None:
         check_forecast_options(self.model, self.horizon)
+        if self.safety_factor < 0:
+            raise ValueError(f"The safety factor must not be negative, but is {self.safety_factor}")
+        for count in (self.focus_products or 0, self.trend_products):
+            if not 0 <= count <= MAX_LEADERS:
+                raise ValueError(
+                    f"Pick between 0 and {MAX_LEADERS} leading products or the whole catalogue, not {count}"
+                )
 
 
 @dataclass(frozen=True)
@@ -55,18 +65,10 @@ class InventoryReports:
 
 
 def run_inventory_reports(
-    spark: SparkSession,
-    data_dir: Location,
-    output_dir: Location,
-    settings: ReportSettings | None = None,
-    ledger_line_breaks: bool = True,
+    spark: SparkSession, data_dir: Location, output_dir: Location, settings: ReportSettings | None = None
 ) -> InventoryReports:
-    """Build the reports from ``products.csv`` and ``transactions.csv`` (or ``.parquet``) in ``data_dir``.
-
-    Pass ``ledger_line_breaks=False`` if no ledger value spans lines, so that a huge file is read by many tasks.
-    """
-    products = read_input(spark, data_dir, "products")
-    ledger = read_input(spark, data_dir, "transactions", ledger_line_breaks)
+    """Build the reports from ``products.csv`` and ``transactions.csv`` (or ``.parquet``) in ``data_dir``."""
+    products, ledger = read_input(spark, data_dir, "products"), read_input(spark, data_dir, "transactions")
     return write_inventory_reports(products, ledger, output_dir, settings or ReportSettings())
 
 
@@ -75,13 +77,32 @@ def write_inventory_reports(
 ) -> InventoryReports:
     """Clean a raw catalogue and ledger and write their reports in place of earlier ones.
 
-    Missing columns and repeated catalogue ids raise ``ValueError`` before anything is written. The ledger is read
+    Missing columns and repeated catalogue ids raise ``ValueError`` before anything is written. Each input is read
     once: daily sales are cached by product, which lets every report work on them without another shuffle.
     """
-    spark, charts_dir = products.sparkSession, paths.join(output_dir, "charts")
-    sales = clean_transactions(ledger, keep_time=False)
-    catalogue, _ = run_together(
-        spark, lambda: clean_products(products), lambda: require_unique_ids(products, allow_null=True)
+    require_columns(products, CATALOGUE_COLUMNS, "catalogue")
+    daily = in_series_order(daily_sales(clean_transactions(ledger, keep_time=False)))
+    with cached(products):
+        catalogue, _ = run_together(
+            products.sparkSession,
+            lambda: clean_products(products),
+            lambda: require_unique_ids(products, allow_null=True),
+        )
+        with cached(daily, keep_partitions=True), cached(lifetime_sales(daily), keep_partitions=True) as totals:
+            return _write_reports(catalogue, daily, totals, output_dir, settings)
+
+
+def _write_reports(
+    catalogue: DataFrame, daily: DataFrame, totals: DataFrame, output_dir: Location, settings: ReportSettings
+) -> InventoryReports:
+    spark, charts_dir = catalogue.sparkSession, paths.join(output_dir, "charts")
+    terms = [name for name in catalogue.columns if name in (*CATALOGUE_COLUMNS, *OPTIONAL_CATALOGUE_COLUMNS)]
+    position = stock.stock_and_revenue(catalogue.select(*terms), totals)
+    n_leaders = max(settings.focus_products or 0, settings.trend_products)
+    classed, leaders = run_together(
+        spark,
+        lambda: classify_abc(stock.product_revenue(catalogue, totals)),
+        lambda: F.broadcast(checkpoint(stock.focus_products(position, n_leaders))),
     )
     written: dict[str, DataFrame] = {}
 
@@ -89,31 +110,21 @@ def write_inventory_reports(
         written[name] = write_csv(table, folder, name)
         return written[name]
 
-    daily = in_series_order(daily_sales(sales))
-    with cached(daily, keep_partitions=True), cached(lifetime_sales(daily), keep_partitions=True) as totals:
-        position = stock.stock_and_revenue(catalogue, totals)
-        n_leaders = max(settings.focus_products or 0, settings.trend_products)
-        classed, leaders = run_together(
-            spark,
-            lambda: classify_abc(stock.product_revenue(catalogue, totals)),
-            lambda: F.broadcast(checkpoint(stock.focus_products(position, n_leaders))),
-        )
+    def write_advice() -> None:
         whole_catalogue = settings.focus_products is None
         inventory = position if whole_catalogue else leaders.where(F.col("place") <= settings.focus_products)
-
-        def write_advice() -> None:
-            forecasts = forecast_demand(daily, inventory, settings.model, settings.horizon)
-            forecasts = write(forecasts, charts_dir, "forecasts")
-            advice = recommend_reorders(inventory, forecasts, settings.today, settings.safety_factor)
-            write(advice, output_dir, "reorder_recommendations")
-
-        run_together(
-            spark,
-            write_advice,
-            lambda: write(abc_share(write(classed, output_dir, "abc_classification")), charts_dir, "abc_share"),
-            lambda: write(velocity(daily), output_dir, "velocity_metrics"),
-            lambda: write(seasonality_strength(daily), output_dir, "seasonality_strength"),
-            lambda: write(stock.stock_vs_sales(position), charts_dir, "stock_vs_sales"),
-            lambda: write(stock.monthly_trend(leaders, daily, settings.trend_products), charts_dir, "monthly_trend"),
-        )
+        forecasts = write(forecast_demand(daily, inventory, settings.model, settings.horizon), charts_dir, "forecasts")
+        advice = recommend_reorders(inventory, forecasts, settings.today, settings.safety_factor)
+        write(advice, output_dir, "reorder_recommendations")
+
+    run_together(
+        spark,
+        write_advice,
+        lambda: write(classed, output_dir, "abc_classification"),
+        lambda: write(velocity(daily), output_dir, "velocity_metrics"),
+        lambda: write(seasonality_strength(daily), output_dir, "seasonality_strength"),
+        lambda: write(abc_share(classed), charts_dir, "abc_share"),
+        lambda: write(stock.stock_vs_sales(position), charts_dir, "stock_vs_sales"),
+        lambda: write(stock.monthly_trend(leaders, daily, settings.trend_products), charts_dir, "monthly_trend"),
+    )
     return InventoryReports(**written)

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -24,7 +25,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
     if context.getCheckpointDir() is None:
@@ -59,8 +67,11 @@ def cached(table: DataFrame, keep_partitions: bool = False) -> Iterator[DataFram
     """Cache a table for the length of a block. Lineage is kept, so lost partitions are recomputed.
 
     Small partitions are merged, so that a small load isn't written as thousands of files, unless later steps rely
-    on the table's partitioning.
+    on the table's partitioning. A table that the caller has cached stays so.
     """
+    if table.is_cached:
+        yield table
+        return
     settings = table.sparkSession.conf
     previous = settings.get(_MERGE_CACHED_SETTING)
     settings.set(_MERGE_CACHED_SETTING, not keep_partitions)
@@ -76,7 +87,7 @@ def cached(table: DataFrame, keep_partitions: bool = False) -> Iterator[DataFram
 
 def spread(table: DataFrame, *key: str) -> DataFrame:
     """Deal rows that are about to multiply out to all shuffle partitions, rather than coalescing them by size."""
-    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return table.repartition(int(table.sparkSession.conf.get(_PARTITIONS_SETTING)), *key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,7 @@
 """Paths on whatever file system the cluster uses: local, HDFS or an object store."""
 
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -12,32 +13,42 @@ def join(folder: Location, *names: str) -> str:
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
+def literal(location: Location) -> str:
+    """Turn a path into a glob that matches only that path; Spark reads every input path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", os.fspath(location))
+
+
 def _resolve(spark: SparkSession, location: Location):
     path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _matches(spark: SparkSession, pattern: Location):
+    file_system, path = _resolve(spark, pattern)
+    return file_system.globStatus(path) or ()
+
+
 def exists(spark: SparkSession, pattern: Location) -> bool:
     """True if a file or folder matches the path or glob."""
-    file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return len(_matches(spark, pattern)) > 0
+
 
+def is_file(spark: SparkSession, location: Location) -> bool:
+    """True if the path names a file rather than a folder or nothing."""
+    return any(status.isFile() for status in _matches(spark, literal(location)))
 
-def list_names(spark: SparkSession, folder: Location) -> list[str]:
-    """List the names in a folder, sorted; none if the folder doesn't exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+def count_names(spark: SparkSession, folder: Location, pattern: str = "*") -> int:
+    """Count the names in a folder that match a glob, without fetching them."""
+    return len(_matches(spark, join(literal(folder), pattern)))
+
+
+def list_names(spark: SparkSession, folder: Location, pattern: str = "*") -> list[str]:
+    """List, sorted, the names in a folder that match a glob; none if the folder doesn't exist."""
+    return sorted(status.getPath().getName() for status in _matches(spark, join(literal(folder), pattern)))
 
 
 def create_marker(spark: SparkSession, location: Location) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, path = _resolve(spark, location)
     file_system.create(path, False).close()
-
-
-def qualified(spark: SparkSession, location: Location) -> str:
-    """Give the absolute form of a path, with its scheme, so that two paths can be compared."""
-    file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toString()

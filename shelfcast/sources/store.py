@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,10 @@ from shelfcast.sources.paths import Location
 
 _MARKERS = "_loads"
 _LOAD_NUMBER = "_load_number"
-_COMPACTED = "_compacted"
+
+# Labels of the store's own rewrites, and how many of a table's earlier folders each leaves in use.
+_MERGED, _COMPACTED = "_merged", "_compacted"
+_FOLDERS_KEPT = {_MERGED: 1, _COMPACTED: 0}
 
 
 @dataclass(frozen=True)
@@ -42,12 +45,16 @@ class Table:
 
 
 class TableStore:
-    """A folder of tables that change together, one labelled load at a time."""
+    """A folder of tables that change together, one labelled load at a time.
+
+    So that reads stay fast, a keyed table's revisions are merged into one folder after every ``merge_after`` loads.
+    """
 
-    def __init__(self, spark: SparkSession, folder: Location, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, folder: Location, merge_after: int = 32):
         self.spark = spark
         self.folder = paths.join(folder)
-        self.compact_after = compact_after
+        self.merge_after = merge_after
+        self._known_markers: list[str] = []
 
     def has_load(self, label: str) -> bool:
         """True if a load of that label has been taken."""
@@ -65,8 +72,13 @@ class TableStore:
             return
         self._write(label, changes)
         for table in changes:
-            if table.key and len(self._folders(table)) > self.compact_after:
-                self._write(_COMPACTED, {table: self.read(table)})
+            revisions = self._folders(table)[1:]
+            if table.key and len(revisions) >= self.merge_after:
+                self._write(_MERGED, {table: _latest(table, self._scan(table, revisions))})
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a whole table as one folder, which pays once its revisions are a sizeable part of it."""
+        self._write(_COMPACTED, {table: self.read(table)})
 
     def read(self, table: Table) -> DataFrame:
         """Give the table as it stands now; later loads don't change the returned DataFrame."""
@@ -74,10 +86,8 @@ class TableStore:
         if not table.key or len(folders) < 2:
             return self._scan(table, folders).drop(_LOAD_NUMBER)
         # The first folder holds most rows. It needs no shuffle while the revisions are few.
-        revisions = self._scan(table, folders[1:])
-        unrevised = self._scan(table, folders[:1]).alias("stored").join(
-            revisions.alias("other"), _same(table.key), "left_anti"
-        )
+        first, revisions = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        unrevised = _matching(first, revisions.select(*table.key), "left_anti")
         return unrevised.drop(_LOAD_NUMBER).unionByName(_latest(table, revisions))
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
@@ -93,20 +103,24 @@ class TableStore:
         ranges = keys.agg(*[F.struct(F.min(name), F.max(name)) for name in keys.columns]).first()
         for name, (low, high) in zip(keys.columns, ranges):
             stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
-        matches = stored.alias("stored").join(keys.alias("other"), _same(keys.columns), "left_semi")
+        matches = _matching(stored, keys, "left_semi")
         return _latest(table, matches) if len(folders) > 1 else matches.drop(_LOAD_NUMBER)
 
     def _markers(self) -> list[str]:
         """List the loads in order. A marker is named ``number.label.attempt.table[.table...]``."""
-        return paths.list_names(self.spark, paths.join(self.folder, _MARKERS))
+        folder, known = paths.join(self.folder, _MARKERS), self._known_markers
+        # A long-running stream makes many markers, so only those that follow the known ones are fetched.
+        while newer := paths.list_names(self.spark, folder, f"{len(known):09d}.*" if known else "[0-9]*"):
+            known += newer
+        return known
 
     def _folders(self, table: Table) -> list[str]:
         folders: list[str] = []
         for marker in self._markers():
             number, label, attempt, *names = marker.split(".")
             if table.name in names:
-                if label == _COMPACTED:
-                    folders.clear()
+                if label in _FOLDERS_KEPT:
+                    del folders[_FOLDERS_KEPT[label] :]
                 folders.append(paths.join(self.folder, table.name, f"{number}-{attempt}"))
         return folders
 
@@ -114,7 +128,7 @@ class TableStore:
         schema = f"{table.schema}, {_LOAD_NUMBER} int"
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(paths.literal, folders))
 
     def _write(self, label: str, changes: Mapping[Table, DataFrame]) -> None:
         number, attempt = len(self._markers()), uuid.uuid4().hex
@@ -126,12 +140,15 @@ class TableStore:
             rows.write.parquet(paths.join(self.folder, table.name, f"{number:09d}-{attempt}"))
 
         run_together(self.spark, *[partial(write, table) for table in changes])
+        if len(self._markers()) != number:
+            raise RuntimeError(f"Another job wrote to {self.folder} meanwhile; the load {label!r} was not taken")
         marker = ".".join([f"{number:09d}", label, attempt, *[table.name for table in changes]])
         paths.create_marker(self.spark, paths.join(self.folder, _MARKERS, marker))
 
 
-def _same(columns: tuple[str, ...] | list[str]) -> list[Column]:
-    return [F.col(f"stored.{name}").eqNullSafe(F.col(f"other.{name}")) for name in columns]
+def _matching(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    return stored.alias("stored").join(keys.alias("keys"), same, how)
 
 
 def _latest(table: Table, versions: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.csv_text import ends_inside_quotes
 from shelfcast.sources import paths
 from shelfcast.sources.paths import Location
 
@@ -29,31 +30,38 @@ def read_parquet(spark: SparkSession, path: Location) -> DataFrame:
     return spark.read.parquet(_existing(spark, path))
 
 
+def _can_split(spark: SparkSession, path: str, split_above: int) -> bool:
+    """True if some file is large enough to be worth splitting, and every line of every file is a whole record."""
+    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > split_above)
+    line = F.col("value")
+    return not large_files.isEmpty() and spark.read.text(path).where(
+        line.contains('"') & ends_inside_quotes(line)
+    ).isEmpty()
+
+
+def _csv_reader(spark: SparkSession, keep_empty_text: bool = True, split: bool = False) -> DataFrameReader:
+    null_marker = _UNUSED_TEXT if keep_empty_text else ""
+    return spark.read.options(**_CSV_DIALECT, nullValue=null_marker, multiLine=not split, enforceSchema=False)
+
+
 def read_csv(
-    spark: SparkSession,
-    path: Location,
-    schema: StructType | None = None,
-    *,
-    keep_empty_text: bool = True,
-    line_breaks: bool = True,
+    spark: SparkSession, path: Location, keep_empty_text: bool = True, split_above: int = 128 << 20
 ) -> DataFrame:
-    """Read headed CSV, as text under the header's names unless a schema is given.
+    """Read headed CSV as text under the header's names, raising ``FileNotFoundError`` if there is none.
 
     An empty field is null; a quoted empty field is empty text if ``keep_empty_text``. Part files whose headers
-    disagree are an error rather than being bound by position. If no value holds a line break, pass
-    ``line_breaks=False`` so that Spark can split a large file over many tasks.
+    disagree are an error rather than being bound by position. Files over ``split_above`` bytes are read by many
+    tasks, once a parallel scan has shown that no value holds a line break.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    if keep_empty_text:
-        reader = reader.option("nullValue", _UNUSED_TEXT)
-    return reader.csv(_existing(spark, path), schema=schema)
+    path = _existing(spark, path)
+    return _csv_reader(spark, keep_empty_text, _can_split(spark, path, split_above)).csv(path)
 
 
-def read_table(spark: SparkSession, path: Location, **csv_options: bool) -> DataFrame:
+def read_table(spark: SparkSession, path: Location, keep_empty_text: bool = True) -> DataFrame:
     """Read Parquet if the path ends in ``.parquet``, else headed CSV as text."""
     if os.fspath(path).rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path)
-    return read_csv(spark, path, **csv_options)
+    return read_csv(spark, path, keep_empty_text)
 
 
 def read_export(spark: SparkSession, export: DataFrame | Location) -> DataFrame:
@@ -61,18 +69,26 @@ def read_export(spark: SparkSession, export: DataFrame | Location) -> DataFrame:
     return export if isinstance(export, DataFrame) else read_table(spark, export, keep_empty_text=False)
 
 
+def _output_path(table: DataFrame, folder: Location, name: str) -> str:
+    """Name an output. It may replace only the part files of an earlier run, never something a person put there."""
+    path, spark = paths.join(folder, name), table.sparkSession
+    if paths.is_file(spark, path) or paths.count_names(spark, path) > paths.count_names(spark, path, "{part-,_,.}*"):
+        raise FileExistsError(f"{path} was not written by an earlier run, so it is not replaced")
+    return path
+
+
 def write_csv(table: DataFrame, folder: Location, name: str, rows_per_file: int = ROWS_PER_CSV_FILE) -> DataFrame:
     """Write ``folder/name.csv`` in place of an earlier version and return it as read back.
 
     Quotes, line breaks and padding survive the round trip, and an empty table keeps its header.
     """
-    path = paths.join(folder, f"{name}.csv")
+    path = _output_path(table, folder, f"{name}.csv")
     table.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
-    return read_csv(table.sparkSession, path, table.schema)
+    return _csv_reader(table.sparkSession).csv(paths.literal(path), table.schema)
 
 
 def write_parquet(table: DataFrame, folder: Location, name: str) -> DataFrame:
     """Write ``folder/name.parquet`` in place of an earlier version and return it as read back."""
-    path = paths.join(folder, f"{name}.parquet")
+    path = _output_path(table, folder, f"{name}.parquet")
     table.write.parquet(path, mode="overwrite")
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(paths.literal(path))

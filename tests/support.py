@@ -23,7 +23,9 @@ RAW_PRODUCTS_SCHEMA = (
 
 def local_session() -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")

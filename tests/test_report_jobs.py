@@ -83,7 +83,7 @@ def test_additive_advice_for_the_whole_catalogue(spark, awkward_dir, awkward_csv
 
 def test_an_empty_ledger_replaces_the_reports_with_headers(spark, tmp_path):
     output = tmp_path / "out"
-    run_inventory_reports(spark, data_folder(tmp_path), output, NAIVE, ledger_line_breaks=False)
+    run_inventory_reports(spark, data_folder(tmp_path), output, NAIVE)
     (advice,) = read_records(output / "reorder_recommendations.csv")
     assert list(advice.values()) == ["a", "3", "80.0", "12.0", "10.0", "0", "false", "2025-04-08", ""]
 
@@ -107,7 +107,7 @@ def test_bad_input_stops_the_run_before_anything_is_written(spark, tmp_path, fil
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("options", [{"model": "guess"}, {"horizon": 0}])
+@pytest.mark.parametrize("options", [{"model": "guess"}, {"horizon": 0}, {"focus_products": -1}])
 def test_bad_settings_are_refused(options):
     with pytest.raises(ValueError):
         ReportSettings(**options)
@@ -203,8 +203,8 @@ def test_command_line_jobs_on_an_export(spark, tmp_path, capsys):
     main(["clean-export", str(export), str(tmp_path / "cleaned"), "--today", "2025-04-01"])
     main(["convert-export", str(export), str(tmp_path / "data")])
     main(["prepare", str(tmp_path / "data"), str(tmp_path / "prepared")])
-    main(["export-reports", str(export), str(tmp_path / "all")])
+    main(["export-reports", str(export), str(tmp_path / "all [2]")])
     printed = capsys.readouterr().out
     assert "At or below reorder level: 1" in printed and "Expired or expiring soon: 1" in printed
     assert (tmp_path / "prepared" / "inventory.parquet").exists()
-    assert len(read_records(tmp_path / "all" / "reports" / "reorder_recommendations.csv")) == 1
+    assert len(read_records(tmp_path / "all [2]" / "reports" / "reorder_recommendations.csv")) == 1

@@ -57,12 +57,27 @@ def test_writing_replaces_the_table_and_an_empty_one_keeps_its_header(spark, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("existing", ["t.csv", "t.csv/prices.csv"])
+def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path, existing):
+    (tmp_path / existing).parent.mkdir(exist_ok=True)
+    (tmp_path / existing).write_text("typed by hand")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), tmp_path, "t")
+    assert (tmp_path / existing).read_text() == "typed by hand"
+
+
 def test_a_file_with_byte_order_mark_and_crlf(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes("\ufeffid,name\r\n1,a\r\n\r\n2\r\n".encode())
-    for line_breaks in (True, False):
-        assert_rows(
-            read_csv(spark, tmp_path / "t.csv", line_breaks=line_breaks).select("id", "name"), [("1", "a"), ("2", None)]
-        )
+    for split_above in (0, 1000):
+        assert_rows(read_csv(spark, tmp_path, split_above=split_above).select("id", "name"), [("1", "a"), ("2", None)])
+
+
+@pytest.mark.parametrize("last_name, is_split", [("b", True), ("b\n2,c", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_name, is_split):
+    (tmp_path / "t.csv").write_text("id,name\n" + f'1,"a,""{"x" * 90}"\n' * 100_000 + f'1,"{last_name}"\n')
+    table = read_csv(spark, tmp_path / "t.csv", split_above=1 << 20)
+    assert_rows(table.groupBy("name").count(), [(f'a,"{"x" * 90}', 100_000), (last_name, 1)])
+    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
 def test_part_files_with_other_headers_are_not_bound_by_position(spark, tmp_path):
@@ -81,9 +96,9 @@ def stock(spark, *records):
     return spark.createDataFrame(list(records), STOCK.schema)
 
 
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_later_rows_replace_earlier_ones_and_labels_count_once(spark, tmp_path, compact_after):
-    store = TableStore(spark, tmp_path, compact_after)
+@pytest.mark.parametrize("merge_after", [2, 32])
+def test_later_rows_replace_earlier_ones_and_labels_count_once(spark, tmp_path, merge_after):
+    store = TableStore(spark, tmp_path, merge_after)
     assert not store.has_table(STOCK) and store.read(STOCK).columns == ["id", "units"]
     loads = [
         ("one", [("a", 1), ("b", 1), (None, 1)]),
@@ -98,6 +113,11 @@ def test_later_rows_replace_earlier_ones_and_labels_count_once(spark, tmp_path,
     assert_rows(reopened.read(STOCK), [("a", 2), ("b", 1), ("c", None), ("d", 4), (None, 3)])
     assert_rows(reopened.lookup(STOCK, stock(spark, ("a", 0), (None, 0), ("z", 0)).select("id")), [("a", 2), (None, 3)])
     assert reopened.read(EVENTS).count() == 8
+    for table in (STOCK, EVENTS):
+        before = rows(store.read(table))
+        store.compact(table)
+        assert rows(store.read(table)) == before
+        assert len({path.rsplit("/", 1)[0] for path in store.read(table).inputFiles()}) == 1
 
 
 def test_a_failed_load_leaves_every_table_as_it_was(spark, tmp_path):
