@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import magnitude_bucket, or_zero
 from shelfcast.operators.ordering import with_running_total
+from shelfcast.operators.stock import product_revenue
 from shelfcast.session import checkpoint
 
 # Cumulative shares of revenue up to which a product is class A and class B.
@@ -40,6 +41,16 @@ def classify_abc(
     )
 
 
+def classify_catalogue(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``sales``, ``annual_revenue``, ``cum_pct`` and ``abc_class`` to a cleaned catalogue.
+
+    Only ids and amounts are ranked. Wide columns, such as descriptions, are joined back and so move only once.
+    """
+    revenue = product_revenue(products.select("product_id", "unit_cost"), totals).drop("unit_cost")
+    classed = classify_abc(revenue).withColumnRenamed("product_id", "_id")
+    return products.join(classed, F.col("product_id").eqNullSafe(F.col("_id"))).drop("_id")
+
+
 def approx_classify_abc(
     table: DataFrame,
     value: str = "annual_revenue",

@@ -39,6 +39,7 @@ def category_stock_bootstrap(
     categories = cells.groupBy("category").agg(
         F.sum("rows").alias("n_rows"),
         (F.sum(F.col("value").cast("double") * F.col("rows")) / F.sum("rows")).alias("mean_stock"),
+        # Naming "rows" keeps this branch's columns the same as the others', so that all share one scan.
         F.ceil(F.count_if(F.col("rows") > 0) / values_per_block).alias("n_blocks"),
     )
     blocks = (

@@ -3,7 +3,8 @@
 import math
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from shelfcast.functions.dates import month_number
 from shelfcast.session import checkpoint
 
 _ROWS_BETWEEN_TRIMS = 500_000
+_COUNTS = pa.schema({"month": pa.int32(), "product_id": pa.string(), "units": pa.int64()})
 
 
 def _month() -> Column:
@@ -57,21 +59,23 @@ def approx_best_sellers(sales: DataFrame, share: float = 0.001, error: float = 0
     """
     capacity = math.ceil(1 / error)
 
-    def summarize(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, new_rows = [], 0
         for batch in batches:
-            waiting.append(batch)
-            new_rows += len(batch)
+            waiting.append(batch.cast(_COUNTS))
+            new_rows += batch.num_rows
             if new_rows >= _ROWS_BETWEEN_TRIMS:
-                kept, trimmed = _trim(pd.concat(waiting), capacity)
+                kept, taken_off = _trim(waiting, capacity)
                 waiting, new_rows = [kept], 0
-                yield trimmed
+                yield taken_off
         if waiting:
-            yield from _trim(pd.concat(waiting), capacity)
+            yield from _trim(waiting, capacity)
 
-    rows = sales.select(F.unix_date(_month()).alias("month"), "product_id", F.col("sales").alias("units"))
+    rows = sales.select(
+        F.unix_date(_month()).alias("month"), "product_id", F.col("sales").cast("bigint").alias("units")
+    )
     counts = checkpoint(
-        rows.mapInPandas(summarize, "month int, product_id string, units bigint")
+        rows.mapInArrow(summarize, "month int, product_id string, units bigint")
         .groupBy(F.date_from_unix_date("month").alias("month"), "product_id")
         .agg(F.sum("units").alias("units"))
     )
@@ -81,11 +85,15 @@ def approx_best_sellers(sales: DataFrame, share: float = 0.001, error: float = 0
     return candidates.where(F.col("units") >= (share - error) * F.col("month_units"))
 
 
-def _trim(rows: pd.DataFrame, capacity: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+def _trim(batches: list[pa.RecordBatch], capacity: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """Lower all of a month's counts until ``capacity`` remain. What is taken off is kept under a null id."""
-    counts = rows.groupby(["month", "product_id"], as_index=False, sort=False)["units"].sum()
-    first_dropped = counts.sort_values("units", ascending=False).groupby("month").nth(capacity)
-    cut = first_dropped.set_index("month")["units"].reindex(counts["month"], fill_value=0).to_numpy()
-    taken = counts["units"].clip(upper=cut)
-    counts["units"] -= taken
-    return counts[counts["units"] > 0], taken.groupby(counts["month"]).sum().reset_index().assign(product_id=None)
+    counts = pa.Table.from_batches(batches).group_by(["month", "product_id"], use_threads=False)
+    counts = counts.aggregate([("units", "sum")]).sort_by([("month", "ascending"), ("units_sum", "descending")])
+    month, product_id, units = (counts[name].combine_chunks() for name in ("month", "product_id", "units_sum"))
+    units = units.to_numpy()
+    months, starts, sizes = np.unique(month.to_numpy(), return_index=True, return_counts=True)
+    first_dropped = np.where(sizes > capacity, units[starts + np.minimum(capacity, sizes - 1)], 0)
+    taken = np.minimum(units, np.repeat(first_dropped, sizes))
+    kept = pa.record_batch([month, product_id, units - taken], schema=_COUNTS).filter(units > taken)
+    no_id = pa.nulls(len(months), product_id.type)
+    return kept, pa.record_batch([months, no_id, np.add.reduceat(taken, starts)], schema=_COUNTS)

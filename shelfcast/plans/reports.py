@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import stock
-from shelfcast.operators.abc_classes import abc_share, classify_abc
+from shelfcast.operators.abc_classes import abc_share, classify_catalogue
 from shelfcast.operators.cleaning import clean_products, clean_transactions
 from shelfcast.operators.demand import daily_sales, lifetime_sales, velocity
 from shelfcast.operators.forecast import HORIZON, SeriesModel, check_forecast_options, forecast_demand
@@ -101,7 +101,7 @@ def _write_reports(
     n_leaders = max(settings.focus_products or 0, settings.trend_products)
     classed, leaders = run_together(
         spark,
-        lambda: classify_abc(stock.product_revenue(catalogue, totals)),
+        lambda: classify_catalogue(catalogue, totals),
         lambda: F.broadcast(checkpoint(stock.focus_products(position, n_leaders))),
     )
     written: dict[str, DataFrame] = {}

@@ -83,10 +83,9 @@ def update_demand_features(store: TableStore, load: DataFrame, label: str) -> No
         return
     with cached(new_days):
         history = store.lookup(DEMAND_FEATURES, new_days.select("product_id")).select(*new_days.columns)
-        # Both sides hold one row per product and day, so one shuffle by product serves the merge and the windows.
-        both = history.unionByName(new_days.withColumn("changed", F.lit(True)), allowMissingColumns=True)
-        merged = daily_sales(
-            both.repartition("product_id"), *[F.max(name).alias(name) for name in ("last_load_date", "changed")]
-        )
+        # Partitioned by product like the history, the union needs no further shuffle for merge and windows.
+        arrived = new_days.repartition("product_id").withColumn("changed", F.lit(True))
+        both = history.unionByName(arrived, allowMissingColumns=True)
+        merged = daily_sales(both, *[F.max(name).alias(name) for name in ("last_load_date", "changed")])
         revised = demand_features(merged.withColumn("changed", F.max("changed").over(product_history())))
         store.load(label, {DEMAND_FEATURES: revised.where("changed")})

@@ -70,8 +70,7 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue classed A, B or C by cumulative share of revenue."""
-    revenue = stock.product_revenue(clean_products(spark, data_dir), inputs.totals(spark, data_dir))
-    return abc_classes.classify_abc(revenue)
+    return abc_classes.classify_catalogue(clean_products(spark, data_dir), inputs.totals(spark, data_dir))
 
 
 def abc_share(spark: SparkSession, data_dir: str) -> DataFrame:

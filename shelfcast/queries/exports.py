@@ -13,6 +13,13 @@ logger = logging.getLogger(__name__)
 _LINE = ("product_id", "product_name", "category", "warehouse_location", "status", "stock_quantity")
 
 
+def _reported(lines: DataFrame, finding: str) -> DataFrame:
+    """Log how many lines were found. That takes a scan of its own, so it is skipped if nobody would read it."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%d lines %s", lines.count(), finding)
+    return lines
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export under the library's column names."""
     return snapshot.normalize_headers(inputs.table(spark, data_dir, "stock_snapshot"))
@@ -61,15 +68,13 @@ def disaggregate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines at or below their reorder level. Their number is logged."""
     lines = snapshot_reports.low_stock(inputs.repaired_snapshot(spark, data_dir))
-    logger.info("%d lines are at or below their reorder level", lines.count())
-    return lines.select(*_LINE, "reorder_level", "reorder_quantity")
+    return _reported(lines.select(*_LINE, "reorder_level", "reorder_quantity"), "are at or below their reorder level")
 
 
 def expiring_soon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that have expired or will within 30 days. Their number is logged."""
     lines = snapshot_reports.expiring_soon(inputs.repaired_snapshot(spark, data_dir), TODAY)
-    logger.info("%d lines have expired or will within %d days", lines.count(), snapshot_reports.EXPIRY_NOTICE_DAYS)
-    return lines.select(*_LINE, "expiration_date")
+    return _reported(lines.select(*_LINE, "expiration_date"), "have expired or will soon")
 
 
 def top_stock(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,15 @@ _FOLDERS_KEPT = {_MERGED: 1, _COMPACTED: 0}
 class Table:
     """A stored table. With a ``key``, a later row replaces an earlier one; without, rows accumulate.
 
-    Files are sorted by ``sort_by``, so that lookups of a narrow range of that column skip most of them.
+    Files are sorted by ``sort_by``, so that lookups of a narrow range of that column skip most of them. Key values
+    may be null only with ``null_keys``, which costs joins the reuse of their partitioning.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     sort_by: str | None = None
+    null_keys: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns by name and give them its types."""
@@ -87,14 +89,14 @@ class TableStore:
             return self._scan(table, folders).drop(_LOAD_NUMBER)
         # The first folder holds most rows. It needs no shuffle while the revisions are few.
         first, revisions = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-        unrevised = _matching(first, revisions.select(*table.key), "left_anti")
+        unrevised = _matching(table, first, revisions.select(*table.key), "left_anti")
         return unrevised.drop(_LOAD_NUMBER).unionByName(_latest(table, revisions))
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """Give the current rows that match a row of ``keys``, which holds all or some of the key columns.
 
-        The range of the keys is worked out at once, so that the scan can skip data outside it. ``keys`` should be
-        cached: Spark then knows its true size, and broadcasts it only if that is small.
+        They come partitioned by those columns. The range of the keys is worked out at once, so that the scan can
+        skip data outside it. Cache ``keys``: Spark then knows its true size, and broadcasts it only if it is small.
         """
         folders = self._folders(table)
         stored = self._scan(table, folders)
@@ -103,7 +105,7 @@ class TableStore:
         ranges = keys.agg(*[F.struct(F.min(name), F.max(name)) for name in keys.columns]).first()
         for name, (low, high) in zip(keys.columns, ranges):
             stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
-        matches = _matching(stored, keys, "left_semi")
+        matches = _matching(table, stored, keys, "left_semi").repartition(*keys.columns)
         return _latest(table, matches) if len(folders) > 1 else matches.drop(_LOAD_NUMBER)
 
     def _markers(self) -> list[str]:
@@ -146,8 +148,9 @@ class TableStore:
         paths.create_marker(self.spark, paths.join(self.folder, _MARKERS, marker))
 
 
-def _matching(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+def _matching(table: Table, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    pairs = [(F.col(f"stored.{name}"), F.col(f"keys.{name}")) for name in keys.columns]
+    same = [left.eqNullSafe(right) if table.null_keys else left == right for left, right in pairs]
     return stored.alias("stored").join(keys.alias("keys"), same, how)
 
 

@@ -21,6 +21,7 @@ CATEGORY_DEMAND = Table(
     "category_demand",
     "category string, last_day date, n_rows bigint, units bigint, revenue double",
     ("category", "last_day"),
+    null_keys=True,
 )
 
 MOVING_DAYS = 7

@@ -56,6 +56,12 @@ def test_a_bare_export_becomes_a_catalogue_with_defaults(spark):
     assert_rows(snapshot_to_products(typed.drop("lead_time"), default_lead_time=12).select("lead_time"), [(12,), (12,)])
 
 
+def test_the_numbers_of_low_and_expiring_lines_are_reported(spark, awkward_dir, caplog):
+    with caplog.at_level("INFO", exports.logger.name):
+        low, expiring = exports.low_stock(spark, awkward_dir), exports.expiring_soon(spark, awkward_dir)
+    assert [int(message.split()[0]) for message in caplog.messages] == [low.count(), expiring.count()]
+
+
 def test_frequent_and_rare_ids_are_joined_alike(spark):
     lines = spark.createDataFrame(
         [(name,) for name in ["hot"] * 5 + [None] * 2 + ["rare", "unknown"]], "product_id string"

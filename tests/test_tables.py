@@ -31,7 +31,7 @@ TEXTS = [
     "\U0001f600",
     "y" * 50_000,
 ]
-STOCK = Table("stock", "id string, units bigint", ("id",))
+STOCK = Table("stock", "id string, units bigint", ("id",), null_keys=True)
 EVENTS = Table("events", "id string")
 
 
