@@ -1,23 +1,43 @@
 """The command line: ``python -m shelfcast <job> ...``, or ``spark-submit`` with this package's ``__main__.py``."""
 
-import argparse
 import datetime as dt
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from shelfcast.operators import snapshot_reports
+from shelfcast.operators.cleaning import clean_products
 from shelfcast.operators.forecast import HORIZON, MODEL_NAMES
 from shelfcast.operators.reorder import DEFAULT_LEAD_TIME, SAFETY_FACTOR
 from shelfcast.operators.stock import FOCUS_PRODUCTS, TREND_PRODUCTS
-from shelfcast.plans import exports
+from shelfcast.plans import exports, rerun, stored_catalogue, stored_sales
 from shelfcast.plans.generate import generate_dataset
 from shelfcast.plans.prepare import prepare_datasets
 from shelfcast.plans.reports import ReportSettings, run_inventory_reports
+from shelfcast.queries.listing import queries_in
 from shelfcast.session import build_session
-
-
-def _settings(options: argparse.Namespace) -> ReportSettings:
+from shelfcast.sources.inbox import read_inbox_folder
+from shelfcast.sources.store import TableStore
+from shelfcast.sources.tables import read_table, write_parquet
+from shelfcast.streaming import catalogue, ledger, products, runner
+
+_LEDGER_STREAMS = {
+    "ingest": ledger.ingest_ledger,
+    "daily-sales": ledger.update_daily_totals,
+    "velocity": products.update_velocity,
+}
+_STREAMS_WITH_CATALOGUE = {
+    "category-demand": ledger.update_category_demand,
+    "reorder-advice": products.update_advice,
+    "stock-alerts": products.update_stock_alerts,
+}
+_INBOX_STREAMS = {"export-catalogue": catalogue.update_live_catalogue}
+_STREAMS = _LEDGER_STREAMS | _STREAMS_WITH_CATALOGUE | _INBOX_STREAMS
+
+
+def _settings(options: Namespace) -> ReportSettings:
     return ReportSettings(
         model=options.model,
         horizon=options.horizon,
@@ -28,20 +48,20 @@ def _settings(options: argparse.Namespace) -> ReportSettings:
     )
 
 
-def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
+def _reports(spark: SparkSession, options: Namespace) -> None:
     """Build the four reports from products.csv and transactions.csv in a data folder."""
-    reports = run_inventory_reports(spark, options.source, options.output, _settings(options))
+    reports = run_inventory_reports(spark, options.data_dir, options.output_dir, _settings(options))
     print(f"Advised on {reports.reorder_recommendations.count()} products")
 
 
-def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+def _prepare(spark: SparkSession, options: Namespace) -> None:
     """Write the cleaned catalogue, demand features and inventory for a data folder."""
-    prepare_datasets(spark, options.source, options.output)
+    prepare_datasets(spark, options.data_dir, options.output_dir)
 
 
-def _clean_export(spark: SparkSession, options: argparse.Namespace) -> None:
+def _clean_export(spark: SparkSession, options: Namespace) -> None:
     """Type and repair a grocery stock export, and save it as CSV and Parquet."""
-    cleaned = exports.clean_export(spark, options.source, options.output, options.stamp)
+    cleaned = exports.clean_export(spark, options.export, options.output_dir, options.stamp)
     lines = cleaned.parquet
     print(f"Repairs: {cleaned.repairs}")
     if {"stock_quantity", "reorder_level"} <= set(lines.columns):
@@ -50,61 +70,131 @@ def _clean_export(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"Expired or expiring soon: {snapshot_reports.expiring_soon(lines, options.today).count()}")
 
 
-def _convert_export(spark: SparkSession, options: argparse.Namespace) -> None:
+def _convert_export(spark: SparkSession, options: Namespace) -> None:
     """Convert a grocery stock export into products.csv and transactions.csv."""
-    exports.convert_export(spark, options.source, options.output, options.lead_time, options.today, options.repair)
+    exports.convert_export(spark, options.export, options.output_dir, options.lead_time, options.today, options.repair)
 
 
-def _export_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+def _export_reports(spark: SparkSession, options: Namespace) -> None:
     """Go from a grocery stock export all the way to the four reports."""
-    written = exports.run_export_reports(spark, options.source, options.output, _settings(options), options.lead_time)
-    print(f"Set aside {written.quarantine.count()} rows with a missing or repeated id")
+    run = exports.run_export_reports(spark, options.export, options.output_dir, _settings(options), options.lead_time)
+    print(f"Set aside {run.quarantine.count()} rows with a missing or repeated id")
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
+def _generate(spark: SparkSession, options: Namespace) -> None:
     """Invent a products.csv and a transactions.csv to try the jobs on."""
-    generate_dataset(spark, options.output, options.products, options.start, options.end, options.seed)
+    generate_dataset(spark, options.data_dir, options.products, options.start, options.end, options.seed)
+
+
+def _rerun(spark: SparkSession, options: Namespace) -> None:
+    """Append today's new sales to a stored ledger, and rebuild the reports from all of it."""
+    new_sales = read_table(spark, options.new_sales) if options.new_sales else None
+    store, terms = TableStore(spark, options.store), read_table(spark, options.catalogue)
+    rerun.rerun_reports(store, terms, options.output_dir, _settings(options), new_sales)
+
+
+def _append_files(spark: SparkSession, options: Namespace) -> None:
+    """Merge a folder of delivered ledger CSV files into stored daily sales, each file once."""
+    store = TableStore(spark, options.store)
+    if options.start_from:
+        stored_sales.start_daily_sales(store, read_table(spark, options.start_from))
+    stored_sales.append_ledger_files(store, read_inbox_folder(spark, options.inbox_dir, "transactions"))
+    print(f"{store.read(stored_sales.QUARANTINED_FILES).count()} files are in quarantine")
+
+
+def _update_features(spark: SparkSession, options: Namespace) -> None:
+    """Bring stored demand features up to date with a load of ledger rows, once per label."""
+    stored_sales.update_demand_features(
+        TableStore(spark, options.store), read_table(spark, options.sales), options.label
+    )
+
+
+def _upsert_catalogue(spark: SparkSession, options: Namespace) -> None:
+    """Apply a catalogue file to the stored catalogue, or start the store with it."""
+    store, revision = TableStore(spark, options.store), read_table(spark, options.catalogue)
+    stored_catalogue.start_catalogue(store, revision)
+    print(dict(stored_catalogue.upsert_catalogue(store, revision).groupBy("outcome").count().collect()))
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a stored table current from the Parquet files that arrive in a folder."""
+    update = _STREAMS[options.name]
+    if options.name in _STREAMS_WITH_CATALOGUE:
+        if not options.catalogue:
+            raise ValueError(f"The stream {options.name} needs --catalogue")
+        update = partial(update, products=clean_products(read_table(spark, options.catalogue)))
+    open_stream = runner.inbox_stream if options.name in _INBOX_STREAMS else runner.ledger_stream
+    stream = open_stream(spark, options.landing_dir, options.files_per_batch)
+    runner.start(stream, update, TableStore(spark, options.store), options.every).awaitTermination()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables, and show its first rows or write all of them."""
+    result = queries_in()[options.name](spark, options.data_dir)
+    if options.output_dir:
+        write_parquet(result, options.output_dir, options.name)
+    else:
+        result.show()
+
+
+def _add_report_options(command: ArgumentParser, model: str) -> None:
+    command.add_argument("--model", choices=MODEL_NAMES, default=model)
+    command.add_argument("--horizon", type=int, default=HORIZON, help="days to forecast")
+    command.add_argument("--safety-factor", type=float, default=SAFETY_FACTOR)
+    command.add_argument("--focus-products", type=int, default=FOCUS_PRODUCTS, help="best earners to advise on")
+    command.add_argument("--all-products", action="store_true", help="advise on the whole catalogue instead")
+    command.add_argument("--trend-products", type=int, default=TREND_PRODUCTS, help="monthly trends to deliver")
+
+
+def build_parser() -> ArgumentParser:
     """Describe the jobs and their options."""
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Stock and demand analytics on Apache Spark.")
+    parser = ArgumentParser(prog="shelfcast", description="Stock and demand analytics on Apache Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
     date = dt.date.fromisoformat
 
-    def job(name: str, run, source: str | None) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, *arguments: str, names: Sequence[str] = ()) -> ArgumentParser:
         command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        if source:
-            command.add_argument("source", help=source)
-        command.add_argument("output", help="folder to write to")
+        if names:
+            command.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
+        for argument in arguments:
+            command.add_argument(argument)
         return command
 
-    data_dir, export = "folder with the catalogue and the ledger", "the export, as CSV or .parquet"
-    reports = job("reports", _reports, data_dir)
-    job("prepare", _prepare, data_dir)
-    clean = job("clean-export", _clean_export, export)
-    convert = job("convert-export", _convert_export, export)
-    export_reports = job("export-reports", _export_reports, export)
-    generate = job("generate", _generate, None)
-
-    for command in (reports, clean, convert, export_reports):
-        command.add_argument("--today", type=date, default=dt.date.today(), help="the day to plan from")
-    for command, model in ((reports, "additive"), (export_reports, "naive")):
-        command.add_argument("--model", choices=MODEL_NAMES, default=model)
-        command.add_argument("--horizon", type=int, default=HORIZON, help="days to forecast")
-        command.add_argument("--safety-factor", type=float, default=SAFETY_FACTOR)
-        command.add_argument("--focus-products", type=int, default=FOCUS_PRODUCTS, help="best earners to advise on")
-        command.add_argument("--all-products", action="store_true", help="advise on the whole catalogue instead")
-        command.add_argument("--trend-products", type=int, default=TREND_PRODUCTS, help="monthly trends to deliver")
-    for command in (convert, export_reports):
-        command.add_argument("--lead-time", type=int, default=DEFAULT_LEAD_TIME, help="days, if the export has none")
+    reports = job("reports", _reports, "data_dir", "output_dir")
+    job("prepare", _prepare, "data_dir", "output_dir")
+    clean = job("clean-export", _clean_export, "export", "output_dir")
     clean.add_argument("--stamp", help="yyyyMMdd_HHmmss to name the copies by; now by default")
+    convert = job("convert-export", _convert_export, "export", "output_dir")
     convert.add_argument("--repair", action="store_true", help="repair categories and negative quantities first")
+    export_reports = job("export-reports", _export_reports, "export", "output_dir")
+
+    update = job("rerun", _rerun, "catalogue", "store", "output_dir")
+    update.add_argument("--new-sales", help="ledger rows to append; a second load for the same day is ignored")
+    append = job("append-files", _append_files, "inbox_dir", "store")
+    append.add_argument("--start-from", help="a ledger to fill a new store with")
+    job("update-features", _update_features, "sales", "label", "store")
+    job("upsert-catalogue", _upsert_catalogue, "catalogue", "store")
+
+    stream = job("stream", _stream, "landing_dir", "store", names=list(_STREAMS))
+    stream.add_argument("--catalogue", help=f"the catalogue, for {', '.join(_STREAMS_WITH_CATALOGUE)}")
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute', rather than until caught up")
+    stream.add_argument("--files-per-batch", type=int)
+    query = job("query", _query, "data_dir", names=list(queries_in()))
+    query.add_argument("--output-dir", help="folder in which to write the result as Parquet")
+
+    generate = job("generate", _generate, "data_dir")
     generate.add_argument("--products", type=int, default=80)
     generate.add_argument("--start", type=date, default=dt.date(2023, 1, 1))
     generate.add_argument("--end", type=date, default=dt.date(2024, 12, 31))
     generate.add_argument("--seed", type=int, default=42)
+
+    for command in (reports, clean, convert, export_reports, update):
+        command.add_argument("--today", type=date, default=dt.date.today(), help="the day to plan from")
+    for command, model in ((reports, "additive"), (export_reports, "naive"), (update, "naive")):
+        _add_report_options(command, model)
+    for command in (convert, export_reports):
+        command.add_argument("--lead-time", type=int, default=DEFAULT_LEAD_TIME, help="days, if the export has none")
     return parser
 
 
@@ -115,4 +205,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(build_session(), options)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         raise SystemExit(f"shelfcast: {error}") from error
-    print(f"Written to {options.output}")

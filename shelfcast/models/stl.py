@@ -15,65 +15,85 @@ INNER_PASSES = 2
 REWEIGHTINGS = 15
 MIN_ROBUSTNESS_SCALE = 1e-6
 
+# NumPy convolves several times faster with kernels up to this length.
+_FAST_KERNEL = 11
+
 
 def _taper(distance: np.ndarray, scale: np.ndarray, power: int) -> np.ndarray:
     """Bisquare (power 2) or tricube (power 3) weights, snapped to 1 and 0 near both ends."""
-    weights = (1 - (distance / scale) ** power) ** power
+    weights = math.prod([1 - math.prod([distance / scale] * power)] * power)
     return np.where(distance <= 0.001 * scale, 1.0, np.where(distance <= 0.999 * scale, weights, 0.0))
 
 
+def _slide(values: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    """Sum the neighbours of each value, weighted by a kernel of odd length that is centred on it."""
+    if len(kernel) <= _FAST_KERNEL:
+        return np.correlate(values, kernel, "same")
+    sums, reach = _slide(values, kernel[1:-1]), len(kernel) // 2
+    sums[reach:] += kernel[0] * values[:-reach]
+    sums[:-reach] += kernel[-1] * values[reach:]
+    return sums
+
+
 class _Loess:
     """Local linear fits at every point of sequences laid end to end, and ``margin`` points beyond both ends.
 
-    Its matrices have a column per fitted point and a row per neighbour. They are allocated once and reused, since
-    fresh memory for each of the many passes would cost as much as the arithmetic.
+    A fit needs only weighted sums over the point's neighbours. Away from the ends of a sequence all points share
+    the same weights, so the sums are convolutions. Each point near an end gets a column of weights of its own.
     """
 
     def __init__(self, lengths: np.ndarray, span: int, margin: int = 0):
-        fitted = lengths + 2 * margin
-        length = np.repeat(lengths, fitted)
-        start = np.repeat(lengths.cumsum() - lengths, fitted)
+        half, fitted = span // 2, lengths + 2 * margin
+        length, start = np.repeat(lengths, fitted), np.repeat(lengths.cumsum() - lengths, fitted)
         point = positions(fitted) - margin
-        left = np.clip(point - span // 2, 0, np.maximum(length - span, 0))
+        nearest = np.clip(point, 0, length - 1)
+        self.own_row, self.step_inward = start + nearest, nearest - point
+        self.from_rows = self.own_row if margin else slice(None)
+        self.least_spread = (0.001 * (length - 1)) ** 2
+
+        offsets = np.arange(1 - half, half)
+        self.kernels = [_taper(np.abs(offsets), half, 3) * offsets**power for power in range(3)]
+
+        self.ends = np.flatnonzero((point < half) | (point >= length - half))
+        length, start, point = length[self.ends], start[self.ends], point[self.ends]
+        left = np.clip(point - half, 0, np.maximum(length - span, 0))
         right = np.minimum(left + span, length) - 1
         bandwidth = np.maximum(point - left, right - point) + np.maximum(span - length, 0) // 2
         # The farthest neighbour of a full window weighs nothing, so it gets no row.
         neighbour = left + (point - left == bandwidth) + np.arange(span - 1)[:, None]
-        reach = np.arange(1, 2 * span)
-        tricube = _taper(reach - 1, reach[:, None], 3)
-        nearest = np.clip(point, 0, length - 1)
-
-        self.neighbours = start + np.minimum(neighbour, right)
-        self.offsets = (neighbour - point).astype(float)
-        self.closeness = tricube[bandwidth - 1, np.abs(neighbour - point)] * (neighbour <= right)
-        self.least_spread = (0.001 * (length - 1)) ** 2
-        self.own_row = start + nearest
-        self.step_inward = nearest - point
-        self.shares, self.scratch = np.empty((2, *neighbour.shape))
+        offsets = neighbour - point
+        closeness = _taper(np.abs(offsets), bandwidth, 3) * (neighbour <= right)
+        self.end_neighbours = start + np.minimum(neighbour, right)
+        self.end_kernels = [closeness, closeness * offsets, closeness * offsets * offsets]
         self.reweigh(np.ones(lengths.sum()))
 
     def reweigh(self, robustness: np.ndarray) -> None:
-        """Work out the share of each neighbour in each fit, given a weight per input point."""
-        weights = robustness.take(self.neighbours, out=self.shares, mode="clip")
-        weights *= self.closeness
-        total = weights.sum(axis=0)
-        self.unweighted = np.flatnonzero(total == 0)
+        """Prepare the fits for a new weight per input point."""
+        total, first, second = self._moments(robustness, 3)
+        self.robustness, self.unweighted = robustness, np.flatnonzero(total == 0)
         total[self.unweighted] = 1
-        centre = np.einsum("ij,ij->j", weights, self.offsets) / total
-        lever = np.subtract(centre, self.offsets, out=self.scratch)
-        spread = np.einsum("ij,ij,ij->j", weights, lever, lever)
+        centre = first / total
+        spread = second - centre * first
         # Where the weight sits on nearly one point there is no slope to speak of, and the fit is a weighted mean.
-        lever *= centre / np.where(spread > self.least_spread * total, spread, np.inf)
-        lever += 1 / total
-        weights *= lever
+        self.slope_share = centre / np.where(spread > self.least_spread * total, spread, np.inf)
+        self.level_share = 1 / total + centre * self.slope_share
 
     def smooth(self, values: np.ndarray) -> np.ndarray:
         """Fit the values. Without any weight a point keeps its value, and a margin copies its fitted neighbour."""
-        fits = np.einsum("ij,ij->j", self.shares, values.take(self.neighbours, out=self.scratch, mode="clip"))
+        level, slope = self._moments(values * self.robustness, 2)
+        fits = level * self.level_share - slope * self.slope_share
         fits[self.unweighted] = values[self.own_row[self.unweighted]]
         fits[self.unweighted] = fits[self.unweighted + self.step_inward[self.unweighted]]
         return fits
 
+    def _moments(self, values: np.ndarray, count: int) -> list[np.ndarray]:
+        """Sum each point's neighbours by closeness, then by closeness times offset, then times offset squared."""
+        moments = [_slide(values, kernel)[self.from_rows] for kernel in self.kernels[:count]]
+        near_ends = values.take(self.end_neighbours)
+        for sums, kernel in zip(moments, self.end_kernels):
+            sums[self.ends] = np.einsum("ij,ij->j", kernel, near_ends)
+        return moments
+
 
 def _robustness(remainder: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Weigh each point down by its remainder, on a scale of six times its series' median absolute remainder."""

@@ -21,6 +21,9 @@ INPUTS = ("intercept", "lag_1", *_MEANS)
 
 # The fit is pulled toward the last-value forecast with the weight of about one example, and is that without any.
 _LAST_VALUE = np.array([name == "lag_1" for name in INPUTS], dtype=float)
+
+# In training, a day counts for at most this multiple of recent demand, so that one spike can't sway the fit.
+_SPIKE_LIMIT = 4
 _SAVED_NAME = "pooled_model"
 
 
@@ -45,7 +48,7 @@ class PooledModel:
         """Fit all the given examples."""
         # Errors grow with demand; weighing them down keeps a few best sellers from deciding the fit.
         level = 1 + F.col(_MEANS[-1])
-        scaled = [value / level for value in (*_inputs(), F.col("sales"))]
+        scaled = [value / level for value in (*_inputs(), F.least("sales", _SPIKE_LIMIT * level))]
         equations = F.array(*[F.array(*[F.sum(left * right) for right in scaled]) for left in scaled[:-1]])
         coefficients = np.tile(_LAST_VALUE, (7, 1))
         for weekday, sums in examples.groupBy(F.weekday("date")).agg(equations).collect():

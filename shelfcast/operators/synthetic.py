@@ -21,6 +21,11 @@ SEASONS = {
     "Grocery": ((12,), 1.3, 1.1),
     "Beauty": ((2,), 1.2, 1.0),
 }
+
+# Base daily demand is SPEND / (cost + COST_OFFSET), at least MIN_DEMAND. The weekly wave and the noise are relative.
+SPEND = 800.0
+COST_OFFSET = 10.0
+MIN_DEMAND = 2.0
 WEEKLY_SWING = 0.2
 NOISE = 0.2
 
@@ -58,7 +63,7 @@ def seasonal_calendar(table: DataFrame, start: dt.date, end: dt.date) -> DataFra
 
 def generate_transactions(products: DataFrame, start: dt.date, end: dt.date, seed: int = 42) -> DataFrame:
     """Invent a ledger for a cleaned catalogue: cheap products sell more, in weekly and yearly waves with noise."""
-    base = F.greatest(F.try_divide(F.lit(800.0), F.col("unit_cost") + 10), F.lit(2.0))
+    base = F.greatest(F.try_divide(F.lit(SPEND), F.col("unit_cost") + COST_OFFSET), F.lit(MIN_DEMAND))
     sellers = products.select("product_id", "category", base.alias("base"))
     weekly = 1 + WEEKLY_SWING * F.sin(F.datediff("date", F.lit(start)) % 7 * (2 * math.pi / 7))
     noise = 1 + NOISE * draw_normal(seed, "demand", "product_id", "date")

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.cleaning import FILLED_COLUMNS, as_number
 from shelfcast.sources.layouts import CATALOGUE_COLUMNS, require_columns, require_unique_ids
 from shelfcast.sources.store import Table, TableStore
 
@@ -22,8 +23,9 @@ _TERMS = ("category", "lead_time", "reorder_level", "initial_stock", "unit_cost"
 def _checked(products: DataFrame) -> DataFrame:
     require_columns(products, CATALOGUE_COLUMNS, "catalogue")
     require_unique_ids(products)
-    absent = [name for name in ("expiration_date", "description") if name not in products.columns]
-    return CATALOGUE.conform(products.select("*", *[F.lit(None).alias(name) for name in absent]))
+    numbers = {name: as_number(products, name) for name in FILLED_COLUMNS}
+    absent = {name: F.lit(None) for name in ("expiration_date", "description") if name not in products.columns}
+    return CATALOGUE.conform(products.withColumns(numbers | absent))
 
 
 def start_catalogue(store: TableStore, products: DataFrame) -> None:

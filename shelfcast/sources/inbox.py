@@ -27,7 +27,7 @@ def read_inbox_folder(spark: SparkSession, folder: Location, kind: str) -> DataF
 
     ``file_id`` is a hash of the file's name, so a file that is offered again is recognised.
     """
-    found = spark.read.format("binaryFile").load(paths.join(folder))
+    found = spark.read.format("binaryFile").load(paths.existing(spark, folder))
     filled = found.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),

@@ -33,6 +33,13 @@ def exists(spark: SparkSession, pattern: Location) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
+def existing(spark: SparkSession, pattern: Location) -> str:
+    """Give an input's path or glob as text, raising ``FileNotFoundError`` if nothing matches it."""
+    if not exists(spark, pattern):
+        raise FileNotFoundError(f"No such input: {os.fspath(pattern)}")
+    return os.fspath(pattern)
+
+
 def is_file(spark: SparkSession, location: Location) -> bool:
     """True if the path names a file rather than a folder or nothing."""
     return any(status.isFile() for status in _matches(spark, literal(location)))

@@ -19,15 +19,9 @@ _UNUSED_TEXT = "\uffff"
 ROWS_PER_CSV_FILE = 2_000_000
 
 
-def _existing(spark: SparkSession, path: Location) -> str:
-    if not paths.exists(spark, path):
-        raise FileNotFoundError(f"No such input: {os.fspath(path)}")
-    return os.fspath(path)
-
-
 def read_parquet(spark: SparkSession, path: Location) -> DataFrame:
     """Read a Parquet table, raising ``FileNotFoundError`` if there is none."""
-    return spark.read.parquet(_existing(spark, path))
+    return spark.read.parquet(paths.existing(spark, path))
 
 
 def _can_split(spark: SparkSession, path: str, split_above: int) -> bool:
@@ -53,7 +47,7 @@ def read_csv(
     disagree are an error rather than being bound by position. Files over ``split_above`` bytes are read by many
     tasks, once a parallel scan has shown that no value holds a line break.
     """
-    path = _existing(spark, path)
+    path = paths.existing(spark, path)
     return _csv_reader(spark, keep_empty_text, _can_split(spark, path, split_above)).csv(path)
 
 

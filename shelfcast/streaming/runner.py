@@ -18,7 +18,7 @@ def _file_stream(spark: SparkSession, folder: Location, schema: str, files_per_b
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(paths.join(folder))
+    return reader.parquet(paths.existing(spark, folder))
 
 
 def ledger_stream(spark: SparkSession, folder: Location, files_per_batch: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.cli import main
-from shelfcast.plans import exports
+from shelfcast.plans import exports, stored_sales
 from shelfcast.plans.prepare import prepare_datasets
 from shelfcast.plans.reports import ReportSettings, run_inventory_reports
 from shelfcast.queries import (
@@ -22,7 +22,10 @@ from shelfcast.queries import (
     replenishment,
 )
 from shelfcast.queries.inputs import TODAY
+from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import write_csv
+from shelfcast.streaming.products import stock_alerts
+from shelfcast.streaming.results_sql import STOCK_ALERTS
 from tests import plain
 from tests.support import assert_matches_sql, assert_rows, connect, rows
 
@@ -208,3 +211,33 @@ def test_command_line_jobs_on_an_export(spark, tmp_path, capsys):
     assert "At or below reorder level: 1" in printed and "Expired or expiring soon: 1" in printed
     assert (tmp_path / "prepared" / "inventory.parquet").exists()
     assert len(read_records(tmp_path / "all [2]" / "reports" / "reorder_recommendations.csv")) == 1
+
+
+def test_command_line_updates_of_stored_tables(spark, tmp_path, capsys):
+    data, store, inbox = data_folder(tmp_path), str(tmp_path / "store"), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "good.csv").write_text(LEDGER_CSV)
+    (inbox / "bad.csv").write_text("date,sales\n")
+    (tmp_path / "revision.csv").write_text(PRODUCTS_CSV.replace("2.5", "NA") + "1,b,x,1,1,1\n")
+    (tmp_path / "load.csv").write_text("date,product_id,category,sales,load_date\n2025-03-01,a,x,3,2025-03-02\n")
+    main(["append-files", str(inbox), store, "--start-from", f"{data}/transactions.csv"])
+    main(["upsert-catalogue", f"{data}/products.csv", store])
+    main(["upsert-catalogue", f"{data}/revision.csv", store])
+    main(["update-features", f"{data}/load.csv", "first", store])
+    main(["rerun", f"{data}/products.csv", store, f"{tmp_path}/out", "--new-sales", f"{data}/transactions.csv"])
+    printed, stored = capsys.readouterr().out, TableStore(spark, store)
+    assert all(text in printed for text in ("1 files are in quarantine", "'updated': 1", "'inserted': 1"))
+    assert_rows(stored.read(stored_sales.DAILY_SALES).select("sales", "added_sales"), [(8, 4)] * 5)
+    assert stored.read(stored_sales.DEMAND_FEATURES).first().last_load_date == dt.date(2025, 3, 2)
+    assert len(read_records(tmp_path / "out" / "reorder_recommendations.csv")) == 1
+
+
+def test_command_line_streams_and_queries(spark, awkward_dir, tmp_path):
+    stream = ["stream", "stock-alerts", f"{awkward_dir}/sales_*.parquet", str(tmp_path / "store")]
+    with pytest.raises(SystemExit, match="needs --catalogue"):
+        main(stream)
+    main([*stream, "--catalogue", f"{awkward_dir}/products.parquet"])
+    main(["query", "velocity", awkward_dir, "--output-dir", str(tmp_path)])
+    database = connect(awkward_dir)
+    assert_matches_sql(stock_alerts(TableStore(spark, tmp_path / "store")), database, STOCK_ALERTS)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/velocity.parquet"), database, ledger_sql.VELOCITY)
