@@ -16,9 +16,10 @@ from shelfcast.plans import exports, rerun, stored_catalogue, stored_sales
 from shelfcast.plans.generate import generate_dataset
 from shelfcast.plans.prepare import prepare_datasets
 from shelfcast.plans.reports import ReportSettings, run_inventory_reports
+from shelfcast.queries.inputs import TODAY, TODAY_SETTING
 from shelfcast.queries.listing import queries_in
 from shelfcast.session import build_session
-from shelfcast.sources.inbox import read_inbox_folder
+from shelfcast.sources.inbox import QUARANTINED_FILES, read_inbox_folder
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import read_table, write_parquet
 from shelfcast.streaming import catalogue, ledger, products, runner
@@ -99,7 +100,7 @@ def _append_files(spark: SparkSession, options: Namespace) -> None:
     if options.start_from:
         stored_sales.start_daily_sales(store, read_table(spark, options.start_from))
     stored_sales.append_ledger_files(store, read_inbox_folder(spark, options.inbox_dir, "transactions"))
-    print(f"{store.read(stored_sales.QUARANTINED_FILES).count()} files are in quarantine")
+    print(f"{store.read(QUARANTINED_FILES).count()} files are in quarantine")
 
 
 def _update_features(spark: SparkSession, options: Namespace) -> None:
@@ -130,6 +131,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables, and show its first rows or write all of them."""
+    if options.today:
+        spark.conf.set(TODAY_SETTING, options.today.isoformat())
     result = queries_in()[options.name](spark, options.data_dir)
     if options.output_dir:
         write_parquet(result, options.output_dir, options.name)
@@ -181,6 +184,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running at an interval such as '1 minute', rather than until caught up")
     stream.add_argument("--files-per-batch", type=int)
     query = job("query", _query, "data_dir", names=list(queries_in()))
+    query.add_argument("--today", type=date, help=f"the day to plan from; {TODAY} by default")
     query.add_argument("--output-dir", help="folder in which to write the result as Parquet")
 
     generate = job("generate", _generate, "data_dir")

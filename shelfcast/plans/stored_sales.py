@@ -4,8 +4,6 @@ Each update writes only the rows that change. Repeating one, or restarting it af
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from shelfcast.operators.cleaning import clean_transactions
 from shelfcast.operators.deliveries import read_ledger_files
 from shelfcast.operators.demand import daily_sales, demand_features, product_history
 from shelfcast.session import cached
-from shelfcast.sources.inbox import rejected_files, validate_files
+from shelfcast.sources.inbox import QUARANTINED_FILES, rejected_files, validate_files
 from shelfcast.sources.store import Table, TableStore
 
 DAILY_SALES = Table(
@@ -24,7 +22,6 @@ DAILY_SALES = Table(
     sort_by="date",
 )
 SEEN_FILES = Table("seen_files", "file_id bigint, n_records bigint, accepted boolean")
-QUARANTINED_FILES = Table("quarantined_files", "file_id bigint, missing_columns array<string>, content string")
 DEMAND_FEATURES = Table(
     "demand_features",
     "product_id string, date date, sales bigint, rolling_7 double, rolling_14 double, rolling_30 double,"
@@ -33,18 +30,6 @@ DEMAND_FEATURES = Table(
 )
 
 
-@contextmanager
-def added_to_stored(store: TableStore, table: Table, increments: DataFrame) -> Iterator[DataFrame]:
-    """Give, for the length of a block, the rows to upsert: the increments plus the stored totals of their keys."""
-    if not store.has_table(table):
-        yield increments
-        return
-    with cached(increments):
-        stored = store.lookup(table, increments.select(*table.key))
-        totals = [F.sum(name).alias(name) for name in stored.columns if name not in table.key]
-        yield stored.unionByName(increments).groupBy(*table.key).agg(*totals)
-
-
 def start_daily_sales(store: TableStore, ledger: DataFrame) -> None:
     """Fill ``DAILY_SALES`` from a raw ledger, unless the store already has that table."""
     if not store.has_table(DAILY_SALES):
@@ -60,7 +45,7 @@ def append_ledger_files(store: TableStore, files: DataFrame) -> None:
     offered = files.where(F.col("kind") == "transactions")
     with cached(offered.join(store.read(SEEN_FILES), "file_id", "left_anti").dropDuplicates(["file_id"])) as new_files:
         sales = clean_transactions(read_ledger_files(new_files), keep_time=False)
-        with added_to_stored(store, DAILY_SALES, daily_sales(sales, F.sum("sales").alias("added_sales"))) as days:
+        with store.added_to(DAILY_SALES, daily_sales(sales, F.sum("sales").alias("added_sales"))) as days:
             changes = {
                 DAILY_SALES: days,
                 SEEN_FILES: validate_files(new_files),

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import abc_classes, cleaning, demand, stock, synthetic
 from shelfcast.queries import inputs
-from shelfcast.queries.inputs import TODAY
-
-_REHEARSAL = (TODAY, TODAY + dt.timedelta(days=89))
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +44,7 @@ def stock_depletion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with stock that haven't sold for 90 days, and the money tied up in them."""
-    return stock.dead_stock(inputs.catalogue(spark, data_dir), inputs.sales(spark, data_dir), TODAY)
+    return stock.dead_stock(inputs.catalogue(spark, data_dir), inputs.sales(spark, data_dir), inputs.today(spark))
 
 
 def stock_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +100,16 @@ def approx_abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return abc_classes.approx_classify_abc(product_revenue(spark, data_dir).select("product_id", "annual_revenue"))
 
 
+def _next_90_days(spark: SparkSession) -> tuple[dt.date, dt.date]:
+    return inputs.today(spark), inputs.today(spark) + dt.timedelta(days=89)
+
+
 def seasonal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product and each of the next 90 days, the seasonal factor that shapes its invented demand."""
     products = inputs.table(spark, data_dir, "products").select("product_id", "category")
-    return synthetic.seasonal_calendar(products, *_REHEARSAL)
+    return synthetic.seasonal_calendar(products, *_next_90_days(spark))
 
 
 def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An invented ledger for the whole catalogue over the next 90 days, for rehearsing a run."""
-    return synthetic.generate_transactions(inputs.catalogue(spark, data_dir), *_REHEARSAL)
+    return synthetic.generate_transactions(inputs.catalogue(spark, data_dir), *_next_90_days(spark))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import bootstrap, conversion, snapshot, snapshot_reports
 from shelfcast.queries import inputs
-from shelfcast.queries.inputs import TODAY
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +61,7 @@ def snapshot_to_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disaggregate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's sales volumes as daily ledger rows, with busier weekends."""
-    return conversion.disaggregate_sales(inputs.typed_snapshot(spark, data_dir), TODAY)
+    return conversion.disaggregate_sales(inputs.typed_snapshot(spark, data_dir), inputs.today(spark))
 
 
 def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expiring_soon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that have expired or will within 30 days. Their number is logged."""
-    lines = snapshot_reports.expiring_soon(inputs.repaired_snapshot(spark, data_dir), TODAY)
+    lines = snapshot_reports.expiring_soon(inputs.repaired_snapshot(spark, data_dir), inputs.today(spark))
     return _reported(lines.select(*_LINE, "expiration_date"), "have expired or will soon")
 
 
@@ -109,4 +108,4 @@ def supplier_reorder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each warehouse's stock by how close it is to expiry."""
-    return snapshot_reports.warehouse_expiry_exposure(inputs.repaired_snapshot(spark, data_dir), TODAY)
+    return snapshot_reports.warehouse_expiry_exposure(inputs.repaired_snapshot(spark, data_dir), inputs.today(spark))

@@ -10,12 +10,8 @@ from shelfcast.operators import abc_classes, backtest, demand, forecast, sporadi
 from shelfcast.plans.evaluation import evaluate_additive_model, evaluate_pooled_model
 from shelfcast.queries import inputs
 from shelfcast.queries.catalogue import focus_products, product_revenue
-from shelfcast.queries.inputs import TODAY
 from shelfcast.session import new_work_folder
 
-# The last day before each of the three most recent 30-day periods, latest first.
-CUTOFFS = tuple(TODAY - dt.timedelta(days=1 + periods * forecast.HORIZON) for periods in (1, 2, 3))
-
 _BAND = ("yhat_lower", "yhat_upper")
 
 
@@ -67,34 +63,39 @@ def forecast_window_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intermittent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's demand per calendar day from today on, allowing for days without sales."""
-    return sporadic.forecast_intermittent(inputs.daily(spark, data_dir), TODAY)
+    return sporadic.forecast_intermittent(inputs.daily(spark, data_dir), inputs.today(spark))
+
+
+def _cutoff(spark: SparkSession, periods: int = 1) -> dt.date:
+    """The last day before the given number of 30-day periods that end yesterday."""
+    return inputs.today(spark) - dt.timedelta(days=1 + periods * forecast.HORIZON)
 
 
 def backtest_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-value forecast's error per product at three past cut-offs."""
-    return backtest.backtest_naive(inputs.daily(spark, data_dir), CUTOFFS)
+    return backtest.backtest_naive(inputs.daily(spark, data_dir), [_cutoff(spark, periods) for periods in (1, 2, 3)])
 
 
 def backtest_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive and the last-value forecast beside the sales of the last 30 days, which neither has seen."""
     output_dir = new_work_folder(spark, "backtest")
-    return evaluate_additive_model(inputs.daily(spark, data_dir), output_dir, CUTOFFS[0]).predictions
+    return evaluate_additive_model(inputs.daily(spark, data_dir), output_dir, _cutoff(spark)).predictions
 
 
 def backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's mean absolute and root mean squared error over those 30 days, for both models."""
     output_dir = new_work_folder(spark, "backtest")
-    return evaluate_additive_model(inputs.daily(spark, data_dir), output_dir, CUTOFFS[0]).errors
+    return evaluate_additive_model(inputs.daily(spark, data_dir), output_dir, _cutoff(spark)).errors
 
 
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same errors by ABC class, to show where the costlier model earns its keep."""
     classes = abc_classes.classify_abc(product_revenue(spark, data_dir).select("product_id", "annual_revenue"))
-    scored = backtest.backtest_additive(inputs.daily(spark, data_dir), CUTOFFS[0]).join(classes, "product_id")
+    scored = backtest.backtest_additive(inputs.daily(spark, data_dir), _cutoff(spark)).join(classes, "product_id")
     return backtest.forecast_errors(scored, backtest.BACKTESTED_MODELS, by=["abc_class"])
 
 
 def forecast_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row-ahead predictions for the last 30 days, by one model trained on all products' earlier features."""
     output_dir = new_work_folder(spark, "pooled-model")
-    return evaluate_pooled_model(inputs.daily(spark, data_dir), output_dir, CUTOFFS[0]).predictions
+    return evaluate_pooled_model(inputs.daily(spark, data_dir), output_dir, _cutoff(spark)).predictions

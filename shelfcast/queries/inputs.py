@@ -12,10 +12,16 @@ from shelfcast.operators.snapshot import repair_snapshot, type_snapshot
 from shelfcast.sources import paths
 from shelfcast.sources.tables import read_parquet
 
-# The day on which the tables were extracted; the queries take it as today.
+# The queries plan from the day in this session setting, or else from the day on which the tables were extracted.
+TODAY_SETTING = "spark.shelfcast.today"
 TODAY = dt.date(2025, 4, 1)
 
 
+def today(spark: SparkSession) -> dt.date:
+    """The day that the queries take as today."""
+    return dt.date.fromisoformat(spark.conf.get(TODAY_SETTING, TODAY.isoformat()))
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``products``, ``counted_products``, ``sales_ledger``, ``stock_snapshot`` and ``inbox_files``."""
     return read_parquet(spark, paths.join(data_dir, f"{name}.parquet"))
@@ -56,9 +62,9 @@ def repaired_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_loads(rows: DataFrame, loaded: str, count: int) -> dict[dt.date, DataFrame]:
     """Split a table among the last ``count`` weekly runs; the first takes the backlog, the last all the rest."""
-    run_dates = [TODAY - dt.timedelta(weeks=weeks) for weeks in reversed(range(count))]
+    run_dates = [today(rows.sparkSession) - dt.timedelta(weeks=weeks) for weeks in reversed(range(count))]
     loads = {}
     for run_date in run_dates[:-1]:
         due = F.col(loaded).cast("date") <= run_date
         loads[run_date], rows = rows.where(due), rows.where(~due)
-    return loads | {TODAY: rows}
+    return loads | {run_dates[-1]: rows}

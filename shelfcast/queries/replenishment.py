@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import abc_classes, demand, forecast, purchasing, reorder, sporadic, stock
 from shelfcast.operators.reorder import ADVICE_COLUMNS
 from shelfcast.queries import inputs
-from shelfcast.queries.inputs import TODAY
 
 
 def _position(spark: SparkSession, data_dir: str, catalogue: str = "products") -> DataFrame:
@@ -15,7 +14,7 @@ def _position(spark: SparkSession, data_dir: str, catalogue: str = "products") -
 
 
 def _advise(position: DataFrame) -> DataFrame:
-    return reorder.with_advice(forecast.with_last_value_path(position), TODAY)
+    return reorder.with_advice(forecast.with_last_value_path(position), inputs.today(position.sparkSession))
 
 
 def reorder_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +51,8 @@ def reorder_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same advice from each product's trend-and-season ``forecast``, which is returned with it."""
     daily = inputs.daily(spark, data_dir)
     inventory = stock.current_stock(inputs.catalogue(spark, data_dir), demand.lifetime_sales(daily))
-    advice = reorder.with_advice(inventory.join(forecast.forecast_paths(daily, "additive"), "product_id"), TODAY)
-    return advice.select(*ADVICE_COLUMNS, "forecast")
+    with_paths = inventory.join(forecast.forecast_paths(daily, "additive"), "product_id")
+    return reorder.with_advice(with_paths, inputs.today(spark)).select(*ADVICE_COLUMNS, "forecast")
 
 
 def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +98,5 @@ def safety_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_level_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reorder level covered a lead time's demand in the last year, and the level that covers 95%."""
-    return sporadic.review_reorder_levels(inputs.catalogue(spark, data_dir), inputs.sales(spark, data_dir), TODAY)
+    products, sales = inputs.catalogue(spark, data_dir), inputs.sales(spark, data_dir)
+    return sporadic.review_reorder_levels(products, sales, inputs.today(spark))

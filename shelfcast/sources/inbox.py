@@ -15,12 +15,16 @@ from shelfcast.functions.text import trimmed
 from shelfcast.sources import paths
 from shelfcast.sources.layouts import CATALOGUE_COLUMNS, LEDGER_COLUMNS, MISSPELT_CATEGORY, REQUIRED_EXPORT_HEADERS
 from shelfcast.sources.paths import Location
+from shelfcast.sources.store import Table
 
 REQUIRED_HEADERS = {"products": CATALOGUE_COLUMNS, "transactions": LEDGER_COLUMNS, "snapshot": REQUIRED_EXPORT_HEADERS}
 
 # Field values that mean "no value", quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
+# Where jobs keep the files that they reject, whole, so that they can be mended and sent again.
+QUARANTINED_FILES = Table("quarantined_files", "file_id bigint, missing_columns array<string>, content string")
+
 
 def read_inbox_folder(spark: SparkSession, folder: Location, kind: str) -> DataFrame:
     """Present a folder of CSV files of one kind as an inbox, with an added ``file_name``.

@@ -7,7 +7,8 @@ overwritten or deleted. One job at a time may write to a store.
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.session import run_together
+from shelfcast.session import cached, run_together
 from shelfcast.sources import paths
 from shelfcast.sources.paths import Location
 
@@ -108,6 +109,17 @@ class TableStore:
         matches = _matching(table, stored, keys, "left_semi").repartition(*keys.columns)
         return _latest(table, matches) if len(folders) > 1 else matches.drop(_LOAD_NUMBER)
 
+    @contextmanager
+    def added_to(self, table: Table, increments: DataFrame) -> Iterator[DataFrame]:
+        """Give, for the length of a block, the rows to upsert: the increments plus the stored totals of their keys."""
+        if not self.has_table(table):
+            yield increments
+            return
+        with cached(increments):
+            stored = self.lookup(table, increments.select(*table.key))
+            totals = [F.sum(name).alias(name) for name in stored.columns if name not in table.key]
+            yield stored.unionByName(increments.repartition(*table.key)).groupBy(*table.key).agg(*totals)
+
     def _markers(self) -> list[str]:
         """List the loads in order. A marker is named ``number.label.attempt.table[.table...]``."""
         folder, known = paths.join(self.folder, _MARKERS), self._known_markers

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.operators.conversion import snapshot_to_products
 from shelfcast.operators.reorder import DEFAULT_LEAD_TIME
 from shelfcast.operators.snapshot import DEFAULT_CATEGORY, type_snapshot
-from shelfcast.plans.stored_sales import QUARANTINED_FILES
 from shelfcast.session import cached
-from shelfcast.sources.inbox import read_records, rejected_files
+from shelfcast.sources.inbox import QUARANTINED_FILES, read_records, rejected_files
 from shelfcast.sources.store import Table, TableStore
 
 LIVE_CATALOGUE = Table(

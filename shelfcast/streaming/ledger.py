@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import parse_iso_day
 from shelfcast.operators.cleaning import clean_transactions, rejected_transactions
 from shelfcast.operators.demand import daily_sales
-from shelfcast.plans.stored_sales import added_to_stored
 from shelfcast.sources.layouts import LEDGER_SCHEMA
 from shelfcast.sources.store import Table, TableStore
 
@@ -50,7 +49,7 @@ def _daily_totals(batch: DataFrame) -> DataFrame:
 
 def update_daily_totals(store: TableStore, batch: DataFrame, label: str) -> None:
     """Upsert into ``DAILY_TOTALS`` the days that a batch changes."""
-    with added_to_stored(store, DAILY_TOTALS, _daily_totals(batch)) as days:
+    with store.added_to(DAILY_TOTALS, _daily_totals(batch)) as days:
         store.load(label, {DAILY_TOTALS: days})
 
 
@@ -70,5 +69,5 @@ def update_category_demand(store: TableStore, batch: DataFrame, label: str, *, p
         .groupBy("category", "last_day")
         .agg(*totals)
     )
-    with added_to_stored(store, CATEGORY_DEMAND, windows) as changed:
+    with store.added_to(CATEGORY_DEMAND, windows) as changed:
         store.load(label, {CATEGORY_DEMAND: changed})

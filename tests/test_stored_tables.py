@@ -12,6 +12,7 @@ from shelfcast.plans.stored_catalogue import CATALOGUE, start_catalogue, upsert_
 from shelfcast.queries import inputs, jobs, jobs_sql
 from shelfcast.queries.inputs import TODAY
 from shelfcast.queries.inputs_sql import DAILY_SALES
+from shelfcast.sources.inbox import QUARANTINED_FILES
 from shelfcast.sources.store import TableStore
 from tests import plain
 from tests.support import assert_matches_sql, assert_rows, connect, rows, stopping_before_commit
@@ -49,7 +50,7 @@ def test_each_file_counts_once_however_it_is_offered(spark, awkward_dir, tmp_pat
     seen = [(file["file_id"], len(records), not missing) for file, missing, records in offered]
     assert_rows(store.read(stored_sales.SEEN_FILES), seen)
     rejected = [(file["file_id"], missing, file["content"]) for file, missing, _ in offered if missing]
-    assert_rows(store.read(stored_sales.QUARANTINED_FILES), rejected)
+    assert_rows(store.read(QUARANTINED_FILES), rejected)
 
 
 def test_features_are_corrected_whichever_rows_come_late(spark, awkward_dir, tmp_path):

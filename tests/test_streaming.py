@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfcast.plans.stored_sales import QUARANTINED_FILES
 from shelfcast.queries import inputs
 from shelfcast.queries.inputs import TODAY
 from shelfcast.queries.replenishment_sql import REORDER_RECOMMENDATIONS
+from shelfcast.sources.inbox import QUARANTINED_FILES
 from shelfcast.sources.layouts import LEDGER_SCHEMA
 from shelfcast.sources.store import TableStore
 from shelfcast.streaming import catalogue, ledger, products, results_sql, runner
