@@ -48,7 +48,7 @@ def classify_catalogue(products: DataFrame, totals: DataFrame) -> DataFrame:
     """
     revenue = product_revenue(products.select("product_id", "unit_cost"), totals).drop("unit_cost")
     classed = classify_abc(revenue).withColumnRenamed("product_id", "_id")
-    return products.join(classed, F.col("product_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return products.drop(*classed.columns).join(classed, F.col("product_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 def approx_classify_abc(

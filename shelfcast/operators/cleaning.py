@@ -32,6 +32,7 @@ def type_products(products: DataFrame) -> DataFrame:
     """Type a raw catalogue without filling it: unusable numbers and expiry dates become null, counts 0."""
     require_columns(products, CATALOGUE_COLUMNS, "catalogue")
     typed = {name: within_bigint(as_number(products, name)) for name in FILLED_COLUMNS}
+    typed["product_id"] = F.col("product_id").cast("string")
     if "expiration_date" in products.columns:
         typed["expiration_date"] = _day(products, "expiration_date")
     if "current_stock" in products.columns:
@@ -92,7 +93,7 @@ def clean_transactions(ledger: DataFrame, keep_time: bool = True) -> DataFrame:
         date = (cast_iso_timestamp if keep_time else cast_iso_day)(F.col("date"))
     else:
         date = F.col("date").cast("timestamp_ntz" if keep_time else "date")
-    return kept.withColumns({"date": date, "sales": _units(ledger)})
+    return kept.withColumns({"date": date, "product_id": F.col("product_id").cast("string"), "sales": _units(ledger)})
 
 
 def rejected_transactions(ledger: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ TREND_PRODUCTS = 3
 
 
 def _with_sales(products: DataFrame, totals: DataFrame) -> DataFrame:
-    return products.join(totals, "product_id", "left").withColumn("sales", or_zero("sales"))
+    return products.drop("sales").join(totals, "product_id", "left").withColumn("sales", or_zero("sales"))
 
 
 def _with_stock(sold: DataFrame) -> DataFrame:

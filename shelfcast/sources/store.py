@@ -5,6 +5,7 @@ marked folders only, so a stop at any point leaves the tables as they were or wi
 overwritten or deleted. One job at a time may write to a store.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -20,6 +21,8 @@ from shelfcast.session import cached, run_together
 from shelfcast.sources import paths
 from shelfcast.sources.paths import Location
 
+logger = logging.getLogger(__name__)
+
 _MARKERS = "_loads"
 _LOAD_NUMBER = "_load_number"
 
@@ -72,6 +75,7 @@ class TableStore:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", label):
             raise ValueError(f"A load label is made of letters, digits, '-' and '_', not {label!r}")
         if self.has_load(label):
+            logger.warning("%s already has the load %r, so it is skipped", self.folder, label)
             return
         self._write(label, changes)
         for table in changes:
@@ -158,6 +162,7 @@ class TableStore:
             raise RuntimeError(f"Another job wrote to {self.folder} meanwhile; the load {label!r} was not taken")
         marker = ".".join([f"{number:09d}", label, attempt, *[table.name for table in changes]])
         paths.create_marker(self.spark, paths.join(self.folder, _MARKERS, marker))
+        logger.info("%s took the load %r", self.folder, label)
 
 
 def _matching(table: Table, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -24,18 +24,15 @@ def read_parquet(spark: SparkSession, path: Location) -> DataFrame:
     return spark.read.parquet(paths.existing(spark, path))
 
 
-def _can_split(spark: SparkSession, path: str, split_above: int) -> bool:
-    """True if some file is large enough to be worth splitting, and every line of every file is a whole record."""
-    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > split_above)
+def _has_whole_lines(spark: SparkSession, path: str) -> bool:
+    """True if every line of every file is a whole record."""
     line = F.col("value")
-    return not large_files.isEmpty() and spark.read.text(path).where(
-        line.contains('"') & ends_inside_quotes(line)
-    ).isEmpty()
+    return spark.read.text(path).where(line.contains('"') & ends_inside_quotes(line)).isEmpty()
 
 
 def _csv_reader(spark: SparkSession, keep_empty_text: bool = True, split: bool = False) -> DataFrameReader:
     null_marker = _UNUSED_TEXT if keep_empty_text else ""
-    return spark.read.options(**_CSV_DIALECT, nullValue=null_marker, multiLine=not split, enforceSchema=False)
+    return spark.read.options(**_CSV_DIALECT, nullValue=null_marker, multiLine=not split)
 
 
 def read_csv(
@@ -48,7 +45,11 @@ def read_csv(
     tasks, once a parallel scan has shown that no value holds a line break.
     """
     path = paths.existing(spark, path)
-    return _csv_reader(spark, keep_empty_text, _can_split(spark, path, split_above)).csv(path)
+    n_files, largest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length")).first()
+    split = n_files > 0 and largest > split_above and _has_whole_lines(spark, path)
+    reader = _csv_reader(spark, keep_empty_text, split)
+    # The header check trips over unnamed and repeated columns, so a single file, which can't disagree, is spared it.
+    return reader.csv(path, enforceSchema=n_files == 1)
 
 
 def read_table(spark: SparkSession, path: Location, keep_empty_text: bool = True) -> DataFrame:

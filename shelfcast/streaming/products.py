@@ -60,7 +60,10 @@ def update_advice(
     horizon: int = HORIZON,
     safety_factor: float = SAFETY_FACTOR,
 ) -> None:
-    """Upsert into ``ADVICE`` last-value reorder advice for the products of a cleaned catalogue that sold."""
+    """Upsert into ``ADVICE`` last-value reorder advice for the products of a cleaned catalogue that sold.
+
+    Without a fixed ``today``, a product's advice is as of the day on which its latest sale arrived.
+    """
     with _extended_history(store, batch) as history:
         inventory = with_last_value_path(current_stock(products, _demand_summary(history)), horizon)
         store.load(label, {HISTORY: history, ADVICE: with_advice(inventory, today or dt.date.today(), safety_factor)})

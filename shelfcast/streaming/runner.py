@@ -15,7 +15,8 @@ BatchUpdate = Callable[[TableStore, DataFrame, str], None]
 
 
 def _file_stream(spark: SparkSession, folder: Location, schema: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(paths.existing(spark, folder))

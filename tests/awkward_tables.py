@@ -81,12 +81,9 @@ def _ledger(chance: random.Random) -> pa.Table:
         for back in chance.sample(range(days * chance.choice([1, 1, 2, 8])), days):
             sold = last - dt.timedelta(days=back)
             for _ in range(12 if product_id == "P05" else chance.choice([1, 1, 1, 2])):
-                date = chance.choice(
-                    BAD_ISO_DATES
-                ) if chance.random() < 0.04 else f"{sold}{chance.choice(['', 'T08:15:00'])}"
-                sales = chance.choice(BAD_NUMBERS) if chance.random() < 0.08 else chance.randint(
-                    0, level * (1 + (back < 20) * 2)
-                )
+                dirty_date, peak = chance.random() < 0.04, level * (3 if back < 20 else 1)
+                date = chance.choice(BAD_ISO_DATES if dirty_date else [f"{sold}", f"{sold}T08:15:00"])
+                sales = chance.choice(BAD_NUMBERS) if chance.random() < 0.08 else chance.randint(0, peak)
                 loaded = sold + dt.timedelta(days=chance.choice([1] * 12 + [-1, 0, 2, 9, 100]))
                 rows += [(date, product_id, chance.choice(CATEGORIES), sales, loaded)] * chance.choice([1] * 20 + [2])
     chance.shuffle(rows)
@@ -127,9 +124,8 @@ def _csv_file(chance: random.Random, headers: list[str], table: pa.Table) -> str
     chance.shuffle(columns)
 
     def field(value) -> str:
-        text = chance.choice(
-            ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", " NA", "None"]
-        ) if value is None else str(value)
+        blanks = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", " NA", "None"]
+        text = chance.choice(blanks) if value is None else str(value)
         quote = any(mark in text for mark in ',"\r\n') or chance.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if quote else text
 

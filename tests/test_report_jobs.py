@@ -23,7 +23,7 @@ from shelfcast.queries import (
 )
 from shelfcast.queries.inputs import TODAY
 from shelfcast.sources.store import TableStore
-from shelfcast.sources.tables import write_csv
+from shelfcast.sources.tables import write_csv, write_parquet
 from shelfcast.streaming.products import stock_alerts
 from shelfcast.streaming.results_sql import STOCK_ALERTS
 from tests import plain
@@ -84,6 +84,16 @@ def test_additive_advice_for_the_whole_catalogue(spark, awkward_dir, awkward_csv
     )
 
 
+def test_typed_parquet_inputs_with_numeric_ids_and_a_stale_class_column(spark, tmp_path):
+    terms = ("'x' AS category", "3 AS lead_time", "10 AS reorder_level", "100 AS initial_stock", "2.5 AS unit_cost")
+    sales = ("timestamp_ntz'2025-03-20 08:00:00' + make_interval(0, 0, 0, id) AS date", "'x' AS category", "4 AS sales")
+    write_parquet(spark.range(1).selectExpr("7 AS product_id", "'A' AS abc_class", *terms), tmp_path, "products")
+    write_parquet(spark.range(5).selectExpr("7 AS product_id", *sales), tmp_path, "transactions")
+    reports = run_inventory_reports(spark, tmp_path, tmp_path / "out", NAIVE)
+    assert_rows(reports.abc_classification.select("product_id", "annual_revenue", "abc_class"), [("7", 50.0, "C")])
+    assert_rows(reports.reorder_recommendations, [("7", 3, 80.0, 12.0, 10.0, 0, False, dt.date(2025, 4, 8), None)])
+
+
 def test_an_empty_ledger_replaces_the_reports_with_headers(spark, tmp_path):
     output = tmp_path / "out"
     run_inventory_reports(spark, data_folder(tmp_path), output, NAIVE)
@@ -155,9 +165,8 @@ def test_conversion_uses_the_lead_time_column_and_repairs_only_on_request(spark,
     export.write_text(EXPORT_CSV.replace(",900,", ",-900,"))
     repaired = exports.convert_export(spark, export, tmp_path, today=TODAY, repair=True)
     assert ("a", "Dairy", 12, 5, 0, 1002.5, expiry, 0) in rows(repaired.products)
-    assert [
-        path.read_text() for path in tmp_path.glob("transactions.csv/part-*")
-    ] == ["date,product_id,category,sales\n"]
+    (only_part,) = tmp_path.glob("transactions.csv/part-*")
+    assert only_part.read_text() == "date,product_id,category,sales\n"
 
     export.write_text("Product_ID,Expiration_Date,Date_Received\n")
     with pytest.raises(ValueError, match=r"\['last_order_date', 'unit_price'\]"):

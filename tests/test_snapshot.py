@@ -16,9 +16,8 @@ LINE_SCHEMA = "product_id string, date_received date, last_order_date date, sale
 
 
 def text_table(spark, headers, *records):
-    return spark.createDataFrame(
-        list(records), ", ".join(f"c{index} string" for index in range(len(headers)))
-    ).toDF(*headers)
+    schema = ", ".join(f"c{index} string" for index in range(len(headers)))
+    return spark.createDataFrame(list(records), schema).toDF(*headers)
 
 
 def test_headers_are_trimmed_and_the_misspelt_one_gives_way(spark):

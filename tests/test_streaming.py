@@ -77,6 +77,17 @@ def test_daily_totals(feed, database):
     assert_matches_sql(feed(ledger.update_daily_totals).read(ledger.DAILY_TOTALS), database, results_sql.DAILY_TOTALS)
 
 
+def test_a_file_with_an_old_time_stamp_still_counts(spark, awkward_dir, tmp_path):
+    landing, store = tmp_path / "landing", TableStore(spark, tmp_path / "store")
+    landing.mkdir()
+    source = pq.read_table(f"{awkward_dir}/sales_ledger.parquet").slice(0, 10)
+    for name, modified in (("recent", 1.7e9), ("restored", 1e9)):
+        pq.write_table(source, landing / f"{name}.parquet")
+        os.utime(landing / f"{name}.parquet", (modified, modified))
+        runner.start(runner.ledger_stream(spark, landing), ledger.ingest_ledger, store).awaitTermination()
+    assert sum(tally.n_rows for tally in ledger.ingest_tally(store).collect()) == 20
+
+
 def test_category_demand(feed, database, cleaned):
     store = feed(partial(ledger.update_category_demand, products=cleaned))
     assert_matches_sql(store.read(ledger.CATEGORY_DEMAND), database, results_sql.CATEGORY_DEMAND)

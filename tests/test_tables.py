@@ -80,6 +80,12 @@ def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_
     assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+def test_a_file_may_have_unnamed_and_repeated_extra_columns(spark, tmp_path):
+    (tmp_path / "t.csv").write_text(",id,note,note,\n0,a,x,y,\n")
+    table = read_csv(spark, tmp_path / "t.csv")
+    assert "id" in table.columns and rows(table) == [("0", "a", "x", "y", None)]
+
+
 def test_part_files_with_other_headers_are_not_bound_by_position(spark, tmp_path):
     (tmp_path / "1.csv").write_text("id,name\n1,a\n")
     (tmp_path / "2.csv").write_text("name,id\nb,2\n")
