@@ -8,9 +8,11 @@ _SOLD = f"""
 SELECT p.*, coalesce(t.sales, 0) AS sales, coalesce(t.sales, 0) * unit_cost AS annual_revenue
 FROM ({CLEAN_PRODUCTS}) p LEFT JOIN ({LIFETIME_SALES}) t USING (product_id)"""
 
+_BOOK_STOCK = "CASE WHEN initial_stock > sales THEN initial_stock - sales ELSE 0 END"
+
 CURRENT_STOCK = f"""
 SELECT * EXCLUDE (description, sales, annual_revenue), sales AS total_sales_to_date,
-       greatest(initial_stock - sales, 0) AS current_stock
+       {_BOOK_STOCK} AS current_stock
 FROM ({_SOLD})"""
 
 COUNTED_STOCK = f"""
@@ -75,8 +77,8 @@ ABC_WITHIN_CATEGORY = _classed(f"SELECT product_id, category, annual_revenue FRO
 
 ABC_VELOCITY_MATRIX = f"""
 SELECT abc_class, coalesce(velocity_label, 'unsold') AS velocity_label, count(*) AS n_products,
-       sum(annual_revenue) AS revenue, CAST(sum(greatest(initial_stock - sales, 0)) AS BIGINT) AS stock_units,
-       sum(greatest(initial_stock - sales, 0) * unit_cost) AS stock_value
+       sum(annual_revenue) AS revenue, CAST(sum({_BOOK_STOCK}) AS BIGINT) AS stock_units,
+       sum({_BOOK_STOCK} * unit_cost) AS stock_value
 FROM ({ABC_CLASSIFICATION}) LEFT JOIN ({VELOCITY}) USING (product_id) GROUP BY 1, 2"""
 
 ABC_MIGRATION = f"""

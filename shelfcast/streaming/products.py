@@ -80,7 +80,7 @@ def update_stock_alerts(store: TableStore, batch: DataFrame, label: str, *, prod
         watched = store.lookup(STOCK_WATCH, loads.select("product_id")).drop("reorder_level")
         product, load_date, alert_date = Window.partitionBy("product_id"), F.col("load_date"), F.col("alert_date")
         until_alert = alert_date.isNull() | (load_date <= alert_date)
-        balance = F.col("initial_stock") - F.col("sold")
+        balance = F.col("initial_stock").cast("decimal(19, 0)") - F.col("sold")
         watch = (
             loads.join(products.select("product_id", "initial_stock", "reorder_level"), "product_id")
             .join(watched, "product_id", "left")
