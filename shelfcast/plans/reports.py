@@ -45,9 +45,7 @@ class ReportSettings:
             raise ValueError(f"The safety factor must not be negative, but is {self.safety_factor}")
         for count in (self.focus_products or 0, self.trend_products):
             if not 0 <= count <= MAX_LEADERS:
-                raise ValueError(
-                    f"Pick between 0 and {MAX_LEADERS} leading products or the whole catalogue, not {count}"
-                )
+                raise ValueError(f"The number of leading products must be from 0 to {MAX_LEADERS}, not {count}")
 
 
 @dataclass(frozen=True)

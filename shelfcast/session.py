@@ -26,8 +26,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
-        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    # Daily sales shrink about tenfold in a shuffle, so partitions of Spark's usual 64 MB would spill when aggregated.
+    defaults = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+    if _is_local(spark):
+        defaults[_PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
