@@ -8,8 +8,7 @@ from shelfcast.queries import inputs
 
 
 def _position(spark: SparkSession, data_dir: str, catalogue: str = "products") -> DataFrame:
-    summary = demand.with_velocity(demand.demand_summary(inputs.daily(spark, data_dir)))
-    summary = summary.drop("recent_sales", "recent_days", "speed_ratio")
+    summary = demand.demand_summary(inputs.daily(spark, data_dir))
     return stock.stock_and_revenue(inputs.catalogue(spark, data_dir, catalogue), summary)
 
 
@@ -87,12 +86,13 @@ def waste_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class A products that need reordering, with the sales they would miss before a delivery arrives."""
-    return purchasing.critical_products(_advise(abc_classes.classify_abc(_position(spark, data_dir))))
+    classed = abc_classes.classify_abc(_position(spark, data_dir))
+    return purchasing.critical_products(demand.with_velocity(_advise(classed)))
 
 
 def safety_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What different safety margins would cost in orders, by revenue class."""
-    position = _position(spark, data_dir).drop("velocity_label", "category")
+    position = _position(spark, data_dir).drop("recent_sales", "recent_days", "category")
     return purchasing.safety_factor_sweep(_advise(abc_classes.classify_abc(position)))
 
 

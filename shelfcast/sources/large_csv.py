@@ -1,0 +1,49 @@
+"""Finding the records of a large CSV file in parallel; Spark gives a file whose values may span lines to one task."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.csv_text import ends_inside_quotes
+from shelfcast.operators.ordering import with_running_total
+from shelfcast.session import checkpoint
+
+
+def has_whole_lines(spark: SparkSession, path: str) -> bool:
+    """True if every line of every file is a whole record."""
+    line = F.col("value")
+    return spark.read.text(path).where(line.contains('"') & ends_inside_quotes(line)).isEmpty()
+
+
+def join_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """Give the text of each data ``record`` of one file, or ``None`` if stray quotes make that unsafe.
+
+    A line with an odd number of quotes starts or ends a record of several lines. Counting such lines along the
+    file therefore tells each line whether it belongs to one, and to which.
+    """
+    line, odd, odd_so_far = F.col("line"), F.col("odd"), F.col("running_total")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+    )
+    lines = checkpoint(with_running_total(lines, "odd", ["block", "number"]))
+
+    starts_inside, ends_inside = (odd_so_far - odd) % 2 == 1, odd_so_far % 2 == 1
+    in_context = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)
+    miscounted = line.contains('"') & (ends_inside_quotes(in_context) != ends_inside)
+    if not lines.where(miscounted | (F.col("group_total") % 2 == 1)).isEmpty():
+        return None
+
+    position, is_piece = F.struct("block", "number"), starts_inside | ends_inside
+    pieces = F.sort_array(F.collect_list(F.struct(position, line)))["line"]
+    joined = lines.where(is_piece).groupBy(F.ceil(odd_so_far / 2))
+    joined = joined.agg(F.min(position).alias("position"), F.array_join(pieces, "\n").alias("line"))
+    records = (
+        lines.where(~is_piece)
+        .select(position.alias("position"), line)
+        .union(joined.select("position", "line"))
+        .select("position", F.regexp_replace(line, r"\r\z", "").alias("record"))
+        .where(F.length("record") > 0)
+    )
+    return records.where(F.col("position") > records.agg(F.min("position")).scalar()).select("record")

@@ -2,39 +2,31 @@
 
 import os
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_text import ends_inside_quotes
 from shelfcast.sources import paths
+from shelfcast.sources.large_csv import has_whole_lines, join_lines
 from shelfcast.sources.paths import Location
 
 # RFC 4180 quoting, with padding kept on both reading and writing.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Spark reads a quoted empty field as null unless its null marker is some other text; this one is a noncharacter.
-_UNUSED_TEXT = "\uffff"
+_KEEPING_EMPTY_TEXT = {**_CSV_DIALECT, "nullValue": "\uffff"}
 
-# A CSV file that may hold line breaks is read by one task, so written files are kept to a task's worth of rows.
+# Written CSV files are kept to a task's worth of rows, so that reading them back needs no splitting.
 ROWS_PER_CSV_FILE = 2_000_000
 
+# Joining lines into records takes about this many times the work of reading a file straight through.
+_JOINING_COST = 8
+
 
 def read_parquet(spark: SparkSession, path: Location) -> DataFrame:
     """Read a Parquet table, raising ``FileNotFoundError`` if there is none."""
     return spark.read.parquet(paths.existing(spark, path))
 
 
-def _has_whole_lines(spark: SparkSession, path: str) -> bool:
-    """True if every line of every file is a whole record."""
-    line = F.col("value")
-    return spark.read.text(path).where(line.contains('"') & ends_inside_quotes(line)).isEmpty()
-
-
-def _csv_reader(spark: SparkSession, keep_empty_text: bool = True, split: bool = False) -> DataFrameReader:
-    null_marker = _UNUSED_TEXT if keep_empty_text else ""
-    return spark.read.options(**_CSV_DIALECT, nullValue=null_marker, multiLine=not split)
-
-
 def read_csv(
     spark: SparkSession, path: Location, keep_empty_text: bool = True, split_above: int = 128 << 20
 ) -> DataFrame:
@@ -42,14 +34,20 @@ def read_csv(
 
     An empty field is null; a quoted empty field is empty text if ``keep_empty_text``. Part files whose headers
     disagree are an error rather than being bound by position. Files over ``split_above`` bytes are read by many
-    tasks, once a parallel scan has shown that no value holds a line break.
+    tasks if no value spans lines. A single file of several times that size is, too, even if some do.
     """
-    path = paths.existing(spark, path)
+    path, dialect = paths.existing(spark, path), _KEEPING_EMPTY_TEXT if keep_empty_text else _CSV_DIALECT
     n_files, largest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length")).first()
-    split = n_files > 0 and largest > split_above and _has_whole_lines(spark, path)
-    reader = _csv_reader(spark, keep_empty_text, split)
+    by_line = n_files > 0 and largest > split_above and has_whole_lines(spark, path)
     # The header check trips over unnamed and repeated columns, so a single file, which can't disagree, is spared it.
-    return reader.csv(path, enforceSchema=n_files == 1)
+    table = spark.read.options(**dialect).csv(path, header=True, multiLine=not by_line, enforceSchema=n_files == 1)
+    worth_joining = n_files == 1 and not by_line and largest > _JOINING_COST * split_above
+    records = join_lines(spark, path) if worth_joining else None
+    if records is None:
+        return table
+    # The parser takes a NUL at the end of its text for the end itself, so a spare field goes last.
+    fields = F.from_csv(F.concat("record", F.lit(",-")), f"{table.schema.toDDL()}, _spare string", dialect)
+    return records.select(F.inline(F.array(fields))).drop("_spare")
 
 
 def read_table(spark: SparkSession, path: Location, keep_empty_text: bool = True) -> DataFrame:
@@ -78,8 +76,9 @@ def write_csv(table: DataFrame, folder: Location, name: str, rows_per_file: int
     Quotes, line breaks and padding survive the round trip, and an empty table keeps its header.
     """
     path = _output_path(table, folder, f"{name}.csv")
-    table.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
-    return _csv_reader(table.sparkSession).csv(paths.literal(path), table.schema)
+    table.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite", header=True)
+    reader = table.sparkSession.read.options(**_KEEPING_EMPTY_TEXT)
+    return reader.csv(paths.literal(path), table.schema, header=True, multiLine=True)
 
 
 def write_parquet(table: DataFrame, folder: Location, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.session import new_work_folder, shared_folder
+from shelfcast.sources.large_csv import join_lines
 from shelfcast.sources.store import Table, TableStore
 from shelfcast.sources.tables import read_csv, read_export, read_table, write_csv, write_parquet
 from tests.support import assert_rows, rows
@@ -72,14 +73,33 @@ def test_a_file_with_byte_order_mark_and_crlf(spark, tmp_path):
         assert_rows(read_csv(spark, tmp_path, split_above=split_above).select("id", "name"), [("1", "a"), ("2", None)])
 
 
-@pytest.mark.parametrize("last_name, is_split", [("b", True), ("b\n2,c", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_name, is_split):
-    (tmp_path / "t.csv").write_text("id,name\n" + f'1,"a,""{"x" * 90}"\n' * 100_000 + f'1,"{last_name}"\n')
+@pytest.mark.parametrize(
+    "last_field, last_name, is_split",
+    [('"b"', "b", True), ('"b\n2,c"', "b\n2,c", True), ('"b\n2,c",8" pie', "b\n2,c", False)],
+    ids=["whole lines", "a value spans lines", "a stray quote too"],
+)
+def test_a_large_file_is_split_where_that_is_safe(spark, many_partitions, tmp_path, last_field, last_name, is_split):
+    (tmp_path / "t.csv").write_text("id,name\n" + f'1,"a,""{"x" * 90}"\n' * 100_000 + f"1,{last_field}\n")
     table = read_csv(spark, tmp_path / "t.csv", split_above=1 << 20)
     assert_rows(table.groupBy("name").count(), [(f'a,"{"x" * 90}', 100_000), (last_name, 1)])
     assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+@pytest.mark.parametrize("ending, keep_empty_text", [("\n", True), ("\r\n", False)])
+def test_values_that_span_lines_and_splits_are_put_together(spark, many_partitions, tmp_path, ending, keep_empty_text):
+    def field(text):
+        return "" if text is None else '"' + text.replace('"', '""') + '"'
+
+    texts = [*TEXTS, "line\n" * 20_000, '"\n"\n\n', "a.b", "c d"]
+    records = [(left, right) for left in texts for right in texts]
+    lines = [",".join(map(field, record)) for record in [("a.b", "c d"), *records]]
+    (tmp_path / "t.csv").write_bytes((ending * 2).join(lines).encode("utf-8-sig"))
+    assert join_lines(spark, str(tmp_path)) is not None
+    table = read_csv(spark, tmp_path / "t.csv", keep_empty_text, split_above=0)
+    assert table.columns == ["a.b", "c d"]
+    assert_rows(table, records if keep_empty_text else [(left or None, right or None) for left, right in records])
+
+
 def test_a_file_may_have_unnamed_and_repeated_extra_columns(spark, tmp_path):
     (tmp_path / "t.csv").write_text(",id,note,note,\n0,a,x,y,\n")
     table = read_csv(spark, tmp_path / "t.csv")
