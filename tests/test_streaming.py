@@ -88,6 +88,20 @@ def test_a_file_with_an_old_time_stamp_still_counts(spark, awkward_dir, tmp_path
     assert sum(tally.n_rows for tally in ledger.ingest_tally(store).collect()) == 20
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward_dir, database, tmp_path):
+    landing, store = str(tmp_path / "landing"), TableStore(spark, tmp_path / "store")
+    backlog, latest = inputs.weekly_loads(inputs.table(spark, awkward_dir, "sales_ledger"), "load_date", 2).values()
+    backlog.write.parquet(landing)
+    query = runner.start(runner.ledger_stream(spark, landing), ledger.update_daily_totals, store, every="1 second")
+    try:
+        query.processAllAvailable()
+        latest.write.parquet(landing, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(store.read(ledger.DAILY_TOTALS), database, results_sql.DAILY_TOTALS)
+
+
 def test_category_demand(feed, database, cleaned):
     store = feed(partial(ledger.update_category_demand, products=cleaned))
     assert_matches_sql(store.read(ledger.CATEGORY_DEMAND), database, results_sql.CATEGORY_DEMAND)

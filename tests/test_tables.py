@@ -1,11 +1,12 @@
 """CSV and Parquet tables, the table store and the shared folder. The odd texts are made up for the tests."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.session import new_work_folder, shared_folder
+from shelfcast.session import cached, new_work_folder, run_together, shared_folder
 from shelfcast.sources.large_csv import join_lines
 from shelfcast.sources.store import Table, TableStore
 from shelfcast.sources.tables import read_csv, read_export, read_table, write_csv, write_parquet
@@ -159,6 +160,29 @@ def test_a_failed_load_leaves_every_table_as_it_was(spark, tmp_path):
         store.load("../three", {STOCK: stock(spark)})
 
 
+def test_a_load_is_refused_if_another_job_wrote_meanwhile(spark, tmp_path):
+    store, other = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
+
+    def write_then_be_overtaken(*arguments):
+        run_together(*arguments)
+        overtaking.stop()
+        other.load("theirs", {STOCK: stock(spark, ("a", 2))})
+
+    overtaking = mock.patch("shelfcast.sources.store.run_together", write_then_be_overtaken)
+    overtaking.start()
+    with pytest.raises(RuntimeError, match="Another job wrote"):
+        store.load("ours", {STOCK: stock(spark, ("a", 1))})
+    assert_rows(store.read(STOCK), [("a", 2)])
+
+
+def test_caching_ends_with_the_block_unless_the_caller_began_it(spark):
+    own, callers = spark.range(11), spark.range(12).persist()
+    with cached(own), cached(callers):
+        assert own.is_cached
+    assert (own.is_cached, callers.is_cached) == (False, True)
+    callers.unpersist()
+
+
 def test_work_goes_to_the_folder_that_the_cluster_names():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
