@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -67,6 +67,23 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once as compressed Parquet in the shared folder, and read it from there.
+
+    Unlike a checkpoint, the copy can be read column by column, and its size is known when joins are planned.
+    """
+    spark = table.sparkSession
+    folder = new_work_folder(spark, purpose)
+    table.write.parquet(folder, compression="zstd")
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def stored_with_totals(table: DataFrame, purpose: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a table like ``stored``, and give the named aggregates of its rows."""
+    copy = stored(table, purpose)
+    return copy, copy.agg(*[total.alias(name) for name, total in totals.items()]).first().asDict()
+
+
 @contextmanager
 def cached(table: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Lineage is kept, so lost partitions are recomputed.
@@ -90,9 +107,14 @@ def cached(table: DataFrame, keep_partitions: bool = False) -> Iterator[DataFram
         table.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
 def spread(table: DataFrame, *key: str) -> DataFrame:
     """Deal rows that are about to multiply out to all shuffle partitions, rather than coalescing them by size."""
-    return table.repartition(int(table.sparkSession.conf.get(_PARTITIONS_SETTING)), *key)
+    return table.repartition(shuffle_partitions(table.sparkSession), *key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -23,6 +23,12 @@ def _resolve(spark: SparkSession, location: Location):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def as_uri(spark: SparkSession, location: Location) -> str:
+    """The full URI, scheme included, that Spark takes a path to mean."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def _matches(spark: SparkSession, pattern: Location):
     file_system, path = _resolve(spark, pattern)
     return file_system.globStatus(path) or ()
