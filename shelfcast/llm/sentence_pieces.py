@@ -132,7 +132,8 @@ def encode_pieces(docs: DataFrame, model_file: Location, chunk_chars: int = 1 <<
         model = PieceModel(vocabulary.value)
 
         def between(text: str, first_cut: int, entry: int, last_cut: int, leave: int) -> str:
-            return text[model.states(text, first_cut)[entry][0] : model.states(text, last_cut)[leave][0]]
+            start = model.states(text, first_cut)[entry][0] if first_cut else len(_FENCE)
+            return text[start : model.states(text, last_cut)[leave][0]]
 
         for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
             spans = map(between, *(batch[name].to_pylist() for name in ("text", "first_cut", "entry", "last_cut", "leave")))
