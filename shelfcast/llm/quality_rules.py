@@ -18,28 +18,27 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def ngram_log_ratios(
-    docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, smoothing: float = 4.0
+    docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, smoothing: float = 32.0
 ) -> list[float]:
     """For each hash bucket, the log of its probability in ``trusted`` texts over that in all ``docs``.
 
-    Every n-gram of both tables is counted, map-side; only one row per bucket reaches the caller. The trusted counts
-    get ``smoothing`` pseudo-counts per bucket that follow the corpus, so that little trusted text gives ratios near
-    0 rather than noise, and none gives exactly 0.
+    Every n-gram of both tables is counted, map-side; only one row per bucket reaches the caller. Both multinomials are
+    mixed with a uniform one that weighs as much as ``smoothing`` trusted n-grams per bucket, so that little trusted text
+    gives ratios near 0 rather than noise, and none gives exactly 0.
     """
     both = docs.select(whole_text(), F.lit(0).alias("table")).union(trusted.select(whole_text(), F.lit(1)))
     ngrams = both.select("table", F.explode(let(_hashes(words(F.col("text"))), _ngrams)).alias("ngram"))
     cell = F.col("table") * buckets + F.pmod("ngram", buckets).cast("int")
     counts = dict(ngrams.groupBy(cell).count().collect())
-    raw = [counts.get(bucket, 0) + 1 for bucket in range(buckets)]
-    target = [counts.get(buckets + bucket, 0) for bucket in range(buckets)]
-    n_raw, n_target, prior = sum(raw), sum(target), smoothing * buckets
-    return [math.log((seen * n_raw / overall + prior) / (n_target + prior)) for seen, overall in zip(target, raw)]
+    raw, target = ([counts.get(first + bucket, 0) for bucket in range(buckets)] for first in (0, buckets))
+    share = sum(target) / max(sum(raw), 1)
+    return [math.log((seen + smoothing) / (overall * share + smoothing)) for seen, overall in zip(target, raw)]
 
 
 def judge_quality(
     docs: DataFrame,
     log_ratios: Sequence[float],
-    min_log_ratio: float = -0.05,
+    min_log_ratio: float = -0.06,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
