@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from shelfcast.llm.columns import let, whole_text, words
 
 _DIGITS = 8
+# The lowest rank is exponential with a mean of 1 / words. It exceeds this many means less often than hashes collide.
+_HOPELESS = 45.0
 
 
 def fingerprint(docs: DataFrame, samples: int = 32, key: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Give each row's ``key`` columns and its ``fingerprint``: eight hex digits for each of ``samples`` samples.
+    """Give each row's short ``key`` columns and its ``fingerprint``: eight hex digits for each of ``samples`` samples.
 
     Equal texts have equal fingerprints, as have all texts that are null, empty or blank. Long texts are sampled
     whole. Repeated rows, and rows with null or shared keys, each give a row of their own. Other columns are ignored,
@@ -26,8 +28,9 @@ def fingerprint(docs: DataFrame, samples: int = 32, key: Sequence[str] = ("doc_i
     keys = [f"key_{number}" for number in range(len(key))]
     keyed = docs.select(*key, F.xxhash64(whole_text()), "text").toDF(*keys, "tag", "text")
     terms = keyed.select(*keys, "tag", F.posexplode_outer(let(hashes, _weighted_terms)).alias("number", "term"))
+    terms = terms.select(*keys, "tag", "number", "term.*")
     names = [f"sample_{sample}" for sample in range(samples)]
-    ranks = (_rank(F.col("term.hash"), F.col("term.weight"), sample) for sample in range(samples))
+    ranks = (_rank(F.col("hash"), F.col("weight"), F.col("hopeless"), sample) for sample in range(samples))
     copies = F.count_if(F.coalesce("number", F.lit(0)) == 0).alias("copies")
     sampled = terms.groupBy(*keys, "tag").agg(copies, *(F.min(rank).alias(name) for rank, name in zip(ranks, names)))
     # A rank depends on nothing but the term and its level, so the lowest rank names the sample.
@@ -44,11 +47,12 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _weighted_terms(ordered: Column) -> Column:
-    """Run-length encode sorted word hashes into ``hash`` and ``weight``."""
+    """Run-length encode sorted word hashes into ``hash`` and ``weight``, with the rank that is ``hopeless``."""
 
     def term(ends: Column, end: Column, at: Column) -> Column:
         weight = end - F.coalesce(F.get(ends, at - 1), F.lit(-1))
-        return F.struct(ordered[end].alias("hash"), weight.cast("double").alias("weight"))
+        hopeless = (_HOPELESS / F.size(ordered)).alias("hopeless")
+        return F.struct(ordered[end].alias("hash"), weight.cast("double").alias("weight"), hopeless)
 
     marked = F.transform(ordered, lambda value, at: F.when(value == F.get(ordered, at + 1), -1).otherwise(at))
     return let(F.array_remove(marked, -1), lambda ends: F.transform(ends, lambda end, at: term(ends, end, at)))
@@ -59,14 +63,15 @@ def _uniform(bits: Column, first: int, count: int) -> Column:
     return (F.shiftright(bits, first).bitwiseAND((1 << count) - 1) + 0.5) * 2.0**-count
 
 
-def _rank(term: Column, weight: Column, sample: int) -> Column:
+def _rank(term: Column, weight: Column, hopeless: Column, sample: int) -> Column:
     """Ioffe's ``a = c / exp(r (t - b + 1))`` with ``t = floor(ln(weight) / r + b)``, for a weight of 1 or more.
 
     ``r = -ln(u v)`` and ``c`` are Gamma(2, 1), and ``b = ln(u) / ln(u v)`` is uniform and independent of ``r``. Then
-    ``a = c v (u v)^t``, and ``t`` is 0 whenever ``weight * v < 1``, which spares most terms all but one logarithm.
+    ``a = c v (u v)^t``, and ``t`` is 0 whenever ``weight * v < 1``. A bound from ``-ln(x) >= 1 - x`` shows most
+    ranks to be hopeless without any logarithm; those are null.
     """
     bits = F.xxhash64(term, F.lit(sample))
     u, v = _uniform(F.xxhash64(bits), 0, 32), _uniform(bits, 0, 32)
-    c = -F.log(_uniform(bits, 32, 16) * _uniform(bits, 48, 16))
-    level = F.floor(F.log(u / weight) / F.log(u * v))
-    return c * v * F.when(weight * v < 1, 1.0).otherwise(F.pow(u * v, level))
+    product, level = _uniform(bits, 32, 16) * _uniform(bits, 48, 16), F.floor(F.log(u / weight) / F.log(u * v))
+    at_least = (1 - product) * v * F.when(weight * v < 1, 1.0).otherwise(u / weight)
+    return F.when(at_least < hopeless, -F.log(product) * v * F.when(weight * v < 1, 1.0).otherwise(F.pow(u * v, level)))
