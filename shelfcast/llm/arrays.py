@@ -79,6 +79,15 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each span of bytes; none may be empty."""
+    n_blocks = (ends - starts + 7) >> 3
+    at = np.repeat(starts, n_blocks) + 8 * ranges(0, n_blocks)
+    left = (np.repeat(ends, n_blocks) - at).view(np.uint64)
+    blocks = eight_bytes(data)[at] << (64 - 8 * np.minimum(left, 8))
+    return np.add.reduceat(mix(mix(blocks) + left), offsets_of(n_blocks)[:-1])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> Ragged:
     """A 64-bit hash for each run of bytes between ASCII white space, text by text."""
     blank = (data == 32) | ((data >= 9) & (data <= 13))
@@ -86,12 +95,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> Ragged:
     gap[1:-1] = blank[:-1] | blank[1:]
     gap[offsets] = True
     starts, ends = np.flatnonzero(gap[:-1] & ~blank), np.flatnonzero(gap[1:] & ~blank) + 1
-    n_blocks = (ends - starts + 7) >> 3
-    at = np.repeat(starts, n_blocks) + 8 * ranges(0, n_blocks)
-    left = (np.repeat(ends, n_blocks) - at).view(np.uint64)
-    blocks = eight_bytes(data)[at] << (64 - 8 * np.minimum(left, 8))
-    hashes = np.add.reduceat(mix(mix(blocks) + left), offsets_of(n_blocks)[:-1])
-    return hashes, np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(hashes: np.ndarray, offsets: np.ndarray, size: int) -> Ragged:

@@ -8,6 +8,7 @@ of the corpus has padding.
 """
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Batches, as_binary, flat_bytes, offsets_of, owners, ranges, slices
 from shelfcast.llm.columns import doc_id, whole_text
-from shelfcast.llm.tokenizing import TEXT_BYTES_PER_CALL, DocumentEncoder, share_vocabulary
+from shelfcast.llm.tokenizing import TEXT_BYTES_PER_CALL, DocumentEncoder, share_model
 from shelfcast.operators.ordering import with_running_total
 from shelfcast.session import stored
 from shelfcast.sources.paths import Location
@@ -100,13 +101,12 @@ def pack(
     """
     if window < 1 or (targets and (min(targets.values()) <= 0 or sum(targets.values()) > 1 + 1e-9)):
         raise ValueError("The window and the target shares must be positive, and the shares sum to at most 1")
-    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_file)
-    compact = np.min_scalar_type(DocumentEncoder(vocabulary.value, end_id).largest_id)
+    encoder = share_model(docs.sparkSession, tokenizer_file, partial(DocumentEncoder, end_id=end_id))
+    compact = np.min_scalar_type(encoder().largest_id)
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = DocumentEncoder(vocabulary.value, end_id)
         for batch in slices(batches, "text", TEXT_BYTES_PER_CALL):
-            ids, offsets = encoder(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             tokens = batch.drop_columns("text").append_column("doc_tokens", pa.array(np.diff(offsets)))
             yield tokens.append_column("ids", as_binary(ids.astype(compact), offsets))
 

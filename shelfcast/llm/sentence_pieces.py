@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from shelfcast.llm import arrays
 from shelfcast.llm.columns import DOC_KEY, doc_key, whole_text
 from shelfcast.llm.max_plus import MATRIX, MATRIX_TYPE, boundary_states
-from shelfcast.llm.tokenizing import TEXT_BYTES_PER_CALL, WordMemo, share_vocabulary
+from shelfcast.llm.tokenizing import TEXT_BYTES_PER_CALL, WordMemo, share_model
 from shelfcast.session import spread, stored
 from shelfcast.sources.paths import Location
 
@@ -108,8 +108,8 @@ def encode_pieces(docs: DataFrame, model_file: Location, chunk_chars: int = 1 <<
     A null or empty text has no ids. Repeated rows, and rows with null or shared ids, each give a row. Other columns are
     ignored, and an empty table stays empty.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, model_file)
-    checked = PieceModel(vocabulary.value)
+    shared = share_model(docs.sparkSession, model_file, PieceModel)
+    checked = shared()
     checked.check()
     margin = checked.longest
     if chunk_chars < margin:
@@ -123,13 +123,13 @@ def encode_pieces(docs: DataFrame, model_file: Location, chunk_chars: int = 1 <<
             yield pa.record_batch(columns, ["doc", "chunk", "first_cut", "last_cut", "text"])
 
     def weigh(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(vocabulary.value)
+        model = shared()
         for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
             matrices = map(model.transfer_matrix, *(batch[name].to_pylist() for name in ("text", "first_cut", "last_cut")))
             yield batch.select(["doc", "chunk"]).append_column("matrix", pa.array(matrices, MATRIX_TYPE))
 
     def trace(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(vocabulary.value)
+        model = shared()
 
         def between(text: str, first_cut: int, entry: int, last_cut: int, leave: int) -> str:
             start = model.states(text, first_cut)[entry][0] if first_cut else len(_FENCE)
@@ -141,7 +141,7 @@ def encode_pieces(docs: DataFrame, model_file: Location, chunk_chars: int = 1 <<
             yield batch.select(["doc", "chunk", "copies"]).append_column("ids", ids)
 
     def encode_whole(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(vocabulary.value)
+        model = shared()
         for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
             yield batch.select(["doc"]).append_column("ids", arrays.as_list(*model.encode(batch["text"])))
 
@@ -175,7 +175,7 @@ def decode_pieces(encoded: DataFrame, model_file: Location, column: str = "text"
     empty text, null and control ids add nothing, and bytes that aren't UTF-8 become U+FFFD. An id outside the vocabulary
     is an error. Every row is decoded on its own, however long.
     """
-    surfaces = PieceModel(share_vocabulary(encoded.sparkSession, model_file).value).surfaces()
+    surfaces = share_model(encoded.sparkSession, model_file, PieceModel)().surfaces()
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:

@@ -7,6 +7,7 @@ filter per row group rules out ids that fall between its limits but are absent.
 
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Batches, as_list, flat_list, slices
 from shelfcast.llm.columns import doc_id, whole_text
-from shelfcast.llm.tokenizing import TEXT_BYTES_PER_CALL, DocumentEncoder, share_vocabulary
+from shelfcast.llm.tokenizing import TEXT_BYTES_PER_CALL, DocumentEncoder, share_model
 from shelfcast.operators.ordering import with_running_total
 from shelfcast.session import stored
 from shelfcast.sources import paths
@@ -39,12 +40,11 @@ def write_tokens(
     an id are all stored, ordered by text. Other columns are ignored, and an empty table gives a readable, empty
     store. Spark's commit protocol publishes the files, so a retried task leaves no duplicates.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_file)
+    encoder = share_model(docs.sparkSession, tokenizer_file, partial(DocumentEncoder, end_id=end_id))
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = DocumentEncoder(vocabulary.value, end_id)
         for batch in slices(batches, "text", TEXT_BYTES_PER_CALL):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_list(*encoder(batch["text"]))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_list(*encoder().encode(batch["text"]))})
 
     # Texts are smaller than their ids, so they are sorted first and encoded afterwards.
     ordered = docs.select(doc_id(), whole_text()).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

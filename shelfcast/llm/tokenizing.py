@@ -1,25 +1,29 @@
-"""Tokenising batches of texts so that a task pays for each distinct word only once."""
+"""Tokenising batches of texts so that a worker pays for each distinct word only once."""
 
 import os
 import re
 import string
+from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import accumulate, chain
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfcast.llm.arrays import Ragged, as_binary, flat_bytes, offsets_of, ranges
+from shelfcast.llm.arrays import Ragged, as_binary, flat_bytes, offsets_of, ranges, span_hashes
 from shelfcast.sources.paths import Location
 
-TEXT_BYTES_PER_CALL = 3 << 20
-_REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 1 << 14
+Model = TypeVar("Model")
+
+TEXT_BYTES_PER_CALL = 1 << 20
+_REMEMBERED_BYTES = 20 << 20
+_SLOTS = 1 << 22
+_WORDS_PER_CALL = 1 << 9
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
@@ -31,44 +35,74 @@ def vocabulary_file(name: str, folder: Location | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def share_vocabulary(spark: SparkSession, path: Location) -> Broadcast:
-    """Send a tokenizer file to the executors. Its size is set by the vocabulary, not by the corpus."""
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+def share_model(spark: SparkSession, path: Location, build: Callable[[bytes], Model]) -> Callable[[], Model]:
+    """Broadcast a tokenizer file, whose size the vocabulary bounds, and give a function for its model.
+
+    A Python worker keeps a broadcast value between the tasks that use it, and with it the model and its memo.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_bytes()})
+
+    def model() -> Model:
+        if "model" not in shared.value:
+            shared.value["model"] = build(shared.value["definition"])
+        return shared.value["model"]
+
+    return model
 
 
 class WordMemo:
-    """Encodes texts word by word, remembering the ids of a bounded number of words."""
+    """Encodes texts word by word, remembering the ids of a bounded amount of words.
+
+    A word's hash picks the one slot where it may be remembered, and its bytes are compared with the word there.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
         self._encode_words = encode_words
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._lengths = np.empty(0, np.int32), np.empty(0, np.int64)
+        """Leave only entry 0, the empty word, which every slot then names."""
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._bytes, self._ids = bytearray(), array("i")
+        self._word_starts, self._id_starts = array("i", [0, 0]), array("i", [0, 0])
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The entry of each of some distinct words, after learning those that are new."""
+        data, offsets = flat_bytes(words)
+        slots = (span_hashes(data, offsets[:-1], offsets[1:]) % _SLOTS).view(np.int64)
+        entries, n_known = self._slots[slots], len(self._word_starts) - 1
+        new = np.flatnonzero(pc.not_equal(self._spelt(entries), words).to_numpy(zero_copy_only=False))
+        entries[new] = self._slots[slots[new]] = n_known + np.arange(len(new))
+        self._learn(words.take(new))
+        return entries
+
+    def _spelt(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._word_starts), pa.py_buffer(self._bytes)]
+        return pa.Array.from_buffers(pa.binary(), len(self._word_starts) - 1, buffers).take(entries)
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for first in range(len(self._words), len(words), _WORDS_PER_CALL):
-            encoded = self._encode_words(words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_pylist())
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self._words, self._ids, self._lengths = words, np.concatenate(ids), np.concatenate(lengths)
+        data, offsets = flat_bytes(words)
+        self._word_starts.fromlist((len(self._bytes) + offsets[1:]).tolist())
+        self._bytes += data.tobytes()
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            encoded = self._encode_words(texts[first : first + _WORDS_PER_CALL])
+            self._id_starts.extend(accumulate(map(len, encoded), initial=self._id_starts.pop()))
+            self._ids.fromlist(list(chain.from_iterable(encoded)))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, splits: np.ndarray) -> Ragged:
         """The ids of each text. ``splits[i]`` says that no token spans bytes ``i`` and ``i + 1``."""
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
+        if len(self._bytes) > _REMEMBERED_BYTES:
             self._forget()
         starts_word = np.zeros(len(data) + 1, bool)
         starts_word[1:-1] = splits
         starts_word[offsets] = True
         starts = np.flatnonzero(starts_word)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, as_binary(data, starts)]).dictionary_encode()
-        self._learn(coded.dictionary)
-        entries = coded.indices.to_numpy()[known:]
-        lengths = self._lengths[entries]
-        ids = self._ids[ranges(offsets_of(self._lengths)[entries], lengths)]
+        coded = as_binary(data, starts).dictionary_encode()
+        entries = self._entries(coded.dictionary)
+        id_starts, words = np.frombuffer(self._id_starts, np.int32), coded.indices.to_numpy()
+        firsts, lengths = id_starts[entries][words], (id_starts[entries + 1] - id_starts[entries])[words]
+        ids = np.frombuffer(self._ids, np.int32)[ranges(firsts, lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(starts, offsets)]
 
 
@@ -89,7 +123,7 @@ class DocumentEncoder:
         self._spelling[ord(" ")] = self._spell(" a").removesuffix("a")
         self._memo = WordMemo(self._encode_words)
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or re.search("[ \n,.]", token.content) for token in added):
+        if any(token.lstrip or token.rstrip or re.search("(?s).[\0-;]", token.content) for token in added):
             self._memo = None
         elif self._by_word(pa.array([_PROBE]))[0].tolist() != self._encode(_PROBE):
             self._memo = None
@@ -113,17 +147,33 @@ class DocumentEncoder:
 
     def _by_word(self, texts: pa.Array) -> Ragged:
         data, offsets = flat_bytes(texts)
-        visible, folded, after = (data > 32) & (data < 127), data[:-1] | 32, data[1:]
-        beside_visible = visible[:-1].copy()
-        beside_visible[:-1] |= visible[2:]
-        letter = (folded >= ord("a")) & (folded <= ord("z"))
-        stop = (after == ord("\n")) | (after == ord(",")) | (after == ord("."))
-        return self._memo.encode(data, offsets, ((after == ord(" ")) & beside_visible) | (letter & stop))
-
-    def __call__(self, texts: pa.Array) -> Ragged:
+        return self._memo.encode(data, offsets, _word_ends(data))
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each text."""
         if self._memo:
             ids, offsets = self._by_word(texts)
         else:
             encoded = [self._encode(text) for text in texts.to_pylist()]
             ids, offsets = np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded)))
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each pair of neighbouring bytes, whether byte-level tokenizers always split between them."""
+    padded = np.pad(data, 1)
+    earlier, before, after, later = padded[:-3], data[:-1], data[1:], padded[3:]
+
+    def visible(byte: np.ndarray) -> np.ndarray:
+        return (byte > 32) & (byte < 127)
+
+    def letter(byte: np.ndarray) -> np.ndarray:
+        return (byte | 32) - ord("a") < 26
+
+    # 0xC3 starts the accented Latin letters, and the signs for times and divided by.
+    accented = (earlier == 0xC3) & (before | 32 != 0xB7)
+    return (
+        ((after == ord(" ")) & (visible(before) | visible(later)))
+        | ((letter(before) | accented) & (after <= ord(";")))
+        | (visible(earlier) & (before == ord("\n")) & (letter(after) | (after == 0xC3)))
+    )
