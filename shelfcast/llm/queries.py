@@ -50,15 +50,9 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
-    model = vocabulary_file("piece_bpe_32k.model")
-    both = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(table(spark, data_dir, "documents"), model), model)
-    return both.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        F.sha2("text", 256).alias("decoded_sha256"),
-        (F.hash("text") == F.col("text_hash")).alias("round_trip"),
-    )
+    docs, model = table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model")
+    n_tokens, digest = F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return sentence_pieces.encode_pieces(docs, model, verify=True).select("doc_id", n_tokens, "ids", digest, "round_trip")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ _SPACE = "▁"
 # No piece holds this character, so nothing merges across it. It also stands at both ends of a giant document.
 _FENCE = "\0"
 _WORD_START = re.compile("(?<=[^ ]) ")
+_IDS_PER_CALL = 1 << 20
 _PROBE = "  Two  ﬁne\twords,\nＡ and 42 "
 
 
@@ -46,6 +47,7 @@ class PieceModel:
         self._ids = {self._pieces[number]: number for number in np.flatnonzero(~special).tolist()}
         self._fence_ids = len(model.encode(_FENCE))
         self._memo = WordMemo(self._encode_spans)
+        self._surfaces = self._spell_ids()
         self.longest = max(map(len, self._ids))
 
     def check(self) -> None:
@@ -90,8 +92,13 @@ class PieceModel:
         fits = self._ids.get(first, ids[0]) == ids[0] and self._ids.get(last, ids[-1]) == ids[-1]
         return float(self._scores[ids[:-1]].sum()) if fits else -np.inf
 
-    def surfaces(self) -> pa.Array:
-        """The bytes that each id stands for."""
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The UTF-8 bytes of each list of ids, without the space that the model puts before a text."""
+        data, offsets = arrays.flat_bytes(self._surfaces.take(ids.flatten()))
+        whole = arrays.as_binary(data, offsets[arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        return pc.if_else(pc.starts_with(whole, " "), pc.binary_replace_slice(whole, 0, 1, b""), whole)
+
+    def _spell_ids(self) -> pa.Array:
         surfaces = [piece.encode() for piece in self._pieces]
         for number in set(range(len(surfaces))) - set(self._ids.values()):
             is_byte, piece = self._model.is_byte(number), self._pieces[number]
@@ -99,8 +106,12 @@ class PieceModel:
         return pa.array(surfaces, pa.large_binary())
 
 
-def encode_pieces(docs: DataFrame, model_file: Location, chunk_chars: int = 1 << 14, fan_in: int = 256) -> DataFrame:
-    """Give every row's ``doc_id``, the Spark ``hash`` of its text as ``text_hash``, and the model's ``ids`` for it.
+def encode_pieces(
+    docs: DataFrame, model_file: Location, chunk_chars: int = 1 << 14, fan_in: int = 256, verify: bool = False
+) -> DataFrame:
+    """Give every row's ``doc_id`` and the model's ``ids`` for its text.
+
+    With ``verify``, the finished ids are also ``decoded`` again, and ``round_trip`` tells if that restored the text.
 
     Texts longer than two chunks of ``chunk_chars`` characters are spread over tasks and scanned, ``fan_in`` matrices at a
     time. A shorter text is a single chunk whose boundary states are known, so it is encoded where it lies.
@@ -109,9 +120,8 @@ def encode_pieces(docs: DataFrame, model_file: Location, chunk_chars: int = 1 <<
     ignored, and an empty table stays empty.
     """
     shared = share_model(docs.sparkSession, model_file, PieceModel)
-    checked = shared()
-    checked.check()
-    margin = checked.longest
+    shared().check()
+    margin = shared().longest
     if chunk_chars < margin:
         raise ValueError(f"chunk_chars must be at least {margin}, the length of the longest piece")
 
@@ -145,10 +155,15 @@ def encode_pieces(docs: DataFrame, model_file: Location, chunk_chars: int = 1 <<
         for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
             yield batch.select(["doc"]).append_column("ids", arrays.as_list(*model.encode(batch["text"])))
 
+    def finish(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "ids", _IDS_PER_CALL):
+            yield batch.append_column("decoded", shared().decode(batch["ids"])) if verify else batch
+
+    finished = f"doc {DOC_KEY}, ids array<int>" + (", decoded binary" if verify else "")
     spelt = F.replace(F.make_valid_utf8(whole_text()), F.lit(_SPACE), F.lit(" "))
     columns = doc_key().alias("doc"), F.when(whole_text() == "", "").otherwise(F.concat(F.lit(" "), spelt)).alias("text")
-    giant = F.length(whole_text()) > 2 * chunk_chars
-    short = docs.where(~giant).select(*columns).mapInArrow(encode_whole, f"doc {DOC_KEY}, ids array<int>")
+    giant = F.octet_length(whole_text()) > 2 * chunk_chars
+    short = docs.where(~giant).select(*columns).mapInArrow(lambda batches: finish(encode_whole(batches)), finished)
 
     layout = f"doc {DOC_KEY}, chunk int, first_cut int, last_cut int, text string"
     chunks = spread(docs.where(giant).select(*columns).mapInArrow(cut, layout), "doc", "chunk")
@@ -157,7 +172,9 @@ def encode_pieces(docs: DataFrame, model_file: Location, chunk_chars: int = 1 <<
     traced = chunks.join(states, ["doc", "chunk"]).mapInArrow(trace, f"doc {DOC_KEY}, chunk int, copies long, ids array<int>")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids")
     joined = traced.groupBy("doc", "copies").agg(in_order).select("*", F.explode(F.sequence(F.lit(1), "copies")))
-    return short.union(joined.select("doc", "ids")).select("doc.doc_id", F.col("doc.tag").alias("text_hash"), "ids")
+    encoded, decoded = short.union(joined.select("doc", "ids").mapInArrow(finish, finished)), F.col("decoded").cast("string")
+    checks = [decoded.alias("decoded"), (F.hash(decoded) == F.col("doc.tag")).alias("round_trip")] if verify else []
+    return encoded.select("doc.doc_id", "ids", *checks)
 
 
 def _chunks(text: str, size: int, margin: int) -> Iterator[tuple[int, int, int, str]]:
@@ -175,16 +192,11 @@ def decode_pieces(encoded: DataFrame, model_file: Location, column: str = "text"
     empty text, null and control ids add nothing, and bytes that aren't UTF-8 become U+FFFD. An id outside the vocabulary
     is an error. Every row is decoded on its own, however long.
     """
-    surfaces = share_model(encoded.sparkSession, model_file, PieceModel)().surfaces()
+    shared = share_model(encoded.sparkSession, model_file, PieceModel)
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        texts = [pa.array([], pa.binary())]
-        for part in arrays.slices(pa.table({"ids": ids}).to_batches(), "ids", 1 << 20):
-            data, offsets = arrays.flat_bytes(surfaces.take(part["ids"].flatten()))
-            rows = arrays.offsets_of(part["ids"].value_lengths().fill_null(0).to_numpy())
-            whole = arrays.as_binary(data, offsets[rows])
-            texts.append(pc.if_else(pc.starts_with(whole, " "), pc.binary_replace_slice(whole, 0, 1, b""), whole))
-        return pa.concat_arrays(texts)
+        parts = arrays.slices(pa.table({"ids": ids}).to_batches(), "ids", _IDS_PER_CALL)
+        return pa.concat_arrays([pa.array([], pa.binary()), *(shared().decode(part["ids"]) for part in parts)])
 
     return encoded.withColumn(column, F.make_valid_utf8(decoded("ids").cast("string")))
