@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
@@ -84,14 +84,21 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null text scores as an empty one, and long texts are measured whole. The score depends on the text alone, so
     repeated rows score alike. Columns named ``score`` or ``predicted`` are replaced; an empty table stays empty.
     """
+    return docs.withColumn("score", _score(model)).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
+
+def keep_predicted_good(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Keep, unchanged, the rows that ``score_quality`` would predict as good."""
+    return docs.where(_score(model) >= 0.5)
+
+
+def _score(model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(_sigmoid((_features(_measure_all(texts)) * model.weights).sum(axis=1)))
 
     # Marked so that a filter on the score isn't given a second copy of the function to run.
-    scored = docs.withColumn("score", score.asNondeterministic()(whole_text()))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return score.asNondeterministic()(whole_text())
 
 
 def _measure_all(texts: pa.Array) -> np.ndarray:

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = r"\x20\x09-\x0D"
+DOC_KEY = "struct<doc_id: long, tag: int>"
 
 
 def doc_id() -> Column:
@@ -23,7 +24,15 @@ def doc_key() -> Column:
     return F.struct(doc_id(), F.hash(whole_text()).alias("tag"))
 
 
-DOC_KEY = "struct<doc_id: long, tag: int>"
+def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join facts by their ``doc`` key. They go by ``facts.<name>``, so no column of ``docs`` can clash with them."""
+    return docs.join(facts.alias("facts"), doc_key() == F.col("facts.doc"), how)
+
+
+def columns_of(docs: DataFrame, **replacements: Column) -> list[Column]:
+    """A table's columns in order, with some replaced or added."""
+    own = [replacements.pop(name.lower(), docs[at]).alias(name) for at, name in enumerate(docs.columns)]
+    return [*own, *(value.alias(name) for name, value in replacements.items())]
 
 
 def words(text: Column) -> Column:

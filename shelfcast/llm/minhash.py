@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.columns import DOC_KEY, doc_key, whole_text
+from shelfcast.llm.columns import DOC_KEY, doc_key, whole_text, with_facts
 from shelfcast.llm.components import smallest_reachable
 from shelfcast.session import spread, stored, stored_with_totals
 
@@ -105,11 +105,11 @@ def drop_near_duplicates(
     verdicts = classes.groupBy("doc").agg(F.max(F.col("doc") == F.col("root")).alias("stays"), F.count("*").alias("n"))
     exceptions = verdicts.where(~F.col("stays") | (F.col("n") > 1))
     exceptions, totals = stored_with_totals(exceptions, "duplicates", repeated=F.count_if("stays"))
-    keyed = docs.select(doc_key().alias("doc"), F.struct("*").alias("row"))
-    kept = keyed.join(exceptions, "doc", "left_anti")
-    if totals["repeated"]:
-        kept = kept.union(keyed.join(exceptions.where("stays"), "doc", "left_semi").dropDuplicates(["doc"]))
-    return kept.select("row.*")
+    kept = with_facts(docs, exceptions, "left_anti")
+    if not totals["repeated"]:
+        return kept
+    repeated = with_facts(docs, exceptions.where("stays"), "left_semi")
+    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _takes_part() -> Column:

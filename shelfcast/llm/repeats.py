@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.columns import doc_key, let, whole_text
+from shelfcast.llm.columns import columns_of, doc_key, let, whole_text, with_facts
 from shelfcast.llm.suffix_sort import repeats_by_sorting
 from shelfcast.session import stored, stored_with_totals
 
@@ -47,13 +47,8 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, max_group: int =
     other. Rows with null or shared ids are told apart by their texts. A column named ``spans`` is replaced, and others
     pass through. An empty table stays empty.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be 8 or more")
-    marks = _marks(docs.select(doc_key().alias("doc"), whole_text()), min_bytes, max_group)
-    limits = marks.groupBy(_key()).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
-    spans = limits.select("doc", _union(F.col("start"), F.col("end")).alias("spans"))
-    keyed = docs.drop("spans").select(doc_key().alias("doc"), F.struct("*").alias("row"))
-    return keyed.join(spans, "doc", "left").select("row.*", F.coalesce("spans", F.array()).alias("spans"))
+    spans = F.coalesce("facts.spans", F.array())
+    return with_facts(docs, _spans(docs, min_bytes, max_group)).select(*columns_of(docs, spans=spans))
 
 
 def bytes_outside(text: Column, spans: Column, whole_characters: bool = False) -> Column:
@@ -75,12 +70,19 @@ def bytes_outside(text: Column, spans: Column, whole_characters: bool = False) -
     return let(text.cast("binary"), remains)
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 1024) -> DataFrame:
     """Cut what ``with_repeated_spans`` finds out of ``text``, at character boundaries. Other texts, null too, stay."""
-    rows = with_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")), min_bytes)
-    shorter = bytes_outside(F.col("text"), F.col("spans"), whole_characters=True).cast("string")
-    text = F.when(F.size("spans") > 0, shorter).otherwise(F.col("text"))
-    return rows.select(F.inline(F.array(F.col("row").withField("text", text))))
+    shorter = bytes_outside(F.col("text"), F.col("facts.spans"), whole_characters=True).cast("string")
+    text = F.when(F.col("facts.spans").isNotNull(), shorter).otherwise(F.col("text"))
+    return with_facts(docs, _spans(docs, min_bytes, max_group)).select(*columns_of(docs, text=text))
+
+
+def _spans(docs: DataFrame, min_bytes: int, max_group: int) -> DataFrame:
+    if min_bytes < 8:
+        raise ValueError("min_bytes must be 8 or more")
+    marks = _marks(docs.select(doc_key().alias("doc"), whole_text()), min_bytes, max_group)
+    limits = marks.groupBy(_key()).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
+    return limits.select("doc", _union(F.col("start"), F.col("end")).alias("spans"))
 
 
 def _key() -> Column:
@@ -156,7 +158,11 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = stretches.groupBy(_key()).agg(F.collect_set(F.struct("start", "end", "lead", "hot")).alias("wanted"))
 
     def cut(data: Column) -> Column:
-        return F.transform("wanted", lambda s: s.withField("context", F.substring(data, s.start + 1, s.end - s.start)))
+        def with_context(stretch: Column) -> Column:
+            context = F.substring(data, stretch["start"] + 1, stretch["end"] - stretch["start"]).alias("context")
+            return F.struct(*(stretch[name].alias(name) for name in ("start", "lead", "hot")), context)
+
+        return F.transform("wanted", with_context)
 
     return texts.join(wanted, "doc").select("doc.*", F.inline(let(F.col("text").cast("binary"), cut)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import entities
-from shelfcast.llm.columns import doc_key, let, whole_text
+from shelfcast.llm.columns import columns_of, doc_key, let, whole_text, with_facts
 from shelfcast.llm.entities import whole_word
 from shelfcast.session import stored, stored_with_totals
 
@@ -24,8 +24,8 @@ _DRAWS_IN_FORMAT = 6
 _MAX_DRAWS = 64
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace personal data in ``text``, and add ``n_entities``, the number of replaced mentions.
+def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) -> DataFrame:
+    """Replace personal data in ``text``, and ``with_count`` add ``n_entities``, the number of replaced mentions.
 
     E-mail addresses, phone, card, social-security and bank-account numbers, IP addresses and secrets keep their layout
     and check digits. Names are found after a title or a known given name, and then wherever their words recur in that
@@ -48,10 +48,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.concat_ws("", F.sort_array(F.collect_list(F.struct("at", "part")))["part"]).alias("rewritten"),
         (F.count("*") - 1).alias("n_entities"),
     )
-    keyed = docs.drop("n_entities").select(doc_key().alias("doc"), F.struct("*").alias("row"))
-    row = F.col("row").withField("text", F.coalesce("rewritten", "row.text"))
-    joined = keyed.join(rewritten, "doc", "left").select(row.alias("row"), F.coalesce("n_entities", F.lit(0)).alias("n"))
-    return joined.select("row.*", F.col("n").alias("n_entities"))
+    count = {"n_entities": F.coalesce("facts.n_entities", F.lit(0))} if with_count else {}
+    return with_facts(docs, rewritten).select(*columns_of(docs, text=F.coalesce("facts.rewritten", "text"), **count))
 
 
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
@@ -123,7 +121,8 @@ def _without_plain_words(parts: Column) -> Column:
     def folded(places: Column, at: Column, number: Column) -> Column:
         first = F.coalesce(F.get(places, number - 1) + 1, F.lit(0))
         plain = F.transform(F.slice(parts, first + 1, at - first), lambda part: F.concat(part["gap"], part["match"]))
-        return parts[at].withField("gap", F.concat_ws("", plain, parts[at]["gap"])).withField("at", at)
+        gap = F.concat_ws("", plain, parts[at]["gap"]).alias("gap")
+        return F.struct(at.alias("at"), gap, *(parts[at][name].alias(name) for name in ("match", "kind")))
 
     stays = F.transform(parts, lambda part, at: F.when(part["kind"].isNotNull() | part["match"].isNull(), at))
     return let(F.array_compact(stays), lambda places: F.transform(places, lambda at, number: folded(places, at, number)))
