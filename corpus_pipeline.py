@@ -16,8 +16,7 @@ MIN_REPEAT_BYTES = 200
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learnt from the folder's good labels and from ``docs``, rejects."""
     model = classifier.fit_quality_model(docs, queries.trusted_ids(spark, data_dir))
-    scored = classifier.score_quality(docs.select("text", F.struct("*").alias("row")), model)
-    return scored.where(F.col("predicted") == 1).select("row.*")
+    return classifier.keep_predicted_good(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,9 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets by surrogates drawn with the session's key."""
-    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    replaced = surrogates.replace_personal_data(rows, queries.surrogate_key(spark))
-    return _recounted(replaced.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
+    return _recounted(surrogates.replace_personal_data(docs, queries.surrogate_key(spark), with_count=False))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
