@@ -20,7 +20,9 @@ TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr
 # Surname endings that show the bearer's gender.
 GENDERED_ENDINGS = "ová ova ov eva ev ska ski dóttir ова ов ева ев ина ин ская ский ου ος ης".split()
 # Each script's vowels and consonants, and the digits. A character is replaced by one of its own class.
-CHARACTER_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуя", "бвгдзклмнпрстфхчш", "αεηιου", "βγδθκλμνπρστφχ", "0123456789")
+CHARACTER_CLASSES = (
+    "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуя", "бвгдзклмнпрстфхчш", "αεηιου", "βγδθκλμνπρστφχ", "0123456789"
+)
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -54,6 +56,7 @@ def whole_word(pattern: str) -> str:
 
 NAME_WORD = r"\p{Lu}(?:\p{Ll}{1,40}+|['’]\p{Lu}\p{Ll}{1,40}+)(?:\p{Lu}\p{Ll}{1,40}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_OPENING = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{_GIVEN})[ -](?:\p{{Lu}}\. )?"
 # A title or a known given name, and up to three more capitalised words.
-FULL_NAME = rf"(?=\p{{Lu}})(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{_GIVEN})[ -](?:\p{{Lu}}\. )?){NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+FULL_NAME = rf"(?=\p{{Lu}})(?:{_OPENING}){NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
 STRUCTURED = "|".join(PATTERNS.values())

@@ -41,8 +41,8 @@ def best_path(chain: list[np.ndarray], entry: int, leave: int) -> list[int]:
 def boundary_states(matrices: DataFrame, fan_in: int = 256) -> DataFrame:
     """From rows of ``doc``, ``chunk`` (from 0) and ``matrix``, give each chunk's ``entry`` and ``leave`` states.
 
-    A chain starts and ends in state 0. Going up, sections of ``fan_in`` matrices are multiplied; one task per chain then
-    finds the states between its sections; going down, each section finds the states between its chunks.
+    A chain starts and ends in state 0. Going up, sections of ``fan_in`` matrices are multiplied; one task per chain
+    then finds the states between its sections; going down, each section finds the states between its chunks.
     """
 
     def as_chain(cell: pa.Scalar) -> list[np.ndarray]:
@@ -63,7 +63,9 @@ def boundary_states(matrices: DataFrame, fan_in: int = 256) -> DataFrame:
     def steps(chains: DataFrame, *key: str) -> DataFrame:
         paths = chains.select(*key, traced("chain", "entry", "leave").alias("path"))
         ends = [F.slice("path", first, F.size("path") - 1).alias(name) for first, name in ((1, "entry"), (2, "leave"))]
-        return paths.select(*key, F.posexplode(F.arrays_zip(*ends)).alias("step", "ends")).select(*key, "step", "ends.*")
+        return paths.select(
+            *key, F.posexplode(F.arrays_zip(*ends)).alias("step", "ends")
+        ).select(*key, "step", "ends.*")
 
     section = F.floor(F.col("chunk") / fan_in).cast("int").alias("section")
     sections = stored(gathered(matrices, "chunk", "doc", section), "transfer-matrices")

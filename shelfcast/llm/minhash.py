@@ -124,7 +124,9 @@ def _classes(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     members = _neighbourhoods(_prefixes(usable, similarity))
     roots = smallest_reachable(_links(members, texts, similarity, block_shingles))
     firsts = usable.groupBy("digest").agg(F.min("doc").alias("node"))
-    by_set = stored(firsts.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root")), "sets")
+    by_set = stored(
+        firsts.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root")), "sets"
+    )
     alone = sketches.where(~_takes_part()).select("doc", "n_shingles", F.col("doc").alias("root"))
     return usable.join(by_set, "digest").select("doc", "n_shingles", "root").union(alone)
 
@@ -153,7 +155,9 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """
     counts = sketches.select(F.explode("tokens").alias("token")).groupBy("token").count()
     shared = stored(counts.where(F.col("count") > 1), "shared-tokens")
-    distinct = sketches.groupBy("digest", "n_shingles").agg(F.min("doc").alias("doc"), F.first("tokens").alias("tokens"))
+    distinct = sketches.groupBy("digest", "n_shingles").agg(
+        F.min("doc").alias("doc"), F.first("tokens").alias("tokens")
+    )
     postings = distinct.select("doc.*", "n_shingles", F.explode("tokens").alias("token")).join(shared, "token")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     ordered = postings.groupBy("doc_id", "tag", "n_shingles").agg(
@@ -174,7 +178,9 @@ def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
 
     Copies share dozens of lists. Bundled, each ``doc`` travels once per leader, with the ``tokens`` of those lists.
     """
-    lists = prefixes.groupBy("token").agg(F.min(F.struct("rarity", "doc"))["doc"].alias("leader"), F.count("*").alias("n"))
+    lists = prefixes.groupBy("token").agg(
+        F.min(F.struct("rarity", "doc"))["doc"].alias("leader"), F.count("*").alias("n")
+    )
     leaders = stored(lists.where(F.col("n") > 1).drop("n"), "leaders")
     bundled = prefixes.join(leaders, "token").groupBy("leader", "doc", "n_shingles")
     return stored(bundled.agg(F.collect_list("token").alias("tokens")), "neighbourhoods")
@@ -205,7 +211,9 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_s
     within = stored(merge(candidates.select("*", is_leader.alias("joined"), F.explode(own).alias("tile"))), "blocks")
 
     cut = within.join(sizes.where(F.col("blocks") > 1), "leader", "left_semi")
-    counts = cut.groupBy("leader").agg(blocks(~F.col("joined")).alias("strays"), blocks(F.col("joined")).alias("others"))
+    counts = cut.groupBy("leader").agg(
+        blocks(~F.col("joined")).alias("strays"), blocks(F.col("joined")).alias("others")
+    )
     unsettled, totals = stored_with_totals(counts.where(F.col("strays") > 0), "strays", rows=F.count("*"))
     if not totals["rows"]:
         return within.select("doc", "root")
@@ -221,7 +229,9 @@ def _merge_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Merge one tile's posting lists, giving each ``doc`` its ``root`` there and whether it ``joined`` the leader."""
     tile = tile.take(pc.sort_indices(tile["doc"].combine_chunks(), [("doc_id", "ascending"), ("tag", "ascending")]))
     shingles, offsets = similarity.sets(tile["text"])
-    signatures, sizes, min_collisions = similarity.signatures(shingles, offsets), np.diff(offsets), similarity.min_collisions
+    signatures, sizes, min_collisions = similarity.signatures(
+        shingles, offsets
+    ), np.diff(offsets), similarity.min_collisions
     vocabulary, numbers = np.unique(shingles, return_inverse=True)
     in_probe = np.zeros(len(vocabulary), bool)
     tokens, token_offsets = arrays.flat_list(tile["tokens"])
@@ -239,7 +249,9 @@ def _merge_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             continue
         probed[probe] = True
         lists = slice(token_offsets[probe], token_offsets[probe + 1])
-        met = np.bincount(posted[arrays.ranges(list_start[lists], list_end[lists] - list_start[lists])], minlength=len(roots))
+        met = np.bincount(
+            posted[arrays.ranges(list_start[lists], list_end[lists] - list_start[lists])], minlength=len(roots)
+        )
         others = np.flatnonzero((met > 0) & ~probed & (roots != roots[probe]))
         collisions = (signatures[others] == signatures[probe]).sum(axis=1)
         others = others[np.argsort(-collisions)[: np.count_nonzero(collisions >= min_collisions)]]

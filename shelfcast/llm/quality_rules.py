@@ -23,8 +23,8 @@ def ngram_log_ratios(
     """For each hash bucket, the log of its probability in ``trusted`` texts over that in all ``docs``.
 
     Every n-gram of both tables is counted, map-side; only one row per bucket reaches the caller. Both multinomials are
-    mixed with a uniform one that weighs as much as ``smoothing`` trusted n-grams per bucket, so that little trusted text
-    gives ratios near 0 rather than noise, and none gives exactly 0.
+    mixed with a uniform one that weighs as much as ``smoothing`` trusted n-grams per bucket, so that little trusted
+    text gives ratios near 0 rather than noise, and none gives exactly 0.
     """
     both = docs.select(whole_text(), F.lit(0).alias("table")).union(trusted.select(whole_text(), F.lit(1)))
     ngrams = both.select("table", F.explode(let(_hashes(words(F.col("text"))), _ngrams)).alias("ngram"))

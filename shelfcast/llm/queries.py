@@ -52,7 +52,9 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
     docs, model = table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model")
     n_tokens, digest = F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return sentence_pieces.encode_pieces(docs, model, verify=True).select("doc_id", n_tokens, "ids", digest, "round_trip")
+    return sentence_pieces.encode_pieces(docs, model, verify=True).select(
+        "doc_id", n_tokens, "ids", digest, "round_trip"
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,9 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents' token ids as ORC, and list from the files each document's place, length and checksum."""
     folder = new_work_folder(spark, "token-store")
-    token_store.write_tokens(table(spark, data_dir, "documents"), vocabulary_file("word_bpe_49k.json"), folder, end_id=1)
+    token_store.write_tokens(
+        table(spark, data_dir, "documents"), vocabulary_file("word_bpe_49k.json"), folder, end_id=1
+    )
     return token_store.table_of_contents(spark, folder)
 
 
@@ -84,7 +88,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, its likeness to the trusted documents, and whether the rules keep it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     ratios = quality_rules.ngram_log_ratios(docs, docs.join(trusted_ids(spark, data_dir), "doc_id", "left_semi"))
-    return quality_rules.judge_quality(docs, ratios).select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "log_ratio")
+    return quality_rules.judge_quality(docs, ratios).select(
+        "doc_id", *quality_rules.MEASURES, "base_failed", "kept", "log_ratio"
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,9 @@ def _marks(texts: DataFrame, min_bytes: int, max_group: int) -> DataFrame:
         shared = shared if has_bytes else stored(_with_bytes(shared, texts), "shared-stretches")
         if totals["to_sort"]:
             core = min_bytes - width + 1
-            marks.append(stored(repeats_by_sorting(shared.where("not hot"), totals["to_sort"], core, min_bytes), "marks"))
+            marks.append(
+                stored(repeats_by_sorting(shared.where("not hot"), totals["to_sort"], core, min_bytes), "marks")
+            )
         if not totals["hot"]:
             return reduce(DataFrame.union, marks)
         width = max(1, width // _NARROWING)
@@ -181,7 +183,9 @@ def _narrower_stretches(stretches: DataFrame, min_bytes: int, width: int) -> Dat
     def run(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         return _as_batches(_combined(cut(batches), min_bytes - width + 1, keep_bytes=True))
 
-    return stored(stretches.select("doc_id", "tag", "start", "lead", "context").mapInArrow(run, _STRETCHES), "stretches")
+    return stored(
+        stretches.select("doc_id", "tag", "start", "lead", "context").mapInArrow(run, _STRETCHES), "stretches"
+    )
 
 
 def _combined(stretches: Iterable[Stretch], core: int, keep_bytes: bool) -> Iterator[tuple]:

@@ -113,8 +113,8 @@ def encode_pieces(
 
     With ``verify``, the finished ids are also ``decoded`` again, and ``round_trip`` tells if that restored the text.
 
-    Texts longer than two chunks of ``chunk_chars`` characters are spread over tasks and scanned, ``fan_in`` matrices at a
-    time. A shorter text is a single chunk whose boundary states are known, so it is encoded where it lies.
+    Texts longer than two chunks of ``chunk_chars`` characters are spread over tasks and scanned, ``fan_in`` matrices
+    at a time. A shorter text is a single chunk whose boundary states are known, so it is encoded where it lies.
 
     A null or empty text has no ids. Repeated rows, and rows with null or shared ids, each give a row. Other columns are
     ignored, and an empty table stays empty.
@@ -128,14 +128,20 @@ def encode_pieces(
     def cut(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
             texts = enumerate(batch["text"].to_pylist())
-            row, *numbers, text = zip(*((at, *chunk) for at, whole in texts for chunk in _chunks(whole, chunk_chars, margin)))
-            columns = [batch["doc"].take(list(row)), *(pa.array(column, pa.int32()) for column in numbers), pa.array(text)]
+            row, *numbers, text = zip(
+                *((at, *chunk) for at, whole in texts for chunk in _chunks(whole, chunk_chars, margin))
+            )
+            columns = [
+                batch["doc"].take(list(row)), *(pa.array(column, pa.int32()) for column in numbers), pa.array(text)
+            ]
             yield pa.record_batch(columns, ["doc", "chunk", "first_cut", "last_cut", "text"])
 
     def weigh(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         model = shared()
         for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
-            matrices = map(model.transfer_matrix, *(batch[name].to_pylist() for name in ("text", "first_cut", "last_cut")))
+            matrices = map(
+                model.transfer_matrix, *(batch[name].to_pylist() for name in ("text", "first_cut", "last_cut"))
+            )
             yield batch.select(["doc", "chunk"]).append_column("matrix", pa.array(matrices, MATRIX_TYPE))
 
     def trace(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
@@ -146,7 +152,9 @@ def encode_pieces(
             return text[start : model.states(text, last_cut)[leave][0]]
 
         for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
-            spans = map(between, *(batch[name].to_pylist() for name in ("text", "first_cut", "entry", "last_cut", "leave")))
+            spans = map(
+                between, *(batch[name].to_pylist() for name in ("text", "first_cut", "entry", "last_cut", "leave"))
+            )
             ids = arrays.as_list(*model.encode(pa.array(spans, pa.string())))
             yield batch.select(["doc", "chunk", "copies"]).append_column("ids", ids)
 
@@ -161,7 +169,9 @@ def encode_pieces(
 
     finished = f"doc {DOC_KEY}, ids array<int>" + (", decoded binary" if verify else "")
     spelt = F.replace(F.make_valid_utf8(whole_text()), F.lit(_SPACE), F.lit(" "))
-    columns = doc_key().alias("doc"), F.when(whole_text() == "", "").otherwise(F.concat(F.lit(" "), spelt)).alias("text")
+    columns = doc_key().alias("doc"), F.when(whole_text() == "", "").otherwise(
+        F.concat(F.lit(" "), spelt)
+    ).alias("text")
     giant = F.octet_length(whole_text()) > 2 * chunk_chars
     short = docs.where(~giant).select(*columns).mapInArrow(lambda batches: finish(encode_whole(batches)), finished)
 
@@ -169,10 +179,14 @@ def encode_pieces(
     chunks = spread(docs.where(giant).select(*columns).mapInArrow(cut, layout), "doc", "chunk")
     chunks = stored(chunks.groupBy(chunks.columns).agg(F.count("*").alias("copies")), "chunks")
     states = boundary_states(chunks.mapInArrow(weigh, f"doc {DOC_KEY}, chunk int, matrix {MATRIX}"), fan_in)
-    traced = chunks.join(states, ["doc", "chunk"]).mapInArrow(trace, f"doc {DOC_KEY}, chunk int, copies long, ids array<int>")
+    traced = chunks.join(states, ["doc", "chunk"]).mapInArrow(
+        trace, f"doc {DOC_KEY}, chunk int, copies long, ids array<int>"
+    )
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids")
     joined = traced.groupBy("doc", "copies").agg(in_order).select("*", F.explode(F.sequence(F.lit(1), "copies")))
-    encoded, decoded = short.union(joined.select("doc", "ids").mapInArrow(finish, finished)), F.col("decoded").cast("string")
+    encoded, decoded = short.union(
+        joined.select("doc", "ids").mapInArrow(finish, finished)
+    ), F.col("decoded").cast("string")
     checks = [decoded.alias("decoded"), (F.hash(decoded) == F.col("doc.tag")).alias("round_trip")] if verify else []
     return encoded.select("doc.doc_id", "ids", *checks)
 
@@ -189,8 +203,8 @@ def decode_pieces(encoded: DataFrame, model_file: Location, column: str = "text"
     """Add, or replace, the column with the text that each row's ``ids`` stand for, without a shuffle.
 
     Decoding undoes encoding, except that the model reads the character U+2581 as a space. Null or empty ids give an
-    empty text, null and control ids add nothing, and bytes that aren't UTF-8 become U+FFFD. An id outside the vocabulary
-    is an error. Every row is decoded on its own, however long.
+    empty text, null and control ids add nothing, and bytes that aren't UTF-8 become U+FFFD. An id outside the
+    vocabulary is an error. Every row is decoded on its own, however long.
     """
     shared = share_model(encoded.sparkSession, model_file, PieceModel)
 

@@ -67,7 +67,9 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
         seed = F.sha2(F.concat_ws("\0", F.lit(derived), F.lit(draw), "kind", "value"), 256)
         fresh = let(seed, lambda bound: _draw(F.col("kind"), F.col("value"), bound, draw, derived))
         claims = F.array(
-            F.struct(F.when(F.col("settled"), F.col("surrogate")).otherwise(fresh).alias("claim"), F.lit(False).alias("real")),
+            F.struct(
+                F.when(F.col("settled"), F.col("surrogate")).otherwise(fresh).alias("claim"), F.lit(False).alias("real")
+            ),
             F.struct(F.col("value").alias("claim"), F.lit(True).alias("real")),
         )
         claimed = vault.select("kind", "value", "settled", F.inline(claims)).where("not real or kind != 'given name'")
@@ -89,13 +91,17 @@ def _mentions(docs: DataFrame) -> DataFrame:
     touched = docs.where(whole_text().rlike(whole_word(f"{entities.STRUCTURED}|{entities.FULL_NAME}")))
     texts = touched.select(doc_key().alias("doc"), whole_text()).distinct()
     name_words = F.split(F.concat_ws(" ", F.regexp_extract_all("text", F.lit(full_name), 0)), "[ .-]+")
-    texts = texts.select("*", F.explode(F.array(F.array_except(name_words, F.lit(["", *entities.TITLES])))).alias("names"))
+    texts = texts.select(
+        "*", F.explode(F.array(F.array_except(name_words, F.lit(["", *entities.TITLES])))).alias("names")
+    )
     pattern = F.when(F.size("names") > 0, either).otherwise(structured)
 
     def kind_of(match: Column) -> Column:
         given = [name for names in entities.GIVEN_NAMES.values() for name in names.split()]
         name = F.when(F.array_contains("names", match), F.when(match.isin(given), "given name").otherwise("name"))
-        return F.coalesce(*(F.when(match.rlike(rf"\A(?:{rule})\z"), kind) for kind, rule in entities.PATTERNS.items()), name)
+        return F.coalesce(
+            *(F.when(match.rlike(rf"\A(?:{rule})\z"), kind) for kind, rule in entities.PATTERNS.items()), name
+        )
 
     def part(gap: Column, match: Column) -> Column:
         return F.struct(gap.alias("gap"), match.alias("match"), kind_of(match).alias("kind"))
@@ -105,7 +111,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
     kind, match = F.col("kind"), F.col("match")
     lead = F.when(kind == "secret", entities.SECRET_LEAD).when(kind == "phone", rf"{entities.COUNTRY_CODE}|1(?=\D)")
     lead = F.coalesce(F.regexp_substr(match, F.concat(F.lit("^(?:"), lead, F.lit(")"))), F.lit(""))
-    rows = rows.select("doc", "at", "kind", F.concat("gap", lead).alias("before"), F.substr(match, F.length(lead) + 1).alias("surface"))
+    rows = rows.select(
+        "doc", "at", "kind", F.concat("gap", lead).alias("before"), F.substr(match, F.length(lead) + 1).alias("surface")
+    )
     value = (
         F.when(kind.isin(*_NUMBERS), F.regexp_replace("surface", r"\D", ""))
         .when(kind == "iban", F.replace("surface", F.lit(" ")))
@@ -125,7 +133,9 @@ def _without_plain_words(parts: Column) -> Column:
         return F.struct(at.alias("at"), gap, *(parts[at][name].alias(name) for name in ("match", "kind")))
 
     stays = F.transform(parts, lambda part, at: F.when(part["kind"].isNotNull() | part["match"].isNull(), at))
-    return let(F.array_compact(stays), lambda places: F.transform(places, lambda at, number: folded(places, at, number)))
+    return let(
+        F.array_compact(stays), lambda places: F.transform(places, lambda at, number: folded(places, at, number))
+    )
 
 
 def _by_character(text: Column, rule: Callable[[Column, Column], Column]) -> Column:
@@ -142,8 +152,12 @@ def _masked(text: Column, seed: Column) -> Column:
     def replacement(character: Column, at: Column) -> Column:
         small = F.lower(character)
         listed = [F.when(F.contains(F.lit(members), small), members) for members in entities.CHARACTER_CLASSES]
-        scripts = zip((r"\p{IsLatin}", r"\p{IsCyrillic}", r"\p{IsGreek}", r"[\p{L}\p{N}]"), entities.CHARACTER_CLASSES[::2])
-        picked = _pick(F.coalesce(*listed, *(F.when(small.rlike(script), vowels) for script, vowels in scripts), small), seed, at)
+        scripts = zip(
+            (r"\p{IsLatin}", r"\p{IsCyrillic}", r"\p{IsGreek}", r"[\p{L}\p{N}]"), entities.CHARACTER_CLASSES[::2]
+        )
+        picked = _pick(
+            F.coalesce(*listed, *(F.when(small.rlike(script), vowels) for script, vowels in scripts), small), seed, at
+        )
         return let(picked, lambda new: F.when(character == small, new).otherwise(F.upper(new)))
 
     return _by_character(text, replacement)
@@ -178,7 +192,9 @@ def _with_check_digits(kind: Column, value: Column, drawn: Column) -> Column:
     """Give a card its network's digit and a Luhn digit, and a bank account its country and mod-97 digits."""
     card = F.concat(F.left(value, F.lit(1)), F.substr(drawn, F.lit(3)))
     doubled = _by_character(
-        F.reverse(card), lambda digit, at: F.when(at % 2 == 0, F.translate(digit, "123456789", "246813579")).otherwise(digit)
+        F.reverse(card), lambda digit, at: F.when(
+            at % 2 == 0, F.translate(digit, "123456789", "246813579")
+        ).otherwise(digit)
     )
     luhn = F.pmod(-F.aggregate(F.split(doubled, ""), F.lit(0), lambda total, digit: total + digit.cast("int")), 10)
     country, account = F.left(value, F.lit(2)), F.substr(drawn, F.lit(5))
@@ -207,7 +223,9 @@ def _in_layout(kind: Column, surrogate: Column, surface: Column) -> Column:
         return F.regexp_count(text, F.lit("[0-9A-Z]"))
 
     def next_symbol(character: Column, at: Column) -> Column:
-        return F.when(symbols(character) == 0, character).otherwise(F.substring(surrogate, symbols(F.left(surface, at + 1)), 1))
+        return F.when(symbols(character) == 0, character).otherwise(
+            F.substring(surrogate, symbols(F.left(surface, at + 1)), 1)
+        )
 
     def in_case(character: Column, at: Column) -> Column:
         return F.when(F.substring(surface, at + 1, 1).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)

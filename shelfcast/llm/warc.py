@@ -66,7 +66,12 @@ def write_archive(
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     large = rows.where(F.length("payload") >= min_revisit_bytes)
     # Stored, so that Spark can split the join's partition for a payload that very many pages share.
-    originals = stored(large.groupBy("sha1").agg(F.max(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n")).where("n > 1"), "payloads")
+    originals = stored(
+        large.groupBy("sha1").agg(
+            F.max(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n")
+        ).where("n > 1"),
+        "payloads",
+    )
     original = F.when(~F.col("page_id").eqNullSafe(F.col("first.page_id")), F.col("first"))
     records = rows.join(originals, "sha1", "left").select(
         *rows.columns,
@@ -80,9 +85,9 @@ def write_archive(
 def fetch(requests: DataFrame, folder: Location) -> DataFrame:
     """Read every capture of each requested ``url``, or only that of its ``page_id`` if there is such a column.
 
-    A row has ``page_id``, ``url``, ``record_type``, ``refers_to``, the ``payload`` (a revisit's is its original's) and the
-    ``payload_digest`` in base32. A payload that doesn't match its record's digest is an error. URLs with the same key
-    are the same URL, repeated requests count once, and an unknown URL gives no row.
+    A row has ``page_id``, ``url``, ``record_type``, ``refers_to``, the ``payload`` (a revisit's is its original's)
+    and the ``payload_digest`` in base32. A payload that doesn't match its record's digest is an error. URLs with the
+    same key are the same URL, repeated requests count once, and an unknown URL gives no row.
     """
     spark = requests.sparkSession
     manifest = spark.sparkContext.broadcast(read_manifest(spark, paths.join(folder, "index")))
@@ -186,7 +191,9 @@ def _read_pages(keys: Iterable[str], index: CaptureIndex, records: Folder) -> It
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
             raise ValueError(f"The record at byte {capture['offset']} of {capture['file']} doesn't match its digest")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (
+            int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID")
+        )
         yield {
             "page_id": page_id,
             "url": capture.get("url"),
