@@ -1,9 +1,12 @@
 """Groups of products that share a weekly demand shape, by k-means.
 
-The centres start from a fixed number of profiles chosen by hash, and are then refined over all products. Unlike
-a random start, that gives the same groups however the data is partitioned.
+Every pass covers all products. The groups grow from one by splitting the widest along its main axis (Linde, Buzo and
+Gray, 1980), which needs no sample and no random start, and gives the same groups however the data is partitioned.
 """
 
+import logging
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +15,9 @@ from shelfcast.functions.numbers import literal_matrix
 from shelfcast.operators.demand import weekday_totals
 from shelfcast.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _DAYS = range(7)
-_SEED_PROFILES = 4096
-_SEED_STARTS = 4
-_MAX_ITERATIONS = 50
 
 
 def weekly_profiles(daily: DataFrame, min_rows: int = 14) -> DataFrame:
@@ -28,27 +30,38 @@ def weekly_profiles(daily: DataFrame, min_rows: int = 14) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, tolerance: float = 0.01, seed: int = 42) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, tolerance: float = 0.01, max_passes: int = 100
+) -> DataFrame:
     """Add each product's ``cluster`` and its ``distance`` from the mean profile of that cluster.
 
     No cluster is empty; with fewer distinct profiles than clusters, each has its own. Refinement stops when at
-    most ``tolerance`` of the products have a nearer centre than their own.
+    most ``tolerance`` of the products have a nearer centre than their own, or with a warning after ``max_passes``.
     """
     profiles = checkpoint(profiles)
-    sample = profiles.select("profile").distinct().orderBy(F.xxhash64(F.lit(seed), "profile"), "profile")
-    points = np.array([row.profile for row in sample.take(max(_SEED_PROFILES, clusters))])
-    if not len(points):
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-
-    centres = _starting_centres(points, min(clusters, len(points)), seed)
-    means, _ = _refine(profiles, centres, centres)
-    for _ in range(_MAX_ITERATIONS):
-        next_means, moved = _refine(profiles, centres, means)
-        if moved <= tolerance or len(next_means) < len(means):
+    origin = np.zeros((1, len(_DAYS)))
+    groups = _assign(profiles, origin, origin)
+    for _ in range(max_passes):
+        growing = len(groups.means) < clusters and groups.mixed.any()
+        following = _assign(profiles, groups.centres, _split_widest(profiles, groups) if growing else groups.means)
+        if not growing and following.moved <= tolerance:
             break
-        centres, means = means, next_means
-    distance = F.sqrt(F.get(_squared_distances(means), F.col("cluster")))
-    return profiles.withColumn("cluster", _nearest(centres)).withColumn("distance", distance)
+        groups = following
+    else:
+        logger.warning("The %d clusters had not settled after %d passes", len(groups.means), max_passes)
+    distance = F.sqrt(F.get(_squared_distances(groups.means), F.col("cluster")))
+    return profiles.withColumn("cluster", _nearest(groups.centres)).withColumn("distance", distance)
+
+
+class _Groups(NamedTuple):
+    """The centres that won products, their groups' means, whether their profiles differ, and the share that moved."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    mixed: np.ndarray
+    moved: float
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
@@ -64,42 +77,34 @@ def _nearest(centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _refine(profiles: DataFrame, previous: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Assign all products to ``centres``; give the groups' means and the share that moved since ``previous``."""
-    groups = (
+def _assign(profiles: DataFrame, previous: np.ndarray, centres: np.ndarray) -> _Groups:
+    groups = sorted(
         profiles.select("profile", _nearest(previous).alias("previous"), _nearest(centres).alias("cluster"))
         .groupBy("cluster")
         .agg(
             F.array(*[F.avg(F.col("profile")[day]) for day in _DAYS]).alias("mean"),
+            (F.min(F.xxhash64("profile")) < F.max(F.xxhash64("profile"))).alias("mixed"),
             F.count("*").alias("size"),
             F.count_if(F.col("previous") != F.col("cluster")).alias("moved"),
         )
         .collect()
     )
+    numbers, means, mixed, sizes, moved = map(np.array, zip(*groups))
     # Rounding hides the order in which the shares happened to be added.
-    means = np.array([group.mean for group in sorted(groups)]).round(12)
-    return means, sum(group.moved for group in groups) / sum(group.size for group in groups)
-
-
-def _starting_centres(points: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """Take the best of a few k-means++ runs on the sample; each centre is the nearest for some point of it."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = random.choice(points, 1)
-        while len(centres) < clusters:
-            gaps = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        groups = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_ITERATIONS):
-            means = np.array([points[groups == cluster].mean(axis=0) for cluster in range(clusters)])
-            groups = distances(means).argmin(axis=1)
-            if len(np.unique(groups)) < clusters or np.array_equal(means, centres):
-                break
-            centres = means
-        return centres
-
-    return min((run() for _ in range(_SEED_STARTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+    return _Groups(centres[numbers], means.round(12), mixed, moved.sum() / sizes.sum())
+
+
+def _split_widest(profiles: DataFrame, groups: _Groups) -> np.ndarray:
+    """Replace the mean of the group with the most scatter along one axis by two centres, a deviation to either side."""
+    assigned = profiles.select("profile", _nearest(groups.centres).alias("cluster"))
+    gaps = F.zip_with("profile", F.get(literal_matrix(groups.means), "cluster"), lambda share, mean: share - mean)
+    products = F.array(*[F.sum(F.col("gap") * F.col("gaps")[day]) for day in _DAYS])
+    by_day = assigned.select("cluster", gaps.alias("gaps")).select("*", F.posexplode("gaps").alias("day", "gap"))
+    _, _, scatter, sizes = zip(*sorted(by_day.groupBy("cluster", "day").agg(products, F.count("*")).collect()))
+    widths, axes = np.linalg.eigh(np.reshape(scatter, (-1, len(_DAYS), len(_DAYS))).astype(np.float32))
+    widest = np.argmax(np.where(groups.mixed, widths[:, -1], -1))
+    axis = axes[widest, :, -1]
+    step = axis * np.sign(axis[np.abs(axis).argmax()]) * np.sqrt(widths[widest, -1] / sizes[widest * len(_DAYS)])
+    return np.vstack(
+        [np.delete(groups.means, widest, axis=0), groups.means[widest] - step, groups.means[widest] + step]
+    )

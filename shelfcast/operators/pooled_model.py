@@ -1,9 +1,11 @@
 """One linear demand model for all products, which predicts a daily row from the product's earlier rows.
 
 Pooling lets short histories borrow from long ones. Each weekday has its own coefficients for the last value and
-the rolling means. Training is weighted least squares: one aggregation sums up the normal equations.
+the rolling means. Training minimises Huber's loss by reweighted least squares: each pass over the examples is one
+aggregation that sums up the normal equations.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +18,16 @@ from shelfcast.sources import paths
 from shelfcast.sources.paths import Location
 from shelfcast.sources.tables import read_parquet, write_parquet
 
+logger = logging.getLogger(__name__)
+
 _MEANS = tuple(f"rolling_{rows}" for rows in ROLLING_WINDOWS)
 INPUTS = ("intercept", "lag_1", *_MEANS)
 
 # The fit is pulled toward the last-value forecast with the weight of about one example, and is that without any.
 _LAST_VALUE = np.array([name == "lag_1" for name in INPUTS], dtype=float)
 
-# In training, a day counts for at most this multiple of recent demand, so that one spike can't sway the fit.
-_SPIKE_LIMIT = 4
+# Errors beyond this multiple of recent demand count in proportion, not squared, so that a spike can't sway the fit.
+_LARGE_ERROR = 2.0
 _SAVED_NAME = "pooled_model"
 
 
@@ -44,24 +48,37 @@ class PooledModel:
     coefficients: np.ndarray
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "PooledModel":
-        """Fit all the given examples."""
+    def train(cls, examples: DataFrame, tolerance: float = 0.01, max_passes: int = 30) -> "PooledModel":
+        """Fit all the given examples, until no coefficient moves by more than ``tolerance``, or else with a warning."""
+        model = cls(np.tile(_LAST_VALUE, (7, 1)))
+        for _ in range(max_passes):
+            previous, model = model, model._refitted(examples)
+            if np.abs(model.coefficients - previous.coefficients).max() <= tolerance:
+                return model
+        logger.warning("The pooled model had not settled after %d passes", max_passes)
+        return model
+
+    def _refitted(self, examples: DataFrame) -> "PooledModel":
         # Errors grow with demand; weighing them down keeps a few best sellers from deciding the fit.
         level = 1 + F.col(_MEANS[-1])
-        scaled = [value / level for value in (*_inputs(), F.least("sales", _SPIKE_LIMIT * level))]
+        excess = F.greatest(F.abs(F.col("sales") - self._linear()) / (level * _LARGE_ERROR), F.lit(1.0))
+        weighted = examples.withColumn("divisor", level * F.sqrt(excess))
+        scaled = [value / F.col("divisor") for value in (*_inputs(), F.col("sales"))]
         equations = F.array(*[F.array(*[F.sum(left * right) for right in scaled]) for left in scaled[:-1]])
         coefficients = np.tile(_LAST_VALUE, (7, 1))
-        for weekday, sums in examples.groupBy(F.weekday("date")).agg(equations).collect():
+        for weekday, sums in weighted.groupBy(F.weekday("date")).agg(equations).collect():
             normal, target = np.array(sums)[:, :-1], np.array(sums)[:, -1]
             coefficients[weekday] = np.linalg.solve(normal + np.eye(len(INPUTS)), target + _LAST_VALUE)
         # Rounding hides the order in which the sums were added, so that a second run predicts the same.
-        return cls(coefficients.round(5))
+        return PooledModel(coefficients.round(5))
+
+    def _linear(self) -> Column:
+        weights = F.get(literal_matrix(self.coefficients), F.weekday("date"))
+        return sum(value * weights[index] for index, value in enumerate(_inputs()))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``yhat``, which is never negative."""
-        weights = F.get(literal_matrix(self.coefficients), F.weekday("date"))
-        terms = [value * weights[index] for index, value in enumerate(_inputs())]
-        return examples.withColumn("yhat", at_least_zero(sum(terms)))
+        return examples.withColumn("yhat", at_least_zero(self._linear()))
 
     def save(self, spark: SparkSession, folder: Location) -> None:
         """Write the coefficients as a seven-row table inside ``folder``."""

@@ -141,12 +141,15 @@ def test_weekly_clusters(spark, data_dir, database):
     assert remaining <= (0.75 if data_dir == sample_dir("sf0.01") else 1)
 
 
-def test_clusters_of_more_profiles_than_seed_them_are_repeatable(spark):
+def test_clusters_are_repeatable_and_say_if_they_have_not_settled(spark, caplog):
     points = np.random.default_rng(0).dirichlet(np.ones(7), 6000).tolist()
     profiles = spark.createDataFrame([(str(number), point) for number, point in enumerate(points)], PROFILE_SCHEMA)
     clustered = cluster_profiles(profiles)
     assert_clusters(clustered.toPandas(), 4)
     assert_rows(cluster_profiles(profiles.repartition(3)), rows(clustered))
+    assert "not settled" not in caplog.text
+    cluster_profiles(profiles, max_passes=1)
+    assert "not settled" in caplog.text
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])
