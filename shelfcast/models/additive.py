@@ -3,12 +3,20 @@
 Form and priors follow Taylor and Letham (2018), "Forecasting at Scale". The most probable coefficients are found
 by reweighted ridge regression, and the band is worked out rather than simulated, so every fit is repeatable.
 Time is scaled to run from 0 to 1 over a product's history, and sales by their largest value.
+
+The paper's priors suit a row for every day. On a few scattered rows, slope and seasons could pass
+through every point and swing wildly in between, so their priors tighten as the rows get fewer.
 """
 
+import warnings
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
 from shelfcast.models.series import SeriesBatch
 
+COMPONENTS = ("trend", "weekly", "yearly")
 MAX_BENDS = 25
 BEND_RANGE = 0.8
 WEEKLY_ORDER = 3
@@ -19,12 +27,20 @@ LINE_PRIOR = 5.0
 SEASON_PRIOR = 10.0
 BEND_PRIOR = 0.05
 
+# The rows from which the slope, the weekly and the yearly terms have the priors above in full.
+_ROWS_FOR_SLOPE = 100
+_ROWS_FOR_WEEK = 100
+_ROWS_FOR_YEAR = 730
+_TIGHTEST_YEARLY_PRIOR = 0.01
+
 # The 90th percentile of the standard normal distribution, for an 80% band.
 _BAND_WIDTH = 1.2815515655446004
 _MIN_NOISE_VARIANCE = 1e-6
-_MAX_EXCESS_ERROR = 0.015
-_MAX_ITERATIONS = 60
+_MAX_EXCESS_ERROR = 0.019
+_STRAIGHT_PASSES = 8
+_MAX_ITERATIONS = 500
 _SETTLED_CHANGE = 1e-4
+_NO_BEND = 1e-9
 
 # The coefficients are level and slope, the bends, the weekly terms and, where there are any, the yearly terms.
 _BENDS = slice(2, 2 + MAX_BENDS)
@@ -62,26 +78,65 @@ class AdditiveFit:
         terms = self._terms(owners, series.days)
         line_error = _best_line_error(time, sales, owners * 7 + series.days % 7 * self.weekly[owners], series.lengths)
         self.coefficients = np.zeros((len(starts), terms.shape[1]))
-        self.noise_variance = np.zeros(len(starts))
-        for has_year, width in ((False, _TERMS_WITHOUT_YEAR), (True, terms.shape[1])):
-            chosen = np.flatnonzero(self.yearly == has_year)
-            if len(chosen):
-                blocks = np.split(np.column_stack([terms[:, :width], sales]), starts[1:])
-                moments = np.array([blocks[product].T @ blocks[product] for product in chosen])
-                fit = _fit(moments, series.lengths[chosen], line_error[chosen])
-                self.coefficients[chosen, :width], self.noise_variance[chosen] = fit
+        self.covariance = np.zeros((len(starts), terms.shape[1], terms.shape[1]))
+        self.noise_variance, self.settled = np.zeros(len(starts)), np.ones(len(starts), bool)
+        for chosen, width in self._by_width(np.arange(len(starts))):
+            blocks = np.split(np.column_stack([terms[:, :width], sales]), starts[1:])
+            moments = np.array([blocks[product].T @ blocks[product] for product in chosen])
+            lengths, max_error = series.lengths[chosen], (line_error[chosen] + _MAX_EXCESS_ERROR) ** 2
+            fit = _most_probable(moments, lengths)
+            # No series may be fitted clearly worse than by a straight line with weekday offsets.
+            poor = np.flatnonzero(fit.error > max_error)
+            if len(poor):
+                outlook = np.array([self._outlook(product, blocks[product]) for product in chosen[poor]])
+                for values, better in zip(fit, _steadiest(moments[poor], outlook, lengths[poor], max_error[poor])):
+                    values[poor] = better
+            self.coefficients[chosen, :width], self.settled[chosen] = fit.coefficients, fit.settled
+            self.noise_variance[chosen], self.covariance[chosen, :width, :width] = _uncertainty(moments, lengths, fit)
+        if not self.settled.all():
+            warnings.warn(f"The fit had not settled for {series.product_ids.filter(~self.settled).to_pylist()}")
+
+    def explain(self, products: np.ndarray, days: np.ndarray) -> dict[str, np.ndarray]:
+        """Give ``trend``, ``weekly`` and ``yearly``, their sum ``yhat`` and its 80% band, per product index and day."""
+        terms, scale = self._terms(products, days), self.scale[products]
+        groups = np.split(terms * self.coefficients[products], [_BENDS.stop, _TERMS_WITHOUT_YEAR], axis=1)
+        parts = {name: group.sum(axis=1) * scale for name, group in zip(COMPONENTS, groups)}
+        yhat = sum(parts.values())
+        variance, ahead = self.noise_variance[products], self._time(products, days) - 1
+        later = ahead > 0
+        variance[later] += self._forecast_variance(products[later], terms[later], ahead[later])
+        margin = _BAND_WIDTH * np.sqrt(variance) * scale
+        return {**parts, "yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin}
 
     def predict(self, products: np.ndarray, days: np.ndarray) -> dict[str, np.ndarray]:
-        """Give ``yhat`` and its 80% band for pairs of product index and day."""
-        terms = self._terms(products, days) * self.coefficients[products]
-        yhat = terms[:, :_TERMS_WITHOUT_YEAR].sum(axis=1) + terms[:, _TERMS_WITHOUT_YEAR:].sum(axis=1)
-        # Beyond the history, the trend is expected to keep bending as often and as sharply as it has.
+        """Give only ``yhat`` and its band."""
+        return {name: values for name, values in self.explain(products, days).items() if name not in COMPONENTS}
+
+    def _forecast_variance(self, products: np.ndarray, terms: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+        """What a day beyond the history adds to the noise: the coefficients' own error, and further bends."""
+        # The trend is expected to keep bending as often and as sharply as it has.
         bending = np.abs(self.coefficients[:, _BENDS]).sum(axis=1)
         drift = 2 * bending**2 / np.maximum(np.isfinite(self.bends).sum(axis=1), 1)
-        ahead = np.maximum(self._time(products, days) - 1, 0)
-        margin = _BAND_WIDTH * np.sqrt(self.noise_variance[products] + drift[products] * ahead**3 / 3)
-        scale = self.scale[products]
-        return {"yhat": yhat * scale, "yhat_lower": (yhat - margin) * scale, "yhat_upper": (yhat + margin) * scale}
+        variance = drift[products] * ahead**3 / 3
+        for chosen, width in self._by_width(products):
+            for rows in np.split(chosen, np.flatnonzero(np.diff(products[chosen])) + 1):
+                own, covariance = terms[rows, :width], self.covariance[products[rows[0]], :width, :width].copy()
+                variance[rows] += np.maximum((own @ covariance * own).sum(axis=1), 0)
+        return variance
+
+    def _outlook(self, product: int, history: np.ndarray) -> np.ndarray:
+        """The cross products of four imagined weeks after a product's history, with its mean sales on every day."""
+        days = self.first_day[product] + self.span[product] + np.arange(1, 29)
+        terms = self._terms(np.full(len(days), product), days)[:, : history.shape[1] - 1]
+        imagined = np.column_stack([terms, np.full(len(days), history[:, -1].mean())])
+        return imagined.T @ imagined / len(days)
+
+    def _by_width(self, products: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """Separate products by their number of terms, so that no fit depends on the others in its batch."""
+        for has_year in np.unique(self.yearly[products]):
+            yield np.flatnonzero(
+                self.yearly[products] == has_year
+            ), _TERMS_WITHOUT_YEAR + 2 * YEARLY_ORDER * int(has_year)
 
     def _time(self, products: np.ndarray, days: np.ndarray) -> np.ndarray:
         return (days - self.first_day[products]) / self.span[products]
@@ -105,56 +160,93 @@ def _best_line_error(time: np.ndarray, sales: np.ndarray, group: np.ndarray, len
     return np.sqrt(np.maximum(ss - explained, 0) / lengths)
 
 
-def _fit(moments: np.ndarray, rows: np.ndarray, line_error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give coefficients and noise variance per series, from the cross products of its terms and its sales.
+class _Fit(NamedTuple):
+    """Per series: the coefficients, their mean squared error, the ridge penalty that gave them, and if they settled."""
 
-    On a handful of rows the priors can outweigh the data. They are loosened for any series that would otherwise
-    be fitted clearly worse than by a straight line.
+    coefficients: np.ndarray
+    error: np.ndarray
+    penalty: np.ndarray
+    settled: np.ndarray
+
+
+def _steadiest(moments: np.ndarray, outlook: np.ndarray, rows: np.ndarray, max_error: np.ndarray) -> _Fit:
+    """Of the fits within ``max_error``, find for each series one whose ``outlook`` stays closest to its mean sales.
+
+    On a handful of rows the priors can outweigh the data, and simply dropping them would let the forecast run away.
     """
-    coefficients, variance = _most_probable(moments, rows, 1.0)
-    for prior_weight in 10.0 ** -np.arange(1, 10):
-        poor = np.flatnonzero(np.sqrt(variance) > line_error + _MAX_EXCESS_ERROR)
+    shape = np.ones(moments.shape[1] - 1)
+    shape[: _BENDS.stop], shape[_BENDS.stop : _TERMS_WITHOUT_YEAR] = 1e-4, 0.1
+    fit = _Fit(np.zeros((len(rows), len(shape))), np.zeros(len(rows)), np.tile(shape, (len(rows), 1)), rows > 0)
+    poor = np.arange(len(rows))
+    for weight in 3.0 ** -np.arange(30):
+        fit.penalty[poor] = weight * shape
+        fit.coefficients[poor], _ = _ridge(moments[poor] + weight * outlook[poor], rows[poor], fit.penalty[poor])
+        fit.error[poor] = _mean_squared_error(moments[poor], rows[poor], fit.coefficients[poor])
+        poor = poor[fit.error[poor] > max_error[poor]]
         if not len(poor):
             break
-        coefficients[poor], variance[poor] = _most_probable(moments[poor], rows[poor], prior_weight)
-    return coefficients, variance
+    fit.settled[poor] = False
+    return fit
 
 
-def _most_probable(moments: np.ndarray, rows: np.ndarray, prior_weight: float) -> tuple[np.ndarray, np.ndarray]:
+def _most_probable(moments: np.ndarray, rows: np.ndarray) -> _Fit:
+    """Fit each series from the cross products of its terms and its sales."""
     width = moments.shape[1] - 1
-    precision = np.full((len(rows), width), prior_weight / SEASON_PRIOR**2)
-    precision[:, :2] = prior_weight / LINE_PRIOR**2
+    prior = np.empty((len(rows), width))
+    prior[:] = SEASON_PRIOR * np.clip(rows[:, None] / _ROWS_FOR_WEEK, 0.1, 1) ** 2
+    prior[:, 0], prior[:, 1] = LINE_PRIOR, LINE_PRIOR * np.clip(rows / _ROWS_FOR_SLOPE, 0.1, 1)
+    yearly_prior = np.clip(SEASON_PRIOR * (rows / _ROWS_FOR_YEAR) ** 3, _TIGHTEST_YEARLY_PRIOR, SEASON_PRIOR)
+    prior[:, _TERMS_WITHOUT_YEAR:] = yearly_prior[:, None]
+    precision = prior**-2
 
     # Start without bends, alternating between the coefficients and the noise they leave.
     straight = np.delete(np.arange(width + 1), _BENDS)
     straight_moments = moments.take(straight, axis=1).take(straight, axis=2)
     coefficients, variance = np.zeros((len(rows), width)), np.ones(len(rows))
-    for _ in range(2):
-        penalty = variance[:, None] * precision[:, straight[:-1]]
-        coefficients[:, straight[:-1]], variance = _ridge(straight_moments, rows, penalty)
+    precision[:, _BENDS] = 1 / (BEND_PRIOR * _NO_BEND)
+    for _ in range(_STRAIGHT_PASSES):
+        penalty = variance[:, None] * precision
+        coefficients[:, straight[:-1]], variance = _ridge(straight_moments, rows, penalty[:, straight[:-1]])
 
     # That is final unless the residuals pull at some bend harder than its prior holds it at zero.
     pull = moments[:, _BENDS, -1] - (moments[:, _BENDS, :-1] * coefficients[:, None]).sum(axis=2)
-    active = np.flatnonzero(np.abs(pull).max(axis=1) > variance * prior_weight / BEND_PRIOR)
+    active = np.flatnonzero(np.abs(pull).max(axis=1) > variance / BEND_PRIOR)
     coefficients[active, _BENDS] = BEND_PRIOR
     for _ in range(_MAX_ITERATIONS):
         if not len(active):
             break
         previous, own = coefficients[active], moments[active]
-        precision[active, _BENDS] = prior_weight / (BEND_PRIOR * np.maximum(np.abs(previous[:, _BENDS]), 1e-9))
-        coefficients[active], variance[active] = _ridge(own, rows[active], variance[active, None] * precision[active])
+        precision[active, _BENDS] = 1 / (BEND_PRIOR * np.maximum(np.abs(previous[:, _BENDS]), _NO_BEND))
+        penalty[active] = variance[active, None] * precision[active]
+        coefficients[active], variance[active] = _ridge(own, rows[active], penalty[active])
         change = _quadratic(own[:, :-1, :-1], coefficients[active] - previous) / rows[active]
         active = active[change > _SETTLED_CHANGE**2]
-    return coefficients, variance
+    return _Fit(coefficients, variance, penalty, ~np.isin(np.arange(len(rows)), active))
 
 
-def _ridge(moments: np.ndarray, rows: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _uncertainty(moments: np.ndarray, rows: np.ndarray, fit: _Fit) -> tuple[np.ndarray, np.ndarray]:
+    """The noise variance, allowing for the freedom that the fit has used up, and the coefficients' covariance."""
+    inverse = np.linalg.inv(_penalised(moments, rows, fit.penalty))
+    freedom_used = (inverse * moments[:, :-1, :-1]).sum(axis=2).sum(axis=1)
+    variance = fit.error * rows / np.maximum(rows - freedom_used, 1)
+    return variance, variance[:, None, None] * inverse
+
+
+def _penalised(moments: np.ndarray, rows: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     normal = moments[:, :-1, :-1].copy()
     diagonal = np.arange(normal.shape[1])
     normal[:, diagonal, diagonal] += np.maximum(penalty, 1e-13 * rows[:, None])
-    coefficients = np.linalg.solve(normal, moments[:, :-1, -1:])[:, :, 0]
+    return normal
+
+
+def _ridge(moments: np.ndarray, rows: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    coefficients = np.linalg.solve(_penalised(moments, rows, penalty), moments[:, :-1, -1:])[:, :, 0]
+    return coefficients, _mean_squared_error(moments, rows, coefficients)
+
+
+def _mean_squared_error(moments: np.ndarray, rows: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     squared_error = _quadratic(moments, np.column_stack([coefficients, -np.ones(len(rows))]))
-    return coefficients, np.maximum(squared_error / rows, _MIN_NOISE_VARIANCE)
+    return np.maximum(squared_error / rows, _MIN_NOISE_VARIANCE)
 
 
 def _quadratic(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ the array ``forecast``.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -56,10 +57,35 @@ def forecast_demand(
     elif products is not None:
         daily = daily.where(F.col("product_id").isin(list(products)))
     if model == "additive":
-        return map_series(daily, lambda series: _additive_rows(series, horizon), _FORECAST_SCHEMA, MIN_DAILY_ROWS)
+        return map_series(daily, partial(_additive_rows, horizon=horizon), _FORECAST_SCHEMA, MIN_DAILY_ROWS)
     return unpack_paths(forecast_paths(daily, model, horizon))
 
 
+def forecast_components(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Give the additive forecast table with the parts of ``yhat``: ``trend``, ``weekly`` and ``yearly``.
+
+    A season that a product's history can't show is 0.
+    """
+    check_forecast_options("additive", horizon)
+    schema = _FORECAST_SCHEMA.replace("yhat double", "trend double, weekly double, yearly double, yhat double")
+    return map_series(
+        daily, partial(_additive_rows, horizon=horizon, values=AdditiveFit.explain), schema, MIN_DAILY_ROWS
+    )
+
+
+def fit_diagnostics(daily: DataFrame) -> DataFrame:
+    """Describe each product's additive fit: its rows, its seasons, its noise in units, and whether it settled."""
+
+    def describe(series: SeriesBatch) -> dict:
+        fit = AdditiveFit(series)
+        seasons = {"has_weekly": fit.weekly, "has_yearly": fit.yearly}
+        quality = {"noise": np.sqrt(fit.noise_variance) * fit.scale, "settled": fit.settled}
+        return {"product_id": series.product_ids, "n_days": series.lengths, **seasons, **quality}
+
+    schema = "product_id string, n_days bigint, has_weekly boolean, has_yearly boolean, noise double, settled boolean"
+    return map_series(daily, describe, schema, MIN_DAILY_ROWS)
+
+
 def forecast_paths(daily: DataFrame, model: str | SeriesModel = "additive", horizon: int = HORIZON) -> DataFrame:
     """Give the future of :func:`forecast_demand` as a path table, never expanding it to a row per day."""
     check_forecast_options(model, horizon)
@@ -158,7 +184,7 @@ def _future(series: SeriesBatch, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(days)), horizon), days.ravel()
 
 
-def _additive_rows(series: SeriesBatch, horizon: int) -> dict:
+def _additive_rows(series: SeriesBatch, horizon: int, values: Callable = AdditiveFit.predict) -> dict:
     future_products, future_days = _future(series, horizon)
     products, days = np.concatenate([series.owners, future_products]), np.concatenate([series.days, future_days])
     step = days - series.days[series.lasts][products]
@@ -166,7 +192,7 @@ def _additive_rows(series: SeriesBatch, horizon: int) -> dict:
         "product_id": series.product_ids.take(products),
         "ds": as_dates(days),
         "step": pa.array(step.astype(np.int32), mask=step < 1),
-        **AdditiveFit(series).predict(products, days),
+        **values(AdditiveFit(series), products, days),
     }
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.weekday_mean import weekday_mean
-from shelfcast.operators import abc_classes, backtest, demand, forecast, sporadic
+from shelfcast.operators import abc_classes, backtest, demand, forecast, sporadic, stock
 from shelfcast.plans.evaluation import evaluate_additive_model, evaluate_pooled_model
 from shelfcast.queries import inputs
-from shelfcast.queries.catalogue import focus_products, product_revenue
-from shelfcast.session import new_work_folder
+from shelfcast.queries.catalogue import focus_products
+from shelfcast.session import new_work_folder, stored
 
 _BAND = ("yhat_lower", "yhat_upper")
 
@@ -25,6 +25,16 @@ def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_demand(inputs.daily(spark, data_dir), model="additive")
 
 
+def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecast explained by its parts: trend, weekly season and yearly season."""
+    return forecast.forecast_components(inputs.daily(spark, data_dir))
+
+
+def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which seasons each product's additive fit has, how noisy its demand is, and whether the fit settled."""
+    return forecast.fit_diagnostics(inputs.daily(spark, data_dir))
+
+
 def forecast_custom_model(spark: SparkSession, data_dir: str, model: forecast.SeriesModel = weekday_mean) -> DataFrame:
     """Every product's next 30 days by a model that the caller supplies."""
     return forecast.forecast_demand(inputs.daily(spark, data_dir), model=model).drop(*_BAND)
@@ -89,9 +99,13 @@ def backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same errors by ABC class, to show where the costlier model earns its keep."""
-    classes = abc_classes.classify_abc(product_revenue(spark, data_dir).select("product_id", "annual_revenue"))
-    scored = backtest.backtest_additive(inputs.daily(spark, data_dir), _cutoff(spark)).join(classes, "product_id")
+    """The same errors by ABC class as of the cut-off, to show where the costlier model earns its keep."""
+    daily, cutoff = stored(inputs.daily(spark, data_dir), "daily-sales"), _cutoff(spark)
+    revenue = stock.product_revenue(
+        inputs.catalogue(spark, data_dir), demand.lifetime_sales(daily.where(F.col("date") <= cutoff))
+    )
+    classes = abc_classes.classify_abc(revenue.select("product_id", "annual_revenue"))
+    scored = backtest.backtest_additive(daily, cutoff).join(classes, "product_id")
     return backtest.forecast_errors(scored, backtest.BACKTESTED_MODELS, by=["abc_class"])
 
 

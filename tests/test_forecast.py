@@ -1,10 +1,13 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from shelfcast.models import additive
+from shelfcast.models.series import SeriesBatch
 from shelfcast.operators.forecast import forecast_demand, forecast_totals
 from shelfcast.operators.pooled_model import PooledModel, training_examples
 from shelfcast.operators.sporadic import forecast_intermittent
@@ -86,6 +89,41 @@ def test_additive_model_recovers_a_bend_and_both_seasons(spark):
     np.testing.assert_allclose(future.yhat_upper - future.yhat, 1.28 * 5, rtol=0.15)
 
 
+def test_sparse_series_get_steady_forecasts(spark):
+    """Eight scattered rows, which a line with weekday offsets passes through exactly, and nine rows over two years."""
+    scattered = series_rows("scattered", [3, 5, 4, 1, 4, 5, 1, 4], offsets=[0, 180, 181, 191, 219, 227, 302, 330])
+    rare = series_rows("rare", [2, 5, 1, 4, 1, 3, 5, 1, 2], offsets=[0, 9, 20, 340, 352, 361, 370, 722, 735])
+    future = forecast_demand(spark.createDataFrame(scattered + rare, DAILY_SCHEMA)).where("step > 0")
+    means = dict(future.groupBy("product_id").agg(F.avg(F.abs("yhat"))).collect())
+    assert means["scattered"] <= 2 * 5 and 1 <= means["rare"] <= 5
+
+
+def test_the_band_holds_most_held_out_days(spark):
+    scored = forecasting.backtest_additive(spark, sample_dir("sf0.01")).toPandas()
+    assert 0.7 <= scored.sales.between(scored.yhat_lower, scored.yhat_upper).mean() <= 0.9
+
+
+def test_components_add_up_and_keep_their_shapes(spark, awkward_dir):
+    explained = forecasting.forecast_components(spark, awkward_dir)
+    assert rows(explained.drop(*additive.COMPONENTS)) == rows(forecasting.forecast_additive(spark, awkward_dir))
+    for _, fit in explained.toPandas().sort_values("ds").groupby("product_id"):
+        days, n_observed = np.array([date.toordinal() for date in fit.ds]), fit.step.isna().sum()
+        np.testing.assert_allclose(fit.trend + fit.weekly + fit.yearly, fit.yhat, atol=1e-6)
+        by_weekday = fit.weekly.groupby(days % 7)
+        assert (by_weekday.nunique() == 1).all() and abs(by_weekday.first().sum()) < 1e-6
+        assert np.ptp((np.diff(fit.trend) / np.diff(days))[int(0.8 * n_observed) :]) < 1e-6
+        assert days[n_observed - 1] - days[0] >= 730 or (fit.yearly == 0).all()
+    assert forecasting.forecast_diagnostics(spark, awkward_dir).where("NOT settled").isEmpty()
+
+
+def test_a_fit_that_has_not_settled_says_so(monkeypatch):
+    monkeypatch.setattr(additive, "_MAX_ITERATIONS", 1)
+    days = np.arange(100)
+    with pytest.warns(UserWarning, match="not settled for .'bent'."):
+        fit = additive.AdditiveFit(SeriesBatch(pa.array(["bent"]), np.array([100]), days, np.abs(days - 50)))
+    assert not fit.settled[0]
+
+
 def test_a_listed_product_gets_the_forecast_it_gets_among_all(spark, data_dir, database):
     listed = F.col("product_id").isin([row[1] for row in database.sql(FOCUS_PRODUCTS).fetchall()])
     additive = [("additive", *row) for row in rows(forecasting.forecast_additive(spark, data_dir).where(listed))]
