@@ -24,12 +24,18 @@ def ends_inside_quotes(record: Column) -> Column:
     return record.rlike(_CUT_OFF_RECORD)
 
 
-def split_fields(record: Column) -> Column:
-    """Split a record into the values of its fields. Text after a closing quote is kept as it is."""
+def raw_fields(record: Column) -> Column:
+    """Split a record into its fields as they are written, quotes included."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
+
+
+def split_fields(record: Column) -> Column:
+    """Split a record into the values of its fields."""
+    return F.when(record.contains('"'), F.transform(raw_fields(record), unquoted)).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The value of a field. Text after a closing quote is kept as it is."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)

@@ -3,10 +3,10 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.sources import paths
-from shelfcast.sources.large_csv import has_whole_lines, join_lines
+from shelfcast.sources.csv_files import read_csv_text
 from shelfcast.sources.paths import Location
 
 # RFC 4180 quoting, with padding kept on both reading and writing.
@@ -18,36 +18,20 @@ _KEEPING_EMPTY_TEXT = {**_CSV_DIALECT, "nullValue": "\uffff"}
 # Written CSV files are kept to a task's worth of rows, so that reading them back needs no splitting.
 ROWS_PER_CSV_FILE = 2_000_000
 
-# Joining lines into records takes about this many times the work of reading a file straight through.
-_JOINING_COST = 8
-
 
 def read_parquet(spark: SparkSession, path: Location) -> DataFrame:
     """Read a Parquet table, raising ``FileNotFoundError`` if there is none."""
     return spark.read.parquet(paths.existing(spark, path))
 
 
-def read_csv(
-    spark: SparkSession, path: Location, keep_empty_text: bool = True, split_above: int = 128 << 20
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: Location, keep_empty_text: bool = True) -> DataFrame:
     """Read headed CSV as text under the header's names, raising ``FileNotFoundError`` if there is none.
 
-    An empty field is null; a quoted empty field is empty text if ``keep_empty_text``. Part files whose headers
-    disagree are an error rather than being bound by position. Files over ``split_above`` bytes are read by many
-    tasks if no value spans lines. A single file of several times that size is, too, even if some do.
+    Records end in LF or CRLF, in any mixture. An empty field is null; a quoted empty field is empty text if
+    ``keep_empty_text``. A file that ends inside quotes, or part files whose headers disagree, raise ``ValueError`` at
+    once. Large files are read by many tasks, even if values span lines.
     """
-    path, dialect = paths.existing(spark, path), _KEEPING_EMPTY_TEXT if keep_empty_text else _CSV_DIALECT
-    n_files, largest = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.max("length")).first()
-    by_line = n_files > 0 and largest > split_above and has_whole_lines(spark, path)
-    # The header check trips over unnamed and repeated columns, so a single file, which can't disagree, is spared it.
-    table = spark.read.options(**dialect).csv(path, header=True, multiLine=not by_line, enforceSchema=n_files == 1)
-    worth_joining = n_files == 1 and not by_line and largest > _JOINING_COST * split_above
-    records = join_lines(spark, path) if worth_joining else None
-    if records is None:
-        return table
-    # The parser takes a NUL at the end of its text for the end itself, so a spare field goes last.
-    fields = F.from_csv(F.concat("record", F.lit(",-")), f"{table.schema.toDDL()}, _spare string", dialect)
-    return records.select(F.inline(F.array(fields))).drop("_spare")
+    return read_csv_text(spark, paths.existing(spark, path), keep_empty_text)
 
 
 def read_table(spark: SparkSession, path: Location, keep_empty_text: bool = True) -> DataFrame:
@@ -77,8 +61,12 @@ def write_csv(table: DataFrame, folder: Location, name: str, rows_per_file: int
     """
     path = _output_path(table, folder, f"{name}.csv")
     table.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite", header=True)
-    reader = table.sparkSession.read.options(**_KEEPING_EMPTY_TEXT)
-    return reader.csv(paths.literal(path), table.schema, header=True, multiLine=True)
+    return read_written_csv(table.sparkSession, path, table.schema)
+
+
+def read_written_csv(spark: SparkSession, path: Location, schema: StructType) -> DataFrame:
+    """Read back, typed, a table that :func:`write_csv` wrote."""
+    return spark.read.options(**_KEEPING_EMPTY_TEXT).csv(paths.literal(path), schema, header=True, multiLine=True)
 
 
 def write_parquet(table: DataFrame, folder: Location, name: str) -> DataFrame:
