@@ -65,7 +65,9 @@ def first_step_at_level(forecast: Column, stock: Column, level: Column) -> Colum
     return F.aggregate(forecast, start, advance, lambda state: F.when(state["step"] <= F.size(forecast), state["step"]))
 
 
-def with_advice(inventory: DataFrame, today: dt.date, safety_factor: float = SAFETY_FACTOR) -> DataFrame:
+def with_advice(
+    inventory: DataFrame, today: dt.date, safety_factor: float = SAFETY_FACTOR, on_order: str | None = None
+) -> DataFrame:
     """Add the advice to an inventory that carries each product's ``last_date`` and ``forecast`` path.
 
     - ``projected_demand_lead_time``: demand over the lead time, at least a day, or the shelf life if shorter.
@@ -76,6 +78,7 @@ def with_advice(inventory: DataFrame, today: dt.date, safety_factor: float = SAF
 
     Demand beyond the horizon counts as 0, so a horizon shorter than lead time or shelf life understates demand
     and overstates waste. Absent columns default to a lead time of 7 days, no stock, level 0 and no expiry.
+    The units in the column named by ``on_order`` count as stock for ordering, but can't go to waste yet.
     """
     defaults = {
         "lead_time": F.lit(DEFAULT_LEAD_TIME),
@@ -86,12 +89,13 @@ def with_advice(inventory: DataFrame, today: dt.date, safety_factor: float = SAF
     given = {name: F.col(name) if name in inventory.columns else default for name, default in defaults.items()}
     lead_time = F.greatest(given["lead_time"], F.lit(1)).cast("bigint")
     stock, level = given["current_stock"].cast("double"), given["reorder_level"].cast("double")
+    covered = stock + F.col(on_order) if on_order else stock
     shelf_life = F.datediff(given["expiration_date"], F.lit(today))
     forecast, demand = F.col("forecast"), F.col("projected_demand_lead_time")
     projected = inventory.withColumns(
         {
             "projected_demand_lead_time": lead_time_demand(forecast, lead_time, shelf_life),
-            "_level_date": F.date_add("last_date", first_step_at_level(forecast, stock, level)),
+            "_level_date": F.date_add("last_date", first_step_at_level(forecast, covered, level)),
         }
     )
     return projected.withColumns(
@@ -99,8 +103,8 @@ def with_advice(inventory: DataFrame, today: dt.date, safety_factor: float = SAF
             "lead_time": lead_time,
             "current_stock": stock,
             "reorder_level": level,
-            "recommended_reorder_qty": order_quantity(demand * safety_factor, stock),
-            "needs_reorder": stock - demand < level,
+            "recommended_reorder_qty": order_quantity(demand * safety_factor, covered),
+            "needs_reorder": covered - demand < level,
             "next_order_date": next_order_date(F.col("_level_date"), lead_time, today),
             "waste_estimate": waste_estimate(forecast, stock, shelf_life),
         }

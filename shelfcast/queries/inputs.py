@@ -23,7 +23,7 @@ def today(spark: SparkSession) -> dt.date:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``products``, ``counted_products``, ``sales_ledger``, ``stock_snapshot`` and ``inbox_files``."""
+    """A raw table, such as ``products``, ``sales_ledger``, ``stock_snapshot`` or ``purchase_orders``."""
     return read_parquet(spark, paths.join(data_dir, f"{name}.parquet"))
 
 

@@ -6,9 +6,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.queries import catalogue, deliveries, exports, forecasting, jobs, ledger, replenishment
+from shelfcast.queries import catalogue, deliveries, exports, forecasting, jobs, ledger, replenishment, supply
 
-QUERY_MODULES = (ledger, catalogue, forecasting, replenishment, exports, deliveries, jobs)
+QUERY_MODULES = (ledger, catalogue, forecasting, replenishment, supply, exports, deliveries, jobs)
 
 
 def queries_in(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:

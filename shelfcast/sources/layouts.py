@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Columns that a catalogue and a ledger must have, and those that change the rules when a catalogue has them.
+# Columns that catalogue, ledger and orders must have, and those that change the rules when a catalogue has them.
 CATALOGUE_COLUMNS = ("product_id", "category", "lead_time", "reorder_level", "initial_stock", "unit_cost")
 LEDGER_COLUMNS = ("date", "product_id", "category", "sales")
 OPTIONAL_CATALOGUE_COLUMNS = ("expiration_date", "current_stock")
+ORDER_COLUMNS = ("order_id", "product_id", "supplier_id", "order_date", "received_date", "quantity", "unit_price")
 
 # Headers of a grocery stock export; inside the library they go by their lower-case names.
 EXPORT_HEADERS = (

@@ -47,6 +47,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "sales_ledger": _ledger(chance),
         "stock_snapshot": _snapshot(chance, 300),
         "inbox_files": _inbox(chance),
+        "purchase_orders": _orders(chance),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -91,6 +92,27 @@ def _ledger(chance: random.Random) -> pa.Table:
     return pa.table(list(map(list, zip(*rows))), schema=pa.schema({**types, "load_date": pa.date32()}))
 
 
+def _orders(chance: random.Random) -> pa.Table:
+    rows = []
+    for order_id in chance.sample(range(2**33), 700):
+        placed = dt.date(2025, 4, 3) - dt.timedelta(days=chance.choice([0, 2, 3, chance.randrange(500)]))
+        arrived = placed + dt.timedelta(days=chance.choice([-1, 0, 0, 1, 2, 5, 14, 60]))
+        dates = [
+            chance.choice([f"{day}", f"{day:%m/%d/%Y}"] * 4 + [chance.choice(EXPORT_DATES)])
+            for day in (placed, arrived)
+        ]
+        numbers = [
+            chance.choice(BAD_NUMBERS) if chance.random() < 0.2 else chance.randrange(4, 300) / 4 for _ in range(2)
+        ]
+        product_id = chance.choice([*IDS[2:], "stray", None, *["P05"] * 20])
+        rows.append(
+            (order_id, product_id, chance.choice(["S1", "S1", "s1", "", None, f"S{order_id % 90}"]), *dates, *numbers)
+        )
+    rows += [(row[0] + 2**33, *row[1:4], chance.choice([row[4], None, " \xa0"]), *row[5:]) for row in rows[:60]]
+    names = ["order_id", "product_id", "supplier_id", "order_date", "received_date", "quantity", "unit_price"]
+    return pa.table(list(map(list, zip(*rows))), names)
+
+
 def _snapshot(chance: random.Random, count: int) -> pa.Table:
     counts = NUMBER_TEXTS + [str(units) for units in range(0, 400, 13)]
     choices = [

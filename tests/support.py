@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.queries.inputs_sql import DAILY_SALES
 from shelfcast.session import build_session
 
-TABLES = ("products", "counted_products", "sales_ledger", "stock_snapshot", "inbox_files")
+TABLES = ("products", "counted_products", "sales_ledger", "stock_snapshot", "inbox_files", "purchase_orders")
 DAILY_SCHEMA = "product_id string, date date, sales bigint"
 RAW_PRODUCTS_SCHEMA = (
     "product_id string, category string, lead_time double, reorder_level double, initial_stock double, unit_cost double"
@@ -101,6 +102,30 @@ def series_by_product(database: duckdb.DuckDBPyConnection) -> dict[str, tuple[li
     return {product_id: (dates, sales) for product_id, dates, sales in database.sql(sql).fetchall()}
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object], folder: Path | str) -> int:
+    """Run an action, and count the rows that its Parquet scans of a folder gave."""
+    status = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(as_java(status.executionsList(max(status.executionsCount() - 50, 0), 50)))
+
+    before, scans = {execution.executionId() for execution in executions()}, {}
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        action()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for number in {execution.executionId() for execution in executions()} - before:
+        values = {entry.getKey(): entry.getValue() for entry in as_java(status.executionMetrics(number)).entrySet()}
+        for node in as_java(status.planGraph(number).allNodes()):
+            if node.name().startswith("Scan parquet") and str(folder) in node.desc():
+                (key,) = (m.accumulatorId() for m in as_java(node.metrics()) if m.name() == "number of output rows")
+                scans[key] = max(scans.get(key, 0), int(values.get(key, "0").replace(",", "")))
+    return sum(scans.values())
+
+
 @contextmanager
 def stopping_before_commit():
     """Expect the block to be stopped when its rows are written but not yet marked as loaded."""
