@@ -1,6 +1,9 @@
 """The periodic update: append the newly loaded sales to a stored ledger, then rebuild every report from all of it."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import as_number
 from shelfcast.plans.reports import InventoryReports, ReportSettings, write_inventory_reports
@@ -11,10 +14,18 @@ from shelfcast.sources.store import Table, TableStore
 LEDGER = Table("ledger", "date string, product_id string, category string, sales double")
 
 
-def append_sales(store: TableStore, rows: DataFrame, label: str) -> None:
-    """Append raw rows to the stored ledger. A load whose label the store already has is not appended again."""
+def append_sales(store: TableStore, rows: DataFrame, day: dt.date, load_id: str | None = None) -> None:
+    """Append raw rows to the stored ledger, unless this very load has been appended before.
+
+    A load is known by the caller's ``load_id``, and a known id with other rows raises ``ValueError``. Without an id
+    it is known by its day and its rows, in whatever order, so different loads of one day all count.
+    """
     require_columns(rows, LEDGER_COLUMNS, "ledger")
-    store.load(label, {LEDGER: rows.withColumn("sales", as_number(rows, "sales"))})
+    rows = LEDGER.conform(rows.withColumn("sales", as_number(rows, "sales")))
+    row_hash = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
+    digest = f"{count}-{int(total or 0) % 2**64:016x}"
+    store.load(load_id or f"sales-{day}-{digest}", {LEDGER: rows}, digest)
 
 
 def rerun_reports(
@@ -23,13 +34,14 @@ def rerun_reports(
     output_dir: Location,
     settings: ReportSettings,
     new_sales: DataFrame | None = None,
+    load_id: str | None = None,
 ) -> InventoryReports:
-    """Append the day's new sales, once however often the run is repeated, and replace the reports.
+    """Append new sales as :func:`append_sales` does, and publish new reports on the whole ledger.
 
     Raises ``FileNotFoundError`` if there is no ledger to report on.
     """
     if new_sales is not None:
-        append_sales(store, new_sales, f"sales-{settings.today}")
+        append_sales(store, new_sales, settings.today, load_id)
     if not store.has_table(LEDGER):
         raise FileNotFoundError(f"There is no stored ledger in {store.folder}")
     return write_inventory_reports(products, store.read(LEDGER), output_dir, settings)

@@ -3,14 +3,16 @@
 Each update writes only the rows that change. Repeating one, or restarting it after a stop, counts nothing twice.
 """
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.cleaning import clean_transactions
 from shelfcast.operators.deliveries import read_ledger_files
-from shelfcast.operators.demand import daily_sales, demand_features, product_history
+from shelfcast.operators.demand import ROLLING_WINDOWS, daily_sales, demand_features, product_history
 from shelfcast.session import cached
 from shelfcast.sources.inbox import QUARANTINED_FILES, rejected_files, validate_files
 from shelfcast.sources.store import Table, TableStore
@@ -19,7 +21,7 @@ DAILY_SALES = Table(
     "daily_sales",
     "product_id string, date date, sales bigint, added_sales bigint",
     ("product_id", "date"),
-    sort_by="date",
+    summed=True,
 )
 SEEN_FILES = Table("seen_files", "file_id bigint, n_records bigint, accepted boolean")
 DEMAND_FEATURES = Table(
@@ -27,7 +29,15 @@ DEMAND_FEATURES = Table(
     "product_id string, date date, sales bigint, rolling_7 double, rolling_14 double, rolling_30 double,"
     " cumulative bigint, lag_1 bigint, last_load_date date",
     ("product_id", "date"),
+    by_month="date",
 )
+# The last running totals before each month in which a product sold, and in the year 9999 its latest ones. They are
+# all that the features of later days need to know of the earlier ones.
+LEAD_INS = Table(
+    "feature_lead_ins", "product_id string, month date, totals array<bigint>", ("product_id", "month"), by_month="month"
+)
+_AFTER_ALL = dt.date(9999, 12, 1)
+_LEAD_IN_ROWS = max(ROLLING_WINDOWS)
 
 
 def start_daily_sales(store: TableStore, ledger: DataFrame) -> None:
@@ -45,32 +55,68 @@ def append_ledger_files(store: TableStore, files: DataFrame) -> None:
     offered = files.where(F.col("kind") == "transactions")
     with cached(offered.join(store.read(SEEN_FILES), "file_id", "left_anti").dropDuplicates(["file_id"])) as new_files:
         sales = clean_transactions(read_ledger_files(new_files), keep_time=False)
-        with store.added_to(DAILY_SALES, daily_sales(sales, F.sum("sales").alias("added_sales"))) as days:
-            changes = {
-                DAILY_SALES: days,
-                SEEN_FILES: validate_files(new_files),
-                QUARANTINED_FILES: rejected_files(new_files, with_content=True),
-            }
-            store.load(f"files-{uuid.uuid4().hex}", changes)
+        changes = {
+            DAILY_SALES: daily_sales(sales, F.sum("sales").alias("added_sales")),
+            SEEN_FILES: validate_files(new_files),
+            QUARANTINED_FILES: rejected_files(new_files, with_content=True),
+        }
+        store.load(f"files-{uuid.uuid4().hex}", changes)
 
 
 def update_demand_features(store: TableStore, load: DataFrame, label: str) -> None:
     """Bring ``DEMAND_FEATURES`` up to date with a load of raw ledger rows, which is known by its label.
 
     A late row shifts every later row of its product, so each affected product is rewritten from its earliest
-    changed day on. Other products, and earlier days, aren't touched.
+    changed day on. Months before the load's earliest day aren't read: each product restarts from its ``LEAD_INS``.
     """
     if store.has_load(label):
         return
     new_days = daily_sales(clean_transactions(load, keep_time=False), F.max("load_date").alias("last_load_date"))
     if not store.has_table(DEMAND_FEATURES):
-        store.load(label, {DEMAND_FEATURES: demand_features(new_days)})
+        with cached(demand_features(new_days), keep_partitions=True) as features:
+            store.load(label, {DEMAND_FEATURES: features, LEAD_INS: _lead_ins(features, F.lit(True))})
         return
-    with cached(new_days):
-        history = store.lookup(DEMAND_FEATURES, new_days.select("product_id")).select(*new_days.columns)
-        # Partitioned by product like the history, the union needs no further shuffle for merge and windows.
-        arrived = new_days.repartition("product_id").withColumn("changed", F.lit(True))
-        both = history.unionByName(arrived, allowMissingColumns=True)
-        merged = daily_sales(both, *[F.max(name).alias(name) for name in ("last_load_date", "changed")])
-        revised = demand_features(merged.withColumn("changed", F.max("changed").over(product_history())))
-        store.load(label, {DEMAND_FEATURES: revised.where("changed")})
+    with cached(new_days.withColumn("changed", F.lit(True))) as arrived:
+        both = (
+            _affected_history(store, arrived)
+            .unionByName(arrived, allowMissingColumns=True)
+            .repartition("product_id")
+        )
+        merged = daily_sales(both, *[F.max(name).alias(name) for name in ("last_load_date", "changed", "lead_in")])
+        merged = merged.withColumn("changed", F.max("changed").over(product_history()))
+        with cached(demand_features(merged), keep_partitions=True) as revised:
+            lead_ins = _lead_ins(revised, F.col("lead_in").isNull())
+            store.load(label, {DEMAND_FEATURES: revised.where("changed"), LEAD_INS: lead_ins})
+
+
+def _affected_history(store: TableStore, arrived: DataFrame) -> DataFrame:
+    """Each product's stored days from its first changed month on, after rows that stand in for all earlier ones."""
+    month = F.trunc(F.min("date"), "month").alias("since")
+    starts, earliest = arrived.groupBy("product_id").agg(month), arrived.agg(month).first().since or _AFTER_ALL
+    days = store.read(DEMAND_FEATURES, earliest).join(starts, "product_id").where(F.col("date") >= F.col("since"))
+    later = store.read(LEAD_INS, earliest).join(starts, "product_id").where(F.col("month") >= F.col("since"))
+    before = later.groupBy("product_id", "since").agg(F.min_by("totals", "month").alias("totals"))
+    stand_ins = before.select("*", F.posexplode("totals").alias("at", "total")).select(
+        "product_id",
+        F.date_sub("since", F.size("totals") - F.col("at")).alias("date"),
+        (F.col("total") - or_zero(F.get("totals", F.col("at") - 1))).alias("sales"),
+        F.lit(True).alias("lead_in"),
+    )
+    return days.select("product_id", "date", "sales", "last_load_date").unionByName(stand_ins, allowMissingColumns=True)
+
+
+def _lead_ins(features: DataFrame, is_real: Column) -> DataFrame:
+    """The ``LEAD_INS`` rows for the months of the real rows. An array has at most one entry per calendar day."""
+    day = F.struct("date", "cumulative", F.when(is_real, F.trunc("date", "month")).alias("month"))
+    series = features.groupBy("product_id").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    days = F.col("days")
+
+    def lead_in(month: Column, at: Column) -> Column:
+        rows = F.least(at, F.lit(_LEAD_IN_ROWS))
+        totals = F.slice(days, at - rows + 1, rows)["cumulative"]
+        return F.when(
+            ~month.eqNullSafe(F.get(days, at - 1)["month"]), F.struct(month.alias("month"), totals.alias("totals"))
+        )
+
+    months = F.array_append(days["month"], F.lit(_AFTER_ALL))
+    return series.select("product_id", F.inline(F.array_compact(F.transform(months, lead_in))))

@@ -29,20 +29,29 @@ QUARANTINED_FILES = Table("quarantined_files", "file_id bigint, missing_columns
 def read_inbox_folder(spark: SparkSession, folder: Location, kind: str) -> DataFrame:
     """Present a folder of CSV files of one kind as an inbox, with an added ``file_name``.
 
-    ``file_id`` is a hash of the file's name, so a file that is offered again is recognised.
+    ``file_id`` is a hash of the file's full path and its content. A file that is offered again is thus recognised,
+    while the same name in another folder, or with new content, is another file.
     """
     found = spark.read.format("binaryFile").load(paths.existing(spark, folder))
+
+    def decoded(uri: str) -> Column:
+        return F.url_decode(
+            F.replace(F.regexp_replace(uri, r"^(\w+):/+", "$1:/"), F.lit("+"), F.lit("%2B"))
+        ).alias("path")
+
     filled = found.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        decoded("_metadata.file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").cast("string").alias("content"),
     )
     # Spark lists files of zero bytes but doesn't scan them, and they too must show up as rejected.
-    listed = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in found.inputFiles()], "file_name string")
-    empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
-    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64(name).alias("file_id"), F.lit(kind).alias("kind"), "received_at", "content", name.alias("file_name")
+    empty = paths.listed_files(found).select(decoded("value")).join(filled, "path", "left_anti")
+    return filled.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True).select(
+        F.xxhash64("path", "content").alias("file_id"),
+        F.lit(kind).alias("kind"),
+        "received_at",
+        "content",
+        F.substring_index("path", "/", -1).alias("file_name"),
     )
 
 

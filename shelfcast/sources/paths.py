@@ -2,8 +2,10 @@
 
 import os
 import re
+import uuid
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Location = str | os.PathLike
 
@@ -61,7 +63,33 @@ def list_names(spark: SparkSession, folder: Location, pattern: str = "*") -> lis
     return sorted(status.getPath().getName() for status in _matches(spark, join(literal(folder), pattern)))
 
 
-def create_marker(spark: SparkSession, location: Location) -> None:
-    """Create an empty file, failing if it is already there."""
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URI of every file that a scan has listed, as ``value``. The listing doesn't pass through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+
+
+def rename(spark: SparkSession, source: Location, target: Location) -> None:
+    """Give a file or folder a name that nothing has yet, raising ``FileExistsError`` otherwise."""
+    file_system, path = _resolve(spark, target)
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise FileExistsError(f"{os.fspath(source)} could not be renamed to {os.fspath(target)}")
+
+
+def create_marker(spark: SparkSession, location: Location, text: str = "") -> None:
+    """Create a small file that appears whole or not at all, failing if it is already there."""
+    draft = join(os.fspath(location).rpartition("/")[0], f".draft-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, draft)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, location)
+
+
+def read_marker(spark: SparkSession, location: Location) -> str | None:
+    """The text of a small file, or ``None`` if there is none."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -1,15 +1,16 @@
 """Parquet tables that jobs and streams keep up to date, taking each load exactly once.
 
-A load writes only its new or changed rows, to a fresh folder, and then creates an empty marker file. Readers see
-marked folders only, so a stop at any point leaves the tables as they were or with the whole load. Nothing is
+A load writes only its own rows, to a fresh folder, and then a numbered marker that lists the folders in use. Readers
+follow the latest marker, so a stop at any point leaves the tables as they were or with the whole load. Nothing is
 overwritten or deleted. One job at a time may write to a store.
 """
 
+import datetime as dt
+import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,32 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.session import cached, run_together
+from shelfcast.session import run_together
 from shelfcast.sources import paths
 from shelfcast.sources.paths import Location
 
 logger = logging.getLogger(__name__)
 
-_MARKERS = "_loads"
-_LOAD_NUMBER = "_load_number"
-
-# Labels of the store's own rewrites, and how many of a table's earlier folders each leaves in use.
-_MERGED, _COMPACTED = "_merged", "_compacted"
-_FOLDERS_KEPT = {_MERGED: 1, _COMPACTED: 0}
+_MARKERS, _LABELS = "_loads", "_labels"
+_LOAD_NUMBER, _MONTH = "_load_number", "_month"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key``, a later row replaces an earlier one; without, rows accumulate.
+    """A stored table. Without a ``key``, rows accumulate. With one, a later row replaces an earlier one.
 
-    Files are sorted by ``sort_by``, so that lookups of a narrow range of that column skip most of them. Key values
-    may be null only with ``null_keys``, which costs joins the reuse of their partitioning.
+    If the table is ``summed``, a later row's values are added instead, so its loads need not read it at all. With
+    ``by_month``, files are partitioned by the month of that key column. Key values may be null only with
+    ``null_keys``, which costs joins the reuse of their partitioning.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    sort_by: str | None = None
+    summed: bool = False
+    by_month: str | None = None
     null_keys: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -53,116 +52,139 @@ class Table:
 class TableStore:
     """A folder of tables that change together, one labelled load at a time.
 
-    So that reads stay fast, a keyed table's revisions are merged into one folder after every ``merge_after`` loads.
+    Whenever a table's last ``merge_after`` folders each hold equally many loads, they are merged into one. The number
+    of folders, and how often a row is rewritten, thus grow only with the logarithm of the number of loads.
     """
 
-    def __init__(self, spark: SparkSession, folder: Location, merge_after: int = 32):
+    def __init__(self, spark: SparkSession, folder: Location, merge_after: int = 8):
+        if merge_after < 2:
+            raise ValueError("merge_after must be 2 or more")
         self.spark = spark
         self.folder = paths.join(folder)
         self.merge_after = merge_after
-        self._known_markers: list[str] = []
+        self._marker = {"number": -1, "label": None, "digest": "", "tables": {}}
+
+    def digest_of(self, label: str) -> str | None:
+        """The digest that a load was taken with, or ``None`` if there is no load of that label."""
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", label):
+            raise ValueError(f"A load label is made of letters, digits, '-' and '_', not {label!r}")
+        latest = self._latest()
+        if latest["label"] == label:
+            return latest["digest"]
+        return paths.read_marker(self.spark, paths.join(self.folder, _LABELS, label))
 
     def has_load(self, label: str) -> bool:
         """True if a load of that label has been taken."""
-        return any(marker.split(".")[1] == label for marker in self._markers())
+        return self.digest_of(label) is not None
 
     def has_table(self, table: Table) -> bool:
         """True if any load has written to the table."""
-        return bool(self._folders(table))
+        return bool(self._parts(table))
 
-    def load(self, label: str, changes: Mapping[Table, DataFrame]) -> None:
-        """Append or upsert rows, unique by key, into several tables at once. A repeated label changes nothing."""
-        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", label):
-            raise ValueError(f"A load label is made of letters, digits, '-' and '_', not {label!r}")
-        if self.has_load(label):
+    def load(self, label: str, changes: Mapping[Table, DataFrame], digest: str = "") -> None:
+        """Apply rows, unique by key, to several tables at once.
+
+        A repeated label changes nothing; if it comes with another ``digest`` of its content, it is a ``ValueError``.
+        """
+        known = self.digest_of(label)
+        if known is not None:
+            if known != digest:
+                raise ValueError(f"{self.folder} already has a load {label!r} with other rows")
             logger.warning("%s already has the load %r, so it is skipped", self.folder, label)
             return
-        self._write(label, changes)
+        self._write(changes, label=label, digest=digest)
         for table in changes:
-            revisions = self._folders(table)[1:]
-            if table.key and len(revisions) >= self.merge_after:
-                self._write(_MERGED, {table: _latest(table, self._scan(table, revisions))})
+            while self._is_due(last := self._parts(table)[-self.merge_after :]):
+                self._write({table: _resolved(table, self._scan(table, last))}, replacing=len(last))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a whole table as one folder, which pays once its revisions are a sizeable part of it."""
-        self._write(_COMPACTED, {table: self.read(table)})
-
-    def read(self, table: Table) -> DataFrame:
-        """Give the table as it stands now; later loads don't change the returned DataFrame."""
-        folders = self._folders(table)
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders).drop(_LOAD_NUMBER)
+        """Rewrite a whole table as one folder."""
+        self._write({table: self.read(table)}, replacing=len(self._parts(table)))
+
+    def read(self, table: Table, since: dt.date | None = None) -> DataFrame:
+        """Give the table as it stands now; later loads don't change the returned DataFrame.
+
+        For a table that is partitioned by month, ``since`` leaves the months before its own unread.
+        """
+        parts = self._parts(table)
+        if len(parts) < 2:
+            return self._scan(table, parts, since).drop(_LOAD_NUMBER)
+        if table.summed or not table.key:
+            return _resolved(table, self._scan(table, parts, since))
         # The first folder holds most rows. It needs no shuffle while the revisions are few.
-        first, revisions = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        first, revisions = self._scan(table, parts[:1], since), self._scan(table, parts[1:], since)
         unrevised = _matching(table, first, revisions.select(*table.key), "left_anti")
-        return unrevised.drop(_LOAD_NUMBER).unionByName(_latest(table, revisions))
+        return unrevised.drop(_LOAD_NUMBER).unionByName(_resolved(table, revisions))
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """Give the current rows that match a row of ``keys``, which holds all or some of the key columns.
 
-        They come partitioned by those columns. The range of the keys is worked out at once, so that the scan can
-        skip data outside it. Cache ``keys``: Spark then knows its true size, and broadcasts it only if it is small.
+        They come partitioned by those columns. Cache ``keys``: Spark then knows its true size, and broadcasts it only
+        if it is small. The whole table is scanned, so this suits tables with a row per product rather than per day.
         """
-        folders = self._folders(table)
-        stored = self._scan(table, folders)
-        if not folders:
-            return stored.drop(_LOAD_NUMBER)
-        ranges = keys.agg(*[F.struct(F.min(name), F.max(name)) for name in keys.columns]).first()
-        for name, (low, high) in zip(keys.columns, ranges):
-            stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
-        matches = _matching(table, stored, keys, "left_semi").repartition(*keys.columns)
-        return _latest(table, matches) if len(folders) > 1 else matches.drop(_LOAD_NUMBER)
-
-    @contextmanager
-    def added_to(self, table: Table, increments: DataFrame) -> Iterator[DataFrame]:
-        """Give, for the length of a block, the rows to upsert: the increments plus the stored totals of their keys."""
-        if not self.has_table(table):
-            yield increments
-            return
-        with cached(increments):
-            stored = self.lookup(table, increments.select(*table.key))
-            totals = [F.sum(name).alias(name) for name in stored.columns if name not in table.key]
-            yield stored.unionByName(increments.repartition(*table.key)).groupBy(*table.key).agg(*totals)
-
-    def _markers(self) -> list[str]:
-        """List the loads in order. A marker is named ``number.label.attempt.table[.table...]``."""
-        folder, known = paths.join(self.folder, _MARKERS), self._known_markers
-        # A long-running stream makes many markers, so only those that follow the known ones are fetched.
-        while newer := paths.list_names(self.spark, folder, f"{len(known):09d}.*" if known else "[0-9]*"):
-            known += newer
-        return known
-
-    def _folders(self, table: Table) -> list[str]:
-        folders: list[str] = []
-        for marker in self._markers():
-            number, label, attempt, *names = marker.split(".")
-            if table.name in names:
-                if label in _FOLDERS_KEPT:
-                    del folders[_FOLDERS_KEPT[label] :]
-                folders.append(paths.join(self.folder, table.name, f"{number}-{attempt}"))
-        return folders
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, {_LOAD_NUMBER} int"
-        if not folders:
+        parts = self._parts(table)
+        matches = _matching(table, self._scan(table, parts), keys, "left_semi").repartition(*keys.columns)
+        return _resolved(table, matches) if len(parts) > 1 else matches.drop(_LOAD_NUMBER)
+
+    def _is_due(self, parts: list[dict]) -> bool:
+        return len(parts) == self.merge_after and parts[0]["loads"] <= parts[-1]["loads"]
+
+    def _marker_path(self, number: int) -> str:
+        return paths.join(self.folder, _MARKERS, f"{number:09d}")
+
+    def _latest(self) -> dict:
+        """The latest marker, found by probing ahead in steps that double, so that no folder is ever listed."""
+        step = 1
+        while step:
+            text = paths.read_marker(self.spark, self._marker_path(self._marker["number"] + step))
+            self._marker, step = (json.loads(text), step * 2) if text else (self._marker, step // 2)
+        return self._marker
+
+    def _parts(self, table: Table) -> list[dict]:
+        """The table's folders, oldest first, each with the number of loads that it holds."""
+        return self._latest()["tables"].get(table.name, [])
+
+    def _scan(self, table: Table, parts: list[dict], since: dt.date | None = None) -> DataFrame:
+        schema, root = f"{table.schema}, {_LOAD_NUMBER} int", paths.join(self.folder, table.name)
+        if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(paths.literal, folders))
-
-    def _write(self, label: str, changes: Mapping[Table, DataFrame]) -> None:
-        number, attempt = len(self._markers()), uuid.uuid4().hex
+        reader = self.spark.read.schema(f"{schema}, {_MONTH} date" if table.by_month else schema)
+        rows = reader.option("basePath", root).parquet(
+            *(paths.literal(paths.join(root, part["folder"])) for part in parts)
+        )
+        return (rows.where(F.col(_MONTH) >= since.replace(day=1)) if since else rows).drop(_MONTH, "_part")
+
+    def _write(
+        self, changes: Mapping[Table, DataFrame], label: str | None = None, digest: str = "", replacing: int = 0
+    ) -> None:
+        """Give each table a new folder, in place of its last ``replacing`` ones, and commit them together."""
+        before = self._latest()
+        number = before["number"] + 1
+        folder = f"_part={number:09d}-{uuid.uuid4().hex}"
 
         def write(table: Table) -> None:
             rows = table.conform(changes[table]).withColumn(_LOAD_NUMBER, F.lit(number))
-            if table.sort_by:
-                rows = rows.sortWithinPartitions(table.sort_by)
-            rows.write.parquet(paths.join(self.folder, table.name, f"{number:09d}-{attempt}"))
+            if table.by_month:
+                rows = rows.withColumn(_MONTH, F.trunc(table.by_month, "month")).hint("rebalance", _MONTH)
+            rows.write.parquet(paths.join(self.folder, table.name, folder), partitionBy=table.by_month and _MONTH)
 
         run_together(self.spark, *[partial(write, table) for table in changes])
-        if len(self._markers()) != number:
+        if self._latest()["number"] != before["number"]:
             raise RuntimeError(f"Another job wrote to {self.folder} meanwhile; the load {label!r} was not taken")
-        marker = ".".join([f"{number:09d}", label, attempt, *[table.name for table in changes]])
-        paths.create_marker(self.spark, paths.join(self.folder, _MARKERS, marker))
-        logger.info("%s took the load %r", self.folder, label)
+        tables = dict(before["tables"])
+        for table in changes:
+            parts = tables.get(table.name, [])
+            kept = len(parts) - replacing
+            tables[table.name] = [
+                *parts[:kept], {"folder": folder, "loads": sum(p["loads"] for p in parts[kept:]) or 1}
+            ]
+        # A label is filed once its marker is about to be superseded, so at every moment one of the two records it.
+        filed = before["label"] and paths.join(self.folder, _LABELS, before["label"])
+        if filed and not paths.is_file(self.spark, filed):
+            paths.create_marker(self.spark, filed, before["digest"])
+        marker = {"number": number, "label": label, "digest": digest, "tables": tables}
+        paths.create_marker(self.spark, self._marker_path(number), json.dumps(marker))
+        logger.debug("%s took the load %r", self.folder, label)
 
 
 def _matching(table: Table, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -171,7 +193,11 @@ def _matching(table: Table, stored: DataFrame, keys: DataFrame, how: str) -> Dat
     return stored.alias("stored").join(keys.alias("keys"), same, how)
 
 
-def _latest(table: Table, versions: DataFrame) -> DataFrame:
+def _resolved(table: Table, versions: DataFrame) -> DataFrame:
+    """One row per key: the sum of its versions, or the latest."""
     columns = [name for name in versions.columns if name != _LOAD_NUMBER]
-    values = [F.max_by(name, _LOAD_NUMBER).alias(name) for name in columns if name not in table.key]
+    if not table.key:
+        return versions.select(*columns)
+    combine = F.sum if table.summed else partial(F.max_by, ord=_LOAD_NUMBER)
+    values = [combine(name).alias(name) for name in columns if name not in table.key]
     return versions.groupBy(*table.key).agg(*values).select(*columns)

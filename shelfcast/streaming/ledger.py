@@ -14,12 +14,13 @@ CLEAN_LEDGER = Table(
 )
 QUARANTINED_ROWS = Table("quarantined_rows", f"{LEDGER_SCHEMA}, reason string")
 DAILY_TOTALS = Table(
-    "daily_totals", "product_id string, date date, sales bigint, n_rows bigint", ("product_id", "date"), sort_by="date"
+    "daily_totals", "product_id string, date date, sales bigint, n_rows bigint", ("product_id", "date"), summed=True
 )
 CATEGORY_DEMAND = Table(
     "category_demand",
     "category string, last_day date, n_rows bigint, units bigint, revenue double",
     ("category", "last_day"),
+    summed=True,
     null_keys=True,
 )
 
@@ -48,13 +49,12 @@ def _daily_totals(batch: DataFrame) -> DataFrame:
 
 
 def update_daily_totals(store: TableStore, batch: DataFrame, label: str) -> None:
-    """Upsert into ``DAILY_TOTALS`` the days that a batch changes."""
-    with store.added_to(DAILY_TOTALS, _daily_totals(batch)) as days:
-        store.load(label, {DAILY_TOTALS: days})
+    """Add a batch to its days in ``DAILY_TOTALS``, known or new, without reading the table."""
+    store.load(label, {DAILY_TOTALS: _daily_totals(batch)})
 
 
 def update_category_demand(store: TableStore, batch: DataFrame, label: str, *, products: DataFrame) -> None:
-    """Upsert into ``CATEGORY_DEMAND`` the seven-day totals that a batch changes, valued by a cleaned catalogue.
+    """Add a batch to its seven-day totals in ``CATEGORY_DEMAND``, valued by a cleaned catalogue.
 
     Sales are totalled per category and day before they are counted toward their seven windows.
     """
@@ -69,5 +69,4 @@ def update_category_demand(store: TableStore, batch: DataFrame, label: str, *, p
         .groupBy("category", "last_day")
         .agg(*totals)
     )
-    with store.added_to(CATEGORY_DEMAND, windows) as changed:
-        store.load(label, {CATEGORY_DEMAND: changed})
+    store.load(label, {CATEGORY_DEMAND: windows})

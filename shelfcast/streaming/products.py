@@ -42,6 +42,8 @@ STOCK_WATCH = Table(
     "product_id string, sold bigint, last_load_date date, alert_date date, stock_at_alert bigint, reorder_level bigint",
     ("product_id",),
 )
+# Read only for products that get a row from before the last load date in their ``STOCK_WATCH`` row.
+LOAD_TOTALS = Table("load_totals", "product_id string, load_date date, sales bigint")
 
 
 def update_velocity(store: TableStore, batch: DataFrame, label: str) -> None:
@@ -72,28 +74,39 @@ def update_advice(
 def update_stock_alerts(store: TableStore, batch: DataFrame, label: str, *, products: DataFrame) -> None:
     """Note in ``STOCK_WATCH`` the first load date after which a product's book stock is down to its reorder level.
 
-    Batches must come in ``load_date`` order, though one date may span several. A row that breaks the order still
-    lowers the stock, as of the latest load date already seen for its product.
+    The result doesn't depend on the batches or their order. Rows in ``load_date`` order only extend a product's running
+    total. A row out of order has its product judged afresh from ``LOAD_TOTALS``, which can move the alert earlier.
     """
     sales = clean_transactions(batch, keep_time=False)
-    with cached(sales.groupBy("product_id", "load_date").agg(F.sum("sales").alias("sales"))) as loads:
-        watched = store.lookup(STOCK_WATCH, loads.select("product_id")).drop("reorder_level")
-        product, load_date, alert_date = Window.partitionBy("product_id"), F.col("load_date"), F.col("alert_date")
-        until_alert = alert_date.isNull() | (load_date <= alert_date)
-        balance = F.col("initial_stock").cast("decimal(19, 0)") - F.col("sold")
-        watch = (
-            loads.join(products.select("product_id", "initial_stock", "reorder_level"), "product_id")
-            .join(watched, "product_id", "left")
-            .withColumn("load_date", F.greatest("load_date", "last_load_date"))
-            .where(until_alert)
-            .withColumn("sold", or_zero("sold") + F.sum("sales").over(product.orderBy("load_date")))
-            .withColumn("alert_date", F.min(F.when(balance <= F.col("reorder_level"), load_date)).over(product))
-            .where(until_alert)
-            .groupBy("product_id", "initial_stock", "reorder_level", "alert_date")
-            .agg(F.max("sold").alias("sold"), F.max("load_date").alias("last_load_date"))
-            .withColumn("stock_at_alert", F.when(alert_date.isNotNull(), at_least_zero(balance)))
+    with (
+        cached(sales.groupBy("product_id", "load_date").agg(F.sum("sales").alias("sales"))) as loads,
+        cached(store.lookup(STOCK_WATCH, loads.select("product_id"))) as watched,
+    ):
+        earlier = watched.select("product_id", "last_load_date", "sold")
+        late = (
+            loads.join(watched, "product_id")
+            .where(F.col("load_date") < F.col("last_load_date"))
+            .select("product_id")
         )
-        store.load(label, {STOCK_WATCH: watch})
+        if not late.isEmpty():
+            replayed = store.read(LOAD_TOTALS).join(late, "product_id", "left_semi")
+            earlier = earlier.join(late, "product_id", "left_anti").union(replayed)
+        store.load(label, {STOCK_WATCH: _watch(loads.union(earlier), products), LOAD_TOTALS: loads})
+
+
+def _watch(loads: DataFrame, products: DataFrame) -> DataFrame:
+    """Follow each catalogue product's book stock through its loads, up to the first that raises an alert."""
+    product, load_date, alert_date = Window.partitionBy("product_id"), F.col("load_date"), F.col("alert_date")
+    balance = F.col("initial_stock").cast("decimal(19, 0)") - F.col("sold")
+    return (
+        loads.join(products.select("product_id", "initial_stock", "reorder_level"), "product_id")
+        .withColumn("sold", F.sum("sales").over(product.orderBy("load_date")))
+        .withColumn("alert_date", F.min(F.when(balance <= F.col("reorder_level"), load_date)).over(product))
+        .where(alert_date.isNull() | (load_date <= alert_date))
+        .groupBy("product_id", "initial_stock", "reorder_level", "alert_date")
+        .agg(F.max("sold").alias("sold"), F.max("load_date").alias("last_load_date"))
+        .withColumn("stock_at_alert", F.when(alert_date.isNotNull(), at_least_zero(balance)))
+    )
 
 
 def stock_alerts(store: TableStore) -> DataFrame:

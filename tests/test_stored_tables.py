@@ -6,16 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators.cleaning import clean_transactions
+from shelfcast.operators.demand import daily_sales, demand_features
 from shelfcast.plans import rerun, stored_sales
 from shelfcast.plans.reports import ReportSettings
 from shelfcast.plans.stored_catalogue import CATALOGUE, start_catalogue, upsert_catalogue
 from shelfcast.queries import inputs, jobs, jobs_sql
 from shelfcast.queries.inputs import TODAY
 from shelfcast.queries.inputs_sql import DAILY_SALES
-from shelfcast.sources.inbox import QUARANTINED_FILES
+from shelfcast.sources.inbox import QUARANTINED_FILES, read_inbox_folder
+from shelfcast.sources.layouts import LEDGER_SCHEMA
 from shelfcast.sources.store import TableStore
+from shelfcast.streaming.ledger import update_daily_totals
 from tests import plain
-from tests.support import assert_matches_sql, assert_rows, connect, rows, stopping_before_commit
+from tests.support import assert_matches_sql, assert_rows, connect, rows, rows_read, stopping_before_commit
 
 
 def expected_daily_sales(data_dir):
@@ -92,3 +96,48 @@ def test_a_repeated_run_appends_nothing_and_a_missing_ledger_is_an_error(spark,
         reports = rerun.rerun_reports(store, products, tmp_path / "out", settings, ledger)
     assert store.read(rerun.LEDGER).count() == ledger.count()
     assert_matches_sql(reports.reorder_recommendations, connect(awkward_dir), jobs_sql.FOCUS_REORDER_REPORT)
+
+
+def test_every_different_load_of_a_day_counts_and_a_reused_id_is_refused(spark, tmp_path):
+    def load(*units):
+        return spark.createDataFrame([("2025-03-01", "a", None, float(sold), TODAY) for sold in units], LEDGER_SCHEMA)
+
+    store = TableStore(spark, tmp_path)
+    for rows_offered, load_id in [(load(1, 2), None), (load(4), None), (load(2, 1), None), *[(load(4), "till-2")] * 2]:
+        rerun.append_sales(store, rows_offered, TODAY, load_id)
+    with pytest.raises(ValueError, match="with other rows"):
+        rerun.append_sales(store, load(5), TODAY, "till-2")
+    assert_rows(store.read(rerun.LEDGER).select("sales"), [(1.0,), (2.0,), (4.0,), (4.0,)])
+
+
+def test_a_file_is_known_by_its_folder_name_and_content(spark, tmp_path):
+    store, totals = TableStore(spark, tmp_path / "store"), []
+    for delivery in ({"s1": 5, "s2": 7, "s3": 7}, {"s1": 100}, {}):
+        for shop, units in delivery.items():
+            (tmp_path / shop).mkdir(exist_ok=True)
+            (tmp_path / shop / "sales.csv").write_text(f"date,product_id,category,sales\n2025-03-01,a,x,{units}\n")
+        stored_sales.append_ledger_files(store, read_inbox_folder(spark, tmp_path / "s?", "transactions"))
+        totals.append(store.read(stored_sales.DAILY_SALES).first().sales)
+    assert totals == [19, 119, 119]
+
+
+def test_a_weekly_load_reads_only_the_months_that_it_affects(spark, tmp_path):
+    """Ten products sell daily for three years, and one rarely. The load is the last week and a few late rows."""
+    ledger = spark.range(11 * 1096).selectExpr(
+        "date_sub(date'2025-03-31', int(id div 11)) AS date",
+        "string(id % 11) AS product_id",
+        "'x' AS category",
+        "id % 7 AS sales",
+        "date'2025-04-01' AS load_date",
+        "id div 11 < 7 OR id div 11 = 40 AS weekly",
+    )
+    ledger, store = ledger.where("product_id > '0' OR dayofyear(date) % 30 = 0"), TableStore(spark, tmp_path)
+    backlog, weekly = ledger.where("NOT weekly"), ledger.where("weekly")
+    stored_sales.update_demand_features(store, backlog, "backlog")
+    update_daily_totals(store, backlog, "backlog-totals")
+    assert rows_read(spark, lambda: update_daily_totals(store, weekly, "weekly-totals"), tmp_path) == 0
+    assert 0 < rows_read(
+        spark, lambda: stored_sales.update_demand_features(store, weekly, "weekly"), tmp_path
+    ) < 11 * 59
+    rebuilt = demand_features(daily_sales(clean_transactions(ledger)))
+    assert_rows(store.read(stored_sales.DEMAND_FEATURES).drop("last_load_date"), rows(rebuilt))

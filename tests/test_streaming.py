@@ -23,11 +23,10 @@ from tests.support import assert_matches_sql, assert_rows, connect, day, stoppin
 def feed(spark, awkward_dir, tmp_path):
     """Stream a table as three files and an empty one, stopping once just before a commit and once just after."""
 
-    def run(update, table="sales_ledger", open_stream=runner.ledger_stream, order=None):
+    def run(update, table="sales_ledger", open_stream=runner.ledger_stream):
         landing, store = tmp_path / "landing", TableStore(spark, tmp_path / "store")
         landing.mkdir()
         source = pq.read_table(f"{awkward_dir}/{table}.parquet")
-        source = source.sort_by(order) if order else source
         size = len(source) // 3 + 1
 
         def deliver(number):
@@ -117,7 +116,7 @@ def test_advice(feed, database, cleaned):
 
 
 def test_alerts(feed, database, cleaned):
-    store = feed(partial(products.update_stock_alerts, products=cleaned), order="load_date")
+    store = feed(partial(products.update_stock_alerts, products=cleaned))
     assert_matches_sql(products.stock_alerts(store), database, results_sql.STOCK_ALERTS)
 
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.session import cached, new_work_folder, run_together, shared_folder
-from shelfcast.sources.large_csv import join_lines
 from shelfcast.sources.store import Table, TableStore
 from shelfcast.sources.tables import read_csv, read_export, read_table, write_csv, write_parquet
+from tests import plain
 from tests.support import assert_rows, rows
 
 TEXTS = [
@@ -70,24 +70,58 @@ def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path, existing):
 
 def test_a_file_with_byte_order_mark_and_crlf(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes("\ufeffid,name\r\n1,a\r\n\r\n2\r\n".encode())
-    for split_above in (0, 1000):
-        assert_rows(read_csv(spark, tmp_path, split_above=split_above).select("id", "name"), [("1", "a"), ("2", None)])
+    assert_rows(read_csv(spark, tmp_path).select("id", "name"), [("1", "a"), ("2", None)])
+
+
+@pytest.fixture
+def split_bytes(spark):
+    """A function that sets the size of the splits that files are read in."""
+    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+CSV_TEXTS = [
+    "a,b\r\n" + "1,x\r\n" * 10 + "2,y\n" * 30,
+    "a,b\n1,x\r\n2,y\r\n",
+    "a,b\n1,x\ry\n   \n,\n1,2,3\n",
+    'a,b\r\n1,"x\r\ny"\r\n2,8" pie\r\n"3"4,"\n"\n',
+    '\r\n\n"a",b\na,b\n""\n"' + "\n" * 200 + '","x""\n""y"',
+]
+
+
+@pytest.mark.parametrize("size", [64, 1 << 20])
+@pytest.mark.parametrize("texts", [CSV_TEXTS[:3], CSV_TEXTS], ids=["a record per line", "records across lines"])
+def test_every_split_size_gives_the_records_of_the_one_grammar(spark, split_bytes, tmp_path, texts, size):
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    split_bytes(size)
+    records = [[*record, ""][:2] for text in texts for record in plain.csv_records(text)[1:]]
+    assert_rows(read_csv(spark, tmp_path, keep_empty_text=False), [(a or None, b or None) for a, b in records])
+
+
+def test_an_unclosed_quote_is_an_error_that_names_the_file(spark, split_bytes, tmp_path):
+    (tmp_path / "good.csv").write_text("id,name\n1,a\n")
+    (tmp_path / "cut off.csv").write_text("id,name\n" + "1,a\n" * 10 + '2,"b\n' + "3,c\n" * 989)
+    split_bytes(1000)
+    with pytest.raises(ValueError, match="cut off.csv ends inside quotes"):
+        read_csv(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "last_field, last_name, is_split",
-    [('"b"', "b", True), ('"b\n2,c"', "b\n2,c", True), ('"b\n2,c",8" pie', "b\n2,c", False)],
+    "last_field, last_name",
+    [('"b"', "b"), ('"b\n2,c"', "b\n2,c"), ('"b\n2,c",8" pie', "b\n2,c")],
     ids=["whole lines", "a value spans lines", "a stray quote too"],
 )
-def test_a_large_file_is_split_where_that_is_safe(spark, many_partitions, tmp_path, last_field, last_name, is_split):
+def test_a_large_file_is_read_by_many_tasks(spark, many_partitions, split_bytes, tmp_path, last_field, last_name):
     (tmp_path / "t.csv").write_text("id,name\n" + f'1,"a,""{"x" * 90}"\n' * 100_000 + f"1,{last_field}\n")
-    table = read_csv(spark, tmp_path / "t.csv", split_above=1 << 20)
+    split_bytes(1 << 20)
+    table = read_csv(spark, tmp_path / "t.csv")
     assert_rows(table.groupBy("name").count(), [(f'a,"{"x" * 90}', 100_000), (last_name, 1)])
-    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert table.select(F.spark_partition_id()).distinct().count() > 4
 
 
 @pytest.mark.parametrize("ending, keep_empty_text", [("\n", True), ("\r\n", False)])
-def test_values_that_span_lines_and_splits_are_put_together(spark, many_partitions, tmp_path, ending, keep_empty_text):
+def test_values_across_splits_are_joined(spark, many_partitions, split_bytes, tmp_path, ending, keep_empty_text):
     def field(text):
         return "" if text is None else '"' + text.replace('"', '""') + '"'
 
@@ -95,8 +129,8 @@ def test_values_that_span_lines_and_splits_are_put_together(spark, many_partitio
     records = [(left, right) for left in texts for right in texts]
     lines = [",".join(map(field, record)) for record in [("a.b", "c d"), *records]]
     (tmp_path / "t.csv").write_bytes((ending * 2).join(lines).encode("utf-8-sig"))
-    assert join_lines(spark, str(tmp_path)) is not None
-    table = read_csv(spark, tmp_path / "t.csv", keep_empty_text, split_above=0)
+    split_bytes(1 << 19)
+    table = read_csv(spark, tmp_path / "t.csv", keep_empty_text)
     assert table.columns == ["a.b", "c d"]
     assert_rows(table, records if keep_empty_text else [(left or None, right or None) for left, right in records])
 
@@ -147,6 +181,18 @@ def test_later_rows_replace_earlier_ones_and_labels_count_once(spark, tmp_path,
         assert len({path.rsplit("/", 1)[0] for path in store.read(table).inputFiles()}) == 1
 
 
+def test_a_hundred_loads_leave_few_folders_to_read(spark, tmp_path):
+    store, totals = TableStore(spark, tmp_path), Table("totals", STOCK.schema, ("id",), summed=True)
+    load, folders = spark.range(1, numPartitions=1).withColumn("units", F.lit(2)), []
+    for number in range(100):
+        store.load(f"load-{number}", {totals: load, EVENTS: load})
+        folders += [len(store._parts(table)) for table in (totals, EVENTS)]
+    reopened = TableStore(spark, tmp_path)
+    assert max(folders) <= 14 and len({path.rsplit("/", 1)[0] for path in reopened.read(EVENTS).inputFiles()}) == 9
+    assert (rows(reopened.read(totals)), reopened.read(EVENTS).count()) == ([("0", 200)], 100)
+    assert [reopened.has_load(f"load-{number}") for number in (0, 63, 99, 100)] == [True, True, True, False]
+
+
 def test_a_failed_load_leaves_every_table_as_it_was(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.load("one", {STOCK: stock(spark, ("a", 1))})
