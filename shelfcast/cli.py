@@ -1,6 +1,7 @@
 """The command line: ``python -m shelfcast <job> ...``, or ``spark-submit`` with this package's ``__main__.py``."""
 
 import datetime as dt
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -9,17 +10,20 @@ from pyspark.sql import SparkSession
 
 from shelfcast.operators import snapshot_reports
 from shelfcast.operators.cleaning import clean_products
-from shelfcast.operators.forecast import HORIZON, MODEL_NAMES
+from shelfcast.operators.forecast import HORIZON, MODEL_NAMES, check_forecast_options
 from shelfcast.operators.reorder import DEFAULT_LEAD_TIME, SAFETY_FACTOR
 from shelfcast.operators.stock import FOCUS_PRODUCTS, TREND_PRODUCTS
 from shelfcast.plans import exports, rerun, stored_catalogue, stored_sales
 from shelfcast.plans.generate import generate_dataset
 from shelfcast.plans.prepare import prepare_datasets
-from shelfcast.plans.reports import ReportSettings, run_inventory_reports
+from shelfcast.plans.purchase_orders import clean_orders
+from shelfcast.plans.reports import InventoryReports, ReportSettings, run_inventory_reports
 from shelfcast.queries.inputs import TODAY, TODAY_SETTING
 from shelfcast.queries.listing import queries_in
 from shelfcast.session import build_session
+from shelfcast.sources.formats import InputFormat
 from shelfcast.sources.inbox import QUARANTINED_FILES, read_inbox_folder
+from shelfcast.sources.published import current_set
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import read_table, write_parquet
 from shelfcast.streaming import catalogue, ledger, products, runner
@@ -38,6 +42,10 @@ _INBOX_STREAMS = {"export-catalogue": catalogue.update_live_catalogue}
 _STREAMS = _LEDGER_STREAMS | _STREAMS_WITH_CATALOGUE | _INBOX_STREAMS
 
 
+def _input_format(options: Namespace) -> InputFormat:
+    return InputFormat(tuple(options.date_format), tuple(options.null_marker))
+
+
 def _settings(options: Namespace) -> ReportSettings:
     return ReportSettings(
         model=options.model,
@@ -46,18 +54,35 @@ def _settings(options: Namespace) -> ReportSettings:
         safety_factor=options.safety_factor,
         focus_products=None if options.all_products else options.focus_products,
         trend_products=options.trend_products,
+        input_format=_input_format(options),
     )
 
 
+def _announce(reports: InventoryReports) -> None:
+    print(f"Dropped {sum(reports.dropped_rows.values())} ledger rows: {reports.dropped_rows}")
+    print(f"Advised on {reports.reorder_recommendations.count()} products")
+    print(f"Published {reports.folder}")
+
+
 def _reports(spark: SparkSession, options: Namespace) -> None:
     """Build the four reports from products.csv and transactions.csv in a data folder."""
-    reports = run_inventory_reports(spark, options.data_dir, options.output_dir, _settings(options))
-    print(f"Advised on {reports.reorder_recommendations.count()} products")
+    _announce(run_inventory_reports(spark, options.data_dir, options.output_dir, _settings(options)))
+
+
+def _current_reports(spark: SparkSession, options: Namespace) -> None:
+    """Print the folder of the latest complete set of reports."""
+    print(current_set(spark, options.output_dir))
+
+
+def _clean_orders(spark: SparkSession, options: Namespace) -> None:
+    """Split purchase orders into a clean table and a quarantine."""
+    cleaned = clean_orders(read_table(spark, options.orders), options.output_dir, options.today)
+    print(f"Rejected orders: {dict(cleaned.quarantine.groupBy('reason').count().collect())}")
 
 
 def _prepare(spark: SparkSession, options: Namespace) -> None:
     """Write the cleaned catalogue, demand features and inventory for a data folder."""
-    prepare_datasets(spark, options.data_dir, options.output_dir)
+    prepare_datasets(spark, options.data_dir, options.output_dir, _input_format(options))
 
 
 def _clean_export(spark: SparkSession, options: Namespace) -> None:
@@ -80,6 +105,7 @@ def _export_reports(spark: SparkSession, options: Namespace) -> None:
     """Go from a grocery stock export all the way to the four reports."""
     run = exports.run_export_reports(spark, options.export, options.output_dir, _settings(options), options.lead_time)
     print(f"Set aside {run.quarantine.count()} rows with a missing or repeated id")
+    _announce(run.reports)
 
 
 def _generate(spark: SparkSession, options: Namespace) -> None:
@@ -91,7 +117,7 @@ def _rerun(spark: SparkSession, options: Namespace) -> None:
     """Append today's new sales to a stored ledger, and rebuild the reports from all of it."""
     new_sales = read_table(spark, options.new_sales) if options.new_sales else None
     store, terms = TableStore(spark, options.store), read_table(spark, options.catalogue)
-    rerun.rerun_reports(store, terms, options.output_dir, _settings(options), new_sales)
+    _announce(rerun.rerun_reports(store, terms, options.output_dir, _settings(options), new_sales, options.load_id))
 
 
 def _append_files(spark: SparkSession, options: Namespace) -> None:
@@ -124,6 +150,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         if not options.catalogue:
             raise ValueError(f"The stream {options.name} needs --catalogue")
         update = partial(update, products=clean_products(read_table(spark, options.catalogue)))
+    if options.name == "reorder-advice":
+        check_forecast_options("naive", options.horizon)
+        update = partial(update, today=options.today, horizon=options.horizon, safety_factor=options.safety_factor)
     open_stream = runner.inbox_stream if options.name in _INBOX_STREAMS else runner.ledger_stream
     stream = open_stream(spark, options.landing_dir, options.files_per_batch)
     runner.start(stream, update, TableStore(spark, options.store), options.every).awaitTermination()
@@ -142,8 +171,6 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _add_report_options(command: ArgumentParser, model: str) -> None:
     command.add_argument("--model", choices=MODEL_NAMES, default=model)
-    command.add_argument("--horizon", type=int, default=HORIZON, help="days to forecast")
-    command.add_argument("--safety-factor", type=float, default=SAFETY_FACTOR)
     command.add_argument("--focus-products", type=int, default=FOCUS_PRODUCTS, help="best earners to advise on")
     command.add_argument("--all-products", action="store_true", help="advise on the whole catalogue instead")
     command.add_argument("--trend-products", type=int, default=TREND_PRODUCTS, help="monthly trends to deliver")
@@ -165,7 +192,9 @@ def build_parser() -> ArgumentParser:
         return command
 
     reports = job("reports", _reports, "data_dir", "output_dir")
-    job("prepare", _prepare, "data_dir", "output_dir")
+    job("current-reports", _current_reports, "output_dir")
+    prepare = job("prepare", _prepare, "data_dir", "output_dir")
+    orders = job("clean-orders", _clean_orders, "orders", "output_dir")
     clean = job("clean-export", _clean_export, "export", "output_dir")
     clean.add_argument("--stamp", help="yyyyMMdd_HHmmss to name the copies by; now by default")
     convert = job("convert-export", _convert_export, "export", "output_dir")
@@ -173,7 +202,8 @@ def build_parser() -> ArgumentParser:
     export_reports = job("export-reports", _export_reports, "export", "output_dir")
 
     update = job("rerun", _rerun, "catalogue", "store", "output_dir")
-    update.add_argument("--new-sales", help="ledger rows to append; a second load for the same day is ignored")
+    update.add_argument("--new-sales", help="ledger rows to append, unless this load has been appended before")
+    update.add_argument("--load-id", help="the load's name; by default it is known by --today and its rows")
     append = job("append-files", _append_files, "inbox_dir", "store")
     append.add_argument("--start-from", help="a ledger to fill a new store with")
     job("update-features", _update_features, "sales", "label", "store")
@@ -183,6 +213,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--catalogue", help=f"the catalogue, for {', '.join(_STREAMS_WITH_CATALOGUE)}")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute', rather than until caught up")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--today", type=date, help="the day to advise from; by default the day of each batch")
     query = job("query", _query, "data_dir", names=list(queries_in()))
     query.add_argument("--today", type=date, help=f"the day to plan from; {TODAY} by default")
     query.add_argument("--output-dir", help="folder in which to write the result as Parquet")
@@ -193,10 +224,20 @@ def build_parser() -> ArgumentParser:
     generate.add_argument("--end", type=date, default=dt.date(2024, 12, 31))
     generate.add_argument("--seed", type=int, default=42)
 
-    for command in (reports, clean, convert, export_reports, update):
+    for command in (reports, clean, convert, export_reports, update, orders):
         command.add_argument("--today", type=date, default=dt.date.today(), help="the day to plan from")
     for command, model in ((reports, "additive"), (export_reports, "naive"), (update, "naive")):
         _add_report_options(command, model)
+    for command in (reports, export_reports, update, stream):
+        command.add_argument("--horizon", type=int, default=HORIZON, help="days to forecast")
+        command.add_argument("--safety-factor", type=float, default=SAFETY_FACTOR)
+    export_reports.set_defaults(date_format=(), null_marker=())
+    for command in (reports, prepare, update):
+        repeatable = partial(command.add_argument, action="append", default=[])
+        repeatable(
+            "--date-format", help="a pattern such as M/d/yyyy, instead of ISO; the first of several that fits wins"
+        )
+        repeatable("--null-marker", help="a text such as NA that means no value; may be repeated")
     for command in (convert, export_reports):
         command.add_argument("--lead-time", type=int, default=DEFAULT_LEAD_TIME, help="days, if the export has none")
     return parser
@@ -205,6 +246,8 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Missing or unusable input ends with a one-line message and exit status 1."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
     except (FileNotFoundError, FileExistsError, ValueError) as error:

@@ -4,6 +4,9 @@ The year limits keep placeholders such as 9999-12-31 out, and they bound a produ
 213,000 rows however many ledger rows it has.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +47,31 @@ def parse_export_day(text: Column) -> Column:
     return F.coalesce(F.try_to_date(month_first), F.try_to_date(day_first))
 
 
+def parse_with_formats(text: Column, formats: Sequence[str]) -> Column:
+    """Read trimmed text as a timestamp without zone, by the first of Spark's datetime patterns that fits."""
+    # A failed parse costs an exception, so each pattern is tried only on text of its shape.
+    readings = [
+        F.when(text.rlike(padded(_shape(form))), F.try_to_timestamp(trimmed(text), F.lit(form))) for form in formats
+    ]
+    return F.coalesce(*readings).cast("timestamp_ntz")
+
+
+def _shape(pattern: str) -> str:
+    """A regular expression for the texts that a datetime pattern could read."""
+
+    def part(match: re.Match) -> str:
+        field = match[0]
+        if field in ("y", "yyyy"):
+            return _YEAR
+        if re.fullmatch(r"([yMdHhms])\1?", field):
+            return r"\d\d" if len(field) == 2 else r"\d\d?"
+        if field[0].isalpha():
+            return ".+?"
+        return {"[": "(?:", "]": ")?"}.get(field, re.escape(field.strip("'") or "'"))
+
+    return re.sub(r"'[^']*'|([A-Za-z])\1*|.", part, pattern)
+
+
 def month_number(day: Column | str) -> Column:
     """Count calendar months, so that a window can reach a given number of them back."""
     return F.year(day) * 12 + F.month(day)

@@ -102,6 +102,23 @@ def rejected_transactions(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("reason", _first_fault(ledger)).where(F.col("reason").isNotNull())
 
 
+def daily_sales_and_drops(ledger: DataFrame) -> DataFrame:
+    """Total a raw ledger in one pass: daily sales with a null ``reason``, and a row per reason for dropping.
+
+    In those rows, which have no product or date, ``sales`` counts the dropped ledger rows.
+    """
+    require_columns(ledger, LEDGER_COLUMNS, "ledger")
+    typed = ledger.select(
+        F.col("product_id").cast("string"), _day(ledger, "date").alias("date"), _units(ledger).alias("sales")
+    )
+    kept = F.col("reason").isNull()
+    return (
+        typed.withColumn("reason", _first_fault(typed))
+        .groupBy(*[F.when(kept, F.col(name)).alias(name) for name in ("product_id", "date")], "reason")
+        .agg(F.sum(F.when(kept, F.col("sales")).otherwise(1)).alias("sales"))
+    )
+
+
 def audit_ledger(ledger: DataFrame) -> DataFrame:
     """Count per ``load_date`` the rows that cleaning drops, keeps and repairs, and those loaded over a day late."""
     require_columns(ledger, (*LEDGER_COLUMNS, "load_date"), "ledger")

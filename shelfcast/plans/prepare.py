@@ -1,16 +1,18 @@
 """The preparation job: from catalogue and ledger files to the tables that analysts and models start from."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import or_zero
-from shelfcast.operators.cleaning import clean_products, clean_transactions
+from shelfcast.operators.cleaning import clean_products, clean_transactions, rejected_transactions
 from shelfcast.operators.demand import ROLLING_WINDOWS, daily_sales, demand_features, lifetime_sales
 from shelfcast.operators.stock import current_stock
 from shelfcast.session import run_together
 from shelfcast.sources import paths
+from shelfcast.sources.formats import InputFormat
 from shelfcast.sources.paths import Location
 from shelfcast.sources.tables import read_table, write_parquet
 
@@ -36,6 +38,28 @@ class PreparedDatasets:
         )
 
 
+@dataclass(frozen=True)
+class LoadedTables:
+    """A cleaned catalogue and ledger, and the ledger's dropped rows with their reasons."""
+
+    products: DataFrame
+    transactions: DataFrame
+    rejected: DataFrame
+
+    def dropped_rows(self) -> dict[str, int]:
+        """Count the dropped rows by reason."""
+        return dict(self.rejected.groupBy("reason").count().collect())
+
+
+def load_tables(
+    spark: SparkSession, products_path: Location, ledger_path: Location, input_format: InputFormat = InputFormat()
+) -> LoadedTables:
+    """Read and clean a catalogue and a ledger. A missing file or column is an error before any cleaning starts."""
+    products, ledger = (input_format.apply(read_table(spark, path)) for path in (products_path, ledger_path))
+    transactions = clean_transactions(ledger)
+    return LoadedTables(clean_products(products), transactions, rejected_transactions(ledger))
+
+
 def read_input(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     """Read ``name.csv`` from a data folder or, if only that is there, ``name.parquet``."""
     csv, parquet = (paths.join(paths.literal(data_dir), f"{name}.{suffix}") for suffix in ("csv", "parquet"))
@@ -43,13 +67,20 @@ def read_input(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     return read_table(spark, parquet if only_parquet else csv)
 
 
-def prepare_datasets(spark: SparkSession, data_dir: Location, output_dir: Location) -> PreparedDatasets:
+def read_inputs(spark: SparkSession, data_dir: Location) -> list[DataFrame]:
+    """Read a data folder's catalogue and ledger, checking their files at the same time."""
+    return run_together(spark, *[partial(read_input, spark, data_dir, name) for name in ("products", "transactions")])
+
+
+def prepare_datasets(
+    spark: SparkSession, data_dir: Location, output_dir: Location, input_format: InputFormat = InputFormat()
+) -> PreparedDatasets:
     """Check and clean ``products.csv`` and ``transactions.csv``, and write three Parquet tables.
 
     They are ``clean_products``, ``demand_features`` and ``inventory``. The ledger is parsed only once.
     """
-    ledger = clean_transactions(read_input(spark, data_dir, "transactions"), keep_time=False)
-    catalogue = clean_products(read_input(spark, data_dir, "products"))
+    raw_products, raw_ledger = map(input_format.apply, read_inputs(spark, data_dir))
+    ledger, catalogue = clean_transactions(raw_ledger, keep_time=False), clean_products(raw_products)
     products, features = run_together(
         spark,
         lambda: write_parquet(catalogue, output_dir, "clean_products"),

@@ -2,28 +2,39 @@
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import stock
 from shelfcast.operators.abc_classes import abc_share, classify_catalogue
-from shelfcast.operators.cleaning import clean_products, clean_transactions
-from shelfcast.operators.demand import daily_sales, lifetime_sales, velocity
-from shelfcast.operators.forecast import HORIZON, SeriesModel, check_forecast_options, forecast_demand
-from shelfcast.operators.reorder import SAFETY_FACTOR, recommend_reorders
+from shelfcast.operators.cleaning import clean_products, daily_sales_and_drops
+from shelfcast.operators.demand import lifetime_sales, velocity
+from shelfcast.operators.forecast import HORIZON, SeriesModel, check_forecast_options, forecast_demand, forecast_paths
+from shelfcast.operators.ordering import with_running_total
+from shelfcast.operators.reorder import ADVICE_COLUMNS, SAFETY_FACTOR, with_advice
 from shelfcast.operators.seasonality import seasonality_strength
 from shelfcast.operators.series import in_series_order
-from shelfcast.plans.prepare import read_input
-from shelfcast.session import cached, checkpoint, run_together
-from shelfcast.sources import paths
+from shelfcast.plans.prepare import read_inputs
+from shelfcast.session import cached, checkpoint, run_together, stored
+from shelfcast.sources import paths, published
+from shelfcast.sources.formats import InputFormat
 from shelfcast.sources.layouts import CATALOGUE_COLUMNS, OPTIONAL_CATALOGUE_COLUMNS, require_columns, require_unique_ids
 from shelfcast.sources.paths import Location
-from shelfcast.sources.tables import write_csv
+from shelfcast.sources.tables import read_written_csv, write_csv
 
 # The leading products are broadcast, so their number has a limit.
 MAX_LEADERS = 100_000
 
+# The four reports, each with its main figure.
+REPORT_FIGURES = {
+    "abc_classification": "cum_pct",
+    "velocity_metrics": "speed_ratio",
+    "seasonality_strength": "seasonality_strength",
+    "reorder_recommendations": "recommended_reorder_qty",
+}
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -38,6 +49,7 @@ class ReportSettings:
     safety_factor: float = SAFETY_FACTOR
     focus_products: int | None = stock.FOCUS_PRODUCTS
     trend_products: int = stock.TREND_PRODUCTS
+    input_format: InputFormat = InputFormat()
 
     def __post_init__(self) -> None:
         check_forecast_options(self.model, self.horizon)
@@ -50,8 +62,10 @@ class ReportSettings:
 
 @dataclass(frozen=True)
 class InventoryReports:
-    """What a run wrote, as read back: four reports, then the four tables under ``charts``."""
+    """A published set: its folder, the ledger rows dropped by reason, four reports and four ``charts`` tables."""
 
+    folder: str
+    dropped_rows: dict[str, int]
     abc_classification: DataFrame
     velocity_metrics: DataFrame
     seasonality_strength: DataFrame
@@ -61,68 +75,94 @@ class InventoryReports:
     monthly_trend: DataFrame
     forecasts: DataFrame
 
+    def records(self) -> DataFrame:
+        """List every record of the four reports with its stored position, from 1, and the report's main figure."""
+        place = F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("row")
+        listed = [
+            getattr(self, name).select(
+                F.lit(name).alias("report"), *place, "product_id", F.col(figure).cast("double").alias("figure")
+            )
+            for name, figure in REPORT_FIGURES.items()
+        ]
+        placed = stored(reduce(DataFrame.union, listed).withColumn("one", F.lit(1)), "records")
+        numbered = with_running_total(placed, "one", ["file", "row"], by=["report"])
+        return numbered.select("report", F.col("running_total").alias("record_no"), "product_id", "figure")
+
 
 def run_inventory_reports(
     spark: SparkSession, data_dir: Location, output_dir: Location, settings: ReportSettings | None = None
 ) -> InventoryReports:
     """Build the reports from ``products.csv`` and ``transactions.csv`` (or ``.parquet``) in ``data_dir``."""
-    products, ledger = read_input(spark, data_dir, "products"), read_input(spark, data_dir, "transactions")
-    return write_inventory_reports(products, ledger, output_dir, settings or ReportSettings())
+    return write_inventory_reports(*read_inputs(spark, data_dir), output_dir, settings or ReportSettings())
 
 
 def write_inventory_reports(
     products: DataFrame, ledger: DataFrame, output_dir: Location, settings: ReportSettings
 ) -> InventoryReports:
-    """Clean a raw catalogue and ledger and write their reports in place of earlier ones.
+    """Clean a raw catalogue and ledger, and publish their reports as the new current set in ``output_dir``.
 
-    Missing columns and repeated catalogue ids raise ``ValueError`` before anything is written. Each input is read
-    once: daily sales are cached by product, which lets every report work on them without another shuffle.
+    The ABC report is stored by falling revenue and the others by product. Missing columns and repeated catalogue ids
+    raise ``ValueError`` before anything is written, and any later failure leaves the earlier set current. Each input is
+    read once: daily sales are cached by product, which lets every report work on them without another shuffle.
     """
+    spark, draft = products.sparkSession, published.new_draft(output_dir)
+    products, ledger = map(settings.input_format.apply, (products, ledger))
     require_columns(products, CATALOGUE_COLUMNS, "catalogue")
-    daily = in_series_order(daily_sales(clean_transactions(ledger, keep_time=False)))
-    with cached(products):
-        catalogue, _ = run_together(
-            products.sparkSession,
+    judged = in_series_order(daily_sales_and_drops(ledger))
+    daily, drops = judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())
+    with cached(products), cached(judged, keep_partitions=True):
+        catalogue, dropped, _ = run_together(
+            spark,
             lambda: clean_products(products),
+            lambda: dict(drops.select("reason", "sales").collect()),
             lambda: require_unique_ids(products, allow_null=True),
         )
-        with cached(daily, keep_partitions=True), cached(lifetime_sales(daily), keep_partitions=True) as totals:
-            return _write_reports(catalogue, daily, totals, output_dir, settings)
-
-
-def _write_reports(
-    catalogue: DataFrame, daily: DataFrame, totals: DataFrame, output_dir: Location, settings: ReportSettings
-) -> InventoryReports:
-    spark, charts_dir = catalogue.sparkSession, paths.join(output_dir, "charts")
+        with cached(lifetime_sales(daily), keep_partitions=True) as totals:
+            tables = _report_tables(catalogue, daily, totals, settings)
+            run_together(spark, *[partial(_write, table, draft, name) for name, table in tables.items()])
+    folder = published.publish(spark, draft, output_dir)
+    written = {
+        name: read_written_csv(spark, paths.join(_home(folder, name), f"{name}.csv"), table.schema)
+        for name, table in tables.items()
+    }
+    return InventoryReports(folder, dropped, **written)
+
+
+def _report_tables(
+    catalogue: DataFrame, daily: DataFrame, totals: DataFrame, settings: ReportSettings
+) -> dict[str, DataFrame]:
     terms = [name for name in catalogue.columns if name in (*CATALOGUE_COLUMNS, *OPTIONAL_CATALOGUE_COLUMNS)]
     position = stock.stock_and_revenue(catalogue.select(*terms), totals)
     n_leaders = max(settings.focus_products or 0, settings.trend_products)
     classed, leaders = run_together(
-        spark,
+        catalogue.sparkSession,
         lambda: classify_catalogue(catalogue, totals),
         lambda: F.broadcast(checkpoint(stock.focus_products(position, n_leaders))),
     )
-    written: dict[str, DataFrame] = {}
-
-    def write(table: DataFrame, folder: Location, name: str) -> DataFrame:
-        written[name] = write_csv(table, folder, name)
-        return written[name]
-
-    def write_advice() -> None:
-        whole_catalogue = settings.focus_products is None
-        inventory = position if whole_catalogue else leaders.where(F.col("place") <= settings.focus_products)
-        forecasts = write(forecast_demand(daily, inventory, settings.model, settings.horizon), charts_dir, "forecasts")
-        advice = recommend_reorders(inventory, forecasts, settings.today, settings.safety_factor)
-        write(advice, output_dir, "reorder_recommendations")
-
-    run_together(
-        spark,
-        write_advice,
-        lambda: write(classed, output_dir, "abc_classification"),
-        lambda: write(velocity(daily), output_dir, "velocity_metrics"),
-        lambda: write(seasonality_strength(daily), output_dir, "seasonality_strength"),
-        lambda: write(abc_share(classed), charts_dir, "abc_share"),
-        lambda: write(stock.stock_vs_sales(position), charts_dir, "stock_vs_sales"),
-        lambda: write(stock.monthly_trend(leaders, daily, settings.trend_products), charts_dir, "monthly_trend"),
-    )
-    return InventoryReports(**written)
+    whole_catalogue = settings.focus_products is None
+    inventory = position if whole_catalogue else leaders.where(F.col("place") <= settings.focus_products)
+    future = forecast_paths(daily.join(inventory, "product_id", "left_semi"), settings.model, settings.horizon)
+    advice = with_advice(inventory.join(future, "product_id"), settings.today, settings.safety_factor)
+    return {
+        "seasonality_strength": seasonality_strength(daily),
+        "reorder_recommendations": advice.select(*ADVICE_COLUMNS),
+        "abc_classification": classed,
+        "velocity_metrics": velocity(daily),
+        "forecasts": forecast_demand(daily, inventory, settings.model, settings.horizon),
+        "abc_share": abc_share(classed),
+        "stock_vs_sales": stock.stock_vs_sales(position),
+        "monthly_trend": stock.monthly_trend(leaders, daily, settings.trend_products),
+    }
+
+
+def _home(folder: str, name: str) -> str:
+    return folder if name in REPORT_FIGURES else paths.join(folder, "charts")
+
+
+def _write(table: DataFrame, folder: str, name: str) -> None:
+    if name not in REPORT_FIGURES:
+        write_csv(table, _home(folder, name), name)
+        return
+    order = [F.desc("annual_revenue")] if name == "abc_classification" else []
+    # Sorting samples its input first, which would otherwise compute the report twice.
+    write_csv(stored(table, name).orderBy(*order, "product_id"), folder, name)

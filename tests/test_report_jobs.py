@@ -8,8 +8,8 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.plans import exports, stored_sales
-from shelfcast.plans.prepare import prepare_datasets
-from shelfcast.plans.reports import ReportSettings, run_inventory_reports
+from shelfcast.plans.prepare import load_tables, prepare_datasets
+from shelfcast.plans.reports import REPORT_FIGURES, ReportSettings, run_inventory_reports
 from shelfcast.queries import (
     catalogue_sql,
     exports_sql,
@@ -22,12 +22,14 @@ from shelfcast.queries import (
     replenishment,
 )
 from shelfcast.queries.inputs import TODAY
+from shelfcast.sources.formats import InputFormat
+from shelfcast.sources.published import current_set
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import write_csv, write_parquet
 from shelfcast.streaming.products import stock_alerts
 from shelfcast.streaming.results_sql import STOCK_ALERTS
 from tests import plain
-from tests.support import assert_matches_sql, assert_rows, connect, rows
+from tests.support import assert_matches_sql, assert_rows, connect, rows, stopping_before_commit
 
 REPORTS = ("abc_classification", "velocity_metrics", "seasonality_strength", "reorder_recommendations")
 NAIVE = ReportSettings("naive", today=TODAY)
@@ -65,7 +67,7 @@ def awkward_csv_dir(spark, awkward_dir, tmp_path_factory):
     return folder
 
 
-def test_reports_and_chart_data_from_csv_files(spark, awkward_dir, awkward_csv_dir, tmp_path):
+def test_reports_and_chart_data_from_csv_files(spark, many_partitions, awkward_dir, awkward_csv_dir, tmp_path):
     reports, database = run_inventory_reports(spark, awkward_csv_dir, tmp_path, NAIVE), connect(awkward_dir)
     assert_matches_sql(reports.abc_classification, database, catalogue_sql.ABC_CLASSIFICATION)
     assert_matches_sql(reports.velocity_metrics, database, ledger_sql.VELOCITY)
@@ -74,7 +76,59 @@ def test_reports_and_chart_data_from_csv_files(spark, awkward_dir, awkward_csv_d
     assert_matches_sql(reports.abc_share, database, catalogue_sql.ABC_SHARE)
     assert_matches_sql(reports.monthly_trend, database, catalogue_sql.MONTHLY_TREND)
     assert rows(reports.seasonality_strength) == rows(ledger.seasonality_strength(spark, awkward_dir))
-    assert {path.name for path in tmp_path.iterdir()} == {"charts", *[f"{name}.csv" for name in REPORTS]}
+    assert {path.name for path in Path(reports.folder).glob("[!._]*")} == {
+        "charts", *[f"{name}.csv" for name in REPORTS]
+    }
+    dropped = f"SELECT outcome, count(*) FROM ({inputs_sql.JUDGED_LEDGER}) WHERE outcome <> 'kept' GROUP BY 1"
+    assert reports.dropped_rows == dict(database.sql(dropped).fetchall())
+
+    stored = []
+    for name, figure in REPORT_FIGURES.items():
+        records = read_records(Path(reports.folder, f"{name}.csv"))
+        assert records == sorted(records, key=lambda row: (-float(row.get("annual_revenue", 0)), row["product_id"]))
+        stored += [(name, number, row["product_id"], float(row[figure])) for number, row in enumerate(records, 1)]
+    assert_rows(reports.records(), stored)
+
+
+def test_a_failed_run_leaves_the_earlier_set_current_and_whole(spark, tmp_path):
+    def contents() -> dict:
+        return {path: path.read_bytes() for path in Path(current_set(spark, output)).rglob("part-*")}
+
+    output = tmp_path / "out"
+    with pytest.raises(FileNotFoundError, match="Nothing has been published"):
+        contents()
+    run_inventory_reports(spark, data_folder(tmp_path), output, NAIVE)
+    before, data = contents(), data_folder(tmp_path, transactions=LEDGER_CSV.replace("4,x", "9,x"))
+    with pytest.raises(Exception, match="must give 30 finite values"):
+        run_inventory_reports(spark, data, output, ReportSettings(lambda history, future: []))
+    with stopping_before_commit():
+        run_inventory_reports(spark, data, output, NAIVE)
+    assert contents() == before and len({path.parent for path in before}) == 8
+
+
+def test_a_regional_ledger_gives_the_reports_of_its_iso_twin(spark, tmp_path, capsys):
+    regional = LEDGER_HEADER + "".join(f"4,x, 3/2{number}/2025,a\n" for number in range(4)) + "4,x,24/03/2025,a\n"
+    data = data_folder(tmp_path, transactions=regional + "1,x,3/1/2025,NA\n1,x,2025-03-01,NA\n1,x,2/30/2025,a\n")
+    options = ["--date-format", "M/d/yyyy", "--date-format", "d/M/yyyy", "--null-marker", "NA", "--model", "naive"]
+    main(["reports", str(data), str(tmp_path / "out"), "--today", "2025-04-01", *options])
+    assert "Dropped 3 ledger rows" in capsys.readouterr().out
+    (advice,) = read_records(tmp_path / "out" / "set-000001" / "reorder_recommendations.csv")
+    assert list(advice.values()) == ["a", "3", "80.0", "12.0", "10.0", "0", "false", "2025-04-08", ""]
+    by_default = load_tables(spark, data / "products.csv", data / "transactions.csv")
+    assert (by_default.transactions.first().product_id, by_default.dropped_rows()) == ("NA", {"bad_date": 7})
+
+
+def test_date_formats_with_names_times_and_optional_parts(spark):
+    texts = ["1.3.2025", "01.03.2025 08:15", "1 Mar 2025", "20250301", "31.12.9999", "001.3.2025", "1.3.25"]
+    formats = InputFormat(["d.M.yyyy[ HH:mm]", "d MMM yyyy", "yyyyMMdd"])
+    dates = formats.apply(spark.createDataFrame([(text,) for text in texts], "date string")).selectExpr("date(date)")
+    assert [row.date for row in dates.collect()] == [dt.date(2025, 3, 1)] * 4 + [None] * 3
+
+
+def test_rows_appended_with_another_line_ending_all_count(spark, tmp_path):
+    ledger = (LEDGER_HEADER + "4,x,2025-03-01,a\n" * 100).replace("\n", "\r\n") + "4,x,2025-03-02,a\n" * 900
+    prepared = prepare_datasets(spark, data_folder(tmp_path, transactions=ledger), tmp_path / "out")
+    assert prepared.inventory.first().total_sales_to_date == 4000
 
 
 def test_additive_advice_for_the_whole_catalogue(spark, awkward_dir, awkward_csv_dir, tmp_path):
@@ -97,10 +151,11 @@ def test_typed_parquet_inputs_with_numeric_ids_and_a_stale_class_column(spark, t
 def test_an_empty_ledger_replaces_the_reports_with_headers(spark, tmp_path):
     output = tmp_path / "out"
     run_inventory_reports(spark, data_folder(tmp_path), output, NAIVE)
-    (advice,) = read_records(output / "reorder_recommendations.csv")
+    (advice,) = read_records(output / "set-000001" / "reorder_recommendations.csv")
     assert list(advice.values()) == ["a", "3", "80.0", "12.0", "10.0", "0", "false", "2025-04-08", ""]
 
     run_inventory_reports(spark, data_folder(tmp_path, transactions=LEDGER_HEADER), output, ReportSettings())
+    output = Path(current_set(spark, output))
     assert [len(read_records(output / f"{name}.csv")) for name in REPORTS] == [1, 0, 0, 0]
     assert next(output.glob("reorder_recommendations.csv/part-*")).read_text() == ",".join(advice) + "\n"
 
@@ -111,6 +166,7 @@ def test_an_empty_ledger_replaces_the_reports_with_headers(spark, tmp_path):
         ({"transactions": None}, FileNotFoundError, "transactions.csv"),
         ({"products": None}, FileNotFoundError, "products.csv"),
         ({"transactions": "product_id,category\n"}, ValueError, r"\['date', 'sales'\]"),
+        ({"transactions": LEDGER_CSV + '4,"x\n' + LEDGER_CSV}, ValueError, "transactions.csv ends inside quotes"),
         ({"products": PRODUCTS_CSV + "1,a,y,1,1,1\n"}, ValueError, r"repeated product ids, such as \['a'\]"),
     ],
 )
@@ -203,6 +259,8 @@ def test_command_line_from_invented_data_to_reports(spark, tmp_path, capsys):
     main(generate)
     main(["reports", data, str(output), "--model", "naive", "--horizon", "14", "--trend-products", "1"])
     assert "Advised on 10 products" in capsys.readouterr().out
+    main(["current-reports", str(output)])
+    output = Path(capsys.readouterr().out.strip())
     assert [len(read_records(output / f"{name}.csv")) for name in REPORTS] == [10] * 4
     assert [len(read_records(output / "charts" / f"{name}.csv")) for name in ("forecasts", "monthly_trend")] == [140, 3]
     with pytest.raises(SystemExit, match="already holds"):
@@ -219,7 +277,7 @@ def test_command_line_jobs_on_an_export(spark, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "At or below reorder level: 1" in printed and "Expired or expiring soon: 1" in printed
     assert (tmp_path / "prepared" / "inventory.parquet").exists()
-    assert len(read_records(tmp_path / "all [2]" / "reports" / "reorder_recommendations.csv")) == 1
+    assert len(read_records(tmp_path / "all [2]" / "reports" / "set-000001" / "reorder_recommendations.csv")) == 1
 
 
 def test_command_line_updates_of_stored_tables(spark, tmp_path, capsys):
@@ -238,10 +296,10 @@ def test_command_line_updates_of_stored_tables(spark, tmp_path, capsys):
     assert all(text in printed for text in ("1 files are in quarantine", "'updated': 1", "'inserted': 1"))
     assert_rows(stored.read(stored_sales.DAILY_SALES).select("sales", "added_sales"), [(8, 4)] * 5)
     assert stored.read(stored_sales.DEMAND_FEATURES).first().last_load_date == dt.date(2025, 3, 2)
-    assert len(read_records(tmp_path / "out" / "reorder_recommendations.csv")) == 1
+    assert len(read_records(tmp_path / "out" / "set-000001" / "reorder_recommendations.csv")) == 1
 
 
-def test_command_line_streams_and_queries(spark, awkward_dir, tmp_path):
+def test_command_line_streams_and_queries(spark, awkward_dir, tmp_path, caplog):
     stream = ["stream", "stock-alerts", f"{awkward_dir}/sales_*.parquet", str(tmp_path / "store")]
     with pytest.raises(SystemExit, match="needs --catalogue"):
         main(stream)
@@ -250,3 +308,5 @@ def test_command_line_streams_and_queries(spark, awkward_dir, tmp_path):
     database = connect(awkward_dir)
     assert_matches_sql(stock_alerts(TableStore(spark, tmp_path / "store")), database, STOCK_ALERTS)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/velocity.parquet"), database, ledger_sql.VELOCITY)
+    main(["query", "low_stock", awkward_dir])
+    assert f"{len(database.sql(exports_sql.LOW_STOCK))} lines" in caplog.text
