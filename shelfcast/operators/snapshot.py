@@ -8,6 +8,7 @@ from shelfcast.functions.dates import parse_export_day
 from shelfcast.functions.numbers import finite, or_zero, parse_money, parse_number, parse_percent, whole
 from shelfcast.functions.text import WHITE_SPACE, is_blank, trimmed
 from shelfcast.operators.hot_keys import join_by_id
+from shelfcast.session import stored
 from shelfcast.sources.layouts import EXPORT_HEADERS, MISSPELT_CATEGORY
 
 QUANTITY_COLUMNS = ("stock_quantity", "reorder_level", "reorder_quantity", "sales_volume")
@@ -109,8 +110,8 @@ def repair_snapshot(typed: DataFrame) -> DataFrame:
     return normalize_status(clamp_ranges(fill_category(typed)))
 
 
-def audit_repairs(typed: DataFrame) -> DataFrame:
-    """Count, in one pass, the rows that each repair applies to. Negative quantities are listed only if found."""
+def repair_tally(typed: DataFrame) -> Column:
+    """An aggregate that maps each repair to the rows it applies to. Negative quantities are listed only if found."""
     present = set(typed.columns)
     counts = {f"neg_{name}_to_zero": F.count_if(F.col(name) < 0) for name in QUANTITY_COLUMNS if name in present}
     if {"category", "product_name"} <= present:
@@ -120,11 +121,12 @@ def audit_repairs(typed: DataFrame) -> DataFrame:
     if "status" in present:
         counts["status_normalized"] = F.count("*")
     tally = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values())).cast("map<string, bigint>")
-    return (
-        typed.agg(tally.alias("tally"))
-        .select(F.explode("tally").alias("rule", "n_rows"))
-        .where((F.col("n_rows") > 0) | ~F.col("rule").startswith("neg_"))
-    )
+    return F.map_filter(tally, lambda rule, n_rows: (n_rows > 0) | ~rule.startswith("neg_")).alias("tally")
+
+
+def audit_repairs(typed: DataFrame) -> DataFrame:
+    """Count, in one pass, the rows that each repair applies to."""
+    return typed.agg(repair_tally(typed)).select(F.explode("tally").alias("rule", "n_rows"))
 
 
 def check_keys(export: DataFrame) -> DataFrame:
@@ -150,10 +152,13 @@ def check_keys(export: DataFrame) -> DataFrame:
 
 
 def split_by_key(export: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split an export into rows with a filled, unique id and all others, the latter with a ``reason``."""
+    """Split an export into rows with a filled, unique id and all others, the latter with a ``reason``.
+
+    The judged rows are stored once, so later steps don't read the export again.
+    """
     table = normalize_headers(export)
     repeated = table.groupBy("product_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     missing = F.col("product_id").isNull() | (F.length("product_id") == 0)
     reason = F.when(missing, "missing_id").when(F.col("n_rows") > 1, "repeated_id")
-    judged = join_by_id(table, repeated).withColumn("reason", reason).drop("n_rows")
+    judged = stored(join_by_id(table, repeated).withColumn("reason", reason).drop("n_rows"), "judged-export")
     return judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())

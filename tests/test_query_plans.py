@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.operators.abc_classes import classify_abc
 from shelfcast.operators.conversion import disaggregate_sales
 from shelfcast.operators.snapshot import split_by_key
-from shelfcast.queries import catalogue, deliveries, exports, forecasting, ledger, replenishment
+from shelfcast.queries import catalogue, deliveries, exports, forecasting, inputs, jobs, ledger, replenishment, supply
 from shelfcast.queries.inputs import TODAY
-from tests.support import sample_dir
+from tests.support import rows_read, sample_dir
 
 # The most shuffles that each query may have when no side of a join is small enough to broadcast.
 SHUFFLES = {
@@ -29,6 +29,10 @@ SHUFFLES = {
     replenishment.largest_orders: 3,
     replenishment.stock_projection: 3,
     replenishment.reorder_level_review: 3,
+    supply.reorder_with_deliveries: 5,
+    supply.supplier_lead_times: 5,
+    supply.stock_roll_forward: 3,
+    supply.reorder_policy_replay: 3,
     exports.low_stock: 0,
     exports.top_stock: 0,
     exports.disaggregate_sales: 2,
@@ -36,7 +40,7 @@ SHUFFLES = {
     deliveries.read_snapshot_files: 0,
     deliveries.rejected_input_files: 0,
 }
-FITTED_IN_PYTHON = {ledger.seasonality_strength, forecasting.forecast_additive}
+FITTED_IN_PYTHON = {ledger.seasonality_strength, forecasting.forecast_additive, supply.reorder_policy_replay}
 
 
 def physical_plan(table, capsys) -> str:
@@ -69,6 +73,20 @@ def test_a_list_of_products_reaches_the_scan(spark, capsys):
     )
 
 
+@pytest.mark.parametrize(
+    "query, name, scans",
+    [
+        (jobs.clean_snapshot, "stock_snapshot", 1),
+        (jobs.snapshot_to_reorder, "stock_snapshot", 3),
+        (forecasting.model_performance, "sales_ledger", 1),
+    ],
+)
+def test_jobs_do_not_read_their_input_again_and_again(spark, query, name, scans):
+    folder = sample_dir("sf0.001")
+    read = rows_read(spark, lambda: query(spark, folder).collect(), f"{folder}/{name}.parquet")
+    assert 0 < read <= scans * inputs.table(spark, folder, name).count()
+
+
 def largest_partition_share(table) -> float:
     sizes = [
         row["count"]
