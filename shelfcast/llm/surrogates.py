@@ -28,9 +28,10 @@ def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) ->
     """Replace personal data in ``text``, and ``with_count`` add ``n_entities``, the number of replaced mentions.
 
     E-mail addresses, phone, card, social-security and bank-account numbers, IP addresses and secrets keep their layout
-    and check digits. Names are found after a title or a known given name, and then wherever their words recur in that
-    text. Known given names are permuted within their script and gender; other name words keep their script, their
-    pattern of vowels and any gendered ending. The same corpus and ``key`` give the same result.
+    and check digits. A text holds names if a title or a known given name precedes a capitalised word; the words of
+    these names, and all known given names, are then replaced wherever they stand in it. Known given names are permuted
+    within their script and gender; other name words keep their script, their pattern of vowels and any gendered ending.
+    The same corpus and ``key`` give the same result.
 
     A text without personal data, null and empty included, is unchanged. Long texts are searched whole. Repeated rows,
     and rows with null or shared ids, are each rewritten from their own text. A column named ``n_entities`` is replaced,
@@ -98,7 +99,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     def kind_of(match: Column) -> Column:
         given = [name for names in entities.GIVEN_NAMES.values() for name in names.split()]
-        name = F.when(F.array_contains("names", match), F.when(match.isin(given), "given name").otherwise("name"))
+        name = F.when(match.isin(given), "given name").when(F.array_contains("names", match), "name")
         return F.coalesce(
             *(F.when(match.rlike(rf"\A(?:{rule})\z"), kind) for kind, rule in entities.PATTERNS.items()), name
         )

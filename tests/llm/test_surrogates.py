@@ -24,7 +24,7 @@ CASES = {
     ),
     'api_token = "0123456789abcdef0123"': r'api_token = "[\da-f]{20}"',
     "Dr. Anna Meyer met John. Later Meyer thanked John in Paris, said Anna.": (
-        r"Dr\. (\w+) ([A-Z][aeiou][^aeiou][aeiou][^aeiou]) met John\. Later \2 thanked John in Paris, said \1\."
+        r"Dr\. (\w+) ([A-Z][aeiou][^aeiou][aeiou][^aeiou]) met (\w+)\. Later \2 thanked \3 in Paris, said \1\."
     ),
     "Ольга Петрова и Иван Петров": r"[А-Я][а-я]+ [А-Я][а-я]{3}ова и [А-Я][а-я]+ [А-Я][а-я]{3}ов",
     "Again +1 202 555 0143": r"Again \+1 \d{3} \d{3} \d{4}",
@@ -46,7 +46,7 @@ def after(replaced):
 @pytest.mark.parametrize("text", CASES)
 def test_surrogates_keep_format_and_coreference(after, text):
     assert re.fullmatch(CASES[text], after[text]) and after[text] != text
-    assert not any(value in after[text] for value in re.findall(r"\S*\d\S{6,}|Anna|Meyer|Петров", text))
+    assert not any(value in after[text] for value in re.findall(r"\S*\d\S{6,}|Anna|John|Meyer|Петров", text))
 
 
 def test_one_entity_has_one_surrogate_in_all_documents(after):
@@ -63,6 +63,7 @@ def test_check_digits_are_valid(after):
 def test_given_names_keep_script_and_gender(after):
     latin, cyrillic = (after[text].split() for text in CASES if text.startswith(("Dr.", "Ольга")))
     assert latin[1] in GIVEN_NAMES["Latin", "female"].split()
+    assert latin[4].rstrip(".") in GIVEN_NAMES["Latin", "male"].split()
     assert cyrillic[0] in GIVEN_NAMES["Cyrillic", "female"].split()
     assert cyrillic[3] in GIVEN_NAMES["Cyrillic", "male"].split()
 
