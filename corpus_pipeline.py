@@ -6,7 +6,7 @@ Each stage takes ``(spark, docs, data_dir)``. All but the last return the column
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import classifier, minhash, queries, repeats, surrogates
+from shelfcast.llm import classifier, inputs, minhash, repeats, surrogates
 from shelfcast.session import stored
 
 # Fifty short words with their spaces: longer than a stock phrase, shorter than a copied paragraph.
@@ -15,7 +15,7 @@ MIN_REPEAT_BYTES = 200
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learnt from the folder's good labels and from ``docs``, rejects."""
-    model = classifier.fit_quality_model(docs, queries.trusted_ids(spark, data_dir))
+    model = classifier.fit_quality_model(docs, inputs.trusted_ids(spark, data_dir))
     return classifier.keep_predicted_good(docs, model)
 
 
@@ -31,12 +31,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets by surrogates drawn with the session's key."""
-    return _recounted(surrogates.replace_personal_data(docs, queries.surrogate_key(spark), with_count=False))
+    return _recounted(surrogates.replace_personal_data(docs, inputs.surrogate_key(spark), with_count=False))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the documents into the pieces of full training windows that each mirror the mixture of sources."""
-    return queries.pack_for_training(docs)
+    return inputs.pack_for_training(docs)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Null and empty texts, repeated rows, extra columns and empty tables are treated as each stage's operator states.
     """
-    docs = queries.table(spark, data_dir, "documents")
+    docs = inputs.table(spark, data_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), stage.__name__)
     return docs
