@@ -64,8 +64,7 @@ def fit_quality_model(
 
     measured = docs.select("doc_id", F.xxhash64("doc_id", whole_text()).alias("draw"), measure(whole_text()).alias("x"))
     corpus, totals = stored_with_totals(measured, "text-measures", rows=F.count("*"))
-    chosen = corpus.join(trusted.select("doc_id"), "doc_id", "left_semi").orderBy("draw").limit(max_trusted)
-    positives = _matrix(chosen.select("x").toArrow()["x"])
+    positives = _lowest_draws(corpus.join(trusted.select("doc_id"), "doc_id", "left_semi"), max_trusted)
     weights = np.zeros(_MEASURES * _STEPS + 1)
     if not len(positives):
         return QualityModel(weights, 0.5)
@@ -135,6 +134,13 @@ def _repeated_share(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (counts - np.diff(arrays.sorted_sets(values, offsets)[1])) / np.maximum(counts, 1)
 
 
+def _lowest_draws(rows: DataFrame, count: int) -> np.ndarray:
+    """The measures of ``count`` rows. Draws are uniform, so all but twice as many are ruled out where they lie."""
+    share = min(1.0, (2 * count + 100) / max(rows.count(), 1))
+    likely = rows.where(F.col("draw") <= (2 * share - 1) * 2.0**63)
+    return _matrix(likely.orderBy("draw").limit(count).select("x").toArrow()["x"])
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return arrays.flat_list(lists)[0].reshape(-1, _MEASURES)
 

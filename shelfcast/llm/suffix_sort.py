@@ -43,9 +43,10 @@ def repeats_by_sorting(stretches: DataFrame, n_rows: int, core: int, min_bytes:
     """The byte ranges of ``n_rows`` stretches that lie in a string of ``min_bytes`` bytes shared with another.
 
     Tasks sort their suffixes into runs, cut the runs at sampled splitters, and front-code them. Each range of the
-    suffix order is then merged by one task. The ranges' number grows with the input.
+    suffix order is then merged on its own. The ranges grow in number, not in size, and tasks take them in turn.
     """
-    n_ranges = max(shuffle_partitions(stretches.sparkSession), math.ceil(n_rows * 2 * min_bytes / _RANGE_BYTES))
+    n_tasks = shuffle_partitions(stretches.sparkSession)
+    n_ranges = max(n_tasks, math.ceil(n_rows * 2 * min_bytes / _RANGE_BYTES))
     splitters = _splitters(stretches, n_rows, core, n_ranges)
 
     def sort(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -71,7 +72,7 @@ def repeats_by_sorting(stretches: DataFrame, n_rows: int, core: int, min_bytes:
         return pa.table(list(map(list, zip(*marks))), schema=_MARKS) if marks else _MARKS.empty_table()
 
     runs = stretches.select("doc_id", "tag", "start", "lead", "context").mapInArrow(sort, _RUNS)
-    return runs.repartitionById(len(splitters) + 1, "range").groupBy("range").applyInArrow(merge, MARKS)
+    return runs.repartitionById(n_tasks, "range").groupBy("range").applyInArrow(merge, MARKS)
 
 
 def _splitters(stretches: DataFrame, n_rows: int, core: int, n_ranges: int) -> list[bytes]:
