@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_with_formats
+from shelfcast.sources.layouts import column_of
 
 _DATE_COLUMNS = ("date", "expiration_date")
 
@@ -26,8 +27,8 @@ class InputFormat:
         if not (self.date_formats or self.null_markers):
             return table
         columns = []
-        for at, (name, kind) in enumerate(table.dtypes):
-            value = table[at]
+        for name, kind in table.dtypes:
+            value = column_of(table, name)
             if kind == "string" and self.null_markers:
                 value = F.when(~value.isin(*self.null_markers), value)
             if kind == "string" and self.date_formats and name in _DATE_COLUMNS:

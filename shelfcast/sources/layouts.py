@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns that catalogue, ledger and orders must have, and those that change the rules when a catalogue has them.
@@ -42,6 +42,11 @@ INBOX_SCHEMA = "file_id bigint, kind string, received_at timestamp_ntz, content
 _EXAMPLES_IN_ERRORS = 5
 
 
+def column_of(table: DataFrame, name: str) -> Column:
+    """A table's column by its literal name, which may hold dots or backticks."""
+    return table["`" + name.replace("`", "``") + "`"]
+
+
 def require_columns(table: DataFrame, required: Iterable[str], what: str) -> None:
     """Raise ``ValueError`` listing, sorted, the required columns that the table lacks."""
     missing = sorted(set(required) - set(table.columns))
