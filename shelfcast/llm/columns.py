@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.sources.layouts import column_of
+
 BLANKS = r"\x20\x09-\x0D"
 DOC_KEY = "struct<doc_id: long, tag: int>"
 
@@ -31,7 +33,7 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFram
 
 def columns_of(docs: DataFrame, **replacements: Column) -> list[Column]:
     """A table's columns in order, with some replaced or added."""
-    own = [replacements.pop(name.lower(), docs[at]).alias(name) for at, name in enumerate(docs.columns)]
+    own = [replacements.pop(name.lower(), column_of(docs, name)).alias(name) for name in docs.columns]
     return [*own, *(value.alias(name) for name, value in replacements.items())]
 
 

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from shelfcast.llm.tokenizing import vocabulary_file
 
 # The extra columns are named like those that the operators use or add.
-SCHEMA = "doc_id long, text string, source string, row int, doc int, tag int, ids int, score int, spans int, kept int"
+EXTRA = ("row", "doc", "tag", "ids", "score", "spans", "kept", "facts", "`facts.doc`")
+SCHEMA = "doc_id long, text string, source string, " + ", ".join(f"{name} int" for name in EXTRA)
 ODD_TEXTS = [
     None,
     "",
@@ -47,7 +48,7 @@ def with_odd_rows(texts: list) -> list[tuple]:
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """A table from ``(doc_id, text)`` or ``(doc_id, text, source)``, with extra columns."""
-    return spark.createDataFrame([(*row, "web")[:3] + (7,) * 7 for row in rows], SCHEMA).repartition(partitions)
+    return spark.createDataFrame([(*row, "web")[:3] + (7,) * len(EXTRA) for row in rows], SCHEMA).repartition(partitions)
 
 
 def words(text: str | None) -> list[str]:
