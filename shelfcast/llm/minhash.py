@@ -31,6 +31,7 @@ from shelfcast.session import spread, stored, stored_with_totals
 
 # What a document costs a block besides its shingles, in shingles; it limits the number of documents in a block.
 _DOCUMENT_COST = 512
+_SHORT_LIST = 64
 _MERGED = f"leader {DOC_KEY}, doc {DOC_KEY}, n_shingles long, root {DOC_KEY}, joined boolean"
 
 
@@ -77,7 +78,7 @@ class Similarity:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 1 << 20
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 1 << 18
 ) -> DataFrame:
     """Give every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it can reach) and ``kept``.
 
@@ -94,7 +95,7 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 1 << 20
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 1 << 18
 ) -> DataFrame:
     """Keep, with all its columns, the row with the smallest id of each class of ``near_duplicate_classes``.
 
@@ -121,7 +122,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     texts = docs.select(doc_key().alias("doc"), whole_text())
     sketches = stored(_sketches(texts, similarity), "sketches")
     usable = sketches.where(_takes_part())
-    members = _neighbourhoods(_prefixes(usable, similarity))
+    members = _neighbourhoods(_prefixes(usable, similarity), similarity.min_collisions)
     roots = smallest_reachable(_links(members, texts, similarity, block_shingles))
     firsts = usable.groupBy("digest").agg(F.min("doc").alias("node"))
     by_set = stored(
@@ -152,6 +153,7 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings in each distinct set's prefix, less tokens that no other document has.
 
     ``rarity`` is lowest for the document that shares most with others, such as the original of many edited copies.
+    ``outline`` has two bytes of each of its shared tokens, so two outlines collide at least as often as the signatures.
     """
     counts = sketches.select(F.explode("tokens").alias("token")).groupBy("token").count()
     shared = stored(counts.where(F.col("count") > 1), "shared-tokens")
@@ -168,22 +170,34 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         F.struct("doc_id", "tag").alias("doc"),
         "n_shingles",
         "rarity",
+        F.transform("tokens", lambda token: (token.bitwiseAND(0xFFFF) - 0x8000).cast("short")).alias("outline"),
         F.explode(F.slice("tokens", 1, length)).alias("token"),
     )
     return stored(prefixes, "prefixes")
 
 
-def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
+def _neighbourhoods(prefixes: DataFrame, min_collisions: int) -> DataFrame:
     """Bundle the posting lists that have the same ``leader``, their least rare document.
 
     Copies share dozens of lists. Bundled, each ``doc`` travels once per leader, with the ``tokens`` of those lists.
+    In a large corpus most short lists arise by chance, so their members first need a partner by their outlines.
     """
-    lists = prefixes.groupBy("token").agg(
-        F.min(F.struct("rarity", "doc"))["doc"].alias("leader"), F.count("*").alias("n")
-    )
-    leaders = stored(lists.where(F.col("n") > 1).drop("n"), "leaders")
-    bundled = prefixes.join(leaders, "token").groupBy("leader", "doc", "n_shingles")
-    return stored(bundled.agg(F.collect_list("token").alias("tokens")), "neighbourhoods")
+    leader, size = F.min(F.struct("rarity", "doc"))["doc"].alias("leader"), F.count("*").alias("size")
+    lists = stored(prefixes.groupBy("token").agg(leader, size).where("size > 1"), "posting-lists")
+    long = prefixes.join(lists.where(F.col("size") > _SHORT_LIST), "token")
+    short = spread(prefixes.join(lists.where(F.col("size") <= _SHORT_LIST), "token"), "leader")
+    member = F.struct("rarity", "doc", "n_shingles", "outline")
+    gathered = short.groupBy("leader", "token").agg(F.collect_list(member).alias("members"))
+
+    def collide(one: Column, other: Column) -> Column:
+        collisions = F.size(F.array_intersect(one["outline"], other["outline"]))
+        return (one["doc"] != other["doc"]) & (collisions >= min_collisions)
+
+    partnered = F.filter("members", lambda one: F.exists("members", lambda other: collide(one, other)))
+    thinned = gathered.select("token", partnered.alias("members")).withColumn("leader", F.array_min("members")["doc"])
+    columns = "leader", "doc", "n_shingles", "token"
+    postings = long.select(*columns).union(thinned.select("leader", "token", F.inline("members")).select(*columns))
+    return stored(postings.groupBy(*columns[:3]).agg(F.collect_list("token").alias("tokens")), "neighbourhoods")
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
