@@ -11,7 +11,7 @@ pieces' score, and otherwise minus infinity.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +87,11 @@ class PieceModel:
             matrix.append([self._score(ids, *pair) if pair else -np.inf for ids, pair in zip(crossings, ends)])
         return matrix
 
+    def between(self, text: str, first_cut: int, last_cut: int, entry: int, leave: int) -> str:
+        """A chunk's own text: from the piece of its ``entry`` state up to that of its ``leave`` state."""
+        start = self.states(text, first_cut)[entry][0] if first_cut else len(_FENCE)
+        return text[start : self.states(text, last_cut)[leave][0]]
+
     def _score(self, ids: list[int], first: str, last: str) -> float:
         # A character outside the vocabulary always stands alone.
         fits = self._ids.get(first, ids[0]) == ids[0] and self._ids.get(last, ids[-1]) == ids[-1]
@@ -121,74 +126,59 @@ def encode_pieces(
     """
     shared = share_model(docs.sparkSession, model_file, PieceModel)
     shared().check()
-    margin = shared().longest
-    if chunk_chars < margin:
-        raise ValueError(f"chunk_chars must be at least {margin}, the length of the longest piece")
+    if chunk_chars < shared().longest:
+        raise ValueError(f"chunk_chars must be at least {shared().longest}, the length of the longest piece")
 
-    def cut(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    def encode_whole(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
-            texts = enumerate(batch["text"].to_pylist())
-            row, *numbers, text = zip(
-                *((at, *chunk) for at, whole in texts for chunk in _chunks(whole, chunk_chars, margin))
-            )
-            columns = [
-                batch["doc"].take(list(row)), *(pa.array(column, pa.int32()) for column in numbers), pa.array(text)
-            ]
-            yield pa.record_batch(columns, ["doc", "chunk", "first_cut", "last_cut", "text"])
+            yield batch.select(["doc"]).append_column("ids", arrays.as_list(*shared().encode(batch["text"])))
 
-    def weigh(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-        model = shared()
-        for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
-            matrices = map(
-                model.transfer_matrix, *(batch[name].to_pylist() for name in ("text", "first_cut", "last_cut"))
-            )
-            yield batch.select(["doc", "chunk"]).append_column("matrix", pa.array(matrices, MATRIX_TYPE))
+    def finish(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "ids", _IDS_PER_CALL):
+            yield batch.append_column("decoded", shared().decode(batch["ids"])) if verify else batch
 
-    def trace(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-        model = shared()
+    spelt = F.concat(F.lit(" "), F.replace(F.make_valid_utf8(whole_text()), F.lit(_SPACE), F.lit(" ")))
+    columns = doc_key().alias("doc"), F.when(whole_text() == "", "").otherwise(spelt).alias("text")
+    is_giant = F.octet_length(whole_text()) > 2 * chunk_chars
+    schema = f"doc {DOC_KEY}, ids array<int>" + (", decoded binary" if verify else "")
+    short = docs.where(~is_giant).select(*columns).mapInArrow(lambda batches: finish(encode_whole(batches)), schema)
+    giant = _scanned(docs.where(is_giant).select(*columns), shared, chunk_chars, fan_in).mapInArrow(finish, schema)
+    decoded = F.col("decoded").cast("string")
+    checks = [decoded.alias("decoded"), (F.hash(decoded) == F.col("doc.tag")).alias("round_trip")] if verify else []
+    return short.union(giant).select("doc.doc_id", "ids", *checks)
 
-        def between(text: str, first_cut: int, entry: int, last_cut: int, leave: int) -> str:
-            start = model.states(text, first_cut)[entry][0] if first_cut else len(_FENCE)
-            return text[start : model.states(text, last_cut)[leave][0]]
 
-        for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
-            spans = map(
-                between, *(batch[name].to_pylist() for name in ("text", "first_cut", "entry", "last_cut", "leave"))
-            )
-            ids = arrays.as_list(*model.encode(pa.array(spans, pa.string())))
-            yield batch.select(["doc", "chunk", "copies"]).append_column("ids", ids)
+def _scanned(texts: DataFrame, shared: Callable[[], PieceModel], chunk_chars: int, fan_in: int) -> DataFrame:
+    """Each giant ``doc`` with its ``ids``: cut it, weigh the chunks, scan, trace every chunk, and join the results."""
 
-    def encode_whole(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-        model = shared()
-        for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
-            yield batch.select(["doc"]).append_column("ids", arrays.as_list(*model.encode(batch["text"])))
+    def cut(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch["doc"], batch["text"]):
+                *numbers, parts = zip(*_chunks(text.as_py(), chunk_chars, shared().longest))
+                columns = [pa.repeat(doc, len(parts)), *(pa.array(own, pa.int32()) for own in numbers), pa.array(parts)]
+                yield pa.record_batch(columns, ["doc", "chunk", "first_cut", "last_cut", "text"])
 
-    def finish(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "ids", _IDS_PER_CALL):
-            yield batch.append_column("decoded", shared().decode(batch["ids"])) if verify else batch
+    def per_chunk(function: Callable, batch: pa.RecordBatch, *more: str) -> list:
+        return list(map(function, *(batch[name].to_pylist() for name in ("text", "first_cut", "last_cut", *more))))
 
-    finished = f"doc {DOC_KEY}, ids array<int>" + (", decoded binary" if verify else "")
-    spelt = F.replace(F.make_valid_utf8(whole_text()), F.lit(_SPACE), F.lit(" "))
-    columns = doc_key().alias("doc"), F.when(whole_text() == "", "").otherwise(
-        F.concat(F.lit(" "), spelt)
-    ).alias("text")
-    giant = F.octet_length(whole_text()) > 2 * chunk_chars
-    short = docs.where(~giant).select(*columns).mapInArrow(lambda batches: finish(encode_whole(batches)), finished)
+    def weigh(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
+            matrices = pa.array(per_chunk(shared().transfer_matrix, batch), MATRIX_TYPE)
+            yield batch.select(["doc", "chunk"]).append_column("matrix", matrices)
 
-    layout = f"doc {DOC_KEY}, chunk int, first_cut int, last_cut int, text string"
-    chunks = spread(docs.where(giant).select(*columns).mapInArrow(cut, layout), "doc", "chunk")
+    def trace(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text", TEXT_BYTES_PER_CALL):
+            spans = pa.array(per_chunk(shared().between, batch, "entry", "leave"), pa.string())
+            yield batch.select(["doc", "chunk", "copies"]).append_column("ids", arrays.as_list(*shared().encode(spans)))
+
+    key = f"doc {DOC_KEY}, chunk int"
+    chunks = spread(texts.mapInArrow(cut, f"{key}, first_cut int, last_cut int, text string"), "doc", "chunk")
     chunks = stored(chunks.groupBy(chunks.columns).agg(F.count("*").alias("copies")), "chunks")
-    states = boundary_states(chunks.mapInArrow(weigh, f"doc {DOC_KEY}, chunk int, matrix {MATRIX}"), fan_in)
-    traced = chunks.join(states, ["doc", "chunk"]).mapInArrow(
-        trace, f"doc {DOC_KEY}, chunk int, copies long, ids array<int>"
-    )
+    states = boundary_states(chunks.mapInArrow(weigh, f"{key}, matrix {MATRIX}"), fan_in)
+    traced = chunks.join(states, ["doc", "chunk"]).mapInArrow(trace, f"{key}, copies long, ids array<int>")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids")
-    joined = traced.groupBy("doc", "copies").agg(in_order).select("*", F.explode(F.sequence(F.lit(1), "copies")))
-    encoded, decoded = short.union(
-        joined.select("doc", "ids").mapInArrow(finish, finished)
-    ), F.col("decoded").cast("string")
-    checks = [decoded.alias("decoded"), (F.hash(decoded) == F.col("doc.tag")).alias("round_trip")] if verify else []
-    return encoded.select("doc.doc_id", "ids", *checks)
+    joined = traced.groupBy("doc", "copies").agg(in_order)
+    return joined.select("*", F.explode(F.sequence(F.lit(1), "copies"))).select("doc", "ids")
 
 
 def _chunks(text: str, size: int, margin: int) -> Iterator[tuple[int, int, int, str]]:
