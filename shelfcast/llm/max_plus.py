@@ -63,9 +63,8 @@ def boundary_states(matrices: DataFrame, fan_in: int = 256) -> DataFrame:
     def steps(chains: DataFrame, *key: str) -> DataFrame:
         paths = chains.select(*key, traced("chain", "entry", "leave").alias("path"))
         ends = [F.slice("path", first, F.size("path") - 1).alias(name) for first, name in ((1, "entry"), (2, "leave"))]
-        return paths.select(
-            *key, F.posexplode(F.arrays_zip(*ends)).alias("step", "ends")
-        ).select(*key, "step", "ends.*")
+        exploded = paths.select(*key, F.posexplode(F.arrays_zip(*ends)).alias("step", "ends"))
+        return exploded.select(*key, "step", "ends.*")
 
     section = F.floor(F.col("chunk") / fan_in).cast("int").alias("section")
     sections = stored(gathered(matrices, "chunk", "doc", section), "transfer-matrices")

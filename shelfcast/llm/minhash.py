@@ -243,9 +243,8 @@ def _merge_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Merge one tile's posting lists, giving each ``doc`` its ``root`` there and whether it ``joined`` the leader."""
     tile = tile.take(pc.sort_indices(tile["doc"].combine_chunks(), [("doc_id", "ascending"), ("tag", "ascending")]))
     shingles, offsets = similarity.sets(tile["text"])
-    signatures, sizes, min_collisions = similarity.signatures(
-        shingles, offsets
-    ), np.diff(offsets), similarity.min_collisions
+    signatures, min_collisions = similarity.signatures(shingles, offsets), similarity.min_collisions
+    sizes = np.diff(offsets)
     vocabulary, numbers = np.unique(shingles, return_inverse=True)
     in_probe = np.zeros(len(vocabulary), bool)
     tokens, token_offsets = arrays.flat_list(tile["tokens"])

@@ -36,7 +36,7 @@ def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) ->
     A text without personal data, null and empty included, is unchanged. Long texts are searched whole. Repeated rows,
     and rows with null or shared ids, are each rewritten from their own text. A column named ``n_entities`` is replaced,
     others pass through, and an empty table stays empty. Intermediate tables in the shared folder hold the real values,
-    so that folder needs the same protection as the input.
+    and query plans hold enough to redraw the surrogates, so both need the same protection as the input.
     """
     if not key:
         raise ValueError("The key must not be empty")
@@ -192,11 +192,7 @@ def _draw(kind: Column, value: Column, seed: Column, draw: int, key: str) -> Col
 def _with_check_digits(kind: Column, value: Column, drawn: Column) -> Column:
     """Give a card its network's digit and a Luhn digit, and a bank account its country and mod-97 digits."""
     card = F.concat(F.left(value, F.lit(1)), F.substr(drawn, F.lit(3)))
-    doubled = _by_character(
-        F.reverse(card), lambda digit, at: F.when(
-            at % 2 == 0, F.translate(digit, "123456789", "246813579")
-        ).otherwise(digit)
-    )
+    doubled = _by_character(F.reverse(card), _luhn_term)
     luhn = F.pmod(-F.aggregate(F.split(doubled, ""), F.lit(0), lambda total, digit: total + digit.cast("int")), 10)
     country, account = F.left(value, F.lit(2)), F.substr(drawn, F.lit(5))
     spelt = _by_character(F.concat(account, country, F.lit("00")), lambda character, _: F.conv(character, 36, 10))
@@ -208,6 +204,10 @@ def _with_check_digits(kind: Column, value: Column, drawn: Column) -> Column:
     )
 
 
+def _luhn_term(digit: Column, from_right: Column) -> Column:
+    return F.when(from_right % 2 == 0, F.translate(digit, "123456789", "246813579")).otherwise(digit)
+
+
 def _permuted_given_names(key: str) -> Column:
     """A map from each known given name to the next of its script and gender, in an order that the key shuffles."""
     pairs = []

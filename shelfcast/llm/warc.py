@@ -65,13 +65,9 @@ def write_archive(
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     large = rows.where(F.length("payload") >= min_revisit_bytes)
+    payloads = large.groupBy("sha1").agg(F.max(F.struct("page_id", "url")).alias("first"), F.count("*").alias("copies"))
     # Stored, so that Spark can split the join's partition for a payload that very many pages share.
-    originals = stored(
-        large.groupBy("sha1").agg(
-            F.max(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n")
-        ).where("n > 1"),
-        "payloads",
-    )
+    originals = stored(payloads.where("copies > 1"), "payloads")
     original = F.when(~F.col("page_id").eqNullSafe(F.col("first.page_id")), F.col("first"))
     records = rows.join(originals, "sha1", "left").select(
         *rows.columns,
