@@ -134,9 +134,8 @@ class AdditiveFit:
     def _by_width(self, products: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         """Separate products by their number of terms, so that no fit depends on the others in its batch."""
         for has_year in np.unique(self.yearly[products]):
-            yield np.flatnonzero(
-                self.yearly[products] == has_year
-            ), _TERMS_WITHOUT_YEAR + 2 * YEARLY_ORDER * int(has_year)
+            width = _TERMS_WITHOUT_YEAR + 2 * YEARLY_ORDER * int(has_year)
+            yield np.flatnonzero(self.yearly[products] == has_year), width
 
     def _time(self, products: np.ndarray, days: np.ndarray) -> np.ndarray:
         return (days - self.first_day[products]) / self.span[products]

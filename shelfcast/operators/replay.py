@@ -59,9 +59,8 @@ def _replay(batch: pa.RecordBatch, safety_factor: float, horizon: int) -> pa.Rec
     n_days, products, days = int(span.max()), np.arange(batch.num_rows), batch["days"].flatten()
     # A row per day and a column per product. Sales are -1 without a daily row; a last row takes orders due later.
     sales, due = np.full((n_days, len(products)), -1), np.zeros((n_days + 1, len(products)), np.int64)
-    sales[
-        n_days - 1 - days.field("ago").to_numpy(), np.repeat(products, batch["days"].value_lengths())
-    ] = days.field("sales")
+    owners = np.repeat(products, batch["days"].value_lengths())
+    sales[n_days - 1 - days.field("ago").to_numpy(), owners] = days.field("sales")
     rows_seen, latest, on_order, lost, short_days, n_orders, ordered = np.zeros((7, len(products)), np.int64)
     held = np.zeros(len(products))
     for day, recorded in enumerate(sales):

@@ -35,9 +35,8 @@ def read_inbox_folder(spark: SparkSession, folder: Location, kind: str) -> DataF
     found = spark.read.format("binaryFile").load(paths.existing(spark, folder))
 
     def decoded(uri: str) -> Column:
-        return F.url_decode(
-            F.replace(F.regexp_replace(uri, r"^(\w+):/+", "$1:/"), F.lit("+"), F.lit("%2B"))
-        ).alias("path")
+        one_slash = F.regexp_replace(uri, r"^(\w+):/+", "$1:/")
+        return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B"))).alias("path")
 
     filled = found.select(
         decoded("_metadata.file_path"),

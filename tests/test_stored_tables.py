@@ -136,8 +136,7 @@ def test_a_weekly_load_reads_only_the_months_that_it_affects(spark, tmp_path):
     stored_sales.update_demand_features(store, backlog, "backlog")
     update_daily_totals(store, backlog, "backlog-totals")
     assert rows_read(spark, lambda: update_daily_totals(store, weekly, "weekly-totals"), tmp_path) == 0
-    assert 0 < rows_read(
-        spark, lambda: stored_sales.update_demand_features(store, weekly, "weekly"), tmp_path
-    ) < 11 * 59
+    read = rows_read(spark, lambda: stored_sales.update_demand_features(store, weekly, "weekly"), tmp_path)
+    assert 0 < read < 11 * 59
     rebuilt = demand_features(daily_sales(clean_transactions(ledger)))
     assert_rows(store.read(stored_sales.DEMAND_FEATURES).drop("last_load_date"), rows(rebuilt))
