@@ -50,7 +50,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, its likeness to the trusted documents, and whether the rules keep it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    ratios = quality_rules.ngram_log_ratios(docs, docs.join(trusted_ids(spark, data_dir), "doc_id", "left_semi"))
+    # The labels grow with the corpus, so they are joined the same way at every size rather than broadcast while few.
+    trusted = docs.join(trusted_ids(spark, data_dir).hint("merge"), "doc_id", "left_semi")
+    ratios = quality_rules.ngram_log_ratios(docs, trusted)
     return quality_rules.judge_quality(docs, ratios).select(
         "doc_id", *quality_rules.MEASURES, "base_failed", "kept", "log_ratio"
     )
