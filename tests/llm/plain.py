@@ -48,7 +48,9 @@ def with_odd_rows(texts: list) -> list[tuple]:
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """A table from ``(doc_id, text)`` or ``(doc_id, text, source)``, with extra columns."""
-    return spark.createDataFrame([(*row, "web")[:3] + (7,) * len(EXTRA) for row in rows], SCHEMA).repartition(partitions)
+    return spark.createDataFrame(
+        [(*row, "web")[:3] + (7,) * len(EXTRA) for row in rows], SCHEMA
+    ).repartition(partitions)
 
 
 def words(text: str | None) -> list[str]:
