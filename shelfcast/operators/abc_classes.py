@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import magnitude_bucket, or_zero
-from shelfcast.operators.ordering import with_running_total
+from shelfcast.operators.ordering import falling, with_running_total
 from shelfcast.operators.stock import product_revenue
 from shelfcast.session import checkpoint
 
@@ -29,7 +29,7 @@ def classify_abc(
     Products are taken by falling value, ties by ``product_id``. ``cum_pct`` is the share of the total up to and
     including a product, so the one that crosses a limit takes the later class. A total of 0 counts as 1.
     """
-    ranked = with_running_total(table, value, [F.desc(value), "product_id"], by)
+    ranked = with_running_total(table, value, [falling(value), "product_id"], by)
     share = F.coalesce(F.try_divide("running_total", "group_total"), "running_total")
     # A share that meets a limit must not cross it by the rounding error of the sums, which varies with the blocks.
     on_limit = [F.when(F.abs(share - limit) < _ROUNDING_ERROR, limit) for limit in limits]

@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import or_zero
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, shuffle_partitions
+
+# Blocks are dealt to partitions by hash, so it takes several for each to fill them evenly.
+_BLOCKS_PER_PARTITION = 4
+_SAMPLES_PER_BLOCK = 16
 
 
 def top_rows(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
@@ -16,18 +20,24 @@ def top_rows(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return top.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
+def falling(number: str) -> Column:
+    """A sort key that rises as a column of numbers falls, with nulls last."""
+    return F.struct(F.col(number).isNull().alias("missing"), (-F.col(number)).alias("negated"))
+
+
 def with_running_total(
     table: DataFrame, amount: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``amount`` through each row of its group, and ``group_total``.
 
-    The rows are cut into ranges of about equal size along ``by`` and ``order``, which must leave no ties. A large
-    group, or a long run of equal amounts, thus spreads over many blocks. Each block is summed on its own and
-    shifted by the total of the blocks before it. The cuts come from sampling, so they are fixed by a checkpoint;
-    select the columns you need first.
+    The rows are cut into ranges of about equal size along ``by`` and the rising keys of ``order``, which must leave
+    no ties. A large group, or a long run of equal amounts, thus spreads over many blocks. Each block is summed on its
+    own and shifted by the total of the blocks before it, so the rows are shuffled once. They are checkpointed for
+    choosing the cuts; select the columns you need first.
     """
-    block = F.struct(F.struct(*by).alias("group"), F.spark_partition_id().alias("number"))
-    blocks = checkpoint(table.repartitionByRange(*by, *order).withColumn("_block", block))
+    table = checkpoint(table)
+    number = _block_number(table, [*by, *order])
+    blocks = table.withColumn("_block", F.struct(F.struct(*by).alias("group"), number.alias("number")))
     group = Window.partitionBy("_block.group").orderBy("_block.number")
     before = F.sum("amount").over(group.rowsBetween(Window.unboundedPreceding, -1))
     overall = F.sum("amount").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -43,3 +53,23 @@ def with_running_total(
         .withColumn("running_total", F.col("_offset") + F.col("running_total"))
         .drop("_block", "_offset")
     )
+
+
+def _block_number(table: DataFrame, order: Sequence[Column | str]) -> Column:
+    """The number of cuts below a row's key, by binary search.
+
+    The cuts come from a sample whose size follows the shuffle partitions, not the table. They only balance the blocks.
+    """
+    key = F.named_struct(*(part for at, column in enumerate(order) for part in (F.lit(f"key_{at}"), column)))
+    n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(table.sparkSession)
+    sample = table.sample(min(1.0, n_blocks * _SAMPLES_PER_BLOCK / max(table.count(), 1)), seed=0)
+    keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    spaced = F.filter("keys", lambda _, at: (at + 1) % F.ceil(F.size("keys") / n_blocks) == 0)
+    # As JSON the cuts return to the JVM in one call, where they are folded into one constant.
+    cuts = F.sort_array(F.from_json(F.lit(keys.select(F.to_json(spaced)).first()[0]), keys.schema["keys"].dataType))
+    strides = [1 << bit for bit in reversed(range(n_blocks.bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) < key, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
