@@ -10,6 +10,7 @@ from shelfcast.session import checkpoint, shuffle_partitions
 
 # Blocks are dealt to partitions by hash, so it takes several for each to fill them evenly.
 _BLOCKS_PER_PARTITION = 4
+_MAX_BLOCKS = 1 << 14
 _SAMPLES_PER_BLOCK = 16
 
 
@@ -58,10 +59,10 @@ def with_running_total(
 def _block_number(table: DataFrame, order: Sequence[Column | str]) -> Column:
     """The number of cuts below a row's key, by binary search.
 
-    The cuts come from a sample whose size follows the shuffle partitions, not the table. They only balance the blocks.
+    The cuts come from a sample of bounded size. They only balance the blocks: any cuts give the same totals.
     """
     key = F.named_struct(*(part for at, column in enumerate(order) for part in (F.lit(f"key_{at}"), column)))
-    n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(table.sparkSession)
+    n_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(table.sparkSession), _MAX_BLOCKS)
     sample = table.sample(min(1.0, n_blocks * _SAMPLES_PER_BLOCK / max(table.count(), 1)), seed=0)
     keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
     spaced = F.filter("keys", lambda _, at: (at + 1) % F.ceil(F.size("keys") / n_blocks) == 0)
