@@ -1,5 +1,7 @@
 """White space as Unicode defines it; Spark's ``trim`` only knows the plain space."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,11 @@ def padded(pattern: str) -> str:
 def is_blank(text: Column) -> Column:
     """True for null, empty text and text that is only white space."""
     return text.isNull() | text.rlike(padded(""))
+
+
+def ascii_lowered(text: Column) -> Column:
+    """Lower-case the letters whose small form is a to z, which is enough to match ASCII words.
+
+    Spark's ``lower`` takes seconds to set up its Unicode tables in every new executor.
+    """
+    return F.translate(text, string.ascii_uppercase + "\N{KELVIN SIGN}", string.ascii_lowercase + "k")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from shelfcast.functions.dates import parse_export_day
 from shelfcast.functions.numbers import finite, or_zero, parse_money, parse_number, parse_percent, whole
-from shelfcast.functions.text import WHITE_SPACE, is_blank, trimmed
+from shelfcast.functions.text import WHITE_SPACE, ascii_lowered, is_blank, trimmed
 from shelfcast.operators.hot_keys import join_by_id
 from shelfcast.session import stored
 from shelfcast.sources.layouts import EXPORT_HEADERS, MISSPELT_CATEGORY
@@ -89,7 +89,8 @@ def fill_category(typed: DataFrame) -> DataFrame:
     """Fill a blank category from the product's name, which must match a known one whole, apart from case."""
     if "product_name" not in typed.columns:
         return typed
-    category, implied = F.col("category"), _look_up(F.lower("product_name"), CATEGORY_BY_NAME, DEFAULT_CATEGORY)
+    name = ascii_lowered(F.col("product_name"))
+    category, implied = F.col("category"), _look_up(name, CATEGORY_BY_NAME, DEFAULT_CATEGORY)
     return _with_present(typed, {"category": F.when(is_blank(category), implied).otherwise(category)})
 
 
@@ -102,7 +103,7 @@ def clamp_ranges(typed: DataFrame) -> DataFrame:
 def normalize_status(typed: DataFrame) -> DataFrame:
     """Spell each status the standard way; unknown and missing ones count as active."""
     spellings = {status.lower(): status for status in STATUSES}
-    return _with_present(typed, {"status": _look_up(F.lower(trimmed(F.col("status"))), spellings, STATUSES[0])})
+    return _with_present(typed, {"status": _look_up(ascii_lowered(trimmed(F.col("status"))), spellings, STATUSES[0])})
 
 
 def repair_snapshot(typed: DataFrame) -> DataFrame:
