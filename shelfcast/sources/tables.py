@@ -1,11 +1,13 @@
 """Parquet and headed CSV tables. A table is one file, a folder of part files or a glob."""
 
+import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.sources import paths
+from shelfcast.sources import paths, published
 from shelfcast.sources.csv_files import read_csv_text
 from shelfcast.sources.paths import Location
 
@@ -46,11 +48,21 @@ def read_export(spark: SparkSession, export: DataFrame | Location) -> DataFrame:
     return export if isinstance(export, DataFrame) else read_table(spark, export, keep_empty_text=False)
 
 
-def _output_path(table: DataFrame, folder: Location, name: str) -> str:
-    """Name an output. It may replace only the part files of an earlier run, never something a person put there."""
-    path, spark = paths.join(folder, name), table.sparkSession
+def _save(spark: SparkSession, write: Callable[[str], None], folder: Location, name: str) -> str:
+    """Write an output and give its path. It may replace only part files, never something a person put there.
+
+    An earlier version stays in place until the new one is complete, and is then kept as ``_superseded-<time>-<name>``.
+    """
+    path = paths.join(folder, name)
+    if not paths.exists(spark, paths.literal(path)):
+        write(path)
+        return path
     if paths.is_file(spark, path) or paths.count_names(spark, path) > paths.count_names(spark, path, "{part-,_,.}*"):
         raise FileExistsError(f"{path} was not written by an earlier run, so it is not replaced")
+    draft = published.new_draft(folder)
+    write(draft)
+    paths.rename(spark, path, paths.join(folder, f"_superseded-{dt.datetime.now():%Y%m%d_%H%M%S_%f}-{name}"))
+    paths.rename(spark, draft, path)
     return path
 
 
@@ -59,8 +71,8 @@ def write_csv(table: DataFrame, folder: Location, name: str, rows_per_file: int
 
     Quotes, line breaks and padding survive the round trip, and an empty table keeps its header.
     """
-    path = _output_path(table, folder, f"{name}.csv")
-    table.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite", header=True)
+    writer = table.write.options(**_CSV_DIALECT, header=True, maxRecordsPerFile=rows_per_file)
+    path = _save(table.sparkSession, writer.csv, folder, f"{name}.csv")
     return read_written_csv(table.sparkSession, path, table.schema)
 
 
@@ -71,6 +83,5 @@ def read_written_csv(spark: SparkSession, path: Location, schema: StructType) ->
 
 def write_parquet(table: DataFrame, folder: Location, name: str) -> DataFrame:
     """Write ``folder/name.parquet`` in place of an earlier version and return it as read back."""
-    path = _output_path(table, folder, f"{name}.parquet")
-    table.write.parquet(path, mode="overwrite")
+    path = _save(table.sparkSession, table.write.parquet, folder, f"{name}.parquet")
     return table.sparkSession.read.schema(table.schema).parquet(paths.literal(path))

@@ -59,6 +59,21 @@ def test_writing_replaces_the_table_and_an_empty_one_keeps_its_header(spark, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize(("write", "name"), [(write_csv, "t.csv"), (write_parquet, "t.parquet")])
+def test_an_earlier_version_survives_a_failed_write_and_is_kept_after_a_good_one(spark, tmp_path, write, name):
+    def contents(folder):
+        return {part.name: part.read_bytes() for part in folder.glob("part-*")}
+
+    first = write(spark.range(3), tmp_path, "t")
+    before = contents(tmp_path / name)
+    with pytest.raises(Exception, match="power cut"):
+        write(spark.range(3).select(F.raise_error("power cut").cast("long").alias("id")), tmp_path, "t")
+    assert contents(tmp_path / name) == before
+
+    assert_rows(write(first.selectExpr("id + 10 AS id"), tmp_path, "t"), [(10,), (11,), (12,)])
+    assert [contents(kept) for kept in tmp_path.glob(f"_superseded-*-{name}")] == [before]
+
+
 @pytest.mark.parametrize("existing", ["t.csv", "t.csv/prices.csv"])
 def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path, existing):
     (tmp_path / existing).parent.mkdir(exist_ok=True)
