@@ -6,6 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.operators import stock
 from shelfcast.operators.abc_classes import abc_share, classify_catalogue
@@ -118,17 +119,25 @@ def write_inventory_reports(
             lambda: require_unique_ids(products, allow_null=True),
         )
         with cached(lifetime_sales(daily), keep_partitions=True) as totals:
-            tables = _report_tables(catalogue, daily, totals, settings)
-            run_together(spark, *[partial(_write, table, draft, name) for name, table in tables.items()])
+            # Ranking the catalogue is a chain of small jobs, so the ledger's own reports fill the cluster meanwhile.
+            ranked, of_ledger = run_together(
+                spark,
+                lambda: _write_all(_catalogue_tables(catalogue, daily, totals, settings), draft),
+                lambda: _write_all(_ledger_tables(daily), draft),
+            )
     folder = published.publish(spark, draft, output_dir)
     written = {
-        name: read_written_csv(spark, paths.join(_home(folder, name), f"{name}.csv"), table.schema)
-        for name, table in tables.items()
+        name: read_written_csv(spark, paths.join(_home(folder, name), f"{name}.csv"), schema)
+        for name, schema in (ranked | of_ledger).items()
     }
     return InventoryReports(folder, dropped, **written)
 
 
-def _report_tables(
+def _ledger_tables(daily: DataFrame) -> dict[str, DataFrame]:
+    return {"seasonality_strength": seasonality_strength(daily), "velocity_metrics": velocity(daily)}
+
+
+def _catalogue_tables(
     catalogue: DataFrame, daily: DataFrame, totals: DataFrame, settings: ReportSettings
 ) -> dict[str, DataFrame]:
     terms = [name for name in catalogue.columns if name in (*CATALOGUE_COLUMNS, *OPTIONAL_CATALOGUE_COLUMNS)]
@@ -144,10 +153,8 @@ def _report_tables(
     future = forecast_paths(daily.join(inventory, "product_id", "left_semi"), settings.model, settings.horizon)
     advice = with_advice(inventory.join(future, "product_id"), settings.today, settings.safety_factor)
     return {
-        "seasonality_strength": seasonality_strength(daily),
         "reorder_recommendations": advice.select(*ADVICE_COLUMNS),
         "abc_classification": classed,
-        "velocity_metrics": velocity(daily),
         "forecasts": forecast_demand(daily, inventory, settings.model, settings.horizon),
         "abc_share": abc_share(classed),
         "stock_vs_sales": stock.stock_vs_sales(position),
@@ -159,6 +166,13 @@ def _home(folder: str, name: str) -> str:
     return folder if name in REPORT_FIGURES else paths.join(folder, "charts")
 
 
+def _write_all(tables: dict[str, DataFrame], folder: str) -> dict[str, StructType]:
+    """Write tables at the same time, and give their schemas."""
+    spark = next(iter(tables.values())).sparkSession
+    run_together(spark, *[partial(_write, table, folder, name) for name, table in tables.items()])
+    return {name: table.schema for name, table in tables.items()}
+
+
 def _write(table: DataFrame, folder: str, name: str) -> None:
     if name not in REPORT_FIGURES:
         write_csv(table, _home(folder, name), name)
