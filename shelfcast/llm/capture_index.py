@@ -7,6 +7,7 @@ shard's first key, and is written last, so an index is either whole or absent.
 
 import gzip
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -22,6 +23,9 @@ from shelfcast.session import shuffle_partitions
 from shelfcast.sources import paths
 
 MAX_SHARDS = 1 << 14
+_LINES_PER_BATCH = 10_000
+# In a key, a host is followed by its path, a subdomain or a port.
+_AFTER_HOST = "),:"
 _MANIFEST = "first_key string, blocks string, directory string"
 _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(?::(\d*))?(?=[/?#]|\z)([^?#]*)\??([^#]*)"
 
@@ -80,6 +84,28 @@ def read_manifest(spark: SparkSession, folder: str) -> list[tuple[str, str, str]
     return sorted(map(tuple, spark.read.schema(_MANIFEST).parquet(manifest).collect()))
 
 
+def captures_under(spark: SparkSession, folder: str, domain: str) -> DataFrame:
+    """The ``page_id`` and the ``json`` of every index line for a domain, its subdomains and any port.
+
+    Only the shards and blocks whose ranges reach the domain are read, and the shards are dealt out to tasks.
+    """
+    host = re.split("[:)]", spark.range(1).select(url_key(F.lit(domain))).first()[0])[0]
+    manifest, uri = read_manifest(spark, folder), paths.as_uri(spark, folder)
+    searches = [(host + mark, *shard) for mark in _AFTER_HOST for shard in _holding(manifest, host + mark)]
+
+    def search(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for prefix, *shard in (row.values() for batch in batches for row in batch.to_pylist()):
+            lines = CaptureIndex(Folder(uri), [shard]).lines(prefix)
+            while some := list(islice(lines, _LINES_PER_BATCH)):
+                yield pa.record_batch({"line": some})
+
+    dealt = spark.createDataFrame(searches, f"prefix string, {_MANIFEST}").repartition(max(len(searches), 1))
+    parts = F.split("line", " ", 3)
+    return dealt.mapInArrow(search, "line string").select(
+        parts[1].try_cast("long").alias("page_id"), parts[2].alias("json")
+    )
+
+
 class CaptureIndex:
     """One task's view of an index. It keeps a few directories and blocks, so sorted lookups read each once."""
 
@@ -90,12 +116,15 @@ class CaptureIndex:
 
     def find(self, prefix: str) -> Iterator[dict]:
         """The captures whose key starts with ``prefix``."""
+        return (json.loads(line.split(" ", 2)[2]) for line in self.lines(prefix))
+
+    def lines(self, prefix: str) -> Iterator[str]:
+        """The index lines that start with ``prefix``, in order."""
         for _, blocks, directory in _holding(self._manifest, prefix):
             for _, offset, length in _holding(self._directory(directory), prefix):
                 lines = self._block(blocks, offset, length)
                 found = (lines[at] for at in range(bisect_left(lines, prefix), len(lines)))
-                for line in takewhile(lambda line: line.startswith(prefix), found):
-                    yield json.loads(line.split(" ", 2)[2])
+                yield from takewhile(lambda line: line.startswith(prefix), found)
 
 
 def _holding(entries: Sequence[Sequence], prefix: str) -> Sequence[Sequence]:

@@ -14,13 +14,13 @@ from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import Batches, slices
-from shelfcast.llm.capture_index import CaptureIndex, capture_key, read_manifest, write_index
+from shelfcast.llm.capture_index import CaptureIndex, capture_key, captures_under, read_manifest, write_index
 from shelfcast.llm.task_files import Folder, NewFile
 from shelfcast.session import stored
 from shelfcast.sources import paths
@@ -108,6 +108,17 @@ def fetch(requests: DataFrame, folder: Location) -> DataFrame:
     return ordered.mapInArrow(read, _FETCHED)
 
 
+def list_domain(spark: SparkSession, folder: Location, domain: str) -> DataFrame:
+    """List, from the index alone, the ``page_id``, ``url`` and ``payload_digest`` of every capture under a domain.
+
+    Subdomains and all ports count, and case and a leading ``www.`` are ignored. A domain with a large share of the
+    archive is read by many tasks. Repeated pages are all listed, and an unknown domain gives no row. Pass the result
+    to ``fetch`` for the payloads.
+    """
+    found = captures_under(spark, paths.join(folder, "index"), domain)
+    return found.select("page_id", F.json_tuple("json", "url", "digest").alias("url", "payload_digest"))
+
+
 def _arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

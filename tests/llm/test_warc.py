@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.capture_index import CaptureIndex, read_manifest, url_key
 from shelfcast.llm.task_files import Folder, NewFile
-from shelfcast.llm.warc import fetch, write_archive
+from shelfcast.llm.warc import fetch, list_domain, write_archive
 from tests.support import assert_rows
 
 SCHEMA = "page_id long, url string, html string, key int, payload int"
@@ -58,6 +58,22 @@ def test_a_url_finds_all_its_captures_and_an_unknown_one_none(spark, archive):
     assert_rows(fetch(urls, archive).select("page_id"), [(7,), (47,), (87,), (100,)])
 
 
+def test_a_domain_that_spans_many_shards_is_listed_and_fetched_whole(spark, archive):
+    listed = list_domain(spark, archive, "WWW.Example.org")
+    expected = [record for record in expected_records(0) if "example.org" in (record[1] or "")]
+    assert_rows(listed, [(page_id, url, digest) for page_id, url, _, _, digest, _ in expected])
+    assert listed.select(F.spark_partition_id()).distinct().count() > 1
+    assert_rows(fetch(listed, archive), expected)
+
+
+def test_a_domain_covers_subdomains_and_ports_but_not_similar_names(spark, tmp_path):
+    hosts = ["shop.test", "a.b.shop.test", "shop.test:8080", "shops.test", "shop-2.test", "myshop.test", "shop.test.x"]
+    pages = [(number or None, f"https://{host}/shop.test", "") for number, host in enumerate(hosts)]
+    write_archive(table(spark, pages), tmp_path)
+    for domain, page_ids in {"shop.test": [None, 1, 2], "b.shop.test": [1], "sho.test": [], "aaa": []}.items():
+        assert_rows(list_domain(spark, tmp_path, domain).select("page_id"), zip(page_ids))
+
+
 def test_the_files_are_well_formed_for_a_sequential_reader(archive):
     records = []
     for path in archive.glob("records/*.warc.gz"):
@@ -90,6 +106,7 @@ def test_small_payloads_are_stored_again_and_an_archive_is_never_overwritten(spa
 def test_an_empty_archive_finds_nothing(spark, tmp_path):
     write_archive(table(spark, []), tmp_path)
     assert fetch(table(spark, PAGES), tmp_path).collect() == []
+    assert list_domain(spark, tmp_path, "example.org").collect() == []
 
 
 def test_lost_and_repeated_tasks_leave_one_visible_file(tmp_path):
