@@ -1,7 +1,11 @@
 """The ready-made queries on the sample tables, and the pipeline on made-up documents with planted faults."""
 
+import base64
+import hashlib
+import struct
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +32,47 @@ def test_repeated_spans(spark, sample):
     assert_rows(queries.repeated_spans(spark, sample_dir("sf0.001")).select("doc_id", "n_removed", "n_spans"), expected)
 
 
+def checksum(ids: list[int]) -> int:
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
+def test_token_files(spark, sample):
+    encoded = plain.token_ids("word_bpe_49k.json", [text for _, text in sample], 1)
+    starts = accumulate(map(len, encoded), initial=0)
+    expected = [(row[0], start, len(ids), checksum(ids)) for row, start, ids in zip(sample, starts, encoded)]
+    assert_rows(queries.token_files(spark, sample_dir("sf0.001")), expected)
+
+
+def test_packed_pieces_tile_the_documents_and_the_windows(spark, sample):
+    doc_ids, texts = zip(*sample)
+    encoded = dict(zip(doc_ids, plain.token_ids("byte_bpe_50k.json", texts, 0)))
+    packed = Counter()
+    for piece in queries.packed_pieces(spark, sample_dir("sf0.001")).sort("sequence_id", "offset").collect():
+        ids = encoded[piece.doc_id]
+        assert (piece.sequence_id, piece.offset) == divmod(packed.total(), 1024) and piece.offset + piece.length <= 1024
+        assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(ids))
+        assert piece.ids_crc32 == checksum(ids[piece.start : piece.start + piece.length])
+        packed[piece.doc_id] += piece.length
+    assert packed == {doc_id: len(ids) for doc_id, ids in encoded.items()}
+
+
+def test_quality_measures(spark, sample):
+    verdicts = queries.quality_verdicts(spark, sample_dir("sf0.001")).drop("base_failed", "kept", "log_ratio")
+    assert_rows(verdicts, [(doc_id, *plain.quality_measures(text)) for doc_id, text in sample])
+
+
+def test_archived_pages(spark):
+    pages = pq.read_table(f"{sample_dir('sf0.001')}/pages.parquet").sort_by("page_id").to_pylist()
+    payloads = {page["page_id"]: (page["html"] or "").encode() for page in pages}
+    responses = {payload: page_id for page_id, payload in payloads.items()}
+
+    def record(page_id: int, payload: bytes) -> tuple:
+        kind = ("response", None) if responses[payload] == page_id else ("revisit", responses[payload])
+        return page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+
+    assert_rows(queries.archived_pages(spark, sample_dir("sf0.001")), map(record, payloads, payloads.values()))
+
+
 def test_quality_scores_on_held_out_labels(spark):
     labels = pq.read_table(f"{sample_dir('sf0.01')}/labels.parquet").to_pylist()
     scores = {row.doc_id: row for row in queries.quality_scores(spark, sample_dir("sf0.01")).collect()}
