@@ -121,7 +121,8 @@ class AdditiveFit:
         for chosen, width in self._by_width(products):
             for rows in np.split(chosen, np.flatnonzero(np.diff(products[chosen])) + 1):
                 own, covariance = terms[rows, :width], self.covariance[products[rows[0]], :width, :width].copy()
-                variance[rows] += np.maximum((own @ covariance * own).sum(axis=1), 0)
+                # Day by day, because one product of whole matrices rounds differently with the number of days.
+                variance[rows] += np.maximum(_quadratic(covariance, own), 0)
         return variance
 
     def _outlook(self, product: int, history: np.ndarray) -> np.ndarray:
