@@ -12,13 +12,15 @@ from shelfcast.operators.forecast import forecast_demand, forecast_totals
 from shelfcast.operators.pooled_model import PooledModel, training_examples
 from shelfcast.operators.sporadic import forecast_intermittent
 from shelfcast.plans.evaluation import evaluate_pooled_model
-from shelfcast.queries import catalogue, forecasting, inputs
-from shelfcast.queries.catalogue_sql import FOCUS_PRODUCTS
+from shelfcast.queries import forecasting, inputs
+from shelfcast.queries.catalogue_sql import ABC_CLASSIFICATION, FOCUS_PRODUCTS
+from shelfcast.queries.inputs_sql import CLEAN_TRANSACTIONS
 from shelfcast.queries.ledger_sql import DEMAND_FEATURES
 from tests.support import (
     DAILY_SCHEMA,
     assert_matches_sql,
     assert_rows,
+    connect,
     day,
     rows,
     sample_dir,
@@ -193,8 +195,11 @@ def test_the_additive_model_beats_the_last_value_for_most_products(spark):
     assert (errors.mae_additive < errors.mae_naive).mean() > 0.5
 
 
-def test_errors_by_class_add_up_from_those_of_the_products(spark, awkward_dir):
-    classes = catalogue.abc_classification(spark, awkward_dir)
+def test_errors_by_class_at_the_cutoff_add_up_from_those_of_the_products(spark, awkward_dir):
+    known_then = ABC_CLASSIFICATION.replace(CLEAN_TRANSACTIONS, f"{CLEAN_TRANSACTIONS} AND date::DATE <= '{CUTOFF}'")
+    with connect(awkward_dir) as database:
+        classed = database.sql(f"SELECT product_id, abc_class FROM ({known_then})").fetchall()
+    classes = spark.createDataFrame(classed, "product_id string, abc_class string")
     per_product = forecasting.backtest_errors(spark, awkward_dir).join(classes, "product_id")
     measures = [
         F.expr(measure.format(model))
