@@ -13,6 +13,7 @@ from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.cleaning import clean_transactions
 from shelfcast.operators.deliveries import read_ledger_files
 from shelfcast.operators.demand import ROLLING_WINDOWS, daily_sales, demand_features, product_history
+from shelfcast.operators.partitions import by_product, small_tasks, task_count
 from shelfcast.session import cached
 from shelfcast.sources.inbox import QUARANTINED_FILES, rejected_files, validate_files
 from shelfcast.sources.store import Table, TableStore
@@ -38,6 +39,8 @@ LEAD_INS = Table(
 )
 _AFTER_ALL = dt.date(9999, 12, 1)
 _LEAD_IN_ROWS = max(ROLLING_WINDOWS)
+# A task of the first load writes a file for each month, so it takes more rows than usual.
+_BACKLOG_SHARES = 3
 
 
 def start_daily_sales(store: TableStore, ledger: DataFrame) -> None:
@@ -69,12 +72,18 @@ def update_demand_features(store: TableStore, load: DataFrame, label: str) -> No
     A late row shifts every later row of its product, so each affected product is rewritten from its earliest
     changed day on. Months before the load's earliest day aren't read: each product restarts from its ``LEAD_INS``.
     """
-    if store.has_load(label):
-        return
+    if not store.has_load(label):
+        with small_tasks(store.spark):
+            _apply_load(store, load, label)
+
+
+def _apply_load(store: TableStore, load: DataFrame, label: str) -> None:
     new_days = daily_sales(clean_transactions(load, keep_time=False), F.max("load_date").alias("last_load_date"))
     if not store.has_table(DEMAND_FEATURES):
-        with cached(demand_features(new_days), keep_partitions=True) as features:
-            store.load(label, {DEMAND_FEATURES: features, LEAD_INS: _lead_ins(features, F.lit(True))})
+        n_tasks = task_count(load, _BACKLOG_SHARES)
+        with cached(demand_features(by_product(new_days, n_tasks)), keep_partitions=True) as features:
+            changes = {DEMAND_FEATURES: features, LEAD_INS: _lead_ins(features, F.lit(True))}
+            store.load(label, changes, regroup=n_tasks is None)
         return
     with cached(new_days.withColumn("changed", F.lit(True))) as arrived:
         both = (
@@ -93,8 +102,12 @@ def _affected_history(store: TableStore, arrived: DataFrame) -> DataFrame:
     """Each product's stored days from its first changed month on, after rows that stand in for all earlier ones."""
     month = F.trunc(F.min("date"), "month").alias("since")
     starts, earliest = arrived.groupBy("product_id").agg(month), arrived.agg(month).first().since or _AFTER_ALL
-    days = store.read(DEMAND_FEATURES, earliest).join(starts, "product_id").where(F.col("date") >= F.col("since"))
-    later = store.read(LEAD_INS, earliest).join(starts, "product_id").where(F.col("month") >= F.col("since"))
+
+    def since_start(table: Table) -> DataFrame:
+        rows = store.lookup(table, starts.select("product_id"), earliest)
+        return rows.join(starts, "product_id").where(F.col(table.by_month) >= F.col("since"))
+
+    days, later = since_start(DEMAND_FEATURES), since_start(LEAD_INS)
     before = later.groupBy("product_id", "since").agg(F.min_by("totals", "month").alias("totals"))
     stand_ins = before.select("*", F.posexplode("totals").alias("at", "total")).select(
         "product_id",

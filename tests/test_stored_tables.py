@@ -1,11 +1,13 @@
 """Jobs that update stored tables count every load once, however it is grouped, repeated or interrupted."""
 
 from collections import Counter
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import partitions
 from shelfcast.operators.cleaning import clean_transactions
 from shelfcast.operators.demand import daily_sales, demand_features
 from shelfcast.plans import rerun, stored_sales
@@ -14,6 +16,7 @@ from shelfcast.plans.stored_catalogue import CATALOGUE, start_catalogue, upsert_
 from shelfcast.queries import inputs, jobs, jobs_sql
 from shelfcast.queries.inputs import TODAY
 from shelfcast.queries.inputs_sql import DAILY_SALES
+from shelfcast.sources import store as storing
 from shelfcast.sources.inbox import QUARANTINED_FILES, read_inbox_folder
 from shelfcast.sources.layouts import LEDGER_SCHEMA
 from shelfcast.sources.store import TableStore
@@ -140,3 +143,22 @@ def test_a_weekly_load_reads_only_the_months_that_it_affects(spark, tmp_path):
     assert 0 < read < 11 * 59
     rebuilt = demand_features(daily_sales(clean_transactions(ledger)))
     assert_rows(store.read(stored_sales.DEMAND_FEATURES).drop("last_load_date"), rows(rebuilt))
+
+
+def test_a_large_backlog_is_neither_shuffled_by_month_nor_joined_whole(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", 500)
+    spark.range(10 * 181, numPartitions=1).selectExpr(
+        "date_add(date'2025-01-01', int(id div 10)) AS date",
+        "string(id % 10) AS product_id",
+        "'x' AS category",
+        "id % 7 AS sales",
+        "date'2025-07-01' AS load_date",
+    ).write.parquet(str(tmp_path / "ledger"))
+    ledger, store = spark.read.parquet(str(tmp_path / "ledger")), TableStore(spark, tmp_path / "store")
+    stored_sales.update_demand_features(store, ledger.where("date != '2025-06-20'"), "backlog")
+    assert len(list(tmp_path.glob("store/demand_features/*/_month=2025-01-01/*.parquet"))) > 1
+    stored_sales.update_demand_features(store, ledger.where("date = '2025-06-20'"), "late")
+    with mock.patch.object(storing, "_matching", wraps=storing._matching) as join:
+        features = store.read(stored_sales.DEMAND_FEATURES)
+    assert join.call_args.args[1].count() == 10 * 29
+    assert_rows(features.drop("last_load_date"), rows(demand_features(daily_sales(clean_transactions(ledger)))))
