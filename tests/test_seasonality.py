@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import stl
 from shelfcast.operators.seasonality import seasonal_decomposition, seasonality_strength
 from shelfcast.operators.series import map_series
 from shelfcast.queries import ledger
@@ -83,3 +84,17 @@ def test_series_reach_the_function_whole_and_in_order(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_rows(daily.groupBy("product_id").agg(F.count("*"), F.min("sales"), F.max("sales")), described)
+
+
+def test_every_short_length_is_decomposed_right_and_alike_in_any_batch():
+    lengths, random = np.arange(14, 60), np.random.default_rng(3)
+    series = [random.poisson(40, length).astype(float) for length in lengths]
+    together = np.split(np.array(stl.decompose(np.concatenate(series), lengths)), lengths.cumsum()[:-1], axis=1)
+    for sales, parts in zip(series, together):
+        np.testing.assert_array_equal(parts, stl.decompose(sales, np.array([len(sales)])))
+        np.testing.assert_allclose(parts, plain.weekly_stl(sales.tolist()), rtol=0, atol=1e-6)
+
+
+def test_the_points_near_an_end_share_one_reading_of_their_neighbours():
+    ((_, neighbours, _),) = stl._Loess(np.arange(40, 72), 15).ends
+    assert neighbours.size == 32 * 2 * 14
