@@ -10,6 +10,7 @@ from shelfcast.operators.conversion import disaggregate_sales
 from shelfcast.operators.snapshot import split_by_key
 from shelfcast.queries import catalogue, deliveries, exports, forecasting, inputs, jobs, ledger, replenishment, supply
 from shelfcast.queries.inputs import TODAY
+from shelfcast.sources.tables import read_csv
 from tests.support import rows_read, sample_dir
 
 # The most shuffles that each query may have when no side of a join is small enough to broadcast.
@@ -107,3 +108,11 @@ def test_copies_of_one_export_line_spread_over_tasks(spark, many_partitions):
     )
     assert largest_partition_share(disaggregate_sales(lines, TODAY)) < 0.25
     assert largest_partition_share(split_by_key(lines)[1]) < 0.25
+
+
+def test_csv_records_are_split_once_and_only_the_columns_in_use_are_unquoted(spark, capsys, tmp_path):
+    (tmp_path / "sales.csv").write_text('a,b,c\n1,"x,y","z"\n2,,w\n')
+    table = read_csv(spark, tmp_path / "sales.csv").where("c = 'z'")
+    one, every = physical_plan(table.select("c"), capsys), physical_plan(table, capsys)
+    assert one.count("regexp_extract_all(") == 1 and one.count("regexp_extract(") < every.count("regexp_extract(")
+    assert table.collect() == [("1", "x,y", "z")]
