@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import additive
 from shelfcast.models.series import SeriesBatch
+from shelfcast.operators import partitions
 from shelfcast.operators.forecast import forecast_demand, forecast_totals
 from shelfcast.operators.pooled_model import PooledModel, training_examples
 from shelfcast.operators.sporadic import forecast_intermittent
@@ -258,3 +259,11 @@ def test_the_pooled_model_copes_with_little_to_train_on(spark, tmp_path, known):
     assert len(scored) == 2 and np.isfinite(scored.yhat).all() and (scored.yhat >= 0).all()
     if len(known) < 2:
         assert (scored.yhat == scored.lag_1).all()
+
+
+def test_a_larger_ledger_is_fitted_in_more_tasks_with_the_same_result(spark, monkeypatch):
+    daily = inputs.daily(spark, sample_dir("sf0.001"))
+    expected = rows(forecast_demand(daily))
+    monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", partitions.paths.estimated_bytes(daily) / 20)
+    forecasts = forecast_demand(daily)
+    assert forecasts.rdd.getNumPartitions() >= 20 and rows(forecasts) == expected
