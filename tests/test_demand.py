@@ -1,5 +1,8 @@
-from shelfcast.operators import demand, stock
-from tests.support import DAILY_SCHEMA, assert_rows, series_rows
+import os
+
+from shelfcast.operators import demand, partitions, stock
+from shelfcast.queries import ledger
+from tests.support import DAILY_SCHEMA, assert_rows, rows, sample_dir, series_rows
 
 
 def test_rolling_means_count_rows_not_days(spark):
@@ -40,3 +43,11 @@ def test_stock_is_book_stock_unless_a_count_is_given(spark):
     book, counted = (stock.current_stock(table, totals) for table in (products.drop("current_stock"), products))
     assert_rows(book.select(*columns), [("a", 30, 70), ("b", 130, 0), ("c", 0, 100)])
     assert_rows(counted.select(*columns), [("a", 30, 55), ("b", 130, 0), ("c", 0, 0)])
+
+
+def test_a_larger_ledger_is_filled_in_by_more_tasks_with_the_same_result(spark, monkeypatch):
+    folder = sample_dir("sf0.001")
+    expected = rows(ledger.calendar_demand_features(spark, folder))
+    monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", os.path.getsize(f"{folder}/sales_ledger.parquet") / 20)
+    features = ledger.calendar_demand_features(spark, folder)
+    assert features.rdd.getNumPartitions() >= 20 and rows(features) == expected
