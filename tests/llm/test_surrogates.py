@@ -1,10 +1,13 @@
 """Surrogates for personal data. Every name, number, address and credential here is made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.llm import entities
 from shelfcast.llm.entities import GIVEN_NAMES
 from shelfcast.llm.surrogates import assign_surrogates, replace_personal_data
 from tests.llm import plain
@@ -90,3 +93,21 @@ def test_an_empty_table_stays_empty_and_an_empty_key_is_refused(spark):
     assert replace_personal_data(plain.documents(spark, []), KEY).collect() == []
     with pytest.raises(ValueError, match="key"):
         replace_personal_data(plain.documents(spark, []), "")
+
+
+def test_the_cheap_search_passes_every_text_with_personal_data_and_no_plain_one(spark):
+    samples = [
+        *("é@日.jp", "password:\t'abcdefg1", "AKIAabcdefg1", "ghp_abcdefg1", "sk-abcdefghijklmnop", "xoxb-abcdefg1"),
+        *("GB00 ABCD 0000 0000", "3400 000000 00000", "4111-1111-1111-1111", "0.0.0.0", "a:b:c:d:e:f:a:b", "fade::a"),
+        *("987-65-4320", "(202)555.0143", "+4 9 3 0 5 5 5 0", "Señor O'Day", "Dr. Ek", "Anna-Li", "Иван А. Ли"),
+    ]
+    draw, edited = random.Random(0), []
+    for sample in samples * 300:
+        at = draw.randrange(len(sample))
+        edited.append(sample[:at] + draw.choice(["", *" .-:_+1aZ"]) + sample[at + draw.randrange(3) :])
+    texts = spark.createDataFrame([(text,) for text in [*samples, *edited]], "text string")
+    personal = texts.where(F.col("text").rlike(entities.whole_word(f"{entities.STRUCTURED}|{entities.FULL_NAME}")))
+    found = personal.select("text", F.col("text").rlike(entities.CLUE)).collect()
+    assert set(samples) <= {text for text, _ in found} and all(clue for _, clue in found)
+    prose = F.lit("Note: the New Year of 2024 was well-known for 1,000.50 reasons.")
+    assert not spark.range(1).select(prose.rlike(entities.CLUE)).first()[0]
